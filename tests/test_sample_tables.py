@@ -1,0 +1,13 @@
+"""Every job whose result SQL can state is held to that statement on the sample tables."""
+
+import pytest
+
+from tallyflow.plans.catalog import JOBS
+from tallyflow.plans.expected_sql import load_sql
+from tests.comparing import JOBS_WITH_SQL, assert_matches_sql
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_job_matches_its_sql(spark, sample_dir, name):
+    data_dir = sample_dir("sf0.01")
+    assert_matches_sql(JOBS[name](spark, data_dir), load_sql(name), data_dir)
