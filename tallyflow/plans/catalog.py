@@ -2,6 +2,7 @@
 
 from tallyflow.plans.accounts import habits, statements
 from tallyflow.plans.ingest import feed, landing
+from tallyflow.plans.models import anomalies, categories, forecast, predictions, recommendations, segments
 from tallyflow.plans.quality import arrivals, fields, offsets, values
 from tallyflow.plans.risk import ledger_checks, networks, outliers
 from tallyflow.plans.sales import estimates, products, spending, terms
@@ -80,6 +81,13 @@ _JOBS = (
     networks.linked_account_groups,
     networks.merchant_influence_rank,
     outliers.unusual_amounts,
+    anomalies.transaction_anomaly_scores,
+    categories.infer_merchant_category,
+    forecast.forecast_category_volume,
+    predictions.predict_customer_feedback,
+    predictions.predict_shipping_cost,
+    recommendations.recommend_products,
+    segments.account_segments,
 )
 
 JOBS = {job.__name__: job for job in _JOBS}
