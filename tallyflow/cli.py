@@ -1,4 +1,4 @@
-"""The command line: ``python -m tallyflow {produce,consume,run,jobs}``."""
+"""The command line: ``python -m tallyflow {produce,consume,export,run,jobs}``."""
 
 import argparse
 import inspect
@@ -11,8 +11,12 @@ from pyspark.sql import SparkSession
 
 from tallyflow import settings
 from tallyflow.consumer import Consumer, ConsumerSettings
-from tallyflow.plans.catalog import JOBS
+from tallyflow.plans.catalog import JOBS, REPLAYS, REPORTS
+from tallyflow.plans.streams.replays import replay_into
 from tallyflow.producer import ProducerSettings, produce
+from tallyflow.storage import temporary_tables
+
+_FILES_HELP = "JSON settings files; later ones override earlier ones"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -31,21 +35,27 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyflow", description="Analytics on Spark for payment transactions.")
     commands = parser.add_subparsers(required=True)
-    files_help = "JSON settings files; later ones override earlier ones"
 
     producer = commands.add_parser("produce", help="publish the outbox tables as JSON messages")
-    producer.add_argument("settings", nargs="+", help=files_help)
+    producer.add_argument("settings", nargs="+", help=_FILES_HELP)
     producer.set_defaults(command=_produce)
 
     consumer = commands.add_parser("consume", help="stream a source into one or more outputs")
-    consumer.add_argument("settings", nargs="+", help=files_help)
+    consumer.add_argument("settings", nargs="+", help=_FILES_HELP)
     consumer.add_argument("--until-caught-up", action="store_true", help="stop once the present input is worked off")
     consumer.set_defaults(command=_consume)
 
+    exporter = commands.add_parser("export", help="copy what one of the consumer's outputs holds to plain Parquet")
+    exporter.add_argument("output", help="the output's name in the settings")
+    exporter.add_argument("output_dir", help="a folder that does not exist yet")
+    exporter.add_argument("settings", nargs="+", help=_FILES_HELP)
+    exporter.set_defaults(command=_export)
+
     runner = commands.add_parser("run", help="run one job over a folder of tables")
     runner.add_argument("job", choices=JOBS, metavar="job", help="a name that the jobs command lists")
     runner.add_argument("data_dir", help="the folder with the input tables")
     runner.add_argument("output_dir", help="where the result goes")
+    runner.add_argument("settings", nargs="*", help="JSON files with the job's other arguments")
     runner.set_defaults(command=_run)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
@@ -53,24 +63,36 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _produce(arguments: argparse.Namespace) -> None:
-    spark_settings, values = _load(arguments.settings)
+    properties, values = _load(arguments.settings)
     checked = ProducerSettings.parse(values)
-    produce(_session("producer", spark_settings), checked)
+    produce(_session("producer", properties), checked)
 
 
 def _consume(arguments: argparse.Namespace) -> None:
-    spark_settings, values = _load(arguments.settings)
+    properties, values = _load(arguments.settings)
+    checked = ConsumerSettings.parse(values)
+    Consumer(_session("consumer", properties), checked).run(arguments.until_caught_up)
+
+
+def _export(arguments: argparse.Namespace) -> None:
+    properties, values = _load(arguments.settings)
     checked = ConsumerSettings.parse(values)
-    Consumer(_session("consumer", spark_settings), checked).run(arguments.until_caught_up)
+    if arguments.output not in checked.outputs:
+        raise settings.SettingsError(f"outputs: there is no {arguments.output}")
+    Consumer(_session("export", properties), checked).jobs[arguments.output].read().write.parquet(arguments.output_dir)
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    job, spark = JOBS[arguments.job], _session(arguments.job, {})
-    keeps_own_output = {"output_dir", "options"} & inspect.signature(job).parameters.keys()
-    if keeps_own_output:
-        job(spark, arguments.data_dir, output_dir=arguments.output_dir)
-    else:
-        job(spark, arguments.data_dir).write.parquet(arguments.output_dir)
+    properties, values = _load(arguments.settings)
+    name = arguments.job
+    supplied = ("spark", "data_dir", "output_dir", "outputs")
+    options = settings.arguments_for(replay_into if name in REPLAYS else JOBS[name], values, name, supplied)
+    spark = _session(name, properties)
+    with temporary_tables():
+        if name in REPORTS:
+            JOBS[name](spark, arguments.data_dir, **options).write.parquet(arguments.output_dir)
+        else:
+            JOBS[name](spark, arguments.data_dir, output_dir=arguments.output_dir, **options)
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:

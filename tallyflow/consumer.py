@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.settings import SettingsError, arguments_for, build, check_keys, expect_object
+from tallyflow.settings import SettingsError, arguments_for, build, check_keys, convert, expect_object
 from tallyflow.sources.streams import ArchiveSource, JsonLinesSource, KafkaSource, ParquetFolderSource, Source
 from tallyflow.streaming import accounts, activity, alerts, changes, repeats, rollups, summaries
 from tallyflow.streaming.job import StreamJob
@@ -27,6 +27,7 @@ SOURCES: dict[str, type[Source]] = {
 
 OUTPUTS: dict[str, type[StreamJob]] = {
     "table": summaries.TransactionTable,
+    "last_message_table": summaries.LastMessageTable,
     "json": summaries.SummaryRecords,
     "csv": summaries.SummaryCsv,
     "quarantine": summaries.Quarantine,
@@ -71,8 +72,9 @@ class ConsumerSettings:
         if not self.outputs:
             raise SettingsError("outputs: name at least one")
         for name in self.outputs:
-            if OUTPUTS[name].reads != self.source.records:
-                raise SettingsError(f"outputs.{name} takes {OUTPUTS[name].reads}, but the source has {self.source.records}")
+            wanted, offered = OUTPUTS[name].reads, self.source.records
+            if wanted != offered:
+                raise SettingsError(f"outputs.{name} takes {wanted}, but the source has {offered}")
         self._check_folders_apart()
 
     @classmethod
@@ -85,12 +87,14 @@ class ConsumerSettings:
         if not isinstance(source_format, str) or source_format not in SOURCES:
             raise SettingsError(f"source.format must be one of {', '.join(SOURCES)}")
         check_keys(values["outputs"], "outputs", allowed=OUTPUTS)
-        outputs = {
-            name: arguments_for(OUTPUTS[name], output, f"outputs.{name}", supplied=("spark", "checkpoint"))
-            for name, output in values["outputs"].items()
-        }
-        rest = arguments_for(cls, {"checkpoint_dir": values["checkpoint_dir"]}, "settings", supplied=("source", "outputs"))
-        return cls(source=build(SOURCES[source_format], source, "source"), outputs=outputs, **rest)
+        return cls(
+            source=build(SOURCES[source_format], source, "source"),
+            checkpoint_dir=convert(values["checkpoint_dir"], str, "checkpoint_dir"),
+            outputs={
+                name: arguments_for(OUTPUTS[name], output, f"outputs.{name}", supplied=("spark", "checkpoint"))
+                for name, output in values["outputs"].items()
+            },
+        )
 
     def _check_folders_apart(self) -> None:
         folders = {f"outputs.{name}.path": output["path"] for name, output in self.outputs.items()}
@@ -112,6 +116,7 @@ class Consumer:
             name: OUTPUTS[name](spark=spark, checkpoint=f"{settings.checkpoint_dir}/{name}", **arguments)
             for name, arguments in settings.outputs.items()
         }
+        self._last_reported: dict[str, int] = {}
 
     def run(self, until_caught_up: bool = False) -> None:
         """Block until interrupted, or until what the source holds now is worked off.
@@ -122,17 +127,34 @@ class Consumer:
         running: dict[str, StreamingQuery] = {}
         try:
             for name, job in self.jobs.items():
-                running[name] = job.start(stream, until_caught_up)
-                logger.info("Started the output %s, writing to %s.", name, job.path)
+                running[name] = _start(name, job, stream, until_caught_up)
             while running:
-                running = {name: query for name, query in running.items() if not _has_ended(name, query)}
+                running = {name: query for name, query in running.items() if not self._has_ended(name, query)}
         finally:
             for query in running.values():
                 query.stop()
 
-
-def _has_ended(name: str, query: StreamingQuery) -> bool:
+    def _has_ended(self, name: str, query: StreamingQuery) -> bool:
+        try:
+            ended = query.awaitTermination(_POLL_SECONDS)
+        except StreamingQueryException as error:
+            raise OutputFailed(name) from error
+        if logger.isEnabledFor(logging.INFO):
+            self._report_progress(name, query)
+        return ended
+
+    def _report_progress(self, name: str, query: StreamingQuery) -> None:
+        progress = query.lastProgress
+        if progress and progress.numInputRows and self._last_reported.get(name) != progress.batchId:
+            self._last_reported[name] = progress.batchId
+            rows, seconds = progress.numInputRows, progress.batchDuration / 1000
+            logger.info("The output %s read %d rows in batch %d, in %.1f s.", name, rows, progress.batchId, seconds)
+
+
+def _start(name: str, job: StreamJob, stream: DataFrame, until_caught_up: bool) -> StreamingQuery:
     try:
-        return query.awaitTermination(_POLL_SECONDS)
-    except StreamingQueryException as error:
+        query = job.start(stream, until_caught_up)
+    except Exception as error:
         raise OutputFailed(name) from error
+    logger.info("Started the output %s, writing to %s.", name, job.path)
+    return query

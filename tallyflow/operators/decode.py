@@ -38,7 +38,7 @@ def parse(messages: DataFrame, fields: Iterable[str] | None = None) -> DataFrame
     schema = schemas.DOCUMENT if fields is None else schemas.subset(schemas.DOCUMENT, fields)
     text = F.col("value").cast("string")
     # from_json also takes "+INF", "-INF" and "+Infinity" for a double, without raising its flag.
-    doubtful = F.col(f"_first.{_FLAW}").isNotNull() | text.contains("INF") | text.contains("+Inf")
+    doubtful = F.expr(" OR ".join([f"_first.{_FLAW} IS NOT NULL", *_infinity_tests(schema, "_first")]))
     document = F.when(F.col("_doubtful").isNull(), F.col("_first").dropFields(_FLAW)).when(
         F.col(f"_texts.{_FLAW}").isNull(), F.expr(_checked_struct(schema, "_loose", "_texts"))
     )
@@ -67,6 +67,19 @@ def _from_json_flagged(text: Column | str, schema: T.StructType) -> Column:
     return F.from_json(text, flagged, {"columnNameOfCorruptRecord": _FLAW})
 
 
+def _infinity_tests(data_type: T.DataType, path: str, in_list: bool = False) -> list[str]:
+    """For each double at or under ``path``, SQL that says whether it is infinite."""
+    if isinstance(data_type, T.StructType):
+        per_field = (_infinity_tests(field.dataType, f"{path}.{field.name}", in_list) for field in data_type)
+        return [test for tests in per_field for test in tests]
+    if isinstance(data_type, T.ArrayType):
+        return _infinity_tests(data_type.elementType, path, in_list=True)
+    if data_type != schemas.DOUBLE:
+        return []
+    infinities = ("double('inf')", "double('-inf')")
+    return [f"array_contains({path}, {value})" if in_list else f"{path} = {value}" for value in infinities]
+
+
 def _all_text(schema: T.StructType) -> T.StructType:
     """Text takes any JSON value, so under this schema only broken syntax raises the flag."""
     return schemas.struct(**dict.fromkeys(schema.names, schemas.STRING))

@@ -28,6 +28,11 @@ def without_duplicates(cleaned: DataFrame, order: Sequence[str], *kept: Column |
     return first_per_key(cleaned.select(*schemas.DUPLICATE_KEY, *order, *kept), schemas.DUPLICATE_KEY, order)
 
 
+def with_digest(messages: DataFrame) -> DataFrame:
+    """Add a ``digest`` of each message's bytes, by which redeliveries are recognised without shuffling the bytes."""
+    return messages.withColumn("digest", F.unhex(F.sha2("value", 256)))
+
+
 def latest_documents(documents: DataFrame, *kept: Column | str) -> DataFrame:
     """The last landed document of each transaction id, so that a correction replaces what it corrects.
 

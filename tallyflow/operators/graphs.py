@@ -1,26 +1,29 @@
 """Graph algorithms as joins and aggregations. No node's neighbours are ever gathered in one place."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import join_on
 from tallyflow.storage import materialize
 
+# Scores are written down this often, which bounds the plan and what a lost executor sets back.
+_ITERATIONS_PER_SAVE = 5
 
-def component_roots(edges: DataFrame, scratch: str | None = None) -> DataFrame:
+
+def component_roots(edges: DataFrame) -> DataFrame:
     """For every ``node`` but the least of its connected component, that least node as ``root``.
 
     ``edges`` has two columns of nodes. The method alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). It never adds to the number of edges, and even
-    long chains take only a logarithmic number of passes in practice. Each pass is written to ``scratch``.
+    long chains take only a logarithmic number of passes in practice. Each pass is materialized.
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node <> root")
     while True:
-        downward = materialize(downward.distinct(), scratch)
+        downward = materialize(downward.distinct())
         if _are_stars(downward):
             return downward
-        downward = _small_star(materialize(_large_star(downward), scratch))
+        downward = _small_star(materialize(_large_star(downward)))
 
 
 def bipartite_page_rank(edges: DataFrame, ranked: str, other: str, iterations: int, damping: float) -> DataFrame:
@@ -32,19 +35,23 @@ def bipartite_page_rank(edges: DataFrame, ranked: str, other: str, iterations: i
     """
     sides = [other if remaining % 2 else ranked for remaining in range(iterations, -1, -1)]
     # Scores are linear in their starting value, so they start at 1 and are divided by the number of nodes at the end.
-    scores = edges.groupBy(sides[0]).agg(F.lit(1.0).alias("score"), F.sum("weight").alias("strength"), F.count("*").alias("degree"))
-    for sender, receiver in zip(sides, sides[1:]):
+    scores = _score_nodes(edges, sides[0], F.lit(1.0))
+    for done, (sender, receiver) in enumerate(zip(sides, sides[1:])):
         shares = scores.select(sender, (F.col("score") / F.col("strength")).alias("share"))
+        if done and done % _ITERATIONS_PER_SAVE == 0:
+            shares = materialize(shares)
         received = F.sum(F.col("share") * F.col("weight"))
-        scores = (
-            join_on(edges, shares, [sender])
-            .groupBy(receiver)
-            .agg((1 - damping + damping * received).alias("score"), F.sum("weight").alias("strength"), F.count("*").alias("degree"))
-        )
+        scores = _score_nodes(join_on(edges, shares, [sender]), receiver, 1 - damping + damping * received)
     node_count = edges.agg(F.count_distinct(ranked) + F.count_distinct(other)).scalar()
     return scores.select(ranked, (F.col("score") / node_count).alias("score"), "degree")
 
 
+def _score_nodes(edges: DataFrame, side: str, score: Column) -> DataFrame:
+    return edges.groupBy(side).agg(
+        score.alias("score"), F.sum("weight").alias("strength"), F.count("*").alias("degree")
+    )
+
+
 def _large_star(downward: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node that it knows."""
     least = downward.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")

@@ -78,15 +78,13 @@ def next_row(*columns: str) -> Measure:
     return _neighbour(F.struct(*columns), F.lead, F.min_by)
 
 
-def ordered_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: str | None = None, **measures: Measure
-) -> DataFrame:
+def ordered_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add each of the ``measures``, taken over the rows with equal ``keys`` in ascending ``order``.
 
     ``order`` must not tie within a key. With no ``keys``, all rows form one group. The sliced rows are
-    written to ``scratch``, by default a new shared folder, so pass only the columns that are needed.
+    materialized, so pass only the columns that are needed.
     """
-    return _over_slices(_cut_into_slices(rows, keys, order, scratch), keys, order, measures).drop(_SLICE)
+    return _over_slices(_cut_into_slices(rows, keys, order), keys, order, measures).drop(_SLICE)
 
 
 def collapse_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -102,18 +100,21 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
         {"before": previous_row(*values), "_position": running_count(), "_rows": group_count()},
     )
     starts = materialize(marked.where(~F.col("before").eqNullSafe(F.struct(*values))))
-    runs = _over_slices(starts, keys, ["_position"], {"run_no": running_count(), "after": next_row(*order, "_position")})
+    of_runs = {"run_no": running_count(), "after": next_row(*order, "_position")}
+    runs = _over_slices(starts, keys, ["_position"], of_runs)
     run_length = F.coalesce("after._position", F.col("_rows") + 1) - F.col("_position")
     finished = {"run_length": run_length, "after": F.col("after").dropFields("_position")}
     return runs.withColumns(finished).drop(_SLICE, "_position", "_rows")
 
 
-def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: str | None = None) -> DataFrame:
+def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     # The cuts come from a sample, so they are written down once for everything that relies on them.
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()), scratch)
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
 
 
-def _over_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+def _over_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
     rows = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     results = {name: m.combine(m.within(rows), F.col(f"_carried.{name}")) for name, m in measures.items()}
     # Only a slice's first and last key can go on in another, so this has at most two rows per shuffle partition.
@@ -138,7 +139,7 @@ def _carried_between_slices(
     )
 
 
-def _neighbour(row: Column, shift: Callable[[Column], Column], outermost: Callable[[Column, Column], Column]) -> Measure:
+def _neighbour(row: Column, shift: Callable[..., Column], outermost: Callable[..., Column]) -> Measure:
     return Measure(
         within=lambda rows: shift(row).over(rows),
         summarize=lambda order: outermost(row, order),

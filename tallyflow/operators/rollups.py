@@ -15,6 +15,7 @@ from tallyflow.functions.columns import named
 from tallyflow.functions.money import from_cents, money_mean, money_sum, to_cents
 from tallyflow.functions.times import interval_text, to_instant, window_bounds
 from tallyflow.operators.joins import join_on
+from tallyflow.operators.ordered import ordered_window, running_sum
 
 DAY = timedelta(days=1)
 
@@ -37,7 +38,8 @@ def rollup(transactions: DataFrame, key: str = "merchant_category") -> DataFrame
 
 def add_up(subtotals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with the sums of all other columns, the doubles among them being added as money."""
-    sums = {name: (money_sum if kind == "double" else F.sum)(name) for name, kind in subtotals.dtypes if name not in keys}
+    measures = [(name, kind) for name, kind in subtotals.dtypes if name not in keys]
+    sums = {name: money_sum(name) if kind == "double" else F.sum(name) for name, kind in measures}
     return subtotals.groupBy(*keys).agg(*named(sums))
 
 
@@ -78,3 +80,10 @@ def running_total_by_date(transactions: DataFrame) -> DataFrame:
         .select(*keys, from_cents(F.sum("cents").over(so_far)).alias("running_total"))
     )
     return join_on(transactions, totals, keys)
+
+
+def running_total_by_entry(transactions: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+    """Add running_total: the account's amounts up to and including this very row, by date and then ``tie_break``."""
+    order = ["transaction_date", *tie_break]
+    running = ordered_window(transactions, ["account_number"], order, running_total=running_sum(to_cents("amount")))
+    return running.withColumn("running_total", from_cents("running_total"))

@@ -15,7 +15,7 @@ from tallyflow.functions.columns import named
 from tallyflow.functions.items import basket_cents, basket_quantity, joined_product_names
 from tallyflow.functions.money import from_cents
 from tallyflow.functions.times import time_slot
-from tallyflow.operators.dedup import without_duplicates
+from tallyflow.operators.dedup import first_per_key, without_duplicates
 from tallyflow.operators.documents import flatten_shipping
 
 BASKET = schemas.struct(names=schemas.STRING, cents=schemas.DOUBLE, quantity=schemas.LONG)
@@ -69,20 +69,25 @@ def arrival_stretch() -> Column:
     return time_slot("received_at", _ARRIVAL_STRETCH)
 
 
-def summarize_messages(transactions: DataFrame) -> DataFrame:
-    """One summary per message, named by partition and offset. Needs no shuffle and, on a stream, no state."""
-    columns = [*schemas.MESSAGE_ID.names, *schemas.DETAILS.names]
+def summarize_messages(transactions: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One summary per message, named by the ``identity`` columns. Needs no shuffle and, on a stream, no state."""
+    columns = [*identity, *schemas.DETAILS.names]
     return flatten_shipping(transactions).select(*columns, *basket()).select(*columns, *basket_totals())
 
 
-def summarize_transactions(transactions: DataFrame) -> DataFrame:
+def summarize_transactions(transactions: DataFrame, same_message: str | None = None) -> DataFrame:
     """One summary per distinct set of details, with the arrival of its last message.
 
-    Messages that agree in all details add up, so one sent twice counts twice. On a stream this is a single
+    Messages that agree in all details add up, so one sent twice counts twice. In a batch, name a column by which
+    the ``same_message`` is recognised, and only its first delivery counts. On a stream this is a single
     aggregation for update mode, since Spark allows only one there.
     """
     details, order = schemas.DETAILS.names, schemas.MESSAGE_ORDER
-    baskets = flatten_shipping(transactions).select(*details, *order, *basket())
+    flat = flatten_shipping(transactions)
+    if same_message:
+        baskets = first_per_key(flat.select(same_message, *details, *order, *basket()), [same_message], order)
+    else:
+        baskets = flat.select(*details, *order, *basket())
     if baskets.isStreaming:
         added = add_baskets(baskets, details, order)
     else:

@@ -6,7 +6,8 @@ WITH closings AS (
     GROUP BY ALL
 ), days AS (
     SELECT account_number, currency,
-           unnest(generate_series(first_date, (SELECT max(transaction_date) FROM closings), INTERVAL 1 DAY))::DATE AS day
+           unnest(generate_series(first_date, (SELECT max(transaction_date) FROM closings), INTERVAL 1 DAY))::DATE
+               AS day
     FROM (SELECT account_number, currency, min(transaction_date) AS first_date FROM closings GROUP BY ALL)
 )
 SELECT d.account_number, d.currency, date_trunc('month', day)::DATE AS month,

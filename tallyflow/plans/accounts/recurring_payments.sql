@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT DISTINCT account_number, merchant_name, currency, amount, transaction_date
     FROM ${dated_entries}
-    WHERE transaction_type IN ('withdrawal', 'transfer') AND isfinite(amount) AND amount > 0 AND merchant_name IS NOT NULL
+    WHERE transaction_type IN ('withdrawal', 'transfer')
+      AND isfinite(amount) AND amount > 0 AND merchant_name IS NOT NULL
 ), steps AS (
     SELECT *, transaction_date - lag(transaction_date) OVER in_order AS step FROM days
     WINDOW in_order AS (PARTITION BY account_number, merchant_name, currency, amount ORDER BY transaction_date)

@@ -37,7 +37,7 @@ def account_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_rolling_totals(spark: SparkSession, data_dir: str, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
-    """On each active day of an account and currency, the amount and count of the trailing ``spans`` of calendar days."""
+    """On each active day of an account and currency, the amount and count of the trailing ``spans`` of days."""
     by_day = Window.partitionBy(*LEDGER).orderBy("day_no")
     trailing = {days: by_day.rangeBetween(1 - days, 0) for days in spans}
     return (
@@ -63,7 +63,8 @@ def average_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports = _dated_entries(spark, data_dir).where(is_finite("balance_after_transaction"))
     last_date = reports.agg(F.max("transaction_date")).scalar()
-    months = F.transform(F.sequence(F.lit(0), months_apart("since", "until")), lambda n: F.add_months(month_of("since"), n))
+    steps = F.sequence(F.lit(0), months_apart("since", "until"))
+    months = F.transform(steps, lambda step: F.add_months(month_of("since"), step))
     days = F.datediff(F.least("until", F.last_day("month")), F.greatest("since", "month")) + 1
     return (
         reports.groupBy(*LEDGER, F.col("transaction_date").alias("since"))

@@ -1,4 +1,8 @@
-"""All jobs by name, for the command line."""
+"""All jobs by name, in groups by what becomes of their result."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
 from tallyflow.plans.accounts import habits, statements
 from tallyflow.plans.ingest import feed, landing
@@ -10,49 +14,32 @@ from tallyflow.plans.store import audits, history, merges
 from tallyflow.plans.streams import replays
 from tallyflow.plans.summaries import baskets, totals
 
-_JOBS = (
-    feed.publish_transaction_feed,
-    feed.feed_to_table_end_to_end,
-    landing.decode_messages,
-    landing.quarantine_bad_messages,
+Job = Callable[..., DataFrame]
+
+
+def _by_name(*jobs: Job) -> dict[str, Job]:
+    return {job.__name__: job for job in jobs}
+
+
+# Batch jobs that only return their result.
+REPORTS = _by_name(
     landing.flatten_line_items,
-    landing.clean_priced_items,
     landing.dedup_transactions,
     baskets.transaction_summary,
     baskets.message_summary,
+    baskets.first_delivery_summary,
     baskets.account_summary,
     totals.merchant_rollup,
     totals.category_rollup,
-    totals.restate_account_daily_windows,
     totals.account_running_total,
-    replays.stream_upsert_transactions,
-    replays.stream_summaries_to_json,
-    replays.stream_summaries_to_csv,
-    replays.stream_all_outputs,
-    replays.resume_from_saved_offsets,
-    replays.stream_category_rollup,
-    replays.stream_account_daily_windows,
-    replays.stream_minute_windows,
-    replays.stream_daily_top_merchants,
-    replays.stream_rollup_from_changes,
-    replays.stream_account_summary,
-    replays.stream_running_total,
-    replays.stream_latest_balance,
-    replays.stream_account_sessions,
-    replays.stream_dormant_accounts,
-    replays.stream_dedup_by_id,
-    replays.stream_velocity_alerts,
-    replays.stream_deposit_outflow_pairs,
-    replays.stream_new_location_alerts,
+    totals.account_running_total_by_entry,
     audits.reconcile_topic_with_store,
     audits.conflicting_transaction_ids,
     audits.redelivery_overcount,
     history.transaction_version_history,
-    history.account_details_history,
-    merges.backfill_merge_into_store,
-    merges.compact_change_log,
     arrivals.daily_ingest_totals,
     arrivals.late_arrival_audit,
+    arrivals.allowed_delay_tradeoff,
     fields.field_quality_profile,
     fields.unknown_field_report,
     offsets.offset_gaps,
@@ -90,4 +77,42 @@ _JOBS = (
     segments.account_segments,
 )
 
-JOBS = {job.__name__: job for job in _JOBS}
+# Jobs that keep tables or files of their own under an ``output_dir``.
+LOADS = _by_name(
+    feed.publish_transaction_feed,
+    feed.feed_to_table_end_to_end,
+    landing.decode_messages,
+    landing.quarantine_bad_messages,
+    landing.clean_priced_items,
+    totals.restate_account_daily_windows,
+    history.account_details_history,
+    merges.backfill_merge_into_store,
+    merges.compact_change_log,
+)
+
+# Streaming jobs run over an archive. They keep their output and their progress under an ``output_dir``.
+REPLAYS = _by_name(
+    replays.stream_upsert_transactions,
+    replays.stream_upsert_last_message,
+    replays.stream_summaries_to_json,
+    replays.stream_summaries_to_csv,
+    replays.stream_all_outputs,
+    replays.resume_from_saved_offsets,
+    replays.stream_category_rollup,
+    replays.stream_merchant_rollup,
+    replays.stream_account_daily_windows,
+    replays.stream_minute_windows,
+    replays.stream_daily_top_merchants,
+    replays.stream_rollup_from_changes,
+    replays.stream_account_summary,
+    replays.stream_running_total,
+    replays.stream_latest_balance,
+    replays.stream_account_sessions,
+    replays.stream_dormant_accounts,
+    replays.stream_dedup_by_id,
+    replays.stream_velocity_alerts,
+    replays.stream_deposit_outflow_pairs,
+    replays.stream_new_location_alerts,
+)
+
+JOBS = REPORTS | LOADS | REPLAYS

@@ -16,7 +16,8 @@ SELECT partition_id, log_offset, received_at,
            lambda i: CASE WHEN json_type(i) = 'OBJECT' THEN {
                item_id: i ->> 'item_id',
                product_name: i ->> 'product_name',
-               quantity: CASE WHEN json_type(i, 'quantity') LIKE '%BIGINT' THEN try_cast(i ->> 'quantity' AS INTEGER) END,
+               quantity: CASE WHEN json_type(i, 'quantity') LIKE '%BIGINT'
+                              THEN try_cast(i ->> 'quantity' AS INTEGER) END,
                unit_price: try_cast(regexp_replace(i -> 'unit_price', '^"(NaN|-?Infinity)"$', '\1') AS DOUBLE)
            } END
        ) END AS transaction_items,

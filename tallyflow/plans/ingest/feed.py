@@ -21,6 +21,7 @@ def feed_to_table_end_to_end(spark: SparkSession, data_dir: str, output_dir: str
     work_dir = output_dir or new_folder(spark, "end_to_end")
     feed = JsonLinesSource(f"{work_dir}/feed")
     produce(spark, ProducerSettings(outbox_dir=data_dir, path=feed.path))
-    consumer = Consumer(spark, ConsumerSettings(feed, f"{work_dir}/checkpoints", {"table": {"path": f"{work_dir}/table"}}))
+    outputs = {"table": {"path": f"{work_dir}/table"}}
+    consumer = Consumer(spark, ConsumerSettings(feed, f"{work_dir}/checkpoints", outputs))
     consumer.run(until_caught_up=True)
     return consumer.jobs["table"].read()

@@ -9,13 +9,13 @@ from tallyflow.operators.decode import decode
 from tallyflow.operators.dedup import first_per_key
 from tallyflow.operators.documents import clean, decode_transactions, line_items, price_items
 from tallyflow.sinks.tables import SnapshotTable, publish
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_messages, read_table
 from tallyflow.storage import new_folder
 
 
 def decode_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the topic's readable messages as a table of typed, nested documents; nothing is cleaned."""
-    return publish(decode(read_table(spark, data_dir, "topic_messages")), output_dir or new_folder(spark, "documents"))
+    return publish(decode(read_messages(spark, data_dir)), output_dir or new_folder(spark, "documents"))
 
 
 class ScreenedMessages:
@@ -48,7 +48,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, output_dir: str
     no_items, no_type, no_id and bad_id.
     """
     screened = ScreenedMessages(spark, output_dir or new_folder(spark, "screened"))
-    screened.write(read_table(spark, data_dir, "topic_messages"))
+    screened.write(read_messages(spark, data_dir))
     return screened.quarantine()
 
 
@@ -59,7 +59,7 @@ def flatten_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_priced_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table of cleaned line items, each with its price, from the topic's transactions."""
-    transactions = decode_transactions(read_table(spark, data_dir, "topic_messages"))
+    transactions = decode_transactions(read_messages(spark, data_dir))
     items = price_items(line_items(transactions, schemas.MESSAGE_ID.names))
     return publish(items, output_dir or new_folder(spark, "line_items"))
 

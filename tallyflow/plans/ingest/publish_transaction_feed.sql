@@ -5,7 +5,8 @@ WITH items AS (
 ), shipments AS (
     SELECT DISTINCT transaction_id,
            struct_pack(address, shipping_method, shipping_cost,
-                       estimated_delivery := estimated_delivery::VARCHAR, tracking_number := tracking_number) AS shipping_info
+                       estimated_delivery := estimated_delivery::VARCHAR,
+                       tracking_number := tracking_number) AS shipping_info
     FROM outbox_shipments
 )
 SELECT t.* REPLACE (account_number::VARCHAR AS account_number, transaction_date::VARCHAR AS transaction_date),

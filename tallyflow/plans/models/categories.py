@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.functions.columns import named
 from tallyflow.functions.items import ITEMS, joined_product_names
 from tallyflow.functions.money import is_positive
 from tallyflow.operators.dedup import latest_documents
@@ -27,16 +28,17 @@ def infer_merchant_category(spark: SparkSession, data_dir: str, cutoff: date = d
     The model learns from the others, and knows only their products' names and price ranges.
     """
     has_names = joined_product_names().isNotNull().alias("has_names")
-    latest = latest_documents(read_table(spark, data_dir, "transaction_docs"), "merchant_category", _clues(), has_names)
     is_example = F.col("merchant_category").isin(*MERCHANT_CATEGORIES) & (F.col("received_at").cast("date") < cutoff)
     documents = materialize(
-        latest.where("has_names").select("transaction_id", "merchant_category", "clues", is_example.alias("is_example"))
+        latest_documents(read_table(spark, data_dir, "transaction_docs"), "merchant_category", _clues(), has_names)
+        .where("has_names")
+        .select("transaction_id", "merchant_category", "clues", is_example.alias("is_example"))
     )
     clues = documents.withColumn("clue", F.explode("clues")).drop("clues")
     priors, weights = _train(clues.where("is_example"))
     scores = [
-        F.struct((F.coalesce(F.sum(category), F.lit(0.0)) + priors[category]).alias("score"), F.lit(category).alias("name"))
-        for category in MERCHANT_CATEGORIES
+        F.struct((F.coalesce(F.sum(name), F.lit(0.0)) + priors[name]).alias("score"), F.lit(name).alias("name"))
+        for name in MERCHANT_CATEGORIES
     ]
     return (
         join_on(clues.where("is_example IS NOT TRUE"), weights, ["clue"], "left")
@@ -48,19 +50,16 @@ def infer_merchant_category(spark: SparkSession, data_dir: str, cutoff: date = d
 def _clues() -> Column:
     """Each item's name, and its price to the nearest power of two below."""
     names = F.transform(f"{ITEMS}.product_name", lambda name: F.concat(F.lit("name "), name))
-    prices = F.transform(
-        f"{ITEMS}.unit_price", lambda price: F.when(is_positive(price), F.concat(F.lit("price "), F.floor(F.log2(price))))
-    )
+    known_prices = F.filter(f"{ITEMS}.unit_price", is_positive)
+    prices = F.transform(known_prices, lambda price: F.concat(F.lit("price "), F.floor(F.log2(price))))
     return F.array_compact(F.concat(names, prices)).alias("clues")
 
 
 def _train(examples: DataFrame) -> tuple[dict[str, Column], DataFrame]:
     """Each category's log prior, and a table of each clue's log likelihood with one column per category."""
-    per_category = [F.count_if(F.col("merchant_category") == category).alias(category) for category in MERCHANT_CATEGORIES]
-    counts = materialize(examples.groupBy("clue").agg(*per_category))
-    totals = counts.agg(
-        *[F.coalesce(F.sum(F.col(category) + _SMOOTHING), F.lit(1.0)).alias(category) for category in MERCHANT_CATEGORIES]
-    ).first()
-    priors = {category: F.log(F.lit(totals[category] / sum(totals))) for category in MERCHANT_CATEGORIES}
-    weights = [F.log((F.col(category) + _SMOOTHING) / totals[category]).alias(category) for category in MERCHANT_CATEGORIES]
+    seen = {name: F.count_if(F.col("merchant_category") == name) + _SMOOTHING for name in MERCHANT_CATEGORIES}
+    counts = materialize(examples.groupBy("clue").agg(*named(seen)))
+    totals = counts.agg(*[F.coalesce(F.sum(name), F.lit(1.0)).alias(name) for name in MERCHANT_CATEGORIES]).first()
+    priors = {name: F.log(F.lit(totals[name] / sum(totals))) for name in MERCHANT_CATEGORIES}
+    weights = [F.log(F.col(name) / totals[name]).alias(name) for name in MERCHANT_CATEGORIES]
     return priors, counts.select("clue", *weights)

@@ -13,7 +13,9 @@ from tallyflow.storage import materialize
 _TREND_SPAN = timedelta(weeks=52)
 
 
-def forecast_category_volume(spark: SparkSession, data_dir: str, start: date = date(2024, 11, 1), days: int = 28) -> DataFrame:
+def forecast_category_volume(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 11, 1), days: int = 28
+) -> DataFrame:
     """Each merchant category's forecast and actual daily count for ``days`` from ``start``, learnt from earlier days.
 
     The forecast is the category's linear trend times a factor for the day of the week. All categories share
@@ -23,7 +25,8 @@ def forecast_category_volume(spark: SparkSession, data_dir: str, start: date = d
     calendar = calendar.withColumns({"offset": F.datediff("day", F.lit(start)), "weekday": F.weekday("day")})
     history = calendar.where("offset < 0")
     trends = history.groupBy("merchant_category").agg(
-        F.regr_intercept("actual_count", "offset").alias("level"), F.regr_slope("actual_count", "offset").alias("slope")
+        F.regr_intercept("actual_count", "offset").alias("level"),
+        F.regr_slope("actual_count", "offset").alias("slope"),
     )
     trend = F.col("level") + F.col("slope") * F.col("offset")
     factors = (
@@ -36,7 +39,8 @@ def forecast_category_volume(spark: SparkSession, data_dir: str, start: date = d
         calendar.where("offset >= 0")
         .join(trends, "merchant_category", "left")
         .join(factors, "weekday", "left")
-        .select("merchant_category", F.col("day").alias("forecast_date"), forecast.alias("forecast_count"), "actual_count")
+        .withColumns({"forecast_date": F.col("day"), "forecast_count": forecast})
+        .select("merchant_category", "forecast_date", "forecast_count", "actual_count")
     )
 
 

@@ -7,6 +7,7 @@ handling and the model's size does not depend on the data.
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -40,9 +41,8 @@ def predict_customer_feedback(spark: SparkSession, data_dir: str, cutoff: date =
         lead_days.isNull(),
     )
     log_odds = _fit(LogisticRegression(regParam=_RIDGE, tol=1e-5), earlier, features, F.col("customer_feedback"))
-    return later.select("transaction_id", "customer_feedback", (1 / (1 + F.exp(-log_odds))).alias("probability")).withColumn(
-        "predicted", F.col("probability") >= 0.5
-    )
+    scored = later.select("transaction_id", "customer_feedback", (1 / (1 + F.exp(-log_odds))).alias("probability"))
+    return scored.withColumn("predicted", F.col("probability") >= 0.5)
 
 
 def predict_shipping_cost(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -71,11 +71,12 @@ def _numbers(*features: Column) -> list[Column]:
     return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
 
 
-def _fit(estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: list[Column], label: Column) -> Column:
+def _fit(estimator: Estimator, rows: DataFrame, features: list[Column], label: Column) -> Column:
     """The linear form fitted to the labelled rows, as a plain expression; 0 if there is nothing to learn from."""
     vector = array_to_vector(F.array(*features))
     examples = rows.where(label.isNotNull()).select(vector.alias("features"), label.cast("double").alias("label"))
     if examples.isEmpty():
         return F.lit(0.0)
     model = estimator.fit(examples)
-    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())), F.lit(model.intercept))
+    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())]
+    return sum(terms, F.lit(model.intercept))

@@ -34,15 +34,17 @@ def recommend_products(
 
     The score is the estimated share of accounts with the same taste that bought the product.
     """
+    documents = read_table(spark, data_dir, "transaction_docs")
     purchases = materialize(
-        latest_documents(read_table(spark, data_dir, "transaction_docs"), "account_number", product_names().alias("names"))
+        latest_documents(documents, "account_number", product_names().alias("names"))
         .where(F.col("account_number").isNotNull() & (F.col("received_at").cast("date") < cutoff))
         .select("account_number", F.explode("names").alias("product_name"))
         .distinct()
     )
     accounts = materialize(_cluster_accounts(purchases, tastes))
     places = accounts.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("bought") + count)))
-    unbought = places.join(_rankings(purchases, accounts), ["taste", "place"]).join(purchases, purchases.columns, "left_anti")
+    candidates = join_on(places, _rankings(purchases, accounts), ["taste", "place"])
+    unbought = candidates.join(purchases, purchases.columns, "left_anti")
     best = top_per_group(unbought, ["account_number"], ["place"], count, "product_rank")
     return best.select("account_number", "product_rank", "product_name", "score")
 
@@ -53,7 +55,8 @@ def _cluster_accounts(purchases: DataFrame, tastes: int) -> DataFrame:
     accounts = purchases.groupBy("account_number").agg(F.count("*").alias("bought"), buckets.alias("buckets"))
     if purchases.isEmpty():
         return accounts.select("account_number", "bought", F.lit(0).alias("taste"))
-    vectors = HashingTF(inputCol="buckets", outputCol="features", numFeatures=_PRODUCT_BUCKETS).transform(materialize(accounts))
+    to_vectors = HashingTF(inputCol="buckets", outputCol="features", numFeatures=_PRODUCT_BUCKETS)
+    vectors = to_vectors.transform(materialize(accounts))
     model = KMeans(k=tastes, distanceMeasure="cosine", seed=0, predictionCol="taste").fit(vectors)
     return model.transform(vectors).select("account_number", "bought", "taste")
 
@@ -62,13 +65,11 @@ def _rankings(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
     """For each taste, every product with its ``score`` and its ``place`` from the best down."""
     members = dict(accounts.groupBy("taste").count().collect()) or {0: 1}
     overall_share = F.count("*") / sum(members.values())
-    scores = [
-        F.struct(
-            F.lit(taste).alias("taste"),
-            ((F.count_if(F.col("taste") == taste) + _AVERAGE_MEMBERS * overall_share) / (size + _AVERAGE_MEMBERS)).alias("score"),
-        )
+    shares = {
+        taste: (F.count_if(F.col("taste") == taste) + _AVERAGE_MEMBERS * overall_share) / (size + _AVERAGE_MEMBERS)
         for taste, size in members.items()
-    ]
+    }
+    scores = [F.struct(F.lit(taste).alias("taste"), share.alias("score")) for taste, share in shares.items()]
     scored = (
         purchases.join(accounts, "account_number")
         .groupBy("product_name")

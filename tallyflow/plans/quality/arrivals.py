@@ -1,15 +1,15 @@
-"""Control totals per day of arrival."""
+"""Control totals per day of arrival, and what late arrivals would cost."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.items import ITEMS, has_items
-from tallyflow.functions.money import money_sum
+from tallyflow.functions.money import from_cents, money_sum, to_cents
 from tallyflow.operators.decode import parse
 from tallyflow.operators.documents import clean
 from tallyflow.operators.ordered import ordered_window, running_max
 from tallyflow.schemas import DOCUMENT_ORDER, DUPLICATE_KEY, MESSAGE_ORDER
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_messages, read_table
 
 
 def daily_ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def daily_ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("transaction_type").isNull(), "no_type")
         .otherwise("transaction")
     )
-    parsed = parse(read_table(spark, data_dir, "topic_messages"), [*DUPLICATE_KEY, "transaction_type", ITEMS])
+    parsed = parse(read_messages(spark, data_dir), [*DUPLICATE_KEY, "transaction_type", ITEMS])
     first_message = F.min(F.struct(*MESSAGE_ORDER, "item_count"))
     # One pass over the messages yields both a tally per day and outcome, and a row per distinct transaction.
     groups = (
@@ -50,23 +50,52 @@ def late_arrival_audit(spark: SparkSession, data_dir: str, late_days: int = 1) -
 
     A document's lag is how many days it is dated before the newest date seen up to its arrival.
     """
-    dated = (
-        clean(read_table(spark, data_dir, "transaction_docs"))
-        .where("transaction_date IS NOT NULL")
-        .select(*DOCUMENT_ORDER, "transaction_date", "amount")
-    )
-    lag = F.datediff("newest_date", "transaction_date")
+    is_late = F.col("lag_days") > late_days
     return (
-        ordered_window(dated, [], DOCUMENT_ORDER, newest_date=running_max("transaction_date"))
+        _with_lag(spark, data_dir)
         .groupBy(F.col("received_at").cast("date").alias("arrival_date"))
         .agg(
             F.count("*").alias("document_count"),
-            F.count_if(lag > late_days).alias("late_count"),
-            money_sum(_or_nothing(lag > late_days, "amount")).alias("late_amount"),
-            F.max(lag).alias("max_lag_days"),
+            F.count_if(is_late).alias("late_count"),
+            money_sum(_or_nothing(is_late, "amount")).alias("late_amount"),
+            F.max("lag_days").alias("max_lag_days"),
         )
     )
 
 
+def allowed_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For choosing a watermark: how many documents and how much money each allowed delay would still lose.
+
+    There is one row per lag that occurs, since only at those does the loss change. Lags are as in the daily audit.
+    """
+    # These windows hold one row per distinct lag, which the calendar bounds.
+    by_lag = Window.orderBy(F.desc("delay_days"))
+    longer = by_lag.rowsBetween(Window.unboundedPreceding, -1)
+    every_lag = by_lag.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lost_count = F.coalesce(F.sum("document_count").over(longer), F.lit(0))
+    return (
+        _with_lag(spark, data_dir)
+        .groupBy(F.col("lag_days").alias("delay_days"))
+        .agg(F.count("*").alias("document_count"), F.sum(to_cents("amount")).alias("cents"))
+        .select(
+            "delay_days",
+            "document_count",
+            lost_count.alias("lost_count"),
+            (lost_count / F.sum("document_count").over(every_lag)).alias("lost_share"),
+            from_cents(F.coalesce(F.sum("cents").over(longer), F.lit(0.0))).alias("lost_amount"),
+        )
+    )
+
+
+def _with_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    dated = (
+        clean(read_table(spark, data_dir, "transaction_docs"))
+        .where("transaction_date IS NOT NULL")
+        .select(*DOCUMENT_ORDER, "transaction_date", "amount")
+    )
+    with_newest = ordered_window(dated, [], DOCUMENT_ORDER, newest_date=running_max("transaction_date"))
+    return with_newest.withColumn("lag_days", F.datediff("newest_date", "transaction_date"))
+
+
 def _or_nothing(counts: Column, value: str) -> Column:
     return F.when(counts, F.col(value)).otherwise(0)

@@ -1,17 +1,20 @@
 """What senders really put into their JSON, compared with the declared document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
+from tallyflow.functions.columns import named
 from tallyflow.functions.items import ITEMS
 from tallyflow.operators.decode import parse
 from tallyflow.operators.frames import constant_rows
 from tallyflow.operators.rollups import add_up
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_messages
+
+SHIPPING = "shipping_info"
 
 # The kinds of JSON object in a message, and the fields declared for each.
-DECLARED = {"document": schemas.DOCUMENT.names, "shipping_info": schemas.SHIPPING.names, ITEMS: schemas.ITEM.names}
+DECLARED = {"document": schemas.DOCUMENT.names, SHIPPING: schemas.SHIPPING.names, ITEMS: schemas.ITEM.names}
 
 _VERDICTS = ["missing_count", "null_count", "wrong_type_count", "valid_count"]
 
@@ -19,15 +22,15 @@ _VERDICTS = ["missing_count", "null_count", "wrong_type_count", "valid_count"]
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each declared field, how often it is missing, null, of a type that decoding turns into null, or valid."""
     # Objects come in few shapes, so they are counted by shape before any field is looked at.
-    shapes = _json_objects(read_table(spark, data_dir, "topic_messages")).groupBy("found_in", "names", "nulls", "valid").count()
+    shapes = _object_shapes(read_messages(spark, data_dir)).groupBy("found_in", "valid", "names", "nulls").count()
     declared = F.create_map(*[part for kind, names in DECLARED.items() for part in (F.lit(kind), F.lit(names))])
     # Of a repeated name the last counts, hence the search from the end.
     place_from_end = F.array_position(F.reverse("names"), F.col("name")).cast("int")
     verdict = (
-        F.when(place_from_end == 0, "missing_count")
+        F.when(F.get("valid", "index"), "valid_count")
+        .when(place_from_end == 0, "missing_count")
         .when(F.element_at("nulls", -place_from_end), "null_count")
-        .when(~F.get("valid", "index"), "wrong_type_count")
-        .otherwise("valid_count")
+        .otherwise("wrong_type_count")
     )
     counts = shapes.select("*", F.posexplode(declared[F.col("found_in")]).alias("index", "name")).select(
         "found_in",
@@ -35,25 +38,27 @@ def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("count").alias("object_count"),
         *[F.when(verdict == column, F.col("count")).otherwise(0).alias(column) for column in _VERDICTS],
     )
-    zeros = constant_rows(spark, counts.columns, [(kind, name, 0, 0, 0, 0, 0) for kind in DECLARED for name in DECLARED[kind]])
+    every_field = [(kind, name, 0, 0, 0, 0, 0) for kind, names in DECLARED.items() for name in names]
+    totals = add_up(counts.union(constant_rows(spark, counts.columns, every_field)), ["found_in", "name"])
     path = F.concat_ws(".", F.nullif("found_in", F.lit("document")), "name")
-    return add_up(counts.union(zeros), ["found_in", "name"]).select(path.alias("field_path"), "object_count", *_VERDICTS)
+    return totals.select(path.alias("field_path"), "object_count", *_VERDICTS)
 
 
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: the names that senders use but the document does not declare, and when each was seen."""
-    objects = _parsed_with_objects(read_table(spark, data_dir, "topic_messages"), ["shipping_info", ITEMS])
-    unknown = {
-        "document": F.map_keys("document_object"),
-        "shipping_info": F.map_keys("shipping_object"),
-        ITEMS: F.flatten(F.transform(F.array_compact("item_objects"), F.map_keys)),
+    documents = parse(read_messages(spark, data_dir), [SHIPPING, ITEMS]).where("readable")
+    used = {
+        "document": F.map_keys("document_entries"),
+        SHIPPING: F.map_keys("shipping_entries"),
+        ITEMS: F.flatten(F.transform(F.array_compact("item_entries"), F.map_keys)),
     }
-    findings = [
+    unknown = [
         F.struct(F.lit(kind).alias("found_in"), F.array_except(names, F.lit(DECLARED[kind])).alias("names"))
-        for kind, names in unknown.items()
+        for kind, names in used.items()
     ]
     return (
-        objects.select("received_at", F.inline(F.array(*findings)))
+        _with_entries(documents, F.col("value"))
+        .select("received_at", F.inline(F.array(*unknown)))
         .select("received_at", "found_in", F.explode("names").alias("field_name"))
         .groupBy("found_in", "field_name")
         .agg(
@@ -64,47 +69,59 @@ def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _parsed_with_objects(messages: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """Readable messages with each of their JSON objects as a map from name to text, repeated names included.
+def _object_shapes(messages: DataFrame) -> DataFrame:
+    """One row per JSON object: which declared fields decoded ``valid``, its ``names``, and which of these are null.
 
-    Where decoding found no object, the map is null.
+    The names only serve to explain fields that decoded as null, so a complete document is not read again for them.
     """
-    items = f"from_json({_last_text(ITEMS)}, 'array<string>')"
-    objects = {
-        "shipping_object": f"CASE WHEN shipping_info IS NOT NULL THEN {_as_map(_last_text('shipping_info'))} END",
-        "item_objects": f"zip_with({ITEMS}, {items}, (item, text) -> CASE WHEN item IS NOT NULL THEN {_as_map('text')} END)",
-    }
+    documents = parse(messages).where("readable")
+    complete = (
+        F.array_min(_valid("document"))
+        & F.array_min(_valid(SHIPPING, F.col(SHIPPING)))
+        & F.forall(ITEMS, lambda item: F.array_min(_valid(ITEMS, item)))
+    )
+
+    def shape(kind: str, decoded: Column | None, entries: Column) -> Column:
+        described = F.struct(*named({"found_in": F.lit(kind), "valid": _valid(kind, decoded), "entries": entries}))
+        return described if decoded is None else F.when(decoded.isNotNull(), described)
+
+    item_entries = F.coalesce("item_entries", F.array())
+    objects = F.concat(
+        F.array(
+            shape("document", None, F.col("document_entries")),
+            shape(SHIPPING, F.col(SHIPPING), F.col("shipping_entries")),
+        ),
+        F.coalesce(F.zip_with(ITEMS, item_entries, lambda item, entries: shape(ITEMS, item, entries)), F.array()),
+    )
     return (
-        parse(messages, fields)
-        .where("readable")
-        .withColumn("document_object", F.expr(_as_map("string(value)")))
-        .withColumns({name: F.expr(sql) for name, sql in objects.items()})
+        _with_entries(documents, F.when(~complete, F.col("value")))
+        .select(F.inline_outer(objects))
+        .where("found_in IS NOT NULL")
+        .withColumns({"names": F.map_keys("entries"), "nulls": F.transform(F.map_values("entries"), F.isnull)})
     )
 
 
-def _json_objects(messages: DataFrame) -> DataFrame:
-    """One row per JSON object: its ``names``, which of them are ``nulls``, and which declared fields decoded ``valid``."""
+def _valid(kind: str, decoded: Column | None = None) -> Column:
+    """For each field declared for this kind of object, whether it has a value in the struct, or else in the row."""
+    return F.array(*[(F.col(name) if decoded is None else decoded[name]).isNotNull() for name in DECLARED[kind]])
 
-    def describe(kind: str, entries: str, decoded_prefix: str) -> str:
-        valid = ", ".join(f"{decoded_prefix}{name} IS NOT NULL" for name in DECLARED[kind])
-        return f"struct('{kind}' AS found_in, {entries} AS entries, array({valid}) AS valid)"
 
-    objects = f"""concat(
-        array({describe("document", "document_object", "")}, {describe("shipping_info", "shipping_object", "shipping_info.")}),
-        coalesce(zip_with({ITEMS}, item_objects, (item, entries) -> {describe(ITEMS, "entries", "item.")}), array())
-    )"""
-    return (
-        _parsed_with_objects(messages)
-        .select(F.inline_outer(F.expr(objects)))
-        .where("entries IS NOT NULL")
-        .select("found_in", F.map_keys("entries").alias("names"), F.transform(F.map_values("entries"), F.isnull).alias("nulls"), "valid")
-    )
+def _with_entries(documents: DataFrame, value: Column) -> DataFrame:
+    """Add the JSON objects in ``value`` as maps from name to text, repeated names included.
 
+    Where decoding found no object, the map is null, even if there is a string that spells one.
+    """
 
-def _as_map(text: str) -> str:
-    return f"from_json({text}, 'map<string, string>')"
+    def entries(text: Column) -> Column:
+        return F.from_json(text, "map<string, string>")
 
+    def last_text(name: str) -> Column:
+        return F.try_element_at(F.map_values(F.map_filter("document_entries", lambda key, _: key == name)), F.lit(-1))
 
-def _last_text(name: str) -> str:
-    """SQL for the text of the document's last field with this name."""
-    return f"try_element_at(map_values(map_filter(document_object, (name, text) -> name = '{name}')), -1)"
+    item_texts = F.from_json(last_text(ITEMS), "array<string>")
+    return documents.withColumn("document_entries", entries(value.cast("string"))).withColumns(
+        {
+            "shipping_entries": F.when(F.col(SHIPPING).isNotNull(), entries(last_text(SHIPPING))),
+            "item_entries": F.zip_with(ITEMS, item_texts, lambda item, text: F.when(item.isNotNull(), entries(text))),
+        }
+    )

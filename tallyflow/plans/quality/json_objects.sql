@@ -5,6 +5,7 @@ SELECT * FROM (
     UNION ALL
     SELECT 'shipping_info', * REPLACE (object -> 'shipping_info' AS object) FROM messages
     UNION ALL
-    SELECT 'transaction_items', * REPLACE (unnest(json_extract(object, '$.transaction_items[*]')) AS object) FROM messages
+    SELECT 'transaction_items', * REPLACE (unnest(json_extract(object, '$.transaction_items[*]')) AS object)
+    FROM messages
 )
 WHERE json_type(object) = 'OBJECT'

@@ -1,9 +1,4 @@
-WITH lagged AS (
-    SELECT received_at, amount, max(transaction_date) OVER (ORDER BY received_at, doc_id) - transaction_date AS lag_days
-    FROM ${cleaned_documents}
-    WHERE transaction_date IS NOT NULL
-)
 SELECT received_at::DATE AS arrival_date, count(*) AS document_count, count(*) FILTER (lag_days >= 2) AS late_count,
-       coalesce(sum(amount) FILTER (lag_days >= 2), 0) AS late_amount, max(lag_days)::INTEGER AS max_lag_days
-FROM lagged
+       coalesce(sum(amount) FILTER (lag_days >= 2), 0) AS late_amount, max(lag_days) AS max_lag_days
+FROM ${lagged_documents}
 GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT partition_id, saved_offset, log_offset - 1 AS last_missing,
-           coalesce(lag(log_offset) OVER (PARTITION BY partition_id ORDER BY log_offset) + 1, saved_offset) AS first_missing
+           coalesce(lag(log_offset) OVER (PARTITION BY partition_id ORDER BY log_offset) + 1, saved_offset)
+               AS first_missing
     FROM topic_messages LEFT JOIN ${committed_positions} USING (partition_id)
 )
 SELECT partition_id, first_missing, last_missing, last_missing - first_missing + 1 AS missing_count,

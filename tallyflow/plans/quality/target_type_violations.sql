@@ -9,7 +9,8 @@ UNION ALL
 SELECT doc_id, 'tracking_number', tracking_number, 'stored_as_null' FROM documents
 WHERE lower(tracking_number) IS DISTINCT FROM try_cast(tracking_number AS UUID)::VARCHAR
 UNION ALL
-SELECT doc_id, name, text, 'stored_as_null' FROM documents UNPIVOT (text FOR name IN (transaction_date, estimated_delivery))
+SELECT doc_id, name, text, 'stored_as_null'
+FROM documents UNPIVOT (text FOR name IN (transaction_date, estimated_delivery))
 WHERE try_cast(regexp_extract(text, '^\d{4}-\d\d-\d\d$') AS DATE) IS NULL
 UNION ALL
 SELECT doc_id, 'total_quantity_bought', quantity::VARCHAR, 'stored_as_null' FROM documents

@@ -46,7 +46,8 @@ def value_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = [*ALLOWED_TEXTS, *schemas.VALUE_RANGES]
     per_item = [name for name in checked if name in schemas.ITEM.names]
     per_document = [name for name in checked if name not in per_item]
-    items = documents.select("doc_id", F.inline(F.arrays_zip(*[F.col(f"{ITEMS}.{name}").alias(name) for name in per_item])))
+    item_fields = F.arrays_zip(*[F.col(f"{ITEMS}.{name}").alias(name) for name in per_item])
+    items = documents.select("doc_id", F.inline(item_fields))
     return _count_violations(flatten_shipping(documents), per_document).union(_count_violations(items, per_item))
 
 

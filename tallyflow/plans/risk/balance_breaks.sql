@@ -6,7 +6,8 @@ WITH entries AS (
       AND isfinite(amount) AND isfinite(balance_after_transaction)
     WINDOW in_order AS (PARTITION BY account_number, currency ORDER BY transaction_date, written_at, transaction_id)
 ), expectations AS (
-    SELECT *, previous_balance::DECIMAL(30, 2) + if(transaction_type = 'deposit', amount, -amount)::DECIMAL(30, 2) AS expected
+    SELECT *, previous_balance::DECIMAL(30, 2)
+              + if(transaction_type = 'deposit', amount, -amount)::DECIMAL(30, 2) AS expected
     FROM entries
 )
 SELECT transaction_id, account_number, currency, previous_transaction_id, previous_balance,

@@ -1,5 +1,6 @@
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT account_number, trim(regexp_replace(lower(shipping_address), '[[:space:]]+', ' ', 'g'), ' ') AS address
+    SELECT DISTINCT account_number,
+           trim(regexp_replace(lower(shipping_address), '[[:space:]]+', ' ', 'g'), ' ') AS address
     FROM stored_transactions
     WHERE account_number IS NOT NULL
 ), links AS (

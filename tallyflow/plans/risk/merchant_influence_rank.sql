@@ -1,10 +1,12 @@
 WITH RECURSIVE payments AS (
-    SELECT 'account ' || account_number AS account, 'merchant ' || merchant_name AS merchant, merchant_name, count(*) AS weight
+    SELECT 'account ' || account_number AS account, 'merchant ' || merchant_name AS merchant,
+           merchant_name, count(*) AS weight
     FROM stored_transactions
     WHERE account_number IS NOT NULL AND merchant_name IS NOT NULL
     GROUP BY ALL
 ), arcs AS (
-    SELECT sender, receiver, weight / sum(weight) OVER (PARTITION BY sender) AS share, count(DISTINCT sender) OVER () AS nodes
+    SELECT sender, receiver, weight / sum(weight) OVER (PARTITION BY sender) AS share,
+           count(DISTINCT sender) OVER () AS nodes
     FROM (SELECT account AS sender, merchant AS receiver, weight FROM payments
           UNION ALL SELECT merchant, account, weight FROM payments)
 ), scores AS (

@@ -36,7 +36,9 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_on(grouped, sizes, ["group_id"], "left").fillna(1, ["group_size"])
 
 
-def merchant_influence_rank(spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def merchant_influence_rank(
+    spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85
+) -> DataFrame:
     """Each merchant's PageRank in the network of accounts and the merchants they pay, weighted by transactions."""
     edges = (
         read_table(spark, data_dir, "stored_transactions")

@@ -1,6 +1,6 @@
 """Amounts that stand out from what an account had spent before."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.money import is_positive
@@ -12,7 +12,7 @@ _LEDGER_DAY = [*_LEDGER, "transaction_date"]
 
 
 def unusual_amounts(spark: SparkSession, data_dir: str, min_history: int = 5, min_z_score: float = 3.0) -> DataFrame:
-    """Transactions more than ``min_z_score`` standard deviations above their account's earlier days in that currency."""
+    """Transactions over ``min_z_score`` standard deviations above their account's earlier days in that currency."""
     payments = (
         read_table(spark, data_dir, "stored_transactions")
         .where("account_number IS NOT NULL AND transaction_date IS NOT NULL")
@@ -20,7 +20,7 @@ def unusual_amounts(spark: SparkSession, data_dir: str, min_history: int = 5, mi
         .select("transaction_id", *_LEDGER_DAY, "amount")
     )
 
-    def z_score(amount: str):
+    def z_score(amount: str) -> Column:
         return F.try_divide(F.col(amount) - F.col("history_mean"), "history_stddev")
 
     # Only the few days whose highest amount stands out are joined back to their transactions.
@@ -57,6 +57,7 @@ def _history_by_day(payments: DataFrame) -> DataFrame:
         "squares": F.sum(F.col("entries") * (F.col("variance") + offset * offset)).over(earlier),
         "history_varies": F.min("lowest").over(earlier) < F.max("highest").over(earlier),
     }
+    variance = "try_divide(squares - offsets * offsets / history_count, history_count - 1)"
     return (
         days.withColumn("origin", F.first("mean").over(by_day))
         .withColumns(sums)
@@ -66,6 +67,6 @@ def _history_by_day(payments: DataFrame) -> DataFrame:
             "history_varies",
             "history_count",
             "origin + offsets / history_count AS history_mean",
-            "sqrt(greatest(0, try_divide(squares - offsets * offsets / history_count, history_count - 1))) AS history_stddev",
+            f"sqrt(greatest(0, {variance})) AS history_stddev",
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.items import ITEMS, product_names
 from tallyflow.functions.money import is_finite
 from tallyflow.operators.documents import decode_transactions
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_messages, read_table
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six of those away.
 _DISTINCT_SKETCH_BITS = 14
@@ -60,12 +60,15 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     The cut lies at 0.45%, so that within the sketch's error none of those is missed and none under 0.4% is reported.
     """
     cut = 0.0045
+    sketch = F.expr(f"approx_top_k_accumulate(product_name, {_PRODUCTS_TRACKED})")
+    merged_sketch = F.expr(f"approx_top_k_combine(sketch, {_PRODUCTS_TRACKED})")
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {int(2 / cut)})")
     return (
-        decode_transactions(read_table(spark, data_dir, "topic_messages"), [ITEMS])
+        decode_transactions(read_messages(spark, data_dir), [ITEMS])
         .select(F.explode(product_names()).alias("product_name"))
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .agg(F.expr(f"approx_top_k_accumulate(product_name, {_PRODUCTS_TRACKED}) AS sketch"), F.count("*").alias("lines"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {_PRODUCTS_TRACKED}) AS sketch"), F.sum("lines").alias("total_lines"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {int(2 / cut)})) AS (product_name, estimated_lines)", "total_lines")
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        .agg(merged_sketch.alias("sketch"), F.sum("lines").alias("total_lines"))
+        .select(F.inline(leaders).alias("product_name", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") >= cut * F.col("total_lines"))
     )

@@ -5,7 +5,8 @@ WITH RECURSIVE contents AS MATERIALIZED (
     SELECT transaction_id, [product] AS products, total, count(*) OVER (PARTITION BY product) AS basket_count
     FROM contents
     UNION ALL
-    SELECT h.transaction_id, list_append(h.products, c.product), h.total, count(*) OVER (PARTITION BY h.products, c.product)
+    SELECT h.transaction_id, list_append(h.products, c.product), h.total,
+           count(*) OVER (PARTITION BY h.products, c.product)
     FROM held h JOIN contents c ON c.transaction_id = h.transaction_id AND c.product > h.products[-1]
     WHERE h.basket_count >= 3 AND h.basket_count * 1000 >= h.total
 )

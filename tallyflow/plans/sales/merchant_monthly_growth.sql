@@ -1,6 +1,7 @@
 WITH takings AS (
     SELECT trim(regexp_replace(lower(merchant_name), '[[:space:]]+', ' ', 'g'), ' ') AS merchant, currency,
-           date_trunc('month', transaction_date)::DATE AS month, sum(amount) AS total_amount, count(*) AS transaction_count
+           date_trunc('month', transaction_date)::DATE AS month,
+           sum(amount) AS total_amount, count(*) AS transaction_count
     FROM stored_transactions
     WHERE merchant_name IS NOT NULL AND transaction_date IS NOT NULL AND isfinite(amount) AND amount > 0
     GROUP BY ALL

@@ -4,7 +4,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.items import ITEMS, item_cents, product_names
@@ -22,8 +22,7 @@ _LONG_BASKET = 32
 def top_products_by_category(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The products with the highest revenue in each merchant category and currency."""
     group = ["merchant_category", "currency"]
-    sold = F.filter(ITEMS, lambda item: item.product_name.isNotNull() & (item.quantity > 0) & is_finite(item.unit_price))
-    lines = F.transform(sold, lambda item: item.dropFields("item_id"))
+    lines = F.transform(F.filter(ITEMS, _is_sold), lambda item: item.dropFields("item_id"))
     # Counting only a product's first line in each document counts transactions without a distinct aggregation.
     is_first_line = F.array_position("lines.product_name", F.col("line.product_name")) == F.col("index") + 1
     products = (
@@ -42,9 +41,15 @@ def top_products_by_category(spark: SparkSession, data_dir: str, limit: int = 10
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """The pairs of products found together in at least ``min_baskets`` baskets, with confidence and lift."""
-    baskets = materialize(_baskets(spark, data_dir).groupBy("products").agg(F.count("*").alias("copies")))
-    singles = baskets.select(F.explode("products").alias("product"), "copies").groupBy("product").agg(F.sum("copies"))
-    pairs = _pair_counts(baskets).where(F.col("pair_count") >= min_baskets)
+    distinct = _baskets(spark, data_dir).groupBy("products").agg(F.count("*").alias("copies"))
+    baskets = materialize(distinct.withColumn("basket_no", F.monotonically_increasing_id()))
+    singles = (
+        baskets.select(F.explode("products").alias("product"), "copies")
+        .groupBy("product")
+        .agg(F.sum("copies").alias("count"))
+        .where(F.col("count") >= min_baskets)
+    )
+    pairs = _pair_counts(baskets, singles).where(F.col("pair_count") >= min_baskets)
     for side in "ab":
         pairs = join_on(pairs, singles.toDF(f"product_{side}", f"count_{side}"), [f"product_{side}"])
     return pairs.withColumn("basket_total", baskets.agg(F.sum("copies")).scalar()).selectExpr(
@@ -56,12 +61,12 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: in
 
 
 def frequent_product_sets(
-    spark: SparkSession, data_dir: str, min_baskets: int = 3, min_support: Fraction = Fraction(1, 1000)
+    spark: SparkSession, data_dir: str, min_baskets: int = 3, min_support: float = 0.001
 ) -> DataFrame:
-    """All sets of products, of any size, that at least ``min_baskets`` and a share ``min_support`` of the baskets hold."""
+    """All sets of products, of any size, held by at least ``min_baskets`` and a share ``min_support`` of baskets."""
     baskets = materialize(_baskets(spark, data_dir))
     total = baskets.count()
-    needed = max(min_baskets, math.ceil(min_support * total))
+    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
     # FPGrowth turns the share back into a count by taking the ceiling; half a basket less makes that exact.
     share = (needed - 0.5) / max(total, needed)
     miner = FPGrowth(itemsCol="products", minSupport=share, numPartitions=spark.sparkContext.defaultParallelism)
@@ -77,6 +82,10 @@ def frequent_product_sets(
     )
 
 
+def _is_sold(item: Column) -> Column:
+    return item["product_name"].isNotNull() & (item["quantity"] > 0) & is_finite(item["unit_price"])
+
+
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's distinct ``products`` in sorted order, if it has any."""
     products = F.sort_array(F.array_distinct(product_names())).alias("products")
@@ -84,11 +93,12 @@ def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("products").where("array_size(products) > 0")
 
 
-def _pair_counts(baskets: DataFrame) -> DataFrame:
+def _pair_counts(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
     """In how many baskets each product stands before each other one, from distinct baskets and their ``copies``.
 
     A basket gives one row per product, holding the products after it. These partners are counted where the row
     lies, so a task passes on one count per distinct pair rather than a row for every pair in every basket.
+    Long baskets are first rid of all but the ``frequent`` products, since no other can be part of a frequent pair.
     """
 
     def with_partners(some: DataFrame) -> DataFrame:
@@ -96,7 +106,13 @@ def _pair_counts(baskets: DataFrame) -> DataFrame:
         return placed.selectExpr("product_a", "slice(products, index + 2, array_size(products)) AS partners", "copies")
 
     is_long = F.array_size("products") > _LONG_BASKET
-    shared_out = with_partners(baskets.where(is_long)).repartition("product_a", "partners")
+    long_contents = baskets.where(is_long).select("basket_no", "copies", F.explode("products").alias("product"))
+    pruned = (
+        join_on(long_contents, frequent, ["product"], "left_semi")
+        .groupBy("basket_no", "copies")
+        .agg(F.sort_array(F.collect_list("product")).alias("products"))
+    )
+    shared_out = with_partners(pruned).repartition("product_a", "partners")
     return (
         with_partners(baskets.where(~is_long))
         .union(shared_out)

@@ -1,4 +1,5 @@
-SELECT * EXCLUDE (leads), leads[(len(leads) + 1) // 2] AS median_lead_days, leads[(9 * len(leads) + 9) // 10] AS p90_lead_days
+SELECT * EXCLUDE (leads), leads[(len(leads) + 1) // 2] AS median_lead_days,
+       leads[(9 * len(leads) + 9) // 10] AS p90_lead_days
 FROM (
     SELECT date_trunc('month', transaction_date)::DATE AS month, shipping_method, count(*) AS transaction_count,
            avg(shipping_cost) FILTER (isfinite(shipping_cost)) AS avg_shipping_cost,

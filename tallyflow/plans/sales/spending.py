@@ -19,7 +19,9 @@ def spending_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rolled_up tells a subtotal from a real null: it adds 4, 2 and 1 for those three when they are left out.
     """
-    subsets = [subset for size in range(len(CUBE_DIMENSIONS) + 1) for subset in itertools.combinations(CUBE_DIMENSIONS, size)]
+    sizes = range(len(CUBE_DIMENSIONS) + 1)
+    subsets = [subset for size in sizes for subset in itertools.combinations(CUBE_DIMENSIONS, size)]
+    measures = ["transaction_count", "total_amount", "avg_amount", "account_count"]
     # Rows are multiplied by the number of subsets only after they have been reduced to one per account and cell.
     return (
         read_table(spark, data_dir, "stored_transactions")
@@ -34,7 +36,7 @@ def spending_cube(spark: SparkSession, data_dir: str) -> DataFrame:
             from_cents(F.sum("cents") / F.sum("entries")).alias("avg_amount"),
             F.count_distinct("account_number").alias("account_count"),
         )
-        .select("currency", "rolled_up", *CUBE_DIMENSIONS, "transaction_count", "total_amount", "avg_amount", "account_count")
+        .select("currency", "rolled_up", *CUBE_DIMENSIONS, *measures)
     )
 
 
@@ -89,14 +91,15 @@ def merchant_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "stored_transactions")
         .where("merchant_name IS NOT NULL AND transaction_date IS NOT NULL")
         .where(is_positive("amount"))
-        .select(normalize("merchant_name").alias("merchant"), "currency", month_of("transaction_date").alias("month"), "amount")
+        .withColumns({"merchant": normalize("merchant_name"), "month": month_of("transaction_date")})
     )
     takings = sales.groupBy("merchant", *market).agg(
         money_sum("amount").alias("total_amount"), F.count("*").alias("transaction_count")
     )
     markets = sales.groupBy(*market).agg(money_sum("amount").alias("market_amount"))
     by_month = Window.partitionBy("merchant", "currency").orderBy("month")
-    month_before = F.when(F.lag("month").over(by_month) == F.add_months("month", -1), F.lag("total_amount").over(by_month))
+    follows_on = F.lag("month").over(by_month) == F.add_months("month", -1)
+    month_before = F.when(follows_on, F.lag("total_amount").over(by_month))
     return join_on(takings, markets, market).select(
         *takings.columns,
         (F.col("total_amount") / F.col("market_amount")).alias("market_share"),

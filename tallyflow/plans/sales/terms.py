@@ -22,7 +22,8 @@ def shipping_method_report(spark: SparkSession, data_dir: str) -> DataFrame:
     histogram = (
         read_table(spark, data_dir, "stored_transactions")
         .where("transaction_date IS NOT NULL")
-        .withColumns({"month": month_of("transaction_date"), "lead_days": F.datediff("estimated_delivery", "transaction_date")})
+        .withColumn("month", month_of("transaction_date"))
+        .withColumn("lead_days", F.datediff("estimated_delivery", "transaction_date"))
         .groupBy(*group, "lead_days")
         .agg(F.count("*").alias("entries"), F.count(cost).alias("costs"), F.sum(to_cents(cost)).alias("cents"))
     )
@@ -52,9 +53,9 @@ def shipping_method_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_feedback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean basket value and share of positive feedback with and without a discount, per category and currency."""
     group = ["merchant_category", "currency", "discount_applied"]
-    documents = read_table(spark, data_dir, "transaction_docs")
+    kept = [*group, "customer_feedback", basket_cents().alias("cents"), is_transaction().alias("counts")]
     return (
-        latest_documents(documents, *group, "customer_feedback", basket_cents().alias("cents"), is_transaction().alias("counts"))
+        latest_documents(read_table(spark, data_dir, "transaction_docs"), *kept)
         .where("counts")
         .groupBy(*group)
         .agg(

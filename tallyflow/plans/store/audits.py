@@ -7,9 +7,9 @@ from tallyflow import schemas
 from tallyflow.functions.columns import names_where
 from tallyflow.functions.items import basket_cents, basket_quantity
 from tallyflow.functions.money import from_cents, or_zero
-from tallyflow.operators.dedup import last_per_key
+from tallyflow.operators.dedup import last_per_key, with_digest
 from tallyflow.operators.documents import decode_transactions, flatten_shipping
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_messages, read_table
 
 RECONCILED_COLUMNS = ["account_number", "amount", "currency", "merchant_category", "transaction_date"]
 
@@ -20,7 +20,7 @@ def reconcile_topic_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     The status is only_in_topic, only_in_store, same or different; for the last, differing_columns says where.
     """
     received = (
-        decode_transactions(read_table(spark, data_dir, "topic_messages"), ["transaction_id", *RECONCILED_COLUMNS])
+        decode_transactions(read_messages(spark, data_dir), ["transaction_id", *RECONCILED_COLUMNS])
         .where("transaction_id IS NOT NULL")
         .withColumns({"transaction_id": F.lower("transaction_id"), "topic": F.struct(*RECONCILED_COLUMNS)})
         .select("transaction_id", "topic", *schemas.MESSAGE_ORDER)
@@ -30,7 +30,7 @@ def reconcile_topic_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("amount", or_zero("amount"))
         .select("transaction_id", F.struct(*RECONCILED_COLUMNS).alias("store"))
     )
-    differing = names_where({name: F.expr(f"topic.{name} IS DISTINCT FROM store.{name}") for name in RECONCILED_COLUMNS})
+    differs = {name: F.expr(f"topic.{name} IS DISTINCT FROM store.{name}") for name in RECONCILED_COLUMNS}
     status = (
         F.when(F.col("store").isNull(), "only_in_topic")
         .when(F.col("topic").isNull(), "only_in_store")
@@ -43,7 +43,7 @@ def reconcile_topic_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "transaction_id",
             status.alias("status"),
-            F.when(status == "different", F.array_join(differing, ",")).alias("differing_columns"),
+            F.when(status == "different", F.array_join(names_where(differs), ",")).alias("differing_columns"),
             F.col("topic.amount").alias("topic_amount"),
             F.col("store.amount").alias("stored_amount"),
         )
@@ -56,7 +56,7 @@ def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame
     Repeats and messages that differ only in their items are one variant. Ids are grouped in lower case.
     """
     variants = (
-        flatten_shipping(decode_transactions(read_table(spark, data_dir, "topic_messages")))
+        flatten_shipping(decode_transactions(read_messages(spark, data_dir)))
         .where("transaction_id IS NOT NULL")
         .groupBy(*schemas.DETAILS.names)
         .agg(
@@ -82,10 +82,8 @@ def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame
 
 def redelivery_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each account that has redelivered messages, by how much they inflate the live consumer's item totals."""
-    # Copies are recognised by a digest, so the messages' bytes stay out of the shuffle.
-    messages = read_table(spark, data_dir, "topic_messages").withColumn("digest", F.sha2("value", 256))
     distinct_messages = (
-        decode_transactions(messages, ["account_number"])
+        decode_transactions(with_digest(read_messages(spark, data_dir)), ["account_number"])
         .groupBy(
             "digest",
             "account_number",

@@ -5,8 +5,7 @@ WITH first_deliveries AS (
     WITH topic_messages AS (SELECT * FROM first_deliveries)
     SELECT * FROM ${stream_upsert_transactions}
 )
-SELECT *, CASE WHEN transaction_id IN (SELECT transaction_id FROM stored_transactions) THEN 'updated' ELSE 'inserted' END
-           AS merge_action
+SELECT *, if(transaction_id IN (SELECT transaction_id FROM stored_transactions), 'updated', 'inserted') AS merge_action
 FROM incoming
 UNION ALL BY NAME
 SELECT * EXCLUDE (written_at), 'kept' AS merge_action

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow.operators import conform
-from tallyflow.operators.dedup import first_per_key, last_per_key
+from tallyflow.operators.dedup import last_per_key, with_digest
 from tallyflow.operators.documents import decode_transactions
 from tallyflow.operators.summaries import summarize_transactions
 from tallyflow.sinks.tables import SnapshotTable, publish
-from tallyflow.sources.tables import read_table
-from tallyflow.storage import materialize, new_folder, scratch_folder
+from tallyflow.sources.tables import read_messages, read_table
+from tallyflow.storage import materialize, new_folder, temporary_tables
 
 
 def backfill_merge_into_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,21 +20,14 @@ def backfill_merge_into_store(spark: SparkSession, data_dir: str, output_dir: st
     Summaries whose id is no UUID go to ``<output_dir>/rejects``.
     """
     output_dir = output_dir or new_folder(spark, "backfill")
-    messages = without_redeliveries(read_table(spark, data_dir, "topic_messages"))
+    received = decode_transactions(with_digest(read_messages(spark, data_dir)))
     stored = read_table(spark, data_dir, "stored_transactions")
-    with scratch_folder(spark) as scratch:
-        summaries = materialize(summarize_transactions(decode_transactions(messages)), scratch)
+    with temporary_tables():
+        summaries = materialize(summarize_transactions(received, same_message="digest"))
         publish(conform.rejected(summaries), f"{output_dir}/rejects")
         return publish(merge_rows(stored, conform.table_rows(summaries)), f"{output_dir}/rows")
 
 
-def without_redeliveries(messages: DataFrame) -> DataFrame:
-    """The first of the messages with the same bytes."""
-    # All values start alike. With a hash leading the key, sorting seldom has to compare the values themselves.
-    hashed = messages.withColumn("_hash", F.xxhash64("value"))
-    return first_per_key(hashed, ["_hash", "value"], schemas.MESSAGE_ORDER).drop("_hash")
-
-
 def merge_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The rows of both by transaction_id, an incoming row replacing a stored one whole, with their merge_action."""
     old, new = (

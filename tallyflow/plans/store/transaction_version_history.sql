@@ -1,11 +1,13 @@
 WITH cells AS (
     SELECT *, lag(cell) OVER (PARTITION BY transaction_id, name ORDER BY epoch_id) AS cell_before
     FROM (
-        SELECT DISTINCT transaction_id, epoch_id, [COLUMNS(* EXCLUDE (transaction_id, epoch_id, written_at))::VARCHAR] AS "\0"
+        SELECT DISTINCT transaction_id, epoch_id,
+               [COLUMNS(* EXCLUDE (transaction_id, epoch_id, written_at))::VARCHAR] AS "\0"
         FROM summary_changes
     ) UNPIVOT (cell FOR name IN (COLUMNS(* EXCLUDE (transaction_id, epoch_id))))
 ), versions AS (
-    SELECT transaction_id, epoch_id, string_agg(name, ',' ORDER BY name) FILTER (cell_before IS NOT NULL) AS changed_columns
+    SELECT transaction_id, epoch_id,
+           string_agg(name, ',' ORDER BY name) FILTER (cell_before IS NOT NULL) AS changed_columns
     FROM cells
     WHERE cell IS DISTINCT FROM cell_before
     GROUP BY ALL

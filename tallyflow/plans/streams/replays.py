@@ -40,7 +40,7 @@ def replay_into(
     return consumer
 
 
-def _replayed(spark: SparkSession, data_dir: str, output: str, options: Mapping[str, Any], **arguments: Any) -> DataFrame:
+def _replayed(spark: SparkSession, data_dir: str, output: str, options: dict, **arguments: Any) -> DataFrame:
     return replay_into(spark, data_dir, {output: arguments}, **options).jobs[output].read()
 
 
@@ -49,6 +49,11 @@ def stream_upsert_transactions(spark: SparkSession, data_dir: str, **options: An
     return _replayed(spark, data_dir, "table", options)
 
 
+def stream_upsert_last_message(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """The consumer without state: each id's last message alone makes its row, so redeliveries double nothing."""
+    return _replayed(spark, data_dir, "last_message_table", options)
+
+
 def stream_summaries_to_json(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Publish summaries as JSON records whenever they appear or change; return the last record of each."""
     return _replayed(spark, data_dir, "json", options)
@@ -78,7 +83,8 @@ def stream_all_outputs(spark: SparkSession, data_dir: str, **options: Any) -> Da
 
 def resume_from_saved_offsets(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Take over from a stopped consumer at its committed positions, and sum up each message of the backlog."""
-    return _replayed(spark, data_dir, "message_totals", {"saved_offsets": table_path(data_dir, "consumer_offsets"), **options})
+    saved_offsets = table_path(data_dir, "consumer_offsets")
+    return _replayed(spark, data_dir, "message_totals", {"saved_offsets": saved_offsets, **options})
 
 
 def stream_category_rollup(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
@@ -86,6 +92,11 @@ def stream_category_rollup(spark: SparkSession, data_dir: str, **options: Any) -
     return _replayed(spark, data_dir, "category_totals", options)
 
 
+def stream_merchant_rollup(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """Keep the total amount and transaction count per merchant current, with duplicates removed."""
+    return _replayed(spark, data_dir, "category_totals", options, key="merchant_name")
+
+
 def stream_account_daily_windows(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Emit each account's daily total, mean and count once the day has closed, allowing one day of delay."""
     return _replayed(spark, data_dir, "daily_windows", options)
@@ -148,4 +159,5 @@ def stream_deposit_outflow_pairs(spark: SparkSession, data_dir: str, **options:
 
 def stream_new_location_alerts(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Alert the first time that an account from the stored table turns up in a new town."""
-    return _replayed(spark, data_dir, "new_location_alerts", options, history=table_path(data_dir, "stored_transactions"))
+    history = table_path(data_dir, "stored_transactions")
+    return _replayed(spark, data_dir, "new_location_alerts", options, history=history)

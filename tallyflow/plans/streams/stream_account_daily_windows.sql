@@ -2,7 +2,8 @@ WITH timely AS (
     SELECT * FROM ${topic_transactions}
     WHERE received_at::DATE - transaction_date IN (0, 1)
     QUALIFY row_number() OVER (
-        PARTITION BY merchant_name, transaction_date, amount, transaction_id ORDER BY received_at, partition_id, log_offset
+        PARTITION BY merchant_name, transaction_date, amount, transaction_id
+        ORDER BY received_at, partition_id, log_offset
     ) = 1
 )
 SELECT transaction_date::TIMESTAMP AS window_start, (transaction_date + 1)::TIMESTAMP AS window_end, account_number,

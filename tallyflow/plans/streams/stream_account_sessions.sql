@@ -3,7 +3,8 @@ WITH pauses AS (
     FROM transaction_docs
     WHERE account_number IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY account_number ORDER BY received_at) AS session_no
+    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY account_number ORDER BY received_at)
+               AS session_no
     FROM pauses
 )
 SELECT account_number, min(received_at) AS session_start, max(received_at) AS session_end, count(*) AS document_count,

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow import schemas
+from tallyflow.operators.dedup import first_per_key
 from tallyflow.operators.documents import decode_transactions, transactions
 from tallyflow.operators.summaries import summarize_accounts, summarize_messages, summarize_transactions
-from tallyflow.sources.tables import read_table
+from tallyflow.schemas import DOCUMENT_ORDER, DUPLICATE_KEY, MESSAGE_ID, MESSAGE_ORDER, SUMMARY
+from tallyflow.sources.tables import read_messages, read_table
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,15 +14,20 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Messages that agree in everything but their items add up, so one sent twice counts twice.
     """
-    summaries = summarize_transactions(decode_transactions(read_table(spark, data_dir, "topic_messages")))
-    return summaries.select(*schemas.SUMMARY.names)
+    return summarize_transactions(decode_transactions(read_messages(spark, data_dir))).select(*SUMMARY.names)
 
 
 def message_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One priced summary per message, without any shuffle; the cheap form for feeds that send each transaction once."""
-    return summarize_messages(decode_transactions(read_table(spark, data_dir, "topic_messages")))
+    """One priced summary per message, with no aggregation; the cheap form for feeds that send each transaction once."""
+    return summarize_messages(decode_transactions(read_messages(spark, data_dir)), MESSAGE_ID.names)
+
+
+def first_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One priced summary per merchant, date, amount and transaction id, so that no repeat doubles the item totals."""
+    summaries = summarize_messages(decode_transactions(read_messages(spark, data_dir)), MESSAGE_ORDER)
+    return first_per_key(summaries, DUPLICATE_KEY, MESSAGE_ORDER).drop("received_at")
 
 
 def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's products in date order, total spent and total quantity, with repeated deliveries counted once."""
-    return summarize_accounts(transactions(read_table(spark, data_dir, "transaction_docs")), schemas.DOCUMENT_ORDER)
+    return summarize_accounts(transactions(read_table(spark, data_dir, "transaction_docs")), DOCUMENT_ORDER)

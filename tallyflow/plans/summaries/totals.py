@@ -2,24 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyflow.operators import rollups
 from tallyflow.operators.dedup import without_duplicates
 from tallyflow.operators.documents import decode_transactions, transactions
-from tallyflow.operators.rollups import ACCOUNT_WINDOW, account_windows, rollup, running_total_by_date
 from tallyflow.schemas import DUPLICATE_KEY, MESSAGE_ID, MESSAGE_ORDER
 from tallyflow.sinks.tables import PeriodTable
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_messages, read_table
 from tallyflow.storage import materialize, new_folder
 
 
 def merchant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total amount and transaction count per merchant, over the landed documents."""
     cleaned = transactions(read_table(spark, data_dir, "transaction_docs"))
-    return rollup(cleaned.select(*DUPLICATE_KEY).distinct(), "merchant_name")
+    return rollups.rollup(cleaned.select(*DUPLICATE_KEY).distinct(), "merchant_name")
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total amount and transaction count per merchant category over the topic, to check or seed the live totals."""
-    return rollup(_distinct_transactions(spark, data_dir, "merchant_category"), "merchant_category")
+    """Total amount and transaction count per merchant category over the topic, to check the live totals against."""
+    return rollups.rollup(_distinct_transactions(spark, data_dir, "merchant_category"), "merchant_category")
 
 
 def restate_account_daily_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,18 +27,28 @@ def restate_account_daily_windows(spark: SparkSession, data_dir: str, output_dir
 
     The days found in the topic replace those in the table at ``output_dir``; its other days stay.
     """
-    table = PeriodTable(spark, output_dir or new_folder(spark, "daily_windows"), ACCOUNT_WINDOW, period="window_start")
-    table.replace_periods(account_windows(_distinct_transactions(spark, data_dir, "account_number")))
+    path = output_dir or new_folder(spark, "daily_windows")
+    table = PeriodTable(spark, path, rollups.ACCOUNT_WINDOW, period="window_start")
+    table.replace_periods(rollups.account_windows(_distinct_transactions(spark, data_dir, "account_number")))
     return table.read()
 
 
 def account_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction on the topic with its account's total up to and including its date."""
-    distinct = _distinct_transactions(spark, data_dir, "account_number")
+    return rollups.running_total_by_date(_account_entries(spark, data_dir))
+
+
+def account_running_total_by_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running total as a statement shows it, moving with each transaction; a day's are in order of their ids."""
+    return rollups.running_total_by_entry(_account_entries(spark, data_dir), ["transaction_id", *MESSAGE_ID.names])
+
+
+def _account_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct transactions in their narrowest form, materialized because a running total reads them twice."""
     columns = [*MESSAGE_ID.names, "transaction_id", "account_number", "transaction_date", "amount"]
-    return running_total_by_date(materialize(distinct.select(*columns)))
+    return materialize(_distinct_transactions(spark, data_dir, "account_number").select(*columns))
 
 
 def _distinct_transactions(spark: SparkSession, data_dir: str, kept: str) -> DataFrame:
-    cleaned = decode_transactions(read_table(spark, data_dir, "topic_messages"), [*DUPLICATE_KEY, kept])
+    cleaned = decode_transactions(read_messages(spark, data_dir), [*DUPLICATE_KEY, kept])
     return without_duplicates(cleaned, MESSAGE_ORDER, kept)

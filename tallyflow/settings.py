@@ -1,20 +1,19 @@
 """Settings from JSON files, checked in full before anything starts.
 
-A section of the settings is described by a dataclass: its fields are the keys that the section may have,
-and their types say what the values must be.
+A section of the settings is described by the dataclass or function that it is for: the parameters are the keys
+that the section may have, and their types say what the values must be.
 """
 
 import dataclasses
+import inspect
 import json
 import re
 import types
 import typing
-from collections.abc import Iterable, Mapping
-from datetime import timedelta
+from collections.abc import Callable, Iterable, Mapping
+from datetime import date, timedelta
 from pathlib import Path
-from typing import Any, TypeVar
-
-from tallyflow.sinks.connectors import Connector
+from typing import Any, Literal, TypeVar
 
 Section = TypeVar("Section")
 
@@ -30,9 +29,10 @@ def load(files: Iterable[str]) -> dict[str, Any]:
     settings: dict[str, Any] = {}
     for file in files:
         try:
-            settings = _merged(settings, expect_object(json.loads(Path(file).read_text("utf-8")), str(file)))
-        except (OSError, json.JSONDecodeError) as error:
+            contents = json.loads(Path(file).read_text("utf-8"))
+        except (OSError, ValueError) as error:
             raise SettingsError(f"cannot read {file}: {error}") from error
+        settings = _merged(settings, expect_object(contents, str(file)))
     return settings
 
 
@@ -45,52 +45,82 @@ def build(section: type[Section], values: Any, where: str) -> Section:
         raise SettingsError(f"{where}: {error}") from error
 
 
-def arguments_for(section: type, values: Any, where: str, supplied: Iterable[str] = ()) -> dict[str, Any]:
-    """A JSON object as checked arguments for the dataclass ``section``, but for those ``supplied`` elsewhere."""
-    fields = {field.name: field for field in dataclasses.fields(section) if field.name not in supplied}
-    required = [
-        name
-        for name, field in fields.items()
-        if field.default is dataclasses.MISSING and field.default_factory is dataclasses.MISSING
-    ]
-    check_keys(values, where, allowed=fields, required=required)
-    return {name: _convert(value, fields[name].type, f"{where}.{name}") for name, value in values.items()}
+def arguments_for(target: Callable, values: Any, where: str, supplied: Iterable[str] = ()) -> dict[str, Any]:
+    """A JSON object as checked arguments for ``target``, but for those ``supplied`` elsewhere."""
+    parameters = {name: found for name, found in inspect.signature(target).parameters.items() if name not in supplied}
+    required = [name for name, parameter in parameters.items() if parameter.default is parameter.empty]
+    check_keys(values, where, allowed=parameters, required=required)
+    return {name: convert(value, parameters[name].annotation, f"{where}.{name}") for name, value in values.items()}
 
 
 def check_keys(values: Any, where: str, allowed: Iterable[str], required: Iterable[str] = ()) -> None:
     unknown = sorted(set(expect_object(values, where)) - set(allowed))
     if unknown:
-        raise SettingsError(f"{where}: unknown {', '.join(unknown)}; known are {', '.join(allowed)}")
+        raise SettingsError(f"{where}: unknown {', '.join(unknown)}; known are {', '.join(allowed) or 'none'}")
     missing = [name for name in required if name not in values]
     if missing:
         raise SettingsError(f"{where}: missing {', '.join(missing)}")
 
 
 def expect_object(value: Any, where: str) -> Mapping[str, Any]:
-    if not isinstance(value, Mapping):
-        raise SettingsError(f"{where} must be a JSON object")
+    _require(isinstance(value, Mapping), where, "a JSON object")
     return value
 
 
-def _convert(value: Any, expected: Any, where: str) -> Any:
-    if isinstance(expected, types.UnionType):
-        return None if value is None else _convert(value, typing.get_args(expected)[0], where)
-    if expected is Connector:
-        return build(Connector, value, where)
-    if typing.get_origin(expected) is Mapping:
+def convert(value: Any, expected: Any, where: str) -> Any:
+    """A JSON value as the type ``expected``."""
+    kind, details = typing.get_origin(expected) or expected, typing.get_args(expected)
+    if kind is types.UnionType:
+        return None if value is None else convert(value, details[0], where)
+    if dataclasses.is_dataclass(kind):
+        return build(kind, value, where)
+    if kind is Mapping:
         return dict(expect_object(value, where))
-    if expected is timedelta:
-        duration = _DURATION.fullmatch(str(value))
-        if not duration or int(duration["count"]) == 0:
-            raise SettingsError(f'{where} must be a length of time such as "10 seconds"')
-        return timedelta(**{f"{duration['unit']}s": int(duration["count"])})
-    if expected is int and (type(value) is not int or value < 0):
-        raise SettingsError(f"{where} must be a whole number, 0 or more")
-    if expected is str and not (isinstance(value, str) and value):
-        raise SettingsError(f"{where} must be text and not empty")
+    if kind is tuple:
+        _require(isinstance(value, list), where, "a list")
+        return tuple(convert(element, details[0], where) for element in value)
+    if kind is Literal:
+        _require(value in details, where, f"one of {', '.join(details)}")
+        return value
+    return _SCALARS[kind](value, where)
+
+
+def _text(value: Any, where: str) -> str:
+    _require(isinstance(value, str) and value != "", where, "text and not empty")
     return value
 
 
+def _count(value: Any, where: str) -> int:
+    _require(type(value) is int and value >= 0, where, "a whole number, 0 or more")
+    return value
+
+
+def _number(value: Any, where: str) -> float:
+    _require(type(value) in (int, float), where, "a number")
+    return float(value)
+
+
+def _duration(value: Any, where: str) -> timedelta:
+    duration = _DURATION.fullmatch(str(value))
+    _require(bool(duration and int(duration["count"])), where, 'a length of time such as "10 seconds"')
+    return timedelta(**{f"{duration['unit']}s": int(duration["count"])})
+
+
+def _date(value: Any, where: str) -> date:
+    try:
+        return date.fromisoformat(str(value))
+    except ValueError:
+        raise SettingsError(f'{where} must be a date such as "2024-12-01"') from None
+
+
+_SCALARS = {str: _text, int: _count, float: _number, timedelta: _duration, date: _date}
+
+
+def _require(holds: bool, where: str, wanted: str) -> None:
+    if not holds:
+        raise SettingsError(f"{where} must be {wanted}")
+
+
 def _merged(base: Mapping[str, Any], overrides: Mapping[str, Any]) -> dict[str, Any]:
     merged = dict(base)
     for key, value in overrides.items():

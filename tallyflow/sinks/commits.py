@@ -2,19 +2,27 @@
 
 Every write goes to a new subfolder, a *commit*, which counts only once Spark has put its ``_SUCCESS``
 marker there. Nothing is overwritten, so a run that stops midway leaves readers with what they had.
-A write may carry a label, such as the identity of a micro-batch; repeating the latest label changes nothing.
+A write may carry a label, such as the identity of a micro-batch, by which a repeat is recognised.
 There may be many readers but only one writer at a time.
 """
 
 import re
+import time
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.storage import Folder, OwnFolder
 
+Save = Callable[[str], None]
+"""Writes files to the folder that it is given, as ``DataFrameWriter.parquet`` does."""
+
+DEFAULT_RETENTION = timedelta(hours=6)
+
 _DIGITS = 12
 _NAME = re.compile(r"commit=(?P<last>\d+)_(?P<first>\d+)_(?P<label>[^/]*)_[0-9a-f]+$")
 
@@ -39,12 +47,17 @@ class Commit:
 
 
 class CommitLog:
-    """The commits in one folder. With ``tidy``, those that this object wrote are removed once superseded."""
+    """The commits in one folder.
+
+    A commit that this object wrote is removed once it has been superseded for longer than ``retention``,
+    which leaves running readers that much time. Commits from earlier runs are never removed.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, tidy: bool = False):
+    def __init__(self, spark: SparkSession, path: str, retention: timedelta = DEFAULT_RETENTION):
         self.folder = Folder(spark, path)
-        self._tidy = tidy
+        self._retention = retention
         self._own: dict[str, OwnFolder] = {}
+        self._expiring: deque[tuple[float, OwnFolder]] = deque()
         self._live: list[Commit] | None = None
 
     def live(self) -> list[Commit]:
@@ -64,23 +77,25 @@ class CommitLog:
         known = self._known()
         return bool(label and known) and known[-1].label == label
 
-    def add(self, write: Callable[[str], None], label: str = "") -> None:
-        """Commit what ``write`` saves into the empty folder that it is given."""
+    def add(self, save: Save, label: str = "") -> None:
+        """Commit what ``save`` writes. Expired commits go only afterwards, since it may have been reading them."""
         known = self._known()
         number = known[-1].last + 1 if known else 0
-        self._live = [*known, self._commit(write, number, number, label)]
+        self._live = [*known, self._commit(save, number, number, label)]
+        while self._expiring and self._expiring[0][0] <= time.monotonic():
+            self._expiring.popleft()[1].remove()
 
-    def merge(self, newest: Sequence[Commit], write: Callable[[str], None]) -> None:
-        """Supersede the ``newest`` live commits by a single one that ``write`` saves."""
-        merged = self._commit(write, newest[0].first, newest[-1].last, newest[-1].label)
+    def merge(self, newest: Sequence[Commit], save: Save) -> None:
+        """Supersede the ``newest`` live commits by a single one that ``save`` writes."""
+        merged = self._commit(save, newest[0].first, newest[-1].last, newest[-1].label)
         self._live = [*self._known()[: -len(newest)], merged]
-        self._discard(newest)
+        self._supersede(newest)
 
-    def forget_all_but(self, count: int) -> None:
-        """Let go of all live commits except the newest ``count``, for contents that only the newest define."""
+    def supersede_all_but_newest(self) -> None:
+        """For contents that the newest commit defines alone: let go of the others."""
         known = self._known()
-        self._live = known[-count:]
-        self._discard(known[:-count])
+        self._live = known[-1:]
+        self._supersede(known[:-1])
 
     def unused(self, in_use: Sequence[Commit]) -> list[str]:
         """The paths of the finished commits other than those ``in_use``."""
@@ -95,19 +110,23 @@ class CommitLog:
     def _finished(self) -> list[Commit]:
         return [Commit.at(marker.removesuffix("/_SUCCESS")) for marker in self.folder.glob("commit=*/_SUCCESS")]
 
-    def _commit(self, write: Callable[[str], None], first: int, last: int, label: str) -> Commit:
-        folder = OwnFolder(self.folder.spark, self.folder.path, f"commit={last:0{_DIGITS}}_{first:0{_DIGITS}}_{label}")
-        write(folder.path)
-        if not folder.glob("_SUCCESS"):
-            raise RuntimeError(f"{folder.path} has no _SUCCESS marker; the output committer must write one.")
-        if self._tidy:
-            self._own[folder.path] = folder
+    def _commit(self, save: Save, first: int, last: int, label: str) -> Commit:
+        name = f"commit={last:0{_DIGITS}}_{first:0{_DIGITS}}_{label}"
+        folder = OwnFolder(self.folder.spark, self.folder.path, name)
+        try:
+            save(folder.path)
+            if not folder.glob("_SUCCESS"):
+                raise RuntimeError(f"{folder.path} has no _SUCCESS marker; the output committer must write one.")
+        except BaseException:
+            # The write may have been finished after all, and only the folder can tell.
+            self._live = None
+            raise
+        self._own[folder.path] = folder
         return Commit(first, last, label, folder.path)
 
-    def _discard(self, commits: Sequence[Commit]) -> None:
-        for commit in commits:
-            if commit.path in self._own:
-                self._own.pop(commit.path).remove()
+    def _supersede(self, commits: Sequence[Commit]) -> None:
+        expiry = time.monotonic() + self._retention.total_seconds()
+        self._expiring.extend((expiry, self._own.pop(commit.path)) for commit in commits if commit.path in self._own)
 
 
 def commit_number() -> Column:

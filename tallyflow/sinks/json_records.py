@@ -23,7 +23,7 @@ class RecordFolder:
         if self._log.ends_with(label):
             drain(records)
         else:
-            self._log.add(records.select("value").write.mode("append").text, label)
+            self._log.add(records.select("value").write.text, label)
 
     def latest(self, schema: StructType, keys: Sequence[str]) -> DataFrame:
         """The last record published for each key, given that no batch holds a key twice."""

@@ -6,6 +6,9 @@ so that a replayed batch sees what its first attempt saw and leaves the table as
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import KW_ONLY, dataclass
+from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from tallyflow.operators.dedup import last_per_key
 from tallyflow.operators.frames import no_rows
-from tallyflow.operators.joins import join_on
-from tallyflow.sinks.commits import Commit, CommitLog, commit_number
+from tallyflow.operators.joins import join_on, rows_with_keys
+from tallyflow.sinks.commits import DEFAULT_RETENTION, Commit, CommitLog, Save, commit_number
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -24,17 +27,22 @@ def drain(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+@dataclass
 class Table:
-    """A folder of Parquet commits. Set ``private`` if no other job reads it, and superseded commits are removed."""
+    """A folder of Parquet commits. Those that this object supersedes stay readable for ``retention``."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    _: KW_ONLY
+    retention: timedelta = DEFAULT_RETENTION
 
     # This many commits of equal span are merged into one. Both the number of live commits and the number of
     # times that a row is rewritten then grow only with the logarithm of the number of writes.
-    merge_factor = 16
+    merge_factor: ClassVar[int] = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, private: bool = False):
-        self.spark = spark
-        self.schema = schema
-        self._log = CommitLog(spark, path, tidy=private)
+    def __post_init__(self):
+        self._log = CommitLog(self.spark, self.path, self.retention)
 
     def read(self, before: str = "") -> DataFrame:
         """The table's rows now, or as they were before the write with the label ``before``."""
@@ -46,12 +54,15 @@ class Table:
         return commits[-1].label if commits else None
 
     def superseded_paths(self) -> list[str]:
-        """Subfolders that new readers no longer use. Housekeeping may delete them once running readers are done."""
-        return self._log.unused(self._commits())
+        """Subfolders that new readers no longer use. Housekeeping may delete them while no job is writing."""
+        return self._log.unused(self._commits_to_keep())
 
     def _commits(self, before: str = "") -> list[Commit]:
         return self._log.before(before) if before else self._log.live()
 
+    def _commits_to_keep(self) -> list[Commit]:
+        return self._log.live()
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             return no_rows(self.spark, self.schema)
@@ -60,7 +71,7 @@ class Table:
 
     def _contents(self, commits: Sequence[Commit], select: Transform | None = None) -> DataFrame:
         rows = self._scan(commits)
-        if select:
+        if select and commits:
             rows = select(rows)
         if len(commits) > 1:
             rows = self._combine(rows.withColumn("commit", commit_number()))
@@ -86,8 +97,8 @@ class Table:
             merged = self._contents(newest)
             self._log.merge(newest, self._saver(keep(merged) if keep else merged))
 
-    def _saver(self, rows: DataFrame) -> Callable[[str], None]:
-        return rows.select(*self.schema.names).write.mode("append").parquet
+    def _saver(self, rows: DataFrame) -> Save:
+        return rows.select(*self.schema.names).write.parquet
 
 
 class AppendTable(Table):
@@ -98,45 +109,34 @@ class AppendTable(Table):
         self._write(rows, label, keep)
 
 
+@dataclass
 class KeyedTable(Table):
     """A table with one row per key. Of a key's rows the greatest ``version`` wins, then the latest write."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        version: Sequence[str] = (),
-        private: bool = False,
-    ):
-        super().__init__(spark, path, schema, private)
-        self.keys = list(keys)
-        self.version = list(version)
+    keys: Sequence[str]
+    version: Sequence[str] = ()
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert ``rows``, at most one per key; each replaces its key's row whole, nulls included."""
         self._write(rows, label)
 
     def lookup(self, wanted: DataFrame, before: str = "") -> DataFrame:
-        """The rows whose key occurs in ``wanted``. They are picked out first, so only their versions are compared."""
-        keys = wanted.select(*self.keys)
-        return self._contents(self._commits(before), lambda rows: join_on(rows, keys, self.keys, "left_semi"))
+        """The rows whose key occurs in ``wanted``. The table is scanned, but hardly any other rows are shuffled."""
+        return self._contents(self._commits(before), lambda rows: rows_with_keys(rows, wanted, self.keys))
 
     def keys_where(self, condition: Column, before: str = "") -> DataFrame:
-        """The keys whose row may meet ``condition``, found without a shuffle; a replaced row can add a key too many."""
+        """The keys whose row may meet ``condition``, found without a shuffle; a replaced row can add one too many."""
         return self._scan(self._commits(before)).where(condition).select(*self.keys)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, [*self.version, "commit"])
 
 
+@dataclass
 class PeriodTable(Table):
     """A table whose rows belong to periods, such as days, that are always written whole."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: str):
-        super().__init__(spark, path, schema)
-        self.period = period
+    period: str
 
     def replace_periods(self, rows: DataFrame, label: str = "") -> None:
         """Replace every period that occurs in ``rows`` and leave the others as they are."""
@@ -147,14 +147,11 @@ class PeriodTable(Table):
         return join_on(rows, latest, [self.period, "commit"], "left_semi")
 
 
+@dataclass
 class SnapshotTable(Table):
     """A table that is always replaced as a whole, optionally in one subfolder per value of ``partition_by``."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = (), private: bool = False
-    ):
-        super().__init__(spark, path, schema, private)
-        self.partition_by = list(partition_by)
+    partition_by: Sequence[str] = ()
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._write(rows, label)
@@ -162,11 +159,15 @@ class SnapshotTable(Table):
     def _commits(self, before: str = "") -> list[Commit]:
         return super()._commits(before)[-1:]
 
+    def _commits_to_keep(self) -> list[Commit]:
+        # A replay of the latest write starts from the snapshot before it.
+        return self._log.live()[-2:]
+
     def _make_room(self, label: str, keep: Transform | None) -> None:
-        self._log.forget_all_but(1)
+        self._log.supersede_all_but_newest()
 
-    def _saver(self, rows: DataFrame) -> Callable[[str], None]:
-        return rows.select(*self.schema.names).write.mode("append").partitionBy(*self.partition_by).parquet
+    def _saver(self, rows: DataFrame) -> Save:
+        return rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyflow.sinks.commits import CommitLog
+from tallyflow.sources.tables import spread_single_file
 from tallyflow.storage import Folder
 
 logger = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ def replay(
     max_batch_rows: int | None = None,
     select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Stream the rows that ``select`` keeps of the table at ``path``, so that no batch precedes an earlier one by ``order``.
+    """Stream the rows that ``select`` keeps of the table at ``path``, in batches that follow one another by ``order``.
 
     A table that fits into one batch is read where it lies. The files of a larger one may be in any order, so it
     is first sorted into segments under ``staging_dir``; a restart finds and reuses them.
@@ -37,12 +38,13 @@ def replay(
     reader = spark.readStream.schema(schema)
     rows = select(spark.read.schema(schema).parquet(path))
     if rows.count() <= limit:
-        return select(reader.parquet(_as_pattern(path)))
+        stream = select(reader.parquet(_as_pattern(path)))
+        return spread_single_file(stream, path) if "value" in schema.names else stream
 
     staging = CommitLog(spark, staging_dir)
     if not staging.live():
         segment_rows = limit // min(cores, math.ceil(limit / _MIN_SEGMENT_ROWS))
-        writer = rows.orderBy(*order).write.mode("append").option("maxRecordsPerFile", segment_rows)
+        writer = rows.orderBy(*order).write.option("maxRecordsPerFile", segment_rows)
         staging.add(writer.parquet, label=str(segment_rows))
     staged = staging.live()[-1]
     if _date_in_order(Folder(spark, staged.path)):

@@ -38,13 +38,19 @@ class KafkaSource:
         _check_choice("start", self.start, _STARTS)
         _check_limit("max_batch_rows", self.max_batch_rows)
 
-    def reader_options(self) -> dict[str, str]:
-        limit = {"maxOffsetsPerTrigger": str(self.max_batch_rows)} if self.max_batch_rows else {}
-        subscription = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}
-        return subscription | {"startingOffsets": self.start, "failOnDataLoss": "false"} | limit | dict(self.options)
-
     def open(self, spark: SparkSession, state_dir: str) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.topic,
+            "startingOffsets": self.start,
+            "failOnDataLoss": "false",
+            # A topic may have far fewer partitions than the cluster has cores, and one may hold most messages.
+            "minPartitions": spark.sparkContext.defaultParallelism,
+            "maxOffsetsPerTrigger": self.max_batch_rows,
+            **self.options,
+        }
+        given = {name: value for name, value in options.items() if value is not None}
+        return from_kafka_records(spark.readStream.format("kafka").options(**given).load())
 
 
 @dataclass(frozen=True)
@@ -98,7 +104,8 @@ class ParquetFolderSource:
         stream = spark.readStream.schema(schema).options(**_file_limit(self.max_batch_files)).parquet(self.path)
         if self.start == "earliest":
             return stream
-        return unread(stream, _pinned(spark, state_dir, lambda: end_positions(spark.read.schema(schema).parquet(self.path))))
+        landed = spark.read.schema(schema)
+        return unread(stream, _pinned(spark, state_dir, lambda: end_positions(landed.parquet(self.path))))
 
 
 @dataclass(frozen=True)

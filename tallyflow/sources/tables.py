@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow import schemas
+from tallyflow.storage import Folder
 
 TABLE_SCHEMAS = {
     "topic_messages": schemas.MESSAGE,
@@ -16,6 +17,11 @@ TABLE_SCHEMAS = {
     "fx_rates": schemas.FX_RATE,
 }
 
+# A Parquet file up to this size may well be a single row group.
+_ONE_ROW_GROUP_BYTES = 2**30
+# Fewer compressed bytes than this are not worth a task of their own.
+_MIN_TASK_BYTES = 2**19
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -24,3 +30,21 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's messages, for jobs that decode them."""
+    return spread_single_file(read_table(spark, data_dir, "topic_messages"), table_path(data_dir, "topic_messages"))
+
+
+def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
+    """Share ``rows`` out among the cores if ``path``, which they are read from, is one file of modest size.
+
+    A row group cannot be split, so one task would decode them all. Larger tables are never shuffled for this.
+    """
+    spark = rows.sparkSession
+    size = Folder(spark, path).file_size()
+    if size is None or size > _ONE_ROW_GROUP_BYTES:
+        return rows
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 else rows

@@ -1,9 +1,10 @@
-"""Folders on the cluster's shared file system: listing them, and scratch space for intermediate tables."""
+"""Folders on the cluster's shared file system, and intermediate tables in them."""
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,11 @@ class Folder:
         matches = self._file_system.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
         return [status.getPath().toString() for status in matches or []]
 
+    def file_size(self) -> int | None:
+        """The size in bytes if the path turns out to name a single file, otherwise None."""
+        path = self._hadoop_path(self.path)
+        return self._file_system.getFileStatus(path).getLen() if self._file_system.isFile(path) else None
+
     def set_modified(self, file: str, epoch_millis: int) -> bool:
         """Set a file's modification time; false on stores that do not let it be set."""
         path = self._hadoop_path(file)
@@ -30,53 +36,58 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A new, uniquely named folder made by this process, and therefore the only kind it may remove."""
+    """A uniquely named folder that only this process writes, and therefore the only kind it may remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}_{uuid.uuid4().hex}")
-        self._file_system.mkdirs(self._hadoop_path(self.path))
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path(self.path), True)
 
 
+_temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary")
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors share, named by ``spark.checkpoint.dir``.
+    """The library's part of the folder that all executors share, which ``spark.checkpoint.dir`` names.
 
     Only a single-machine session may go without the setting; it is given a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyflow-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyflow-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/tallyflow"
 
 
 def new_folder(spark: SparkSession, prefix: str) -> str:
     """The path of a new folder under the shared root."""
-    return f"{shared_root(spark)}/tallyflow/{prefix}_{uuid.uuid4().hex}"
-
+    return f"{shared_root(spark)}/{prefix}_{uuid.uuid4().hex}"
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder under the shared root that is removed when the block ends."""
-    folder = OwnFolder(spark, f"{shared_root(spark)}/tallyflow", "scratch")
-    try:
-        yield folder.path
-    finally:
-        folder.remove()
 
-
-def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a table on shared storage and return that table.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table under the shared root and return that table.
 
     Unlike a cache, the table outlives any executor, ends the lineage, and tells the planner its true size.
-    It goes under ``scratch`` if given, otherwise under the shared root.
     """
     spark = rows.sparkSession
-    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(spark, shared_root(spark), "step")
+    _temporary.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that this thread materializes inside the block when it ends, so write all results in it."""
+    folders: list[OwnFolder] = []
+    token = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in folders:
+            folder.remove()

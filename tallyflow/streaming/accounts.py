@@ -1,5 +1,7 @@
-"""Streaming figures per account. One account may send a large share of all rows, so none of these jobs
-brings an account's rows to a single task."""
+"""Streaming figures per account.
+
+One account may send a large share of all rows, so none of these jobs brings an account's rows to a single task.
+"""
 
 from dataclasses import dataclass
 
@@ -18,11 +20,22 @@ from tallyflow.operators.rollups import add_up
 from tallyflow.operators.summaries import BASKET, add_baskets, arrival_stretch, basket
 from tallyflow.schemas import DATE, DOCUMENT_ORDER, DOUBLE, DUPLICATE_KEY, LONG, MESSAGE_ORDER, STRING, UTC_TIME
 from tallyflow.sinks.tables import AppendTable, KeyedTable
-from tallyflow.storage import materialize, scratch_folder
+from tallyflow.storage import materialize
 from tallyflow.streaming.first_seen import first_seen
 from tallyflow.streaming.job import BatchwiseJob
 
 _ACCOUNT = schemas.struct(account_number=STRING)
+_ITEM_TOTALS = schemas.struct(_ACCOUNT, total_price_spent=DOUBLE, total_quantity_bought=LONG)
+_PAGE = schemas.struct(_ACCOUNT, schemas.subset(schemas.MESSAGE, MESSAGE_ORDER), BASKET)
+_ENTRY = schemas.struct(
+    schemas.subset(schemas.LANDED_DOCUMENT, ["doc_id", "transaction_id", "account_number", "amount"]),
+    running_total=DOUBLE,
+    running_count=LONG,
+)
+_SO_FAR = schemas.struct(_ACCOUNT, amount=DOUBLE, entries=LONG)
+_BALANCE = schemas.struct(
+    _ACCOUNT, currency=STRING, balance=DOUBLE, transaction_id=STRING, transaction_date=DATE, received_at=UTC_TIME
+)
 
 
 @dataclass
@@ -34,26 +47,23 @@ class AccountSummaries(BatchwiseJob):
     """
 
     def __post_init__(self):
-        totals = schemas.struct(_ACCOUNT, total_price_spent=DOUBLE, total_quantity_bought=LONG)
-        page = schemas.struct(_ACCOUNT, schemas.subset(schemas.MESSAGE, MESSAGE_ORDER), BASKET)
-        self.totals = KeyedTable(self.spark, f"{self.path}/totals", totals, _ACCOUNT.names)
-        self.pages = AppendTable(self.spark, f"{self.path}/pages", page)
+        self.table = KeyedTable(self.spark, f"{self.path}/totals", _ITEM_TOTALS, _ACCOUNT.names)
+        self.pages = AppendTable(self.spark, f"{self.path}/pages", _PAGE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return decode_transactions(stream, _ACCOUNT.names).select(*_ACCOUNT.names, *MESSAGE_ORDER, *basket())
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        with scratch_folder(self.spark) as scratch:
-            paged = rows.withColumn("stretch", arrival_stretch())
-            pages = materialize(add_baskets(paged, [*_ACCOUNT.names, "stretch"], MESSAGE_ORDER), scratch)
-            added = pages.select(*_ACCOUNT.names, from_cents("cents"), "quantity")
-            self.pages.append(pages, label)
-            self.totals.upsert(add_up(self.totals.lookup(pages, before=label).union(added), _ACCOUNT.names), label)
+        paged = rows.withColumn("stretch", arrival_stretch())
+        pages = materialize(add_baskets(paged, [*_ACCOUNT.names, "stretch"], MESSAGE_ORDER))
+        added = pages.select(*_ACCOUNT.names, from_cents("cents"), "quantity")
+        self.pages.append(pages, label)
+        self.table.upsert(add_up(self.table.lookup(pages, before=label).union(added), _ACCOUNT.names), label)
 
     def read(self) -> DataFrame:
         lists = add_baskets(self.pages.read(), _ACCOUNT.names, MESSAGE_ORDER)
         return (
-            join_on(self.totals.read(), lists.select(*_ACCOUNT.names, "names"), _ACCOUNT.names)
+            join_on(self.table.read(), lists.select(*_ACCOUNT.names, "names"), _ACCOUNT.names)
             .withColumn("products_list", F.coalesce("names", F.lit("")))
             .select(*_ACCOUNT.names, *schemas.BASKET_TOTALS.names)
         )
@@ -66,10 +76,8 @@ class RunningTotals(BatchwiseJob):
     reads = "documents"
 
     def __post_init__(self):
-        entry = schemas.subset(schemas.LANDED_DOCUMENT, ["doc_id", "transaction_id", "account_number", "amount"])
-        so_far = schemas.struct(_ACCOUNT, amount=DOUBLE, entries=LONG)
-        self.table = AppendTable(self.spark, self.path, schemas.struct(entry, running_total=DOUBLE, running_count=LONG))
-        self._so_far = KeyedTable(self.spark, self.carried("totals"), so_far, _ACCOUNT.names, private=True)
+        self.table = AppendTable(self.spark, self.path, _ENTRY)
+        self._so_far = self.carried(KeyedTable, "totals", _SO_FAR, _ACCOUNT.names)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         cleaned = transactions(stream).select(*DUPLICATE_KEY, *DOCUMENT_ORDER, *_ACCOUNT.names)
@@ -77,35 +85,27 @@ class RunningTotals(BatchwiseJob):
         return firsts.drop("merchant_name", "transaction_date").withColumn("entries", F.lit(1).cast(LONG))
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        with scratch_folder(self.spark) as scratch:
-            new = materialize(rows, scratch)
-            # What an account brings forward has no arrival time, and so sorts ahead of its new transactions.
-            brought_forward = materialize(self._so_far.lookup(new, before=label), scratch)
-            entries = new.unionByName(brought_forward, allowMissingColumns=True)
-            running = ordered_window(
-                entries,
-                _ACCOUNT.names,
-                DOCUMENT_ORDER,
-                scratch,
-                cents=running_sum(to_cents("amount")),
-                running_count=running_sum("entries"),
-            )
-            self.table.append(running.where("doc_id IS NOT NULL").withColumn("running_total", nearest_cent("cents")), label)
-            self._so_far.upsert(add_up(entries.select(*self._so_far.schema.names), _ACCOUNT.names), label)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        new = materialize(rows)
+        # What an account brings forward has no arrival time, and so sorts ahead of its new transactions.
+        brought_forward = materialize(self._so_far.lookup(new, before=label))
+        entries = new.unionByName(brought_forward, allowMissingColumns=True)
+        running = ordered_window(
+            entries,
+            _ACCOUNT.names,
+            DOCUMENT_ORDER,
+            cents=running_sum(to_cents("amount")),
+            running_count=running_sum("entries"),
+        )
+        self.table.append(running.where("doc_id IS NOT NULL").withColumn("running_total", nearest_cent("cents")), label)
+        self._so_far.upsert(add_up(entries.select(*_SO_FAR.names), _ACCOUNT.names), label)
 
 
 @dataclass
 class LatestBalances(BatchwiseJob):
-    """Keeps each account's balance per currency. The latest transaction date wins, so late messages roll nothing back."""
+    """Keeps each account's balance per currency. The latest date wins, so late messages roll nothing back."""
 
     def __post_init__(self):
-        schema = schemas.struct(
-            _ACCOUNT, currency=STRING, balance=DOUBLE, transaction_id=STRING, transaction_date=DATE, received_at=UTC_TIME
-        )
-        self.table = KeyedTable(self.spark, self.path, schema, ["account_number", "currency"])
+        self.table = KeyedTable(self.spark, self.path, _BALANCE, ["account_number", "currency"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         keys = self.table.keys
@@ -120,6 +120,3 @@ class LatestBalances(BatchwiseJob):
 
     def apply(self, rows: DataFrame, label: str) -> None:
         self.table.upsert(rows, label)
-
-    def read(self) -> DataFrame:
-        return self.table.read()

@@ -2,29 +2,35 @@
 
 Both jobs first reduce a batch to one row per account and time slot, a slot being as long as the gap that
 matters. No such gap fits inside a slot, so all that follows works on slots, of which even the busiest
-account has few.
+account has few. Spark's ``session_window`` would instead sort all of an account's rows in one task.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow.functions.times import time_slot
-from tallyflow.operators.joins import join_on
+from tallyflow.operators.joins import join_on, rows_with_keys
 from tallyflow.schemas import LONG, STRING, UTC_TIME
 from tallyflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
-from tallyflow.storage import materialize, scratch_folder
+from tallyflow.storage import materialize
 from tallyflow.streaming.job import BatchwiseJob
 
 _SESSION_KEY = schemas.struct(account_number=STRING, session_start=UTC_TIME)
-_SESSION = schemas.struct(_SESSION_KEY, session_end=UTC_TIME, document_count=LONG, transaction_count=LONG, merchant_count=LONG)
+_SESSION = schemas.struct(
+    _SESSION_KEY, session_end=UTC_TIME, document_count=LONG, transaction_count=LONG, merchant_count=LONG
+)
 # A distinct value that a session has seen, and the count that it belongs to.
 _MEMBER = schemas.struct(_SESSION_KEY, counted_in=STRING, member=STRING)
 _DISTINCT_COUNTS = {"transaction_count": "transaction_id", "merchant_count": "merchant_name"}
 
+_CLOCK = schemas.struct(last_seen_at=UTC_TIME)
+_LAST_SEEN = schemas.struct(account_number=STRING, last_seen_at=UTC_TIME)
+_SILENCE = schemas.struct(_LAST_SEEN, resumed_at=UTC_TIME)
+
 
 @dataclass
 class AccountSessions(BatchwiseJob):
@@ -40,8 +46,8 @@ class AccountSessions(BatchwiseJob):
 
     def __post_init__(self):
         self.table = KeyedTable(self.spark, self.path, _SESSION, _SESSION_KEY.names)
-        self.open_sessions = SnapshotTable(self.spark, self.carried("open"), _SESSION, private=True)
-        self.open_members = AppendTable(self.spark, self.carried("members"), _MEMBER, private=True)
+        self.open_sessions = self.carried(SnapshotTable, "open", _SESSION)
+        self.open_members = self.carried(AppendTable, "members", _MEMBER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         slot = time_slot("received_at", self.gap).alias("slot")
@@ -49,25 +55,23 @@ class AccountSessions(BatchwiseJob):
         return known.select("account_number", "received_at", slot, *_DISTINCT_COUNTS.values())
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        with scratch_folder(self.spark) as scratch:
-            was_open = self.open_sessions.read(before=label)
-            parts = materialize(self._link(_busy_slots(rows).unionByName(was_open, allowMissingColumns=True)), scratch)
-            members = materialize(_members(rows, parts), scratch)
-            seen_before = self.open_members.read(before=label).join(members, _MEMBER.names, "left_semi")
-            new_members = members.join(seen_before, _MEMBER.names, "left_anti")
-            sessions = materialize(_add_parts(parts, new_members), scratch)
-            still_open = sessions.where(F.col("session_end") + self.gap >= _latest(sessions, "session_end"))
-
-            self.table.upsert(sessions.where("changed"), label)
-            self.open_sessions.replace(still_open, label)
-            self.open_members.append(
-                new_members.join(still_open, _SESSION_KEY.names, "left_semi"),
-                label,
-                keep=lambda earlier: earlier.join(was_open, _SESSION_KEY.names, "left_semi"),
-            )
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        was_open = self.open_sessions.read(before=label)
+        slots = _busy_slots(rows, "session_start", "session_end")
+        parts = materialize(self._link(slots.unionByName(was_open, allowMissingColumns=True)))
+        members = materialize(_members(rows, parts))
+        seen_before = rows_with_keys(self.open_members.read(before=label), members, _MEMBER.names)
+        new_members = members.join(seen_before, _MEMBER.names, "left_anti")
+        sessions = materialize(_add_parts(parts, new_members))
+        now = sessions.agg(F.max("session_end")).scalar()
+        still_open = sessions.where(F.col("session_end") + self.gap >= now)
+
+        self.table.upsert(sessions.where("changed"), label)
+        self.open_sessions.replace(still_open, label)
+        self.open_members.append(
+            new_members.join(still_open, _SESSION_KEY.names, "left_semi"),
+            label,
+            keep=lambda earlier: earlier.join(was_open, _SESSION_KEY.names, "left_semi"),
+        )
 
     def _link(self, parts: DataFrame) -> DataFrame:
         """Give each part, a busy slot or a session carried over, the start of the session that it belongs to."""
@@ -90,10 +94,9 @@ class DormantAccounts(BatchwiseJob):
     reads = "documents"
 
     def __post_init__(self):
-        last_seen = schemas.struct(account_number=STRING, last_seen_at=UTC_TIME)
-        self.table = KeyedTable(self.spark, self.path, schemas.struct(last_seen, resumed_at=UTC_TIME), last_seen.names)
-        self._last_seen = KeyedTable(self.spark, self.carried("last_seen"), last_seen, ["account_number"], private=True)
-        self._clock = SnapshotTable(self.spark, self.carried("clock"), schemas.struct(last_seen_at=UTC_TIME), private=True)
+        self.table = KeyedTable(self.spark, self.path, _SILENCE, _LAST_SEEN.names)
+        self._last_seen = self.carried(KeyedTable, "last_seen", _LAST_SEEN, ["account_number"])
+        self._clock = self.carried(SnapshotTable, "clock", _CLOCK)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("account_number", "received_at", time_slot("received_at", self.silence).alias("slot"))
@@ -101,32 +104,28 @@ class DormantAccounts(BatchwiseJob):
     def apply(self, rows: DataFrame, label: str) -> None:
         last_seen_at = F.max("last_seen_at").alias("last_seen_at")
         deadline = F.col("last_seen_at") + self.silence
-        with scratch_folder(self.spark) as scratch:
-            renamed = {"session_start": "first_seen_at", "session_end": "last_seen_at"}
-            slots = materialize(_busy_slots(rows).withColumnsRenamed(renamed), scratch)
-            clock_before = self._clock.read(before=label)
-            clock = slots.select("last_seen_at").union(clock_before).agg(last_seen_at)
-
-            # Only two kinds of account can have news: those in the batch and those whose deadline it has passed.
-            active = slots.where("account_number IS NOT NULL")
-            due = self._last_seen.keys_where(deadline.between(clock_before.scalar(), clock.scalar()), before=label)
-            watched = materialize(active.select("account_number").union(due).distinct(), scratch)
-            timeline = active.unionByName(self._last_seen.lookup(watched, before=label), allowMissingColumns=True)
-            resumed_at = F.lead("first_seen_at").over(Window.partitionBy("account_number").orderBy("first_seen_at"))
-            pauses = timeline.withColumn("resumed_at", resumed_at)
+        slots = materialize(_busy_slots(rows, "first_seen_at", "last_seen_at"))
+        clock_before = self._clock.read(before=label)
+        clock = slots.select("last_seen_at").union(clock_before).agg(last_seen_at)
 
-            self.table.upsert(pauses.where(F.coalesce("resumed_at", clock.scalar()) > deadline), label)
-            self._last_seen.upsert(active.groupBy("account_number").agg(last_seen_at), label)
-            self._clock.replace(clock, label)
+        # Only two kinds of account can have news: those in the batch and those whose deadline it has passed.
+        active = slots.where("account_number IS NOT NULL")
+        due = self._last_seen.keys_where(deadline.between(clock_before.scalar(), clock.scalar()), before=label)
+        watched = active.select("account_number").union(due)
+        timeline = active.unionByName(self._last_seen.lookup(watched, before=label), allowMissingColumns=True)
+        resumed_at = F.lead("first_seen_at").over(Window.partitionBy("account_number").orderBy("first_seen_at"))
+        pauses = timeline.withColumn("resumed_at", resumed_at)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+        self.table.upsert(pauses.where(F.coalesce("resumed_at", clock.scalar()) > deadline), label)
+        self._last_seen.upsert(active.groupBy("account_number").agg(last_seen_at), label)
+        self._clock.replace(clock, label)
 
 
-def _busy_slots(documents: DataFrame) -> DataFrame:
+def _busy_slots(documents: DataFrame, first_name: str, last_name: str) -> DataFrame:
+    """Per account and slot: the first and last arrival, under the names given, and the document_count."""
     return documents.groupBy("account_number", "slot").agg(
-        F.min("received_at").alias("session_start"),
-        F.max("received_at").alias("session_end"),
+        F.min("received_at").alias(first_name),
+        F.max("received_at").alias(last_name),
         F.count("*").alias("document_count"),
     )
 
@@ -152,7 +151,3 @@ def _add_parts(parts: DataFrame, new_members: DataFrame) -> DataFrame:
         .groupBy(*_SESSION_KEY.names)
         .agg(F.max("session_end").alias("session_end"), *counts, (F.count("slot") > 0).alias("changed"))
     )
-
-
-def _latest(rows: DataFrame, time: str) -> Column:
-    return rows.agg(F.max(time)).scalar()

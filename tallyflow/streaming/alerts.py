@@ -10,16 +10,24 @@ from tallyflow import schemas
 from tallyflow.functions.money import is_positive
 from tallyflow.functions.times import time_slot, window_bounds
 from tallyflow.operators.decode import decode
-from tallyflow.operators.joins import join_on
+from tallyflow.operators.joins import join_on, rows_with_keys
 from tallyflow.schemas import DOCUMENT_ORDER, DOUBLE, LONG, MESSAGE_ORDER, OUTFLOW_TYPES, STRING, UTC_TIME
 from tallyflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
-from tallyflow.storage import materialize, scratch_folder
+from tallyflow.storage import materialize
 from tallyflow.streaming.first_seen import arrival_windows, first_seen
 from tallyflow.streaming.job import BatchwiseJob
 
+_BURST_KEY = schemas.struct(account_number=STRING, window_start=UTC_TIME)
+_BURST = schemas.struct(_BURST_KEY, window_end=UTC_TIME, transaction_count=LONG, location_count=LONG)
+
 _SAME_MONEY = schemas.struct(account_number=STRING, currency=STRING, amount=DOUBLE)
 _MOVEMENT = schemas.struct(_SAME_MONEY, transaction_id=STRING, transaction_type=STRING, received_at=UTC_TIME)
+_PAIR = schemas.struct(
+    schemas.struct(deposit_id=STRING, outflow_id=STRING), _SAME_MONEY, deposit_at=UTC_TIME, outflow_at=UTC_TIME
+)
+
 _ACCOUNT_TOWN = schemas.struct(account_number=STRING, town=STRING)
+_NEW_TOWN = schemas.struct(_ACCOUNT_TOWN, transaction_id=STRING, received_at=UTC_TIME, known_town_count=LONG)
 
 
 @dataclass
@@ -38,14 +46,12 @@ class VelocityAlerts(BatchwiseJob):
     reads = "documents"
 
     def __post_init__(self):
-        key = schemas.struct(account_number=STRING, window_start=UTC_TIME)
-        schema = schemas.struct(key, window_end=UTC_TIME, transaction_count=LONG, location_count=LONG)
-        self.table = KeyedTable(self.spark, self.path, schema, key.names)
+        self.table = KeyedTable(self.spark, self.path, _BURST, _BURST_KEY.names)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        sightings = stream.where("account_number IS NOT NULL AND transaction_id IS NOT NULL").selectExpr(
-            "account_number", "received_at", "stack(2, transaction_id, NULL, NULL, location) AS (transaction_id, location)"
-        )
+        one_value_each = F.expr("stack(2, transaction_id, NULL, NULL, location) AS (transaction_id, location)")
+        identified = stream.where("account_number IS NOT NULL AND transaction_id IS NOT NULL")
+        sightings = identified.select("account_number", "received_at", one_value_each)
         return (
             arrival_windows(sightings, self.length, self.max_disorder, self.slide)
             .select("account_number", "window", "transaction_id", "location")
@@ -59,9 +65,6 @@ class VelocityAlerts(BatchwiseJob):
     def apply(self, rows: DataFrame, label: str) -> None:
         self.table.upsert(rows, label)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 @dataclass
 class DepositOutflowPairs(BatchwiseJob):
@@ -75,9 +78,8 @@ class DepositOutflowPairs(BatchwiseJob):
     reads = "documents"
 
     def __post_init__(self):
-        ids = schemas.struct(deposit_id=STRING, outflow_id=STRING)
-        self.table = AppendTable(self.spark, self.path, schemas.struct(ids, _SAME_MONEY, deposit_at=UTC_TIME, outflow_at=UTC_TIME))
-        self._recent = AppendTable(self.spark, self.carried("movements"), _MOVEMENT, private=True)
+        self.table = AppendTable(self.spark, self.path, _PAIR)
+        self._recent = self.carried(AppendTable, "movements", _MOVEMENT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         identified = stream.where("transaction_id IS NOT NULL").select(*_MOVEMENT.names, "doc_id")
@@ -89,30 +91,33 @@ class DepositOutflowPairs(BatchwiseJob):
         )
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        with scratch_folder(self.spark) as scratch:
-            new = materialize(rows, scratch)
-            reach = new.agg(F.min("received_at") - self.within).scalar()
-            earlier = self._recent.read(before=label).where(F.col("received_at") >= reach)
-            # Every pair has at least one new side, so none can have been written before.
-            self.table.append(self._pairs(new.union(earlier), new).union(self._pairs(new, earlier)), label)
-            self._recent.append(self._still_pairable(new), label, keep=self._still_pairable)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        new = materialize(rows)
+        reach = new.agg(F.min("received_at") - self.within).scalar()
+        recent = self._recent.read(before=label).where(F.col("received_at") >= reach)
+        earlier = rows_with_keys(recent, new, _SAME_MONEY.names)
+        # Every pair has at least one new side, so none can have been written before.
+        self.table.append(self._pairs(new.union(earlier), new).union(self._pairs(new, earlier)), label)
+        self._recent.append(self._still_pairable(new), label, keep=self._still_pairable)
 
     def _pairs(self, deposits_in: DataFrame, outflows_in: DataFrame) -> DataFrame:
         """Matches on time slots too, so a deposit meets only the outflows of its own slot and the next."""
         slot = time_slot("received_at", self.within)
-        deposits = deposits_in.where("transaction_type = 'deposit'").withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        outflows = outflows_in.where(F.col("transaction_type").isin(*OUTFLOW_TYPES)).withColumn("slot", slot)
-        deposits, outflows = (
-            side.withColumnsRenamed({"transaction_id": f"{name}_id", "received_at": f"{name}_at"})
-            for name, side in (("deposit", deposits), ("outflow", outflows))
+        deposits = deposits_in.where("transaction_type = 'deposit'").select(
+            *_SAME_MONEY.names,
+            F.col("transaction_id").alias("deposit_id"),
+            F.col("received_at").alias("deposit_at"),
+            F.explode(F.array(slot, slot + 1)).alias("slot"),
+        )
+        outflows = outflows_in.where(F.col("transaction_type").isin(*OUTFLOW_TYPES)).select(
+            *_SAME_MONEY.names,
+            F.col("transaction_id").alias("outflow_id"),
+            F.col("received_at").alias("outflow_at"),
+            slot.alias("slot"),
         )
         return (
             deposits.join(outflows, [*_SAME_MONEY.names, "slot"])
             .where(F.col("outflow_at").between(F.col("deposit_at"), F.col("deposit_at") + self.within))
-            .select(*self.table.schema.names)
+            .select(*_PAIR.names)
         )
 
     def _still_pairable(self, movements: DataFrame) -> DataFrame:
@@ -123,15 +128,15 @@ class DepositOutflowPairs(BatchwiseJob):
 class NewLocationAlerts(BatchwiseJob):
     """Alerts the first time that an account turns up in a town that its stored history lacks.
 
-    The towns of the stored table at ``history`` are taken once, at the first start. Accounts without any raise no alert.
+    The towns of the stored table at ``history`` are taken once, at the first start.
+    An account without any raises no alert.
     """
 
     history: str = field(kw_only=True)
 
     def __post_init__(self):
-        alert = schemas.struct(_ACCOUNT_TOWN, transaction_id=STRING, received_at=UTC_TIME, known_town_count=LONG)
-        self.table = AppendTable(self.spark, self.path, alert)
-        self._known = SnapshotTable(self.spark, self.carried("towns"), _ACCOUNT_TOWN, private=True)
+        self.table = AppendTable(self.spark, self.path, _NEW_TOWN)
+        self._known = self.carried(SnapshotTable, "towns", _ACCOUNT_TOWN)
 
     def prepare(self) -> None:
         if self._known.latest_label() is None:
@@ -143,15 +148,11 @@ class NewLocationAlerts(BatchwiseJob):
         return first_seen(located, _ACCOUNT_TOWN.names, MESSAGE_ORDER).drop(*schemas.MESSAGE_ID.names)
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        with scratch_folder(self.spark) as scratch:
-            sightings = materialize(rows, scratch)
-            known = self._known.read().join(sightings, "account_number", "left_semi")
-            town_counts = known.groupBy("account_number").agg(F.count("*").alias("known_town_count"))
-            unfamiliar = sightings.join(known, _ACCOUNT_TOWN.names, "left_anti")
-            self.table.append(join_on(unfamiliar, town_counts, ["account_number"]), label)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        sightings = materialize(rows)
+        known = rows_with_keys(self._known.read(), sightings, ["account_number"])
+        town_counts = known.groupBy("account_number").agg(F.count("*").alias("known_town_count"))
+        unfamiliar = sightings.join(known, _ACCOUNT_TOWN.names, "left_anti")
+        self.table.append(join_on(unfamiliar, town_counts, ["account_number"]), label)
 
 
 def _with_town(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyflow.operators.dedup import last_per_key
 from tallyflow.operators.rollups import add_up
 from tallyflow.schemas import DATE, DOUBLE, LONG, STRING
 from tallyflow.sinks.tables import KeyedTable, SnapshotTable
-from tallyflow.storage import materialize, scratch_folder
+from tallyflow.storage import materialize
 from tallyflow.streaming.job import BatchwiseJob
 
 _GROUP = schemas.struct(month=DATE, merchant_category=STRING)
@@ -35,7 +35,7 @@ class MonthlyTotalsFromChanges(BatchwiseJob):
 
     def __post_init__(self):
         self.table = SnapshotTable(self.spark, self.path, _TOTALS)
-        self._versions = KeyedTable(self.spark, self.carried("versions"), _VERSION, ["transaction_id"], private=True)
+        self._versions = self.carried(KeyedTable, "versions", _VERSION, ["transaction_id"])
 
     def prepare(self) -> None:
         if self._versions.latest_label() is None:
@@ -49,15 +49,14 @@ class MonthlyTotalsFromChanges(BatchwiseJob):
         return stream.withColumns(derived).select(*_VERSION.names)
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        with scratch_folder(self.spark) as scratch:
-            offered = materialize(last_per_key(rows, ["transaction_id"], ["epoch_id"]), scratch)
-            current = self._versions.lookup(offered, before=label).select("transaction_id", F.struct("*").alias("old"))
-            newer = offered.join(current, "transaction_id", "left").where("old.epoch_id IS NULL OR epoch_id > old.epoch_id")
-            newer = materialize(newer, scratch)
-            replaced = newer.where("old IS NOT NULL").select("old.*")
-            corrections = _contributions(newer, 1).unionByName(_contributions(replaced, -1))
-            self.table.replace(add_up(corrections.unionByName(self.table.read(before=label)), _GROUP.names), label)
-            self._versions.upsert(newer, label)
+        offered = materialize(last_per_key(rows, ["transaction_id"], ["epoch_id"]))
+        current = self._versions.lookup(offered, before=label).select("transaction_id", F.struct("*").alias("old"))
+        met = offered.join(current, "transaction_id", "left")
+        newer = materialize(met.where("old.epoch_id IS NULL OR epoch_id > old.epoch_id"))
+        replaced = newer.where("old IS NOT NULL").select("old.*")
+        corrections = _contributions(newer, 1).unionByName(_contributions(replaced, -1))
+        self.table.replace(add_up(corrections.unionByName(self.table.read(before=label)), _GROUP.names), label)
+        self._versions.upsert(newer, label)
 
     def read(self) -> DataFrame:
         total = (

@@ -33,6 +33,7 @@ def first_after_silence(
     others = [name for name in stream.columns if name not in keys]
     since_start = F.unix_micros("arrival") - F.unix_micros("window.start")
     in_second_slot = since_start >= silence // timedelta(microseconds=1)
+    after_silence = F.col("_before").isNull() | (F.col("_first.received_at") > F.col("_before") + silence)
     return (
         arrival_windows(_stamped(stream), 2 * silence, max_disorder, slide=silence)
         .groupBy(*keys, "window")
@@ -41,7 +42,7 @@ def first_after_silence(
             F.max(F.when(~in_second_slot, F.col("received_at"))).alias("_before"),
             _all_in_one_batch(in_second_slot).alias("_is_new"),
         )
-        .where(F.col("_is_new") & (F.col("_before").isNull() | (F.col("_first.received_at") > F.col("_before") + silence)))
+        .where(F.col("_is_new") & after_silence)
         .select(*keys, "_first.*")
     )
 

@@ -4,9 +4,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
-from typing import ClassVar
+from typing import Any, ClassVar, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 
 from tallyflow.functions.times import interval_text
 from tallyflow.operators.frames import no_rows
+from tallyflow.sinks.tables import Table
+from tallyflow.storage import temporary_tables
+
+AnyTable = TypeVar("AnyTable", bound=Table)
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -69,7 +73,9 @@ class AppendJob(StreamJob):
 
 @dataclass
 class BatchwiseJob(StreamJob):
-    """A job that applies each batch of new and changed rows to its tables itself."""
+    """A job that applies each batch of new and changed rows to its ``table`` itself."""
+
+    table: Table = field(init=False, repr=False, compare=False)
 
     def start(self, stream: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
         self._stream_id: Future[str] = Future()
@@ -81,9 +87,12 @@ class BatchwiseJob(StreamJob):
     def apply(self, rows: DataFrame, label: str) -> None:
         """Write one batch. Its ``label`` is the same whenever the batch is replayed, and that of no other."""
 
-    def carried(self, name: str) -> str:
-        """Where to keep a table that the job carries from one batch to the next."""
-        return f"{self.checkpoint}/carried/{name}"
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def carried(self, kind: type[AnyTable], name: str, *arguments: Any) -> AnyTable:
+        """A table that the job carries from one batch to the next. It has no other readers to wait for."""
+        return kind(self.spark, f"{self.checkpoint}/carried/{name}", *arguments, retention=timedelta(0))
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.outputMode("update").foreachBatch(self._on_batch)
@@ -92,8 +101,9 @@ class BatchwiseJob(StreamJob):
         # A stateful stream's session has adaptive execution, and with it skew handling, switched off.
         # The union moves the batch into the job's own session.
         in_own_session = no_rows(self.spark, rows.schema).union(rows)
-        # Batch numbers start over with a new checkpoint, so the label holds the stream's identity as well.
-        self.apply(in_own_session, f"{self._stream_id.result()}-{batch_id}")
+        with temporary_tables():
+            # Batch numbers start over with a new checkpoint, so the label holds the stream's identity as well.
+            self.apply(in_own_session, f"{self._stream_id.result()}-{batch_id}")
 
 
 @contextmanager

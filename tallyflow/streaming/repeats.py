@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
+from tallyflow.schemas import DOCUMENT_ORDER, LANDED_DOCUMENT
 from tallyflow.sinks.tables import AppendTable
 from tallyflow.streaming.first_seen import first_after_silence
 from tallyflow.streaming.job import BatchwiseJob
 
-_PASSED = schemas.subset(schemas.LANDED_DOCUMENT, ["doc_id", "received_at", "transaction_id", "account_number", "amount"])
+_PASSED = schemas.subset(LANDED_DOCUMENT, ["doc_id", "received_at", "transaction_id", "account_number", "amount"])
 
 
 @dataclass
@@ -32,10 +33,8 @@ class RepeatFilter(BatchwiseJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         own_key = F.when(F.col("transaction_id").isNull(), F.col("doc_id")).alias("own_key")
         keyed = stream.select(*_PASSED.names, own_key)
-        return first_after_silence(keyed, ["transaction_id", "own_key"], schemas.DOCUMENT_ORDER, self.silence, self.max_disorder)
+        keys = ["transaction_id", "own_key"]
+        return first_after_silence(keyed, keys, DOCUMENT_ORDER, self.silence, self.max_disorder)
 
     def apply(self, rows: DataFrame, label: str) -> None:
         self.table.append(rows, label)
-
-    def read(self) -> DataFrame:
-        return self.table.read()

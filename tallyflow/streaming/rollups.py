@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,25 +20,36 @@ from tallyflow.sinks.tables import KeyedTable, SnapshotTable
 from tallyflow.streaming.first_seen import arrival_windows, first_seen
 from tallyflow.streaming.job import AppendJob, BatchwiseJob
 
+_TOTALS = schemas.struct(total_amount=DOUBLE, transaction_count=LONG)
+_TRAFFIC = schemas.struct(
+    window_start=UTC_TIME,
+    window_end=UTC_TIME,
+    message_count=LONG,
+    byte_count=LONG,
+    unreadable_count=LONG,
+    total_amount=DOUBLE,
+    avg_amount=DOUBLE,
+)
+_LEADER = schemas.struct(transaction_date=DATE, merchant_rank=INT, merchant_name=STRING, transaction_count=LONG)
+
 
 @dataclass
 class CategoryTotals(BatchwiseJob):
-    """Keeps the total amount and count per merchant category. Copies count once, however far apart they come."""
+    """Keeps the total amount and count per value of ``key``. Copies count once, however far apart they come."""
+
+    key: Literal["merchant_category", "merchant_name", "transaction_type", "currency"] = "merchant_category"
 
     def __post_init__(self):
-        schema = schemas.struct(merchant_category=STRING, total_amount=DOUBLE, transaction_count=LONG)
-        self.table = SnapshotTable(self.spark, self.path, schema)
+        self.table = SnapshotTable(self.spark, self.path, schemas.struct(schemas.struct(**{self.key: STRING}), _TOTALS))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        fields = [*DUPLICATE_KEY, "merchant_category"]
-        return first_seen(decode_transactions(stream, fields).select(*fields, *MESSAGE_ORDER), DUPLICATE_KEY, MESSAGE_ORDER)
+        cleaned = decode_transactions(stream, [*DUPLICATE_KEY, self.key])
+        narrow = cleaned.select(*dict.fromkeys([*DUPLICATE_KEY, self.key, *MESSAGE_ORDER]))
+        return first_seen(narrow, DUPLICATE_KEY, MESSAGE_ORDER)
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        subtotals = rollup(rows).unionByName(self.table.read(before=label))
-        self.table.replace(add_up(subtotals, ["merchant_category"]), label)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        subtotals = rollup(rows, self.key).unionByName(self.table.read(before=label))
+        self.table.replace(add_up(subtotals, [self.key]), label)
 
 
 @dataclass
@@ -74,16 +86,7 @@ class TrafficWindows(BatchwiseJob):
     max_disorder: timedelta = timedelta(hours=1)
 
     def __post_init__(self):
-        schema = schemas.struct(
-            window_start=UTC_TIME,
-            window_end=UTC_TIME,
-            message_count=LONG,
-            byte_count=LONG,
-            unreadable_count=LONG,
-            total_amount=DOUBLE,
-            avg_amount=DOUBLE,
-        )
-        self.table = KeyedTable(self.spark, self.path, schema, ["window_start"])
+        self.table = KeyedTable(self.spark, self.path, _TRAFFIC, ["window_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         measured = parse(stream, ["amount"]).select(
@@ -109,9 +112,6 @@ class TrafficWindows(BatchwiseJob):
     def apply(self, rows: DataFrame, label: str) -> None:
         self.table.upsert(rows, label)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 @dataclass
 class MerchantLeaderboard(BatchwiseJob):
@@ -122,8 +122,7 @@ class MerchantLeaderboard(BatchwiseJob):
     reads = "documents"
 
     def __post_init__(self):
-        schema = schemas.struct(transaction_date=DATE, merchant_rank=INT, merchant_name=STRING, transaction_count=LONG)
-        self.table = SnapshotTable(self.spark, self.path, schema)
+        self.table = SnapshotTable(self.spark, self.path, _LEADER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -144,6 +143,3 @@ class MerchantLeaderboard(BatchwiseJob):
         )
         order = [F.desc("transaction_count"), "merchant_name"]
         self.table.replace(top_per_group(contenders, ["transaction_date"], order, self.size, "merchant_rank"), label)
-
-    def read(self) -> DataFrame:
-        return self.table.read()

@@ -8,22 +8,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyflow import schemas
 from tallyflow.operators import conform
+from tallyflow.operators.dedup import last_per_key
 from tallyflow.operators.documents import decode_transactions
 from tallyflow.operators.feed import to_json_records
 from tallyflow.operators.summaries import basket, basket_totals, summarize_messages, summarize_transactions
+from tallyflow.schemas import BASKET_TOTALS, DETAILS, MESSAGE_ID, MESSAGE_ORDER, SUMMARY, TARGET
 from tallyflow.sinks.connectors import Connector
 from tallyflow.sinks.csv_files import csv_writer, read_csv
 from tallyflow.sinks.json_records import RecordFolder
 from tallyflow.sinks.tables import KeyedTable
 from tallyflow.streaming.job import AppendJob, BatchwiseJob, StreamJob
 
-_LAST_MESSAGE = schemas.subset(schemas.MESSAGE, schemas.MESSAGE_ORDER)
+# Each row keeps its last message's arrival as its version, so a lagging partition cannot roll it back.
+_VERSIONED_ROW = schemas.struct(TARGET, schemas.subset(schemas.MESSAGE, MESSAGE_ORDER))
+_OWNER = schemas.subset(schemas.DOCUMENT, ["transaction_id", "account_number"])
 
 
 @dataclass
 class TransactionTable(BatchwiseJob):
     """Upserts one priced summary per transaction id into the keyed table. No message is too late.
 
+    Messages that agree in everything but their items add up, so every summary stays in the state store for good.
     Summaries whose id is no UUID are set aside in ``rejects``. With a ``connector`` the rows go to that
     database instead of the Parquet table under ``path``.
     """
@@ -31,10 +36,8 @@ class TransactionTable(BatchwiseJob):
     connector: Connector | None = None
 
     def __post_init__(self):
-        # Each row keeps its last message's arrival as its version, so a lagging partition cannot roll it back.
-        versioned = schemas.struct(schemas.TARGET, _LAST_MESSAGE)
-        self.table = KeyedTable(self.spark, f"{self.path}/rows", versioned, ["transaction_id"], _LAST_MESSAGE.names)
-        self.rejects = KeyedTable(self.spark, f"{self.path}/rejects", schemas.SUMMARY, schemas.DETAILS.names)
+        self.table = KeyedTable(self.spark, f"{self.path}/rows", _VERSIONED_ROW, ["transaction_id"], MESSAGE_ORDER)
+        self.rejects = KeyedTable(self.spark, f"{self.path}/rejects", SUMMARY, DETAILS.names)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return summarize_transactions(decode_transactions(stream))
@@ -42,16 +45,27 @@ class TransactionTable(BatchwiseJob):
     def apply(self, rows: DataFrame, label: str) -> None:
         rows.persist()
         try:
-            self.rejects.upsert(conform.rejected(rows), label)
+            self.rejects.upsert(last_per_key(conform.rejected(rows), DETAILS.names, MESSAGE_ORDER), label)
             if self.connector:
-                self.connector.write(conform.table_rows(rows).select(*schemas.TARGET.names))
+                self.connector.write(conform.table_rows(rows).select(*TARGET.names))
             else:
                 self.table.upsert(conform.table_rows(rows), label)
         finally:
             rows.unpersist()
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*schemas.TARGET.names)
+        return self.table.read().select(*TARGET.names)
+
+
+@dataclass
+class LastMessageTable(TransactionTable):
+    """Fills the same keyed table from each id's last message alone, and so holds no state at all.
+
+    This is the form for senders who put a whole transaction into one message: a redelivery changes nothing.
+    """
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return summarize_messages(decode_transactions(stream), MESSAGE_ORDER)
 
 
 @dataclass
@@ -69,7 +83,7 @@ class SummaryRecords(BatchwiseJob):
         self.folder = RecordFolder(self.spark, self.path)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return to_json_records(summarize_transactions(decode_transactions(stream)).select(*schemas.SUMMARY.names))
+        return to_json_records(summarize_transactions(decode_transactions(stream)).select(*SUMMARY.names))
 
     def apply(self, rows: DataFrame, label: str) -> None:
         if self.connector:
@@ -78,7 +92,7 @@ class SummaryRecords(BatchwiseJob):
             self.folder.publish(rows, label)
 
     def read(self) -> DataFrame:
-        return self.folder.latest(schemas.SUMMARY, schemas.DETAILS.names)
+        return self.folder.latest(SUMMARY, DETAILS.names)
 
 
 @dataclass
@@ -88,10 +102,10 @@ class SummaryCsv(StreamJob):
     interval: timedelta = timedelta(seconds=15)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return summarize_messages(decode_transactions(stream))
+        return summarize_messages(decode_transactions(stream), MESSAGE_ID.names)
 
     def read(self) -> DataFrame:
-        return read_csv(self.spark, self.path, schemas.struct(schemas.MESSAGE_ID, schemas.SUMMARY))
+        return read_csv(self.spark, self.path, schemas.struct(MESSAGE_ID, SUMMARY))
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return csv_writer(rows, self.path)
@@ -101,14 +115,11 @@ class SummaryCsv(StreamJob):
 class MessageTotals(AppendJob):
     """Appends each message's product list and item totals, under its partition and offset. Holds no state."""
 
-    schema = schemas.struct(
-        schemas.MESSAGE_ID, schemas.subset(schemas.DOCUMENT, ["transaction_id", "account_number"]), schemas.BASKET_TOTALS
-    )
+    schema = schemas.struct(MESSAGE_ID, _OWNER, BASKET_TOTALS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        fields = ["transaction_id", "account_number"]
-        kept = [*schemas.MESSAGE_ID.names, *fields]
-        return decode_transactions(stream, fields).select(*kept, *basket()).select(*kept, *basket_totals())
+        kept = [*MESSAGE_ID.names, *_OWNER.names]
+        return decode_transactions(stream, _OWNER.names).select(*kept, *basket()).select(*kept, *basket_totals())
 
 
 @dataclass
