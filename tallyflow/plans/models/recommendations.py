@@ -57,7 +57,7 @@ def _cluster_accounts(purchases: DataFrame, tastes: int) -> DataFrame:
         return accounts.select("account_number", "bought", F.lit(0).alias("taste"))
     to_vectors = HashingTF(inputCol="buckets", outputCol="features", numFeatures=_PRODUCT_BUCKETS)
     vectors = to_vectors.transform(materialize(accounts))
-    model = KMeans(k=tastes, distanceMeasure="cosine", seed=0, predictionCol="taste").fit(vectors)
+    model = KMeans(k=tastes, distanceMeasure="cosine", solver="row", seed=0, predictionCol="taste").fit(vectors)
     return model.transform(vectors).select("account_number", "bought", "taste")
 
 

@@ -34,6 +34,8 @@ def account_segments(spark: SparkSession, data_dir: str, segments: int = 5, atte
     measures = F.array(F.ln("transaction_count"), F.ln("avg_amount"), "deposit_share", "discount_share")
     measured = profiles.withColumn("measures", array_to_vector(measures))
     points = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(measured).transform(measured)
-    models = [KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points) for seed in range(attempts)]
+    # The default solver for dense points fails when there are fewer distinct ones than clusters.
+    k_means = KMeans(k=segments, tol=1e-2, solver="row", predictionCol="segment")
+    models = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).select(*profiles.columns, "segment")

@@ -68,6 +68,8 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.explode(product_names()).alias("product_name"))
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # Without a grouping key, a task that has no input would emit an empty sketch, which Spark fails to serialize.
+        .groupBy(F.lit(True).alias("all_groups"))
         .agg(merged_sketch.alias("sketch"), F.sum("lines").alias("total_lines"))
         .select(F.inline(leaders).alias("product_name", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") >= cut * F.col("total_lines"))

@@ -1,9 +1,10 @@
+-- Cells are compared as text. An amount of -0.0 is the same as 0.0.
 WITH cells AS (
     SELECT *, lag(cell) OVER (PARTITION BY transaction_id, name ORDER BY epoch_id) AS cell_before
     FROM (
         SELECT DISTINCT transaction_id, epoch_id,
                [COLUMNS(* EXCLUDE (transaction_id, epoch_id, written_at))::VARCHAR] AS "\0"
-        FROM summary_changes
+        FROM (SELECT * REPLACE (if(amount = 0, 0, amount) AS amount) FROM summary_changes)
     ) UNPIVOT (cell FOR name IN (COLUMNS(* EXCLUDE (transaction_id, epoch_id))))
 ), versions AS (
     SELECT transaction_id, epoch_id,

@@ -1,5 +1,6 @@
 """What all streaming jobs have in common: how they are started, checkpointed and read."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from concurrent.futures import Future
@@ -20,6 +21,7 @@ from tallyflow.storage import temporary_tables
 AnyTable = TypeVar("AnyTable", bound=Table)
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_starting = threading.Lock()
 
 
 @dataclass
@@ -39,7 +41,7 @@ class StreamJob(ABC):
         self.prepare()
         trigger = {"availableNow": True} if until_caught_up else {"processingTime": interval_text(self.interval)}
         writer = self._writer(self.transform(stream)).trigger(**trigger)
-        with _state_defaults(self.spark):
+        with _starting, _state_defaults(self.spark):
             return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
 
     def prepare(self) -> None:

@@ -1,9 +1,10 @@
-"""Comparing a job's result with that of its SQL statement."""
+"""Comparing results with each other and with those of SQL statements."""
 
 import math
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,7 +26,8 @@ JOBS_WITH_SQL = [name for name in JOBS if has_sql(name)]
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLE_SCHEMAS:
-            database.read_parquet(table_path(data_dir, table)).create_view(table)
+            # Parquet's statistics leave out NaN, and DuckDB would simplify range checks by them.
+            database.register(table, pq.read_table(table_path(data_dir, table)))
         return database.sql(sql).to_arrow_table()
 
 
@@ -33,6 +35,13 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def values_of(result: DataFrame, *columns: str) -> list:
+    """The rows as tuples of ``columns``, or as plain values if there is only one, sorted with nulls first."""
+    rows = [tuple(row.values()) for row in rows_of(result.select(*columns))]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return rows if len(columns) > 1 else [value for (value,) in rows]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order; doubles may differ by rounding."""
     expected = run_sql(sql, data_dir)

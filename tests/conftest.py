@@ -1,15 +1,19 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import write_tables
+from tests.odd_tables import OddTables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -20,12 +24,51 @@ def spark(tmp_path_factory):
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def _running_ahead():
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def ahead(request, _running_ahead):
+    """For a parametrized test: ``ahead(work)`` is ``work(**parameters)``, with the later cases already under way.
+
+    On small tables Spark spends its time planning, on one core, so this makes such a test several times faster.
+    """
+    pool, started = _running_ahead
+
+    def result_of(work):
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in started:
+                started[case.nodeid] = pool.submit(work, **case.callspec.params)
+        return started[request.node.nodeid].result()
+
+    return result_of
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Gives the folder of the sample tables at a scale such as "sf0.01"."""
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+@pytest.fixture(scope="session")
+def odd_tables():
+    return OddTables(seed=1).all()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_tables):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
