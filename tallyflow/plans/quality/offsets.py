@@ -16,7 +16,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs = _offset_runs(read_table(spark, data_dir, "topic_messages"))
     linked = ordered_window(runs, ["partition_id"], ["first"], before=previous_row("last"))
-    gaps = with_positions(linked, committed_positions(read_table(spark, data_dir, "consumer_offsets"))).withColumns(
+    gaps = with_positions(linked, _positions(spark, data_dir)).withColumns(
         {"first_missing": F.coalesce(F.col("before.last") + 1, "position"), "last_missing": F.col("first") - 1}
     )
     return gaps.where("first_missing <= last_missing").selectExpr(
@@ -30,14 +30,15 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str, messages_per_second: int = 500) -> DataFrame:
     """Each partition's backlog, and how long working it off takes at ``messages_per_second`` per partition."""
-    positions = materialize(committed_positions(read_table(spark, data_dir, "consumer_offsets")))
+    positions = _positions(spark, data_dir)
+    sizes = read_table(spark, data_dir, "topic_messages").withColumn("bytes", F.length("value")).drop("value")
     backlogs = (
-        with_positions(read_table(spark, data_dir, "topic_messages"), positions)
+        with_positions(sizes, positions)
         .groupBy("partition_id")
         .agg(
             (F.max("log_offset") + 1).alias("end_offset"),
             F.count_if(is_unread()).alias("unread_count"),
-            F.sum(F.when(is_unread(), F.length("value"))).alias("unread_bytes"),
+            F.sum(F.when(is_unread(), F.col("bytes"))).alias("unread_bytes"),
             F.min(F.when(is_unread(), F.col("received_at"))).alias("oldest_unread_at"),
         )
     )
@@ -49,6 +50,10 @@ def consumer_lag(spark: SparkSession, data_dir: str, messages_per_second: int =
     )
 
 
+def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(committed_positions(read_table(spark, data_dir, "consumer_offsets")))
+
+
 def _offset_runs(messages: DataFrame) -> DataFrame:
     """The offsets present, as runs from ``first`` to ``last``; a long run comes in adjoining pieces.
 

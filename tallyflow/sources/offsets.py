@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# This many positions of 16 bytes each are safe to broadcast.
+_MAX_BROADCAST_POSITIONS = 1_000_000
+
 
 def committed_positions(saved_offsets: DataFrame) -> DataFrame:
     """Where a consumer last committed, or null. The latest save counts even if it winds the partition back."""
@@ -18,8 +21,11 @@ def end_positions(messages: DataFrame) -> DataFrame:
 def with_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Add its partition's position, or null, to every message.
 
-    Pass materialized ``positions``: the planner then sees how small they are and need not shuffle the messages.
+    A topic has few partitions, so shuffling by them would leave most tasks idle. The positions are therefore
+    counted, and broadcast unless there are too many; pass them materialized, so that counting is cheap.
     """
+    if positions.count() <= _MAX_BROADCAST_POSITIONS:
+        positions = F.broadcast(positions)
     return messages.join(positions, "partition_id", "left")
 
 
