@@ -17,6 +17,8 @@ from tallyflow.producer import ProducerSettings, produce
 from tallyflow.storage import temporary_tables
 
 _FILES_HELP = "JSON settings files; later ones override earlier ones"
+# Unless the settings ask for it, no web page is served.
+_SPARK_DEFAULTS = {"spark.ui.enabled": "false"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -107,4 +109,5 @@ def _load(files: Sequence[str]) -> tuple[Mapping[str, Any], dict[str, Any]]:
 
 
 def _session(name: str, properties: Mapping[str, Any]) -> SparkSession:
-    return SparkSession.builder.appName(f"tallyflow {name}").config(map=dict(properties)).getOrCreate()
+    builder = SparkSession.builder.appName(f"tallyflow {name}")
+    return builder.config(map={**_SPARK_DEFAULTS, **properties}).getOrCreate()

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tallyflow.settings import SettingsError, arguments_for, build, check_keys, convert, expect_object
 from tallyflow.sources.streams import ArchiveSource, JsonLinesSource, KafkaSource, ParquetFolderSource, Source
@@ -46,6 +47,7 @@ OUTPUTS: dict[str, type[StreamJob]] = {
     "velocity_alerts": alerts.VelocityAlerts,
     "deposit_outflow_pairs": alerts.DepositOutflowPairs,
     "new_location_alerts": alerts.NewLocationAlerts,
+    "anomaly_scores": alerts.AnomalyScores,
 }
 
 _POLL_SECONDS = 1
@@ -139,16 +141,28 @@ class Consumer:
             ended = query.awaitTermination(_POLL_SECONDS)
         except StreamingQueryException as error:
             raise OutputFailed(name) from error
-        if logger.isEnabledFor(logging.INFO):
-            self._report_progress(name, query)
+        self._report_progress(name, query)
         return ended
 
     def _report_progress(self, name: str, query: StreamingQuery) -> None:
         progress = query.lastProgress
         if progress and progress.numInputRows and self._last_reported.get(name) != progress.batchId:
             self._last_reported[name] = progress.batchId
-            rows, seconds = progress.numInputRows, progress.batchDuration / 1000
-            logger.info("The output %s read %d rows in batch %d, in %.1f s.", name, rows, progress.batchId, seconds)
+            _log_batch(name, progress)
+
+
+def _log_batch(name: str, progress: StreamingQueryProgress) -> None:
+    """Say what a batch did. Rows that a watermark drops are lost without any error, so they get a warning."""
+    logger.info(
+        "The output %s read %d rows in batch %d, in %.1f s, and holds %d rows of state.",
+        name,
+        progress.numInputRows,
+        progress.batchId,
+        progress.batchDuration / 1000,
+        sum(operator.numRowsTotal for operator in progress.stateOperators),
+    )
+    if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+        logger.warning("The output %s dropped rows that came too late in batch %d.", name, progress.batchId)
 
 
 def _start(name: str, job: StreamJob, stream: DataFrame, until_caught_up: bool) -> StreamingQuery:

@@ -1,4 +1,7 @@
-"""Totals over a document's item list, taken on the array itself so that no row is exploded or shuffled."""
+"""Totals over a document's item list, taken on the array itself so that no row is exploded or shuffled.
+
+They name single fields of the items rather than the whole list, which lets a Parquet scan skip the others.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,37 +9,41 @@ from pyspark.sql import functions as F
 from tallyflow.functions.money import to_cents
 
 ITEMS = "transaction_items"
+NAMES, QUANTITIES, PRICES = f"{ITEMS}.product_name", f"{ITEMS}.quantity", f"{ITEMS}.unit_price"
+
+# What has to be decoded of the items to count them, and to total them.
+COUNTED_FIELDS = (QUANTITIES,)
+TOTALLED_FIELDS = (NAMES, QUANTITIES, PRICES)
 
 
 def has_items() -> Column:
     """Whether the item list has any element; false for a null list."""
-    return F.coalesce(F.array_size(ITEMS) > 0, F.lit(False))
+    return F.coalesce(F.array_size(QUANTITIES) > 0, F.lit(False))
 
 
 def product_names() -> Column:
     """The non-null product names, in item order."""
-    return F.array_compact(f"{ITEMS}.product_name")
+    return F.array_compact(NAMES)
 
 
 def joined_product_names() -> Column:
     """The product names joined by commas; null if there is none, because empty text is a possible name."""
-    names = f"{ITEMS}.product_name"
-    return F.when(F.array_max(names).isNotNull(), F.array_join(names, ","))
+    return F.when(F.array_max(NAMES).isNotNull(), F.array_join(NAMES, ","))
 
 
-def item_cents(item: Column) -> Column:
-    """Quantity times unit price of one item, in cents."""
-    return item["quantity"] * to_cents(item["unit_price"])
+def line_cents(quantity: Column, unit_price: Column) -> Column:
+    """The price of one item line, in cents."""
+    return quantity * to_cents(unit_price)
 
 
 def basket_cents() -> Column:
     """The price of all items in cents, skipping those without quantity or price; null if none is left."""
-    return _sum_of(F.transform(ITEMS, item_cents), "double")
+    return _sum_of(F.zip_with(QUANTITIES, PRICES, line_cents), "double")
 
 
 def basket_quantity() -> Column:
     """The sum of the known quantities; null if there is none."""
-    return _sum_of(F.col(f"{ITEMS}.quantity"), "long")
+    return _sum_of(F.col(QUANTITIES), "long")
 
 
 def _sum_of(terms: Column, result_type: str) -> Column:

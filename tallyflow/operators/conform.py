@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
-from tallyflow.functions.items import ITEMS, has_items
+from tallyflow.functions.items import COUNTED_FIELDS, has_items
 from tallyflow.functions.text import is_uuid, to_uuid
 from tallyflow.functions.times import strict_date
 from tallyflow.operators.decode import parse
@@ -18,6 +18,11 @@ QUARANTINED = schemas.struct(
     value=schemas.BINARY,
 )
 
+ACCEPTED, REJECTED = "accepted", "rejected"
+CONFORMED = schemas.struct(schemas.TARGET, raw_details=schemas.STRING, outcome=schemas.STRING)
+# An accepted row is known by its id, and a rejected one, which has none, by its details.
+ROW_KEY = ("transaction_id", "raw_details", "outcome")
+
 # The columns that the table types more strictly than a summary does. Each conversion gives null for a misfit.
 TARGET_CONVERSIONS = {
     "transaction_id": to_uuid,
@@ -29,8 +34,8 @@ TARGET_CONVERSIONS = {
 
 def screen(messages: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Every message with its document's ``fields`` and the ``reason`` it cannot reach the table, null if it can."""
-    needed = None if fields is None else [*fields, "transaction_id", "transaction_type", ITEMS]
-    return parse(messages, needed).withColumn("reason", _first_failed_check())
+    needed = None if fields is None else [*fields, "transaction_id", "transaction_type", *COUNTED_FIELDS]
+    return parse(messages, needed).withColumn("reason", first_failed_check())
 
 
 def quarantined(messages: DataFrame) -> DataFrame:
@@ -38,23 +43,39 @@ def quarantined(messages: DataFrame) -> DataFrame:
     return screen(messages, fields=[]).where("reason IS NOT NULL").select(*QUARANTINED.names)
 
 
-def rejected(summaries: DataFrame) -> DataFrame:
-    """The summaries whose id cannot be a key of the table."""
-    return summaries.where(~is_uuid("transaction_id"))
+def conform(summaries: DataFrame) -> DataFrame:
+    """Every summary in the table's types, with its ``outcome``. UUIDs become lower case and misfitting values null.
 
+    A summary whose id cannot be a key is rejected, and keeps its details as they came, as JSON in ``raw_details``.
+    Both kinds stay in one DataFrame so that a single pass can write them.
+    """
+    has_key = is_uuid("transaction_id")
+    verdict = {
+        "outcome": F.when(has_key, ACCEPTED).otherwise(REJECTED),
+        "raw_details": F.when(~has_key, F.to_json(F.struct(*schemas.DETAILS.names))),
+    }
+    return summaries.withColumns(verdict | {name: convert(F.col(name)) for name, convert in TARGET_CONVERSIONS.items()})
 
-def conform(summaries: DataFrame) -> DataFrame:
-    """The other summaries, in the table's types. UUIDs become lower case and misfitting values null."""
-    converted = {name: convert(F.col(name)) for name, convert in TARGET_CONVERSIONS.items()}
-    return summaries.where(is_uuid("transaction_id")).withColumns(converted)
+
+def keyed_rows(summaries: DataFrame) -> DataFrame:
+    """One conformed row per key: of several summaries, the one that holds the last message wins whole."""
+    return last_per_key(conform(summaries), ROW_KEY, schemas.MESSAGE_ORDER)
+
+
+def accepted(conformed: DataFrame, *kept: str) -> DataFrame:
+    """The rows that belong in the table, with its columns and those ``kept``."""
+    return conformed.where(F.col("outcome") == ACCEPTED).selectExpr(*schemas.TARGET.names, *kept)
 
 
-def table_rows(summaries: DataFrame) -> DataFrame:
-    """One conformed row per id: of several summaries, the one that holds the last message wins whole."""
-    return last_per_key(conform(summaries), ["transaction_id"], schemas.MESSAGE_ORDER)
+def rejected(conformed: DataFrame) -> DataFrame:
+    """The other rows, with their details as they came."""
+    details = F.from_json("raw_details", schemas.DETAILS)
+    set_aside = conformed.where(F.col("outcome") == REJECTED).withColumn("details", details)
+    return set_aside.select("details.*", *schemas.BASKET_TOTALS.names)
 
 
-def _first_failed_check() -> Column:
+def first_failed_check() -> Column:
+    """Why a parsed message cannot reach the table, or null if it can."""
     return (
         F.when(F.col("value").isNull() | (F.length("value") == 0), "empty")
         .when(~F.col("readable"), "malformed")

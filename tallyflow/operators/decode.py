@@ -11,8 +11,7 @@ messages are read again, field by field.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tallyflow import schemas
@@ -33,28 +32,16 @@ _ACCEPTS = {
 def parse(messages: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
     """Every message with a ``readable`` flag and its document's fields, which are null if it has no document.
 
-    Name the top-level ``fields`` that are needed, and the parser skips over the others.
+    Name the ``fields`` that are needed, such as "amount" or "transaction_items.quantity", and the parser
+    skips over the others.
     """
     schema = schemas.DOCUMENT if fields is None else schemas.subset(schemas.DOCUMENT, fields)
-    text = F.col("value").cast("string")
     # from_json also takes "+INF", "-INF" and "+Infinity" for a double, without raising its flag.
-    doubtful = F.expr(" OR ".join([f"_first.{_FLAW} IS NOT NULL", *_infinity_tests(schema, "_first")]))
-    document = F.when(F.col("_doubtful").isNull(), F.col("_first").dropFields(_FLAW)).when(
-        F.col(f"_texts.{_FLAW}").isNull(), F.expr(_checked_struct(schema, "_loose", "_texts"))
-    )
-    return (
-        messages.withColumn("_first", _from_json_flagged(text, schema))
-        .withColumn("_doubtful", F.when(doubtful, text))
-        .withColumns(
-            {
-                "_texts": _from_json_flagged("_doubtful", _all_text(schema)),
-                "_loose": F.from_json("_doubtful", _loosened(schema)),
-            }
-        )
-        # Filters are not pushed through a generator. Without it, each would carry off its own copy of the parse.
-        .select(*messages.columns, F.explode_outer(F.array(document)).alias("_document"))
-        .select(*messages.columns, F.col("_document").isNotNull().alias("readable"), "_document.*")
-    )
+    doubtful = " OR ".join([_is_flawed("_quick"), *_infinity_tests(schema, "_quick")])
+    document = _let("_quick", _read_flagged(schema), f"IF({doubtful}, {_read_carefully(schema)}, _quick)")
+    # Filters are not pushed through a generator. Without it, each would carry off its own copy of the parse.
+    parsed = messages.selectExpr("*", f"inline_outer(array({document}))")
+    return parsed.selectExpr(*messages.columns, f"{_FLAW} IS NULL AS readable", *schema.names)
 
 
 def decode(messages: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
@@ -62,9 +49,27 @@ def decode(messages: DataFrame, fields: Iterable[str] | None = None) -> DataFram
     return parse(messages, fields).where("readable").drop("readable", "value")
 
 
-def _from_json_flagged(text: Column | str, schema: T.StructType) -> Column:
-    flagged = schemas.struct(schema, **{_FLAW: schemas.STRING})
-    return F.from_json(text, flagged, {"columnNameOfCorruptRecord": _FLAW})
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for a ``value`` that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _read_flagged(schema: T.StructType) -> str:
+    """SQL for the message's value as a struct, with a further field that is set if anything did not fit."""
+    flagged = schemas.struct(schema, **{_FLAW: schemas.STRING}).simpleString()
+    return f"from_json(string(value), '{flagged}', map('columnNameOfCorruptRecord', '{_FLAW}'))"
+
+
+def _is_flawed(flagged: str) -> str:
+    return f"{flagged} IS NULL OR {flagged}.{_FLAW} IS NOT NULL"
+
+
+def _read_carefully(schema: T.StructType) -> str:
+    """SQL for the same struct with each field checked by itself. Only a value without a document is flagged."""
+    broken = _is_flawed("_texts")
+    loose = f"IF({broken}, NULL, from_json(string(value), '{_loosened(schema).simpleString()}'))"
+    document = f"struct({_checked_fields(schema, '_loose', '_texts')}, IF({broken}, 'broken', NULL) AS {_FLAW})"
+    return _let("_texts", _read_flagged(_all_text(schema)), _let("_loose", loose, document))
 
 
 def _infinity_tests(data_type: T.DataType, path: str, in_list: bool = False) -> list[str]:
@@ -76,8 +81,9 @@ def _infinity_tests(data_type: T.DataType, path: str, in_list: bool = False) ->
         return _infinity_tests(data_type.elementType, path, in_list=True)
     if data_type != schemas.DOUBLE:
         return []
-    infinities = ("double('inf')", "double('-inf')")
-    return [f"array_contains({path}, {value})" if in_list else f"{path} = {value}" for value in infinities]
+    if in_list:
+        return [f"array_contains({path}, double('{infinity}'))" for infinity in ("inf", "-inf")]
+    return [f"abs({path}) = double('inf')"]
 
 
 def _all_text(schema: T.StructType) -> T.StructType:
@@ -94,13 +100,16 @@ def _loosened(data_type: T.DataType) -> T.DataType:
     return T.VariantType() if data_type in _ACCEPTS else data_type
 
 
-def _checked_struct(schema: T.StructType, loose: str, texts: str | None = None) -> str:
-    """SQL for the declared struct, from its loosened form and, if it nests, the JSON texts of its fields."""
-    fields = (
+def _checked_fields(schema: T.StructType, loose: str, texts: str | None = None) -> str:
+    """SQL for a struct's declared fields, from its loosened form and, if it nests, the JSON texts of its fields."""
+    return ", ".join(
         f"{_checked_value(field.dataType, f'{loose}.{field.name}', f'{texts}.{field.name}')} AS {field.name}"
         for field in schema
     )
-    return f"CASE WHEN {loose} IS NOT NULL THEN struct({', '.join(fields)}) END"
+
+
+def _checked_struct(schema: T.StructType, loose: str) -> str:
+    return f"CASE WHEN {loose} IS NOT NULL THEN struct({_checked_fields(schema, loose)}) END"
 
 
 def _checked_value(data_type: T.DataType, loose: str, text: str) -> str:

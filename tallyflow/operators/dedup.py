@@ -54,5 +54,5 @@ def _one_per_key(
     return (
         rows.groupBy(*keys)
         .agg(chosen.alias("_chosen"), *named(measures))
-        .select(*[name if name in keys else f"_chosen.{name}" for name in columns], *measures)
+        .selectExpr(*[name if name in keys else f"_chosen.{name}" for name in columns], *measures)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
-from tallyflow.functions.items import ITEMS, has_items, item_cents
+from tallyflow.functions.items import COUNTED_FIELDS, ITEMS, has_items, line_cents
 from tallyflow.functions.money import from_cents, or_zero
 from tallyflow.functions.times import strict_date
 from tallyflow.operators.decode import decode
@@ -34,7 +34,7 @@ def transactions(documents: DataFrame) -> DataFrame:
 
 def decode_transactions(messages: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """The cleaned transactions in raw messages. Name the ``fields`` needed to spare decoding the others."""
-    return transactions(decode(messages, fields and [*fields, "transaction_type", ITEMS]))
+    return transactions(decode(messages, fields and [*fields, "transaction_type", *COUNTED_FIELDS]))
 
 
 def shipping_columns() -> list[Column]:
@@ -60,4 +60,4 @@ def line_items(documents: DataFrame, identity: list[str], keep_empty: bool = Fal
 
 def price_items(items: DataFrame) -> DataFrame:
     """Add total_item_price to flat item rows: quantity times unit price, null if either is null."""
-    return items.withColumn("total_item_price", from_cents(item_cents(F.struct("quantity", "unit_price"))))
+    return items.withColumn("total_item_price", from_cents(line_cents(F.col("quantity"), F.col("unit_price"))))

@@ -1,13 +1,14 @@
-"""Window functions over ordered groups that may be far too large for one task.
+"""Window functions over ordered groups of which some may be far too large for one task.
 
-``Window.partitionBy(key)`` sorts all of a key's rows in a single task. Here the rows are instead cut into
-*slices* of similar size along (keys, order), so a hot key simply spans many slices. Each slice is worked
-on by itself, and what it needs to know of its neighbours (a sum so far, the row just before) is carried
-over through a table with at most two rows per slice.
+``Window.partitionBy(key)`` sorts all of a key's rows in a single task, so the groups are counted first and only
+ordinary ones get a plain window. The rows of large ones are cut into *slices* of similar size along (keys, order).
+Each slice is worked on by itself, and what it needs to know of its neighbours (a sum so far, the row just before)
+is carried over through a table with at most two rows per slice.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ from tallyflow.functions.columns import ColumnOrName, named
 from tallyflow.operators.joins import join_on
 from tallyflow.storage import materialize
 
+# A group of up to this many rows is left to one task.
+MAX_TASK_ROWS = 200_000
+# Only so many groups are sliced, the largest. Any other holds less than one part in this many of all rows.
+_MAX_SLICED_GROUPS = 20_000
+
 _SLICE = "_slice"
 
 
@@ -81,10 +87,10 @@ def next_row(*columns: str) -> Measure:
 def ordered_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add each of the ``measures``, taken over the rows with equal ``keys`` in ascending ``order``.
 
-    ``order`` must not tie within a key. With no ``keys``, all rows form one group. The sliced rows are
-    materialized, so pass only the columns that are needed.
+    ``order`` must not tie within a key. With no ``keys``, all rows form one group.
+    ``rows`` is read more than once; materialize it first if it is costly to compute.
     """
-    return _over_slices(_cut_into_slices(rows, keys, order), keys, order, measures).drop(_SLICE)
+    return _together([_with_measures(part, keys, order, measures) for part in _parts(rows, keys, order)])
 
 
 def collapse_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -93,23 +99,44 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     Null equals null and NaN equals NaN. Added to each row are ``run_no`` (from 1), ``run_length``,
     ``before`` (the previous run's values) and ``after`` (the order columns at which the next run starts).
     """
-    marked = _over_slices(
-        _cut_into_slices(rows, keys, order),
-        keys,
-        order,
-        {"before": previous_row(*values), "_position": running_count(), "_rows": group_count()},
-    )
-    starts = materialize(marked.where(~F.col("before").eqNullSafe(F.struct(*values))))
+    of_rows = {"before": previous_row(*values), "_position": running_count(), "_rows": group_count()}
     of_runs = {"run_no": running_count(), "after": next_row(*order, "_position")}
-    runs = _over_slices(starts, keys, ["_position"], of_runs)
+
+    def runs_in(part: DataFrame) -> DataFrame:
+        starts = _with_measures(part, keys, order, of_rows).where(~F.col("before").eqNullSafe(F.struct(*values)))
+        return _with_measures(materialize(starts) if _SLICE in part.columns else starts, keys, order, of_runs)
+
+    runs = _together([runs_in(part) for part in _parts(rows, keys, order)])
     run_length = F.coalesce("after._position", F.col("_rows") + 1) - F.col("_position")
     finished = {"run_length": run_length, "after": F.col("after").dropFields("_position")}
-    return runs.withColumns(finished).drop(_SLICE, "_position", "_rows")
+    return runs.withColumns(finished).drop("_position", "_rows")
+
+
+def _parts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[DataFrame]:
+    """The rows of the ordinary groups and, if there are large ones, their rows with a slice number."""
+    # Groups that share a hash are counted together, which at worst slices one that does not need it.
+    group = f"xxhash64({', '.join(['0', *keys])})"
+    sizes = rows.groupBy(F.expr(group)).count()
+    large = sizes.where(F.col("count") > MAX_TASK_ROWS).orderBy(F.desc("count")).take(_MAX_SLICED_GROUPS)
+    if not large:
+        return [rows]
+    is_large = F.expr(f"{group} IN ({', '.join(f'{digest}L' for digest, _ in large)})")
+    sliced = rows.where(is_large).repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    # The cuts come from a sample, so they are written down once for everything that relies on them.
+    return [rows.where(~is_large), materialize(sliced)]
 
 
-def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # The cuts come from a sample, so they are written down once for everything that relies on them.
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+def _together(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, [part.drop(_SLICE) for part in parts])
+
+
+def _with_measures(
+    part: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    if _SLICE in part.columns:
+        return _over_slices(part, keys, order, measures)
+    rows = Window.partitionBy(*keys).orderBy(*order)
+    return part.withColumns({name: measure.within(rows) for name, measure in measures.items()})
 
 
 def _over_slices(

@@ -25,6 +25,7 @@ def _by_name(*jobs: Job) -> dict[str, Job]:
 REPORTS = _by_name(
     landing.flatten_line_items,
     landing.dedup_transactions,
+    landing.recover_quarantined_messages,
     baskets.transaction_summary,
     baskets.message_summary,
     baskets.first_delivery_summary,
@@ -40,6 +41,7 @@ REPORTS = _by_name(
     arrivals.daily_ingest_totals,
     arrivals.late_arrival_audit,
     arrivals.allowed_delay_tradeoff,
+    arrivals.repeat_memory_tradeoff,
     fields.field_quality_profile,
     fields.unknown_field_report,
     offsets.offset_gaps,
@@ -113,6 +115,7 @@ REPLAYS = _by_name(
     replays.stream_velocity_alerts,
     replays.stream_deposit_outflow_pairs,
     replays.stream_new_location_alerts,
+    replays.stream_anomaly_scores,
 )
 
 JOBS = REPORTS | LOADS | REPLAYS

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
-from tallyflow.operators.conform import QUARANTINED, screen
+from tallyflow.operators.conform import QUARANTINED, quarantined, screen
 from tallyflow.operators.decode import decode
 from tallyflow.operators.dedup import first_per_key
 from tallyflow.operators.documents import clean, decode_transactions, line_items, price_items
+from tallyflow.operators.repair import repair
 from tallyflow.sinks.tables import SnapshotTable, publish
 from tallyflow.sources.tables import read_messages, read_table
 from tallyflow.storage import new_folder
@@ -52,6 +53,14 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, output_dir: str
     return screened.quarantine()
 
 
+def recover_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined messages whose faults can be put right, as documents that are fit to be published again.
+
+    These are documents wrapped in a list, with a misspelt name for the id or type, or with a UUID in another notation.
+    """
+    return repair(quarantined(read_messages(spark, data_dir)))
+
+
 def flatten_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat, uncleaned row per item of the landed documents, and one for each document without items."""
     return line_items(read_table(spark, data_dir, "transaction_docs"), ["doc_id"], keep_empty=True)

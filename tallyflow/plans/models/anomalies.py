@@ -1,117 +1,23 @@
-"""Scoring live transactions by how unlike their account's stored history they are."""
+"""Scoring the topic's transactions against their accounts' stored history."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from dataclasses import replace
 
-from tallyflow.functions.columns import named
-from tallyflow.functions.money import is_positive
-from tallyflow.functions.text import normalize
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyflow.operators.anomalies import SCORED_FIELDS, learn_norms, score_anomalies
 from tallyflow.operators.dedup import without_duplicates
 from tallyflow.operators.documents import decode_transactions
-from tallyflow.operators.joins import join_on
-from tallyflow.schemas import DUPLICATE_KEY, MESSAGE_ID, MESSAGE_ORDER
+from tallyflow.schemas import DUPLICATE_KEY, MESSAGE_ORDER
 from tallyflow.sources.tables import read_messages, read_table
 from tallyflow.storage import materialize
 
-# The habits that an account is watched for, and the columns that show them.
-HABITS = {"town": "location", "merchant": "merchant_name", "currency": "currency"}
-
-# An account's amounts are judged as if it had made this many more payments that are like everyone's.
-_AVERAGE_PAYMENTS = 5
-_IDENTITY = [*MESSAGE_ID.names, "transaction_id", "account_number", "amount"]
-
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each distinct transaction on the topic for fraud review; the higher, the less expected."""
-    kept = ["account_number", "location", "currency"]
-    live = decode_transactions(read_messages(spark, data_dir), [*DUPLICATE_KEY, *kept])
-    history = read_table(spark, data_dir, "stored_transactions")
-    return score_anomalies(without_duplicates(live, MESSAGE_ORDER, *kept), history)
+    """Score each distinct transaction on the topic for fraud review; the higher, the less expected.
 
-
-def score_anomalies(transactions: DataFrame, history: DataFrame) -> DataFrame:
-    """Each cleaned transaction with its surprises, their sum as anomaly_score, and the greatest as main_reason.
-
-    Surprises are negative log likelihoods, so they can be added. An amount surprises by how far it lies above
-    the account's log-normal norm. A town, merchant or currency surprises if it is new to the account, and more so
-    the more seldom the account has tried new ones. An account without history is judged on its amount alone.
+    The score adds up how surprising the amount, town, merchant and currency are for the account.
     """
-    history = history.where("account_number IS NOT NULL")
-    uses = materialize(_habit_uses(history))
-    profiles = _amount_profiles(history).join(_novelties(uses), "account_number", "left")
-
-    scored = transactions.select(*_IDENTITY, *[_habit_value(habit).alias(habit) for habit in HABITS])
-    for habit in HABITS:
-        familiar = uses.where(F.col("habit") == habit).select(
-            "account_number", F.col("value").alias(habit), F.col("uses").alias(f"{habit}_uses")
-        )
-        scored = join_on(scored, familiar, ["account_number", habit], "left")
-
-    surprises = {"amount": _amount_surprise(history)} | {habit: _habit_surprise(habit) for habit in HABITS}
-    columns = {reason: f"{reason}_surprise" for reason in surprises}
-    reasons = [F.struct(F.col(name).alias("size"), F.lit(reason).alias("reason")) for reason, name in columns.items()]
-    greatest = F.greatest(*reasons)
-    return (
-        join_on(scored, profiles, ["account_number"], "left")
-        .fillna(0, ["history_count", "payments", "mean", "variance"])
-        .select(
-            *_IDENTITY,
-            "history_count",
-            *named({columns[reason]: F.coalesce(surprise, F.lit(0.0)) for reason, surprise in surprises.items()}),
-        )
-        .withColumn("anomaly_score", F.expr(" + ".join(columns.values())))
-        .withColumn("main_reason", F.when(greatest["size"] > 0, greatest["reason"]))
-    )
-
-
-def _habit_value(habit: str) -> Column:
-    return F.nullif(normalize(HABITS[habit]), F.lit(""))
-
-
-def _log_amount() -> Column:
-    return F.when(is_positive("amount"), F.ln("amount"))
-
-
-def _habit_uses(history: DataFrame) -> DataFrame:
-    """How many ``uses`` each account has made of each ``value`` of each ``habit``."""
-    values = F.create_map(*[part for habit in HABITS for part in (F.lit(habit), _habit_value(habit))])
-    return (
-        history.select("account_number", F.explode_outer(values).alias("habit", "value"))
-        .where("value IS NOT NULL")
-        .groupBy("account_number", "habit", "value")
-        .agg(F.count("*").alias("uses"))
-    )
-
-
-def _novelties(uses: DataFrame) -> DataFrame:
-    """Per account, how surprising a new value of each habit is.
-
-    This is the Witten-Bell estimate: the chance of something new is the number of times that it has happened,
-    over all uses plus those times.
-    """
-    own_uses = {habit: F.when(F.col("habit") == habit, F.col("uses")) for habit in HABITS}
-    return uses.groupBy("account_number").agg(
-        *[F.log1p(F.avg(own)).alias(f"{habit}_novelty") for habit, own in own_uses.items()]
-    )
-
-
-def _amount_profiles(history: DataFrame) -> DataFrame:
-    return history.groupBy("account_number").agg(
-        F.count("*").alias("history_count"),
-        F.count(_log_amount()).alias("payments"),
-        F.avg(_log_amount()).alias("mean"),
-        F.var_pop(_log_amount()).alias("variance"),
-    )
-
-
-def _amount_surprise(history: DataFrame) -> Column:
-    usual_mean, usual_variance = history.agg(F.avg(_log_amount()), F.var_pop(_log_amount())).first()
-    own_weight = F.col("payments") / (F.col("payments") + _AVERAGE_PAYMENTS)
-    mean = own_weight * F.col("mean") + (1 - own_weight) * F.lit(usual_mean)
-    variance = own_weight * F.col("variance") + (1 - own_weight) * F.lit(usual_variance)
-    excess = F.greatest(_log_amount() - mean, F.lit(0.0))
-    return F.try_divide(excess * excess, 2 * variance)
-
-
-def _habit_surprise(habit: str) -> Column:
-    return F.when(F.col(habit).isNotNull() & F.col(f"{habit}_uses").isNull(), F.col(f"{habit}_novelty"))
+    live = decode_transactions(read_messages(spark, data_dir), [*DUPLICATE_KEY, *SCORED_FIELDS])
+    norms = learn_norms(read_table(spark, data_dir, "stored_transactions"))
+    distinct = without_duplicates(live, MESSAGE_ORDER, *SCORED_FIELDS)
+    return score_anomalies(distinct, replace(norms, habits=materialize(norms.habits)))

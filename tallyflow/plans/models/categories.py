@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import named
-from tallyflow.functions.items import ITEMS, joined_product_names
+from tallyflow.functions.items import NAMES, PRICES, joined_product_names
 from tallyflow.functions.money import is_positive
 from tallyflow.operators.dedup import latest_documents
 from tallyflow.operators.joins import join_on
@@ -49,8 +49,8 @@ def infer_merchant_category(spark: SparkSession, data_dir: str, cutoff: date = d
 
 def _clues() -> Column:
     """Each item's name, and its price to the nearest power of two below."""
-    names = F.transform(f"{ITEMS}.product_name", lambda name: F.concat(F.lit("name "), name))
-    known_prices = F.filter(f"{ITEMS}.unit_price", is_positive)
+    names = F.transform(NAMES, lambda name: F.concat(F.lit("name "), name))
+    known_prices = F.filter(PRICES, is_positive)
     prices = F.transform(known_prices, lambda price: F.concat(F.lit("price "), F.floor(F.log2(price))))
     return F.array_compact(F.concat(names, prices)).alias("clues")
 

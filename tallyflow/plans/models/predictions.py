@@ -1,7 +1,8 @@
 """Linear models that learn from stored transactions dated before a cutoff and score those from it on.
 
-Their features are a fixed, short list of bounded numbers, so nulls, extremes and unseen values need no special
-handling and the model's size does not depend on the data.
+Their features are a fixed, short list of small whole numbers, so nulls, extremes and unseen values need no special
+handling. They also occur in only a few hundred combinations. One pass over the table therefore reduces it to that
+many weighted examples, which give the same fit as all rows would.
 """
 
 from collections.abc import Sequence
@@ -14,9 +15,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.money import is_finite
+from tallyflow.functions.columns import named
+from tallyflow.functions.money import is_finite, money_mean
 from tallyflow.schemas import MERCHANT_CATEGORIES, SHIPPING_METHODS
 from tallyflow.sources.tables import read_table
+from tallyflow.storage import materialize
 
 DEFAULT_CUTOFF = date(2024, 10, 1)
 
@@ -40,7 +43,9 @@ def predict_customer_feedback(spark: SparkSession, data_dir: str, cutoff: date =
         lead_days,
         lead_days.isNull(),
     )
-    log_odds = _fit(LogisticRegression(regParam=_RIDGE, tol=1e-5), earlier, features, F.col("customer_feedback"))
+    label = F.col("customer_feedback").cast("double").alias("label")
+    examples = earlier.where("customer_feedback IS NOT NULL").groupBy(*named(features), label).count()
+    log_odds = _fit(LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-5), examples, features)
     scored = later.select("transaction_id", "customer_feedback", (1 / (1 + F.exp(-log_odds))).alias("probability"))
     return scored.withColumn("predicted", F.col("probability") >= 0.5)
 
@@ -52,8 +57,12 @@ def predict_shipping_cost(spark: SparkSession, data_dir: str, cutoff: date = DEF
     sizes = [F.when(quantity < _BULK_QUANTITY, quantity), quantity >= _BULK_QUANTITY, quantity.isNull()]
     methods = _one_of("shipping_method", SHIPPING_METHODS)
     features = _numbers(*methods, *sizes, *[F.when(method, size) for method in methods for size in sizes])
-    estimator = LinearRegression(regParam=_RIDGE, solver="normal")
-    cost = _fit(estimator, earlier.where(is_finite("shipping_cost")), features, F.col("shipping_cost"))
+    examples = (
+        earlier.where(is_finite("shipping_cost"))
+        .groupBy(*named(features))
+        .agg(money_mean("shipping_cost").alias("label"), F.count("*").alias("count"))
+    )
+    cost = _fit(LinearRegression(weightCol="count", regParam=_RIDGE, solver="normal"), examples, features)
     return later.select("transaction_id", "shipping_cost", F.greatest(cost, F.lit(0.0)).alias("predicted_cost"))
 
 
@@ -67,16 +76,15 @@ def _one_of(column: str, values: Sequence[str]) -> list[Column]:
     return [F.lower(F.trim(column)) == value.lower() for value in values]
 
 
-def _numbers(*features: Column) -> list[Column]:
-    return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
+def _numbers(*features: Column) -> dict[str, Column]:
+    return {f"x{index}": F.coalesce(feature.cast("double"), F.lit(0.0)) for index, feature in enumerate(features)}
 
 
-def _fit(estimator: Estimator, rows: DataFrame, features: list[Column], label: Column) -> Column:
-    """The linear form fitted to the labelled rows, as a plain expression; 0 if there is nothing to learn from."""
-    vector = array_to_vector(F.array(*features))
-    examples = rows.where(label.isNotNull()).select(vector.alias("features"), label.cast("double").alias("label"))
+def _fit(estimator: Estimator, examples: DataFrame, features: dict[str, Column]) -> Column:
+    """The linear form fitted to the examples, as a plain expression; 0 if there is nothing to learn from."""
+    examples = materialize(examples)
     if examples.isEmpty():
         return F.lit(0.0)
-    model = estimator.fit(examples)
-    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())]
+    model = estimator.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
+    terms = [feature * float(weight) for feature, weight in zip(features.values(), model.coefficients.toArray())]
     return sum(terms, F.lit(model.intercept))

@@ -1,15 +1,16 @@
-"""Control totals per day of arrival, and what late arrivals would cost."""
+"""Control totals per day of arrival, and what late and repeated arrivals would cost."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.items import ITEMS, has_items
+from tallyflow.functions.items import COUNTED_FIELDS, ITEMS, has_items
 from tallyflow.functions.money import from_cents, money_sum, to_cents
 from tallyflow.operators.decode import parse
 from tallyflow.operators.documents import clean
-from tallyflow.operators.ordered import ordered_window, running_max
+from tallyflow.operators.ordered import ordered_window, previous_row
 from tallyflow.schemas import DOCUMENT_ORDER, DUPLICATE_KEY, MESSAGE_ORDER
 from tallyflow.sources.tables import read_messages, read_table
+from tallyflow.storage import materialize
 
 
 def daily_ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def daily_ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("transaction_type").isNull(), "no_type")
         .otherwise("transaction")
     )
-    parsed = parse(read_messages(spark, data_dir), [*DUPLICATE_KEY, "transaction_type", ITEMS])
+    parsed = parse(read_messages(spark, data_dir), [*DUPLICATE_KEY, "transaction_type", *COUNTED_FIELDS])
     first_message = F.min(F.struct(*MESSAGE_ORDER, "item_count"))
     # One pass over the messages yields both a tally per day and outcome, and a row per distinct transaction.
     groups = (
@@ -53,7 +54,7 @@ def late_arrival_audit(spark: SparkSession, data_dir: str, late_days: int = 1) -
     is_late = F.col("lag_days") > late_days
     return (
         _with_lag(spark, data_dir)
-        .groupBy(F.col("received_at").cast("date").alias("arrival_date"))
+        .groupBy("arrival_date")
         .agg(
             F.count("*").alias("document_count"),
             F.count_if(is_late).alias("late_count"),
@@ -68,33 +69,78 @@ def allowed_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There is one row per lag that occurs, since only at those does the loss change. Lags are as in the daily audit.
     """
-    # These windows hold one row per distinct lag, which the calendar bounds.
-    by_lag = Window.orderBy(F.desc("delay_days"))
-    longer = by_lag.rowsBetween(Window.unboundedPreceding, -1)
-    every_lag = by_lag.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lost_count = F.coalesce(F.sum("document_count").over(longer), F.lit(0))
+    return _beyond_each_limit(_with_lag(spark, data_dir), F.col("lag_days"), "delay_days", "lost")
+
+
+def repeat_memory_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For choosing how long to remember transaction ids: the repeats and money that each memory would let pass.
+
+    A repeat is caught if its id was last seen at most that long ago. Memories double from one minute on,
+    and each has a row if it is the shortest to catch some repeats; document_count says how many.
+    """
+    identified = (
+        clean(read_table(spark, data_dir, "transaction_docs"))
+        .where("transaction_id IS NOT NULL")
+        .select("transaction_id", *DOCUMENT_ORDER, "amount")
+    )
+    linked = ordered_window(identified, ["transaction_id"], DOCUMENT_ORDER, before=previous_row("received_at"))
+    minutes = F.ceil((F.col("received_at") - F.col("before.received_at")).cast("decimal(18, 6)") / 60)
+    # The number of binary digits is an exact logarithm; log2 can be off at the powers of two.
+    memory = F.when(minutes <= 1, 1).otherwise(F.pow(2, F.length(F.bin(minutes - 1))).cast("long"))
+    return _beyond_each_limit(linked.where("before IS NOT NULL"), memory, "memory_minutes", "passed")
+
+
+def _beyond_each_limit(documents: DataFrame, needed: Column, limit_name: str, fate: str) -> DataFrame:
+    """For each limit that some documents have ``needed``: their number, and those that need a greater one."""
+    # These windows hold one row per limit, which the calendar bounds.
+    by_limit = Window.orderBy(F.desc(limit_name))
+    greater = by_limit.rowsBetween(Window.unboundedPreceding, -1)
+    every_limit = by_limit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    beyond = F.coalesce(F.sum("document_count").over(greater), F.lit(0))
     return (
-        _with_lag(spark, data_dir)
-        .groupBy(F.col("lag_days").alias("delay_days"))
+        documents.groupBy(needed.alias(limit_name))
         .agg(F.count("*").alias("document_count"), F.sum(to_cents("amount")).alias("cents"))
         .select(
-            "delay_days",
+            limit_name,
             "document_count",
-            lost_count.alias("lost_count"),
-            (lost_count / F.sum("document_count").over(every_lag)).alias("lost_share"),
-            from_cents(F.coalesce(F.sum("cents").over(longer), F.lit(0.0))).alias("lost_amount"),
+            beyond.alias(f"{fate}_count"),
+            (beyond / F.sum("document_count").over(every_limit)).alias(f"{fate}_share"),
+            from_cents(F.coalesce(F.sum("cents").over(greater), F.lit(0.0))).alias(f"{fate}_amount"),
         )
     )
 
 
 def _with_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated documents with their arrival_date and lag_days.
+
+    The newest date seen rises only now and then. Those moments are found by an aggregation and looked up
+    per arrival day, so the documents are never sorted.
+    """
     dated = (
         clean(read_table(spark, data_dir, "transaction_docs"))
         .where("transaction_date IS NOT NULL")
-        .select(*DOCUMENT_ORDER, "transaction_date", "amount")
+        .withColumns({"arrival_date": F.col("received_at").cast("date"), "arrival": F.struct(*DOCUMENT_ORDER)})
+    )
+    rises_so_far = F.filter("rises", lambda rise: rise["since"] <= F.col("arrival"))
+    newest = F.greatest("newest_before", F.array_max(rises_so_far["transaction_date"]))
+    with_rises = dated.join(materialize(_rises_of_newest_date(dated)), "arrival_date")
+    return with_rises.withColumn("lag_days", F.datediff(newest, "transaction_date"))
+
+
+def _rises_of_newest_date(dated: DataFrame) -> DataFrame:
+    """Per arrival day, the newest date of the days before and the ``rises`` of its own newest date."""
+    # Both windows hold at most one row per calendar day.
+    within_day = Window.partitionBy("arrival_date").orderBy("since")
+    earlier_days = Window.orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        dated.groupBy("arrival_date", "transaction_date")
+        .agg(F.min("arrival").alias("since"))
+        .withColumn("newest", F.max("transaction_date").over(within_day))
+        .where("transaction_date = newest")
+        .groupBy("arrival_date")
+        .agg(F.collect_list(F.struct("since", "transaction_date")).alias("rises"), F.max("newest").alias("newest"))
+        .select("arrival_date", "rises", F.max("newest").over(earlier_days).alias("newest_before"))
     )
-    with_newest = ordered_window(dated, [], DOCUMENT_ORDER, newest_date=running_max("transaction_date"))
-    return with_newest.withColumn("lag_days", F.datediff("newest_date", "transaction_date"))
 
 
 def _or_nothing(counts: Column, value: str) -> Column:

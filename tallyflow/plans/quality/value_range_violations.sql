@@ -20,7 +20,11 @@ WITH items AS (
     UNION ALL
     SELECT doc_id, 'unit_price', item.unit_price BETWEEN 5 AND 500 FROM items
 )
-SELECT field_name, count(*) AS value_count, count(*) - count(allowed) AS null_count,
+SELECT field_name, count(doc_id) AS value_count, count(doc_id) - count(allowed) AS null_count,
        count(*) FILTER (NOT allowed) AS violation_count, min(doc_id) FILTER (NOT allowed) AS example_doc_id
-FROM checks
+FROM unnest([
+    'transaction_type', 'currency', 'merchant_category', 'shipping_method',
+    'amount', 'balance_after_transaction', 'shipping_cost', 'quantity', 'unit_price'
+]) AS fields (field_name)
+LEFT JOIN checks USING (field_name)
 GROUP BY field_name

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.items import ITEMS, product_names
+from tallyflow.functions.items import NAMES, product_names
 from tallyflow.functions.money import is_finite
 from tallyflow.operators.documents import decode_transactions
 from tallyflow.sources.tables import read_messages, read_table
@@ -64,7 +64,7 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     merged_sketch = F.expr(f"approx_top_k_combine(sketch, {_PRODUCTS_TRACKED})")
     leaders = F.expr(f"approx_top_k_estimate(sketch, {int(2 / cut)})")
     return (
-        decode_transactions(read_messages(spark, data_dir), [ITEMS])
+        decode_transactions(read_messages(spark, data_dir), [NAMES])
         .select(F.explode(product_names()).alias("product_name"))
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(sketch.alias("sketch"), F.count("*").alias("lines"))

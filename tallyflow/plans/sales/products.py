@@ -7,7 +7,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.items import ITEMS, item_cents, product_names
+from tallyflow.functions.columns import named
+from tallyflow.functions.items import NAMES, PRICES, QUANTITIES, line_cents, product_names
 from tallyflow.functions.money import is_finite, nearest_cent
 from tallyflow.operators.dedup import latest_documents
 from tallyflow.operators.joins import join_on
@@ -22,7 +23,8 @@ _LONG_BASKET = 32
 def top_products_by_category(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The products with the highest revenue in each merchant category and currency."""
     group = ["merchant_category", "currency"]
-    lines = F.transform(F.filter(ITEMS, _is_sold), lambda item: item.dropFields("item_id"))
+    fields = named({"product_name": F.col(NAMES), "quantity": F.col(QUANTITIES), "unit_price": F.col(PRICES)})
+    lines = F.filter(F.arrays_zip(*fields), _is_sold)
     # Counting only a product's first line in each document counts transactions without a distinct aggregation.
     is_first_line = F.array_position("lines.product_name", F.col("line.product_name")) == F.col("index") + 1
     products = (
@@ -30,7 +32,7 @@ def top_products_by_category(spark: SparkSession, data_dir: str, limit: int = 10
         .select(*group, "lines", F.posexplode("lines").alias("index", "line"))
         .groupBy(*group, "line.product_name")
         .agg(
-            nearest_cent(F.sum(item_cents(F.col("line")))).alias("revenue"),
+            nearest_cent(F.sum(line_cents(F.col("line.quantity"), F.col("line.unit_price")))).alias("revenue"),
             F.sum("line.quantity").alias("units_sold"),
             F.count_if(is_first_line).alias("transaction_count"),
         )

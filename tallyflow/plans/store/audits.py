@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow.functions.columns import names_where
-from tallyflow.functions.items import basket_cents, basket_quantity
+from tallyflow.functions.items import TOTALLED_FIELDS, basket_cents, basket_quantity
 from tallyflow.functions.money import from_cents, or_zero
 from tallyflow.operators.dedup import last_per_key, with_digest
 from tallyflow.operators.documents import decode_transactions, flatten_shipping
@@ -55,8 +55,9 @@ def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame
 
     Repeats and messages that differ only in their items are one variant. Ids are grouped in lower case.
     """
+    details = [*schemas.PAYMENT.names, "shipping_info", *schemas.FLAGS.names]
     variants = (
-        flatten_shipping(decode_transactions(read_messages(spark, data_dir)))
+        flatten_shipping(decode_transactions(read_messages(spark, data_dir), details))
         .where("transaction_id IS NOT NULL")
         .groupBy(*schemas.DETAILS.names)
         .agg(
@@ -83,7 +84,7 @@ def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame
 def redelivery_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each account that has redelivered messages, by how much they inflate the live consumer's item totals."""
     distinct_messages = (
-        decode_transactions(with_digest(read_messages(spark, data_dir)), ["account_number"])
+        decode_transactions(with_digest(read_messages(spark, data_dir)), ["account_number", *TOTALLED_FIELDS])
         .groupBy(
             "digest",
             "account_number",

@@ -18,7 +18,7 @@ def transaction_version_history(spark: SparkSession, data_dir: str) -> DataFrame
     An upsert that changes nothing starts no version; a return to earlier values does.
     """
     content = sorted(set(schemas.TARGET.names) - {"transaction_id"})
-    upserts = read_table(spark, data_dir, "summary_changes").drop("written_at").distinct()
+    upserts = read_table(spark, data_dir, "summary_changes").drop("written_at").dropDuplicates(schemas.CHANGE_ORDER)
     changed = names_where({name: F.expr(f"{name} IS DISTINCT FROM before.{name}") for name in content})
     return collapse_runs(upserts, ["transaction_id"], ["epoch_id"], content).select(
         "transaction_id",

@@ -8,38 +8,37 @@ from tallyflow.operators import conform
 from tallyflow.operators.dedup import last_per_key, with_digest
 from tallyflow.operators.documents import decode_transactions
 from tallyflow.operators.summaries import summarize_transactions
-from tallyflow.sinks.tables import SnapshotTable, publish
+from tallyflow.sinks.tables import SnapshotTable
 from tallyflow.sources.tables import read_messages, read_table
-from tallyflow.storage import materialize, new_folder, temporary_tables
+from tallyflow.storage import new_folder
+
+MERGED = schemas.struct(conform.CONFORMED, merge_action=schemas.STRING)
 
 
 def backfill_merge_into_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the topic in batch and merge it into the stored table, counting redelivered messages once.
 
-    The merged table goes to ``<output_dir>/rows``, with a merge_action of inserted, updated or kept on each row.
-    Summaries whose id is no UUID go to ``<output_dir>/rejects``.
+    Each row of the merged table has a merge_action of inserted, updated or kept. Summaries whose id is no UUID
+    are set aside, in a folder of their own within the same commit.
     """
-    output_dir = output_dir or new_folder(spark, "backfill")
     received = decode_transactions(with_digest(read_messages(spark, data_dir)))
-    stored = read_table(spark, data_dir, "stored_transactions")
-    with temporary_tables():
-        summaries = materialize(summarize_transactions(received, same_message="digest"))
-        publish(conform.rejected(summaries), f"{output_dir}/rejects")
-        return publish(merge_rows(stored, conform.table_rows(summaries)), f"{output_dir}/rows")
+    incoming = conform.conform(summarize_transactions(received, same_message="digest"))
+    table = SnapshotTable(spark, output_dir or new_folder(spark, "backfill"), MERGED, partition_by=["outcome"])
+    table.replace(merge_rows(read_table(spark, data_dir, "stored_transactions"), incoming))
+    return conform.accepted(table.read(), "merge_action")
 
 
 def merge_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows of both by transaction_id, an incoming row replacing a stored one whole, with their merge_action."""
-    old, new = (
-        rows.select("transaction_id", F.struct(*schemas.TARGET.names).alias(side))
-        for side, rows in (("old", stored), ("new", incoming))
-    )
-    action = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("updated")
-    return (
-        old.join(new, "transaction_id", "full")
-        .select(F.coalesce("new", "old").alias("merged"), action.alias("merge_action"))
-        .select("merged.*", "merge_action")
-    )
+    """One row per key of ``stored`` and the conformed ``incoming`` summaries, with its merge_action.
+
+    A stored row has no arrival and so yields to any incoming one. One shuffle thus settles both which of
+    an id's summaries counts and what it replaces.
+    """
+    kept = stored.select(*schemas.TARGET.names).withColumn("outcome", F.lit(conform.ACCEPTED))
+    candidates = incoming.unionByName(kept, allowMissingColumns=True)
+    is_stored = F.col("received_at").isNull()
+    action = F.when(F.bool_and(is_stored), "kept").when(F.bool_or(is_stored), "updated").otherwise("inserted")
+    return last_per_key(candidates, conform.ROW_KEY, schemas.MESSAGE_ORDER, merge_action=action)
 
 
 class CompactedTable:

@@ -161,3 +161,8 @@ def stream_new_location_alerts(spark: SparkSession, data_dir: str, **options: An
     """Alert the first time that an account from the stored table turns up in a new town."""
     history = table_path(data_dir, "stored_transactions")
     return _replayed(spark, data_dir, "new_location_alerts", options, history=history)
+
+
+def stream_anomaly_scores(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """Score each transaction for fraud review as it arrives, against its account's stored history."""
+    return _replayed(spark, data_dir, "anomaly_scores", options, history=table_path(data_dir, "stored_transactions"))

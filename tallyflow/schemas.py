@@ -21,9 +21,22 @@ def struct(*bases: T.StructType, **fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
-def subset(schema: T.StructType, names: Iterable[str]) -> T.StructType:
-    """The named fields of ``schema``, each once, in the order given."""
-    return struct(**{name: schema[name].dataType for name in names})
+def subset(schema: T.StructType, paths: Iterable[str]) -> T.StructType:
+    """The fields of ``schema`` at ``paths``, each once, in the order given. A dotted path reaches into a field."""
+    parts: dict[str, list[str]] = {}
+    for path in paths:
+        name, _, inner_path = path.partition(".")
+        parts.setdefault(name, []).append(inner_path)
+    return struct(**{name: _narrowed(schema[name].dataType, inner_paths) for name, inner_paths in parts.items()})
+
+
+def _narrowed(data_type: T.DataType, paths: list[str]) -> T.DataType:
+    """The parts of a type at ``paths``; the empty path stands for all of it."""
+    if "" in paths:
+        return data_type
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_narrowed(data_type.elementType, paths))
+    return subset(data_type, paths)
 
 
 ITEM = struct(item_id=STRING, product_name=STRING, quantity=INT, unit_price=DOUBLE)

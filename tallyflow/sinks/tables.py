@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyflow import schemas
 from tallyflow.operators.dedup import last_per_key
 from tallyflow.operators.frames import no_rows
 from tallyflow.operators.joins import join_on, rows_with_keys
@@ -29,12 +30,16 @@ def drain(rows: DataFrame) -> None:
 
 @dataclass
 class Table:
-    """A folder of Parquet commits. Those that this object supersedes stay readable for ``retention``."""
+    """A folder of Parquet commits, each with one subfolder per value of ``partition_by``.
+
+    Commits that this object supersedes stay readable for ``retention``.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     _: KW_ONLY
+    partition_by: Sequence[str] = ()
     retention: timedelta = DEFAULT_RETENTION
 
     # This many commits of equal span are merged into one. Both the number of live commits and the number of
@@ -66,8 +71,8 @@ class Table:
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._log.folder.path)
-        return reader.parquet(*[commit.path for commit in commits])
+        reader = self.spark.read.schema(schemas.struct(self.schema, commit=schemas.STRING))
+        return reader.option("basePath", self._log.folder.path).parquet(*[commit.path for commit in commits])
 
     def _contents(self, commits: Sequence[Commit], select: Transform | None = None) -> DataFrame:
         rows = self._scan(commits)
@@ -75,7 +80,7 @@ class Table:
             rows = select(rows)
         if len(commits) > 1:
             rows = self._combine(rows.withColumn("commit", commit_number()))
-        return rows.select(*self.schema.names)
+        return rows.selectExpr(*self.schema.names)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         """The rows that count, out of those of several commits, numbered in the column ``commit``."""
@@ -98,7 +103,7 @@ class Table:
             self._log.merge(newest, self._saver(keep(merged) if keep else merged))
 
     def _saver(self, rows: DataFrame) -> Save:
-        return rows.select(*self.schema.names).write.parquet
+        return rows.selectExpr(*self.schema.names).write.partitionBy(*self.partition_by).parquet
 
 
 class AppendTable(Table):
@@ -147,11 +152,8 @@ class PeriodTable(Table):
         return join_on(rows, latest, [self.period, "commit"], "left_semi")
 
 
-@dataclass
 class SnapshotTable(Table):
-    """A table that is always replaced as a whole, optionally in one subfolder per value of ``partition_by``."""
-
-    partition_by: Sequence[str] = ()
+    """A table that is always replaced as a whole."""
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._write(rows, label)
@@ -166,9 +168,6 @@ class SnapshotTable(Table):
     def _make_room(self, label: str, keep: Transform | None) -> None:
         self._log.supersede_all_but_newest()
 
-    def _saver(self, rows: DataFrame) -> Save:
-        return rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet
-
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the contents of the snapshot table at ``path`` and return that table."""

@@ -19,6 +19,8 @@ TABLE_SCHEMAS = {
 
 # A Parquet file up to this size may well be a single row group.
 _ONE_ROW_GROUP_BYTES = 2**30
+# Shuffling a file up to this size takes less time than finding out whether it needs it.
+_SMALL_FILE_BYTES = 2**24
 # Fewer compressed bytes than this are not worth a task of their own.
 _MIN_TASK_BYTES = 2**19
 
@@ -37,14 +39,20 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_single_file(read_table(spark, data_dir, "topic_messages"), table_path(data_dir, "topic_messages"))
 
 
-def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
-    """Share ``rows`` out among the cores if ``path``, which they are read from, is one file of modest size.
+def spread_single_file(messages: DataFrame, path: str) -> DataFrame:
+    """Share ``messages`` out among the cores if ``path``, which they are read from, is one file with few row groups.
 
-    A row group cannot be split, so one task would decode them all. Larger tables are never shuffled for this.
+    A row group cannot be split, so most cores would stand idle while they are decoded.
+    Larger tables are never shuffled for this.
     """
-    spark = rows.sparkSession
+    spark = messages.sparkSession
     size = Folder(spark, path).file_size()
     if size is None or size > _ONE_ROW_GROUP_BYTES:
-        return rows
+        return messages
     tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 else rows
+    busy_tasks = 1 if size <= _SMALL_FILE_BYTES else _splits_with_rows(spark, path)
+    return messages.repartition(tasks, *schemas.MESSAGE_ID.names) if busy_tasks < 0.75 * tasks else messages
+
+
+def _splits_with_rows(spark: SparkSession, file: str) -> int:
+    return spark.read.schema(schemas.MESSAGE_ID).parquet(file).select("_metadata.file_block_start").distinct().count()

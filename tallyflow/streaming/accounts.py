@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
+from tallyflow.functions.items import TOTALLED_FIELDS
 from tallyflow.functions.money import from_cents, is_finite, nearest_cent, to_cents
 from tallyflow.functions.times import strict_date
 from tallyflow.operators.decode import decode
@@ -51,7 +52,8 @@ class AccountSummaries(BatchwiseJob):
         self.pages = AppendTable(self.spark, f"{self.path}/pages", _PAGE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return decode_transactions(stream, _ACCOUNT.names).select(*_ACCOUNT.names, *MESSAGE_ORDER, *basket())
+        decoded = decode_transactions(stream, [*_ACCOUNT.names, *TOTALLED_FIELDS])
+        return decoded.select(*_ACCOUNT.names, *MESSAGE_ORDER, *basket())
 
     def apply(self, rows: DataFrame, label: str) -> None:
         paged = rows.withColumn("stretch", arrival_stretch())

@@ -1,4 +1,4 @@
-"""Streaming checks for fraud review: bursts, money passing straight through, and unfamiliar towns."""
+"""Streaming checks for fraud review: bursts, money passing straight through, and what is unusual for an account."""
 
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tallyflow import schemas
 from tallyflow.functions.money import is_positive
 from tallyflow.functions.times import time_slot, window_bounds
+from tallyflow.operators.anomalies import NORM_SCHEMAS, SCORED, SCORED_FIELDS, Norms, learn_norms, score_anomalies
 from tallyflow.operators.decode import decode
+from tallyflow.operators.documents import decode_transactions
 from tallyflow.operators.joins import join_on, rows_with_keys
 from tallyflow.schemas import DOCUMENT_ORDER, DOUBLE, LONG, MESSAGE_ORDER, OUTFLOW_TYPES, STRING, UTC_TIME
 from tallyflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
@@ -155,6 +157,41 @@ class NewLocationAlerts(BatchwiseJob):
         self.table.append(join_on(unfamiliar, town_counts, ["account_number"]), label)
 
 
+@dataclass
+class AnomalyScores(BatchwiseJob):
+    """Appends every new transaction with a score of how unlike its account's history it is.
+
+    What is usual is learnt once, at the first start, from the stored table at ``history``.
+    """
+
+    history: str = field(kw_only=True)
+
+    def __post_init__(self):
+        self.table = AppendTable(self.spark, self.path, SCORED)
+        self._norms = {name: self.carried(SnapshotTable, name, schema) for name, schema in NORM_SCHEMAS.items()}
+
+    def prepare(self) -> None:
+        for name, table in self._norms.items():
+            if table.latest_label() is None:
+                stored = self.spark.read.schema(schemas.STORED).parquet(self.history)
+                table.replace(getattr(learn_norms(stored), name))
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        fields = [*schemas.DUPLICATE_KEY, *SCORED_FIELDS]
+        cleaned = decode_transactions(stream, fields).select(*fields, *MESSAGE_ORDER)
+        return first_seen(cleaned, schemas.DUPLICATE_KEY, MESSAGE_ORDER)
+
+    def apply(self, rows: DataFrame, label: str) -> None:
+        new = materialize(rows)
+
+        def of_its_accounts(name: str) -> DataFrame:
+            return rows_with_keys(self._norms[name].read(), new, ["account_number"])
+
+        habits = materialize(of_its_accounts("habits"))
+        norms = Norms(habits, of_its_accounts("accounts"), self._norms["everyone"].read())
+        self.table.append(score_anomalies(new, norms), label)
+
+
 def _with_town(rows: DataFrame) -> DataFrame:
     located = rows.withColumn("town", F.trim(F.lower("location"))).drop("location")
     return located.where("account_number IS NOT NULL AND town <> ''")

@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyflow import schemas
+from tallyflow.functions.items import TOTALLED_FIELDS
 from tallyflow.operators import conform
-from tallyflow.operators.dedup import last_per_key
 from tallyflow.operators.documents import decode_transactions
 from tallyflow.operators.feed import to_json_records
 from tallyflow.operators.summaries import basket, basket_totals, summarize_messages, summarize_transactions
-from tallyflow.schemas import BASKET_TOTALS, DETAILS, MESSAGE_ID, MESSAGE_ORDER, SUMMARY, TARGET
+from tallyflow.schemas import BASKET_TOTALS, DETAILS, MESSAGE_ID, MESSAGE_ORDER, SUMMARY
 from tallyflow.sinks.connectors import Connector
 from tallyflow.sinks.csv_files import csv_writer, read_csv
 from tallyflow.sinks.json_records import RecordFolder
 from tallyflow.sinks.tables import KeyedTable
+from tallyflow.storage import materialize
 from tallyflow.streaming.job import AppendJob, BatchwiseJob, StreamJob
 
 # Each row keeps its last message's arrival as its version, so a lagging partition cannot roll it back.
-_VERSIONED_ROW = schemas.struct(TARGET, schemas.subset(schemas.MESSAGE, MESSAGE_ORDER))
+_VERSIONED_ROW = schemas.struct(conform.CONFORMED, schemas.subset(schemas.MESSAGE, MESSAGE_ORDER))
 _OWNER = schemas.subset(schemas.DOCUMENT, ["transaction_id", "account_number"])
 
 
@@ -29,32 +30,34 @@ class TransactionTable(BatchwiseJob):
     """Upserts one priced summary per transaction id into the keyed table. No message is too late.
 
     Messages that agree in everything but their items add up, so every summary stays in the state store for good.
-    Summaries whose id is no UUID are set aside in ``rejects``. With a ``connector`` the rows go to that
-    database instead of the Parquet table under ``path``.
+    Summaries whose id is no UUID are set aside, in a folder of their own within the same commit. With a
+    ``connector`` the rows go to that database, and only the rejects to the Parquet table under ``path``.
     """
 
     connector: Connector | None = None
 
     def __post_init__(self):
-        self.table = KeyedTable(self.spark, f"{self.path}/rows", _VERSIONED_ROW, ["transaction_id"], MESSAGE_ORDER)
-        self.rejects = KeyedTable(self.spark, f"{self.path}/rejects", SUMMARY, DETAILS.names)
+        self.table = KeyedTable(
+            self.spark, self.path, _VERSIONED_ROW, conform.ROW_KEY, MESSAGE_ORDER, partition_by=["outcome"]
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return summarize_transactions(decode_transactions(stream))
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        rows.persist()
-        try:
-            self.rejects.upsert(last_per_key(conform.rejected(rows), DETAILS.names, MESSAGE_ORDER), label)
-            if self.connector:
-                self.connector.write(conform.table_rows(rows).select(*TARGET.names))
-            else:
-                self.table.upsert(conform.table_rows(rows), label)
-        finally:
-            rows.unpersist()
+        keyed = conform.keyed_rows(rows)
+        if self.connector:
+            keyed = materialize(keyed)
+            self.connector.write(conform.accepted(keyed))
+            keyed = keyed.where(keyed["outcome"] == conform.REJECTED)
+        self.table.upsert(keyed, label)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*TARGET.names)
+        return conform.accepted(self.table.read())
+
+    def rejects(self) -> DataFrame:
+        """The summaries that were set aside."""
+        return conform.rejected(self.table.read())
 
 
 @dataclass
@@ -119,7 +122,8 @@ class MessageTotals(AppendJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         kept = [*MESSAGE_ID.names, *_OWNER.names]
-        return decode_transactions(stream, _OWNER.names).select(*kept, *basket()).select(*kept, *basket_totals())
+        decoded = decode_transactions(stream, [*_OWNER.names, *TOTALLED_FIELDS])
+        return decoded.select(*kept, *basket()).select(*kept, *basket_totals())
 
 
 @dataclass

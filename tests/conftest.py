@@ -4,9 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyflow.operators import ordered
 from tests.builders import write_tables
 from tests.odd_tables import OddTables
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +17,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "6g")
+        # Tests run much new code on few rows, which never repays the optimizing compiler.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -29,9 +35,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def _small_tasks():
+    """Makes the busiest keys of small tables count as too large for one task, as they would be in large ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "MAX_TASK_ROWS", 20)
+        yield
+
+
 @pytest.fixture(scope="session")
 def _running_ahead():
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         yield pool, {}
         pool.shutdown(cancel_futures=True)
 

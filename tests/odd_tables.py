@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from typing import Any
 
 from tallyflow import schemas
-from tests.builders import INFINITY, NAN, at, document, item, message, shipping, stored, uuid_of
+from tests.builders import INFINITY, NAN, at, document, item, landed, message, shipping, stored, uuid_of
 
 HOT_ACCOUNT = "7"
 _ACCOUNTS = [str(number) for number in range(8, 20)]
@@ -37,7 +37,7 @@ class OddTables:
             "topic_messages": self._topic_messages(),
             "consumer_offsets": self._consumer_offsets(),
             "transaction_docs": self._transaction_docs(),
-            "stored_transactions": [self._stored(number) for number in range(100, 700)] + self._subscriptions(),
+            "stored_transactions": self._stored_transactions(),
             "summary_changes": self._summary_changes(),
             "fx_rates": self._fx_rates(),
             **self._outbox(),
@@ -151,7 +151,18 @@ class OddTables:
         rows = [{"doc_id": doc_id, "received_at": time} | sent for doc_id, (time, sent) in zip(doc_ids, deliveries)]
         long_basket = [item(f"rare {number}") for number in range(40)] + [item(name) for name in _PRODUCTS[:3]]
         rows.append(rows[0] | {"doc_id": 999, "transaction_id": uuid_of(999), "transaction_items": long_basket})
-        return self._shuffled(rows)
+        return self._shuffled(rows) + self._passing_through()
+
+    def _passing_through(self) -> list[dict]:
+        """Deposits and equal outflows at the same moment, exactly an hour apart and just over."""
+        movements = [(0, "transfer"), (0, "deposit"), (30, "deposit"), (60, "withdrawal"), (61, "transfer")]
+        return [
+            landed(1_000 + no, at(minutes=minute), account_number="20", transaction_type=kind)
+            for no, (minute, kind) in enumerate(movements)
+        ]
+
+    def _stored_transactions(self) -> list[dict]:
+        return [self._stored(number) for number in range(100, 700)] + self._subscriptions() + self._sudden_spending()
 
     def _stored(self, number: int) -> dict:
         day = date(2024, 1, 1) + timedelta(days=self._random.choice([0, 1, 6, 7, 29, 30, 31, 59, 60, 182, 300, 301]))
@@ -176,6 +187,15 @@ class OddTables:
             for number, day in enumerate(days)
         ]
 
+    def _sudden_spending(self) -> list[dict]:
+        """Large amounts after a history that is just long enough, one too short and one without any variation."""
+        histories = {"20": [9.0, 10.0, 11.0, 10.0, 10.0], "21": [9.0, 10.0, 11.0, 10.0], "22": [0.1] * 6}
+        return [
+            stored(int(account) * 100 + no, account_number=account, amount=amount, transaction_date=date(2024, 3, day))
+            for account, history in histories.items()
+            for no, (day, amount) in enumerate([*enumerate(history, start=1), (20, 500.0), (20, 40.0), (20, 12.0)])
+        ]
+
     def _summary_changes(self) -> list[dict]:
         versions: dict[tuple[int, int], dict] = {}
         for epoch in sorted(self._random.choices(range(40), k=200)):

@@ -8,7 +8,7 @@ import pytest
 
 from tallyflow import schemas
 from tallyflow.consumer import Consumer, ConsumerSettings, OutputFailed
-from tallyflow.sinks.connectors import Connector
+from tallyflow.sinks.connectors import Connector, cassandra_table, kafka_topic
 from tallyflow.sources.streams import KafkaSource, ParquetFolderSource, from_kafka_records
 from tests.builders import at, document, frame, land_file, message, messages, shipping, uuid_of
 from tests.comparing import values_of
@@ -52,12 +52,13 @@ def test_starting_at_the_newest_offsets_skips_only_what_was_there_at_the_first_s
 def test_connectors_get_conformed_rows_and_keyed_records(spark, tmp_path):
     database, topic = (Connector("parquet", {"path": str(tmp_path / name)}) for name in ("database", "topic"))
     feed = Feed(spark, tmp_path, "messages", {"table": {"connector": database}, "json": {"connector": topic}})
-    feed.land(messages(document(location=None))).run()
+    feed.land(messages(document(location=None), document(transaction_id="bad"))).run()
+    assert feed.read("table").isEmpty() and values_of(feed.job("table").rejects(), "transaction_id") == ["bad"]
 
     rows = spark.read.parquet(database.options["path"])
     assert rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.TARGET]
     assert values_of(rows, "transaction_id", "total_price_spent") == [(uuid_of(1), 5.2)]
-    [(key, value)] = values_of(spark.read.parquet(topic.options["path"]), "key", "value")
+    (key, value), _ = values_of(spark.read.parquet(topic.options["path"]), "key", "value")
     assert key == uuid_of(1) and "\n" not in value
     assert json.loads(value).keys() == set(schemas.SUMMARY.names) - {"location"}
 
@@ -86,3 +87,24 @@ def test_an_output_that_cannot_start_is_reported_too(spark, tmp_path):
     with pytest.raises(OutputFailed, match="new_location_alerts"):
         Feed(spark, tmp_path, "messages", outputs).land(messages(document())).run()
     assert not spark.streams.active
+
+
+def test_rows_that_a_watermark_drops_are_warned_of(spark, tmp_path, caplog):
+    batches = [[message(document(), offset, received_at=at(hours=hour))] for offset, hour in enumerate([5, 6, 0])]
+    Feed(spark, tmp_path, "messages", {"traffic_windows": {}}).land(*batches).run()
+    assert "The output traffic_windows dropped rows that came too late in batch 2." in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("connector", "source", "addressed"),
+    [
+        (kafka_topic("broker.example.com:9092", "summaries"), "kafka", {"topic": "summaries"}),
+        (cassandra_table("db.example.com", "pay", "rows"), "org.apache.spark.sql.cassandra", {"keyspace": "pay"}),
+    ],
+)
+def test_connectors_append_through_their_data_source(connector, source, addressed):
+    rows = Mock()
+    connector.write(rows)
+    rows.write.format.assert_called_once_with(source)
+    assert rows.write.format().options.call_args.kwargs.items() >= addressed.items()
+    rows.write.format().options().mode.assert_called_once_with("append")

@@ -115,6 +115,14 @@ def test_decoding_some_fields_agrees_with_decoding_all(spark, odd_tables):
     assert_same_rows(rows_of(narrow), rows_of(decode(topic).select(*narrow.columns)))
 
 
+def test_decoding_single_nested_fields_agrees_with_decoding_all(spark, odd_tables):
+    topic = frame(spark, odd_tables["topic_messages"], schemas.MESSAGE)
+    paths = ["transaction_items.quantity", "shipping_info.shipping_cost"]
+    narrow, whole = (decode(topic, fields).select(*schemas.MESSAGE_ID.names, *paths) for fields in (paths, None))
+    assert_same_rows(rows_of(narrow), rows_of(whole))
+    assert dict(decode(topic, paths).dtypes)["transaction_items"] == "array<struct<quantity:int>>"
+
+
 def _scrambled(value, chance: random.Random):
     """The JSON value with some of its parts left out or swapped for values of any type."""
     if chance.random() < 0.1:

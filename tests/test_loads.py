@@ -4,9 +4,10 @@ from datetime import datetime
 from pathlib import Path
 
 from tallyflow import schemas
+from tallyflow.operators.conform import rejected
 from tallyflow.plans.expected_sql import load_sql
 from tallyflow.plans.ingest.landing import ScreenedMessages, quarantine_bad_messages
-from tallyflow.plans.store.merges import CompactedTable, backfill_merge_into_store, compact_change_log
+from tallyflow.plans.store.merges import MERGED, CompactedTable, backfill_merge_into_store, compact_change_log
 from tallyflow.plans.summaries.totals import restate_account_daily_windows
 from tallyflow.sinks.tables import SnapshotTable
 from tests.builders import at, document, messages, stored, uuid_of, write_tables
@@ -44,7 +45,7 @@ def test_a_backfill_counts_redeliveries_once_and_a_second_one_changes_nothing(sp
         (uuid_of(2), 5.2, "updated"),
         (uuid_of(3), 5.0, "kept"),
     ]
-    rejects = SnapshotTable(spark, str(tmp_path / "merged" / "rejects"), schemas.SUMMARY).read()
+    rejects = rejected(SnapshotTable(spark, str(tmp_path / "merged"), MERGED).read())
     assert values_of(rejects, "transaction_id") == ["abc"]
     assert {file: file.read_bytes() for file in Path(data_dir).iterdir()} == inputs
 

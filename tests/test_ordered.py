@@ -85,3 +85,17 @@ def test_nan_continues_a_run_of_nan_but_not_of_null(spark):
     rows = frame(spark, [{"place": place, "value": value} for place, value in enumerate(values)], SCHEMA)
     runs = ordered.collapse_runs(rows, ["key"], ["place"], ["value"])
     assert values_of(runs, "place", "run_length") == [(0, 2), (2, 2), (4, 1)]
+
+
+def test_ordinary_groups_need_no_intermediate_table(spark):
+    rows = spark.range(100).withColumn("key", F.expr("id div 10"))
+    numbered = ordered.ordered_window(rows, ["key"], ["id"], number=ordered.running_count())
+    assert not numbered.inputFiles()
+    assert values_of(numbered, "id", "number") == [(place, place % 10 + 1) for place in range(100)]
+
+
+def test_large_groups_beyond_those_that_are_sliced_are_still_right(many_slices, monkeypatch):
+    monkeypatch.setattr(ordered, "_MAX_SLICED_GROUPS", 2)
+    rows = many_slices.range(500).withColumn("key", F.expr("id div 100"))
+    numbered = ordered.ordered_window(rows, ["key"], ["id"], number=ordered.running_count())
+    assert values_of(numbered, "id", "number") == [(place, place % 100 + 1) for place in range(500)]

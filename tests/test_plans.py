@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.operators.decode import parse
 from tallyflow.operators.joins import join_on
 from tallyflow.plans.catalog import REPORTS
+from tallyflow.sources.tables import read_messages
 from tests.comparing import rows_of
 
 # These learn a model before there is a plan to look at, and apply it in the JVM.
@@ -60,7 +62,9 @@ def test_shuffles_and_scans_are_few(no_broadcasts, odd_dir, name, shuffles):
 @pytest.mark.parametrize("name", ["transaction_summary", "category_rollup", "reconcile_topic_with_store"])
 def test_filters_do_not_make_messages_be_parsed_again(no_broadcasts, odd_dir, name):
     plan = _plan(REPORTS[name](no_broadcasts, odd_dir))
-    assert len(re.findall(r"cast\(value#\d+ as string\), Some", plan)) == 1
+    unfiltered = _plan(parse(read_messages(no_broadcasts, odd_dir)))
+    [parsing_step] = [step for step in plan.splitlines() if "from_json" in step]
+    assert parsing_step.count("from_json") == unfiltered.count("from_json")
 
 
 def test_filters_and_columns_reach_the_scan(no_broadcasts, odd_dir):
@@ -79,3 +83,8 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(no_broadcasts):
     joined = join_on(rows, rows.groupBy("key").count(), ["key"]).select("id", "count", F.spark_partition_id())
     tasks = Counter(row["SPARK_PARTITION_ID()"] for row in rows_of(joined))
     assert tasks.total() == 90_000 and max(tasks.values()) < 10_000
+
+
+@pytest.mark.parametrize("name", ["merchant_rollup", "account_summary", "top_products_by_category"])
+def test_unused_item_fields_are_not_read(no_broadcasts, odd_dir, name):
+    assert "item_id" not in _plan(REPORTS[name](no_broadcasts, odd_dir))

@@ -103,4 +103,4 @@ def test_a_lagging_partition_cannot_roll_the_table_back(feed):
     older = message(document(amount=1.0), 0, partition_id=1)
     table = feed("messages", "table").land([newer], [older, message(document(transaction_id="abc"), 1)]).run()
     assert values_of(table.read("table"), "amount") == [2.0]
-    assert values_of(table.job("table").rejects.read(), "transaction_id") == ["abc"]
+    assert values_of(table.job("table").rejects(), "transaction_id") == ["abc"]

@@ -12,7 +12,7 @@ from tallyflow.operators.documents import decode_transactions, line_items, price
 from tallyflow.operators.summaries import summarize_accounts, summarize_messages, summarize_transactions
 from tallyflow.schemas import BASKET_TOTALS, MESSAGE_ORDER
 from tests.builders import at, document, frame, item, message, messages, shipping, uuid_of
-from tests.comparing import rows_of, values_of
+from tests.comparing import assert_same_rows, rows_of, values_of
 
 
 @pytest.fixture
@@ -99,9 +99,9 @@ def test_an_accounts_products_go_by_date_and_id_with_nulls_first(received):
 def test_the_last_message_wins_the_table_row_whole(received):
     first, other = document(amount=1.0), document(transaction_id=uuid_of(1).upper(), amount=2.0, location=None)
     columns = ["transaction_id", "amount", "location", "products_list"]
-    overwritten = conform.table_rows(summarize_transactions(received(first, other)))
+    overwritten = conform.keyed_rows(summarize_transactions(received(first, other)))
     assert values_of(overwritten, *columns) == [(uuid_of(1), 2.0, None, "x,y")]
-    won_back = conform.table_rows(summarize_transactions(received(first, other, first)))
+    won_back = conform.keyed_rows(summarize_transactions(received(first, other, first)))
     assert values_of(won_back, *columns) == [(uuid_of(1), 1.0, "Alder", "x,y,x,y")]
 
 
@@ -111,10 +111,18 @@ def test_misfits_are_stored_as_null_and_bad_keys_are_rejected(received):
         shipping_info=shipping(tracking_number="T-1", estimated_delivery="soon"),
     )
     summaries = summarize_transactions(received(misfit, document(transaction_id="abc"), document(transaction_id=None)))
-    table = conform.table_rows(summaries).select(*schemas.TARGET.names)
+    keyed = conform.keyed_rows(summaries)
+    table = conform.accepted(keyed)
     assert table.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.TARGET]
     assert values_of(table, "tracking_number", "estimated_delivery", "total_quantity_bought") == [(None, None, None)]
-    assert values_of(conform.rejected(summaries), "transaction_id") == [None, "abc"]
+    assert values_of(conform.rejected(keyed), "transaction_id") == [None, "abc"]
+
+
+def test_rejected_summaries_keep_their_details_as_they_came(received):
+    odd = shipping(tracking_number="T-1", estimated_delivery="soon", shipping_cost="NaN", address='"\r\n')
+    summaries = summarize_transactions(received(*[document(transaction_id="ABC", shipping_info=odd, location="")] * 2))
+    set_aside = conform.rejected(conform.keyed_rows(summaries))
+    assert_same_rows(rows_of(set_aside), rows_of(summaries.select(*schemas.SUMMARY.names)))
 
 
 def test_the_quarantine_gives_the_first_reason_and_the_original_bytes(topic):

@@ -43,6 +43,15 @@ def test_an_upsert_replaces_rows_whole_and_null_is_a_key(spark, tmp_path, rows):
     assert values_of(table.lookup(rows((None, 0), ("b", 0), ("c", 0))), "key", "value") == [(None, 4), ("b", 2)]
 
 
+def test_a_table_in_subfolders_can_be_read_while_all_its_commits_are_empty(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], partition_by=["key"])
+    table.upsert(rows())
+    table.upsert(rows())
+    assert _held(table) == []
+    table.upsert(rows(("a", 1)))
+    assert _held(table) == [("a", 1)]
+
+
 def test_an_older_version_cannot_roll_a_row_back(spark, tmp_path, rows, merge_often):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], version=["value"])
     for version in (2, 5, 1, 4):
