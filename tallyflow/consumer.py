@@ -125,11 +125,14 @@ class Consumer:
 
         If an output fails, the others are stopped and ``OutputFailed`` is raised. Running again resumes them all.
         """
-        stream = self.settings.source.open(self.spark, f"{self.settings.checkpoint_dir}/source")
+        streams = {
+            in_order: self.settings.source.open(self.spark, f"{self.settings.checkpoint_dir}/source", in_order)
+            for in_order in {job.needs_order for job in self.jobs.values()}
+        }
         running: dict[str, StreamingQuery] = {}
         try:
             for name, job in self.jobs.items():
-                running[name] = _start(name, job, stream, until_caught_up)
+                running[name] = _start(name, job, streams[job.needs_order], until_caught_up)
             while running:
                 running = {name: query for name, query in running.items() if not self._has_ended(name, query)}
         finally:

@@ -23,7 +23,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         downward = materialize(downward.distinct())
         if _are_stars(downward):
             return downward
-        downward = _small_star(materialize(_large_star(downward)))
+        downward = _small_star(_large_star(downward))
 
 
 def bipartite_page_rank(edges: DataFrame, ranked: str, other: str, iterations: int, damping: float) -> DataFrame:

@@ -57,24 +57,26 @@ def _cluster_accounts(purchases: DataFrame, tastes: int) -> DataFrame:
         return accounts.select("account_number", "bought", F.lit(0).alias("taste"))
     to_vectors = HashingTF(inputCol="buckets", outputCol="features", numFeatures=_PRODUCT_BUCKETS)
     vectors = to_vectors.transform(materialize(accounts))
-    model = KMeans(k=tastes, distanceMeasure="cosine", solver="row", seed=0, predictionCol="taste").fit(vectors)
-    return model.transform(vectors).select("account_number", "bought", "taste")
+    k_means = KMeans(k=tastes, distanceMeasure="cosine", tol=1e-2, solver="row", seed=0, predictionCol="taste")
+    return k_means.fit(vectors).transform(vectors).select("account_number", "bought", "taste")
 
 
 def _rankings(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
     """For each taste, every product with its ``score`` and its ``place`` from the best down."""
     members = dict(accounts.groupBy("taste").count().collect()) or {0: 1}
-    overall_share = F.count("*") / sum(members.values())
-    shares = {
-        taste: (F.count_if(F.col("taste") == taste) + _AVERAGE_MEMBERS * overall_share) / (size + _AVERAGE_MEMBERS)
-        for taste, size in members.items()
-    }
-    scores = [F.struct(F.lit(taste).alias("taste"), share.alias("score")) for taste, share in shares.items()]
-    scored = (
+    by_taste = F.map_from_entries(F.collect_list(F.struct("taste", "count")))
+    products = materialize(
         purchases.join(accounts, "account_number")
+        .groupBy("product_name", "taste")
+        .count()
         .groupBy("product_name")
-        .agg(F.array(*scores).alias("scores"))
-        .select("product_name", F.inline("scores"))
+        .agg(by_taste.alias("buyers"), (F.sum("count") / sum(members.values())).alias("overall_share"))
+    )
+    sizes = F.expr(f"map({', '.join(f'{taste}, {size}' for taste, size in members.items())})")
+    buyers = F.coalesce(F.try_element_at("buyers", "taste"), F.lit(0)) + _AVERAGE_MEMBERS * F.col("overall_share")
+    scored = (
+        products.select("*", F.explode(sizes).alias("taste", "members"))
+        .select("product_name", "taste", (buyers / (F.col("members") + _AVERAGE_MEMBERS)).alias("score"))
         .withColumn("shortfall", -F.col("score"))
     )
     return ordered_window(scored, ["taste"], ["shortfall", "product_name"], place=running_count())

@@ -1,64 +1,56 @@
-"""What senders really put into their JSON, compared with the declared document."""
+"""What senders really put into their JSON, compared with the declared document.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Both jobs read JSON objects as *entries*: maps from name to text that keep unknown and repeated names.
+That costs several times as much as decoding, so each does it only for the messages that call for it.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
-from tallyflow.functions.columns import named
 from tallyflow.functions.items import ITEMS
 from tallyflow.operators.decode import parse
 from tallyflow.operators.frames import constant_rows
-from tallyflow.operators.rollups import add_up
 from tallyflow.sources.tables import read_messages
 
-SHIPPING = "shipping_info"
+DOCUMENT, SHIPPING = "document", "shipping_info"
 
 # The kinds of JSON object in a message, and the fields declared for each.
-DECLARED = {"document": schemas.DOCUMENT.names, SHIPPING: schemas.SHIPPING.names, ITEMS: schemas.ITEM.names}
+DECLARED = {DOCUMENT: schemas.DOCUMENT.names, SHIPPING: schemas.SHIPPING.names, ITEMS: schemas.ITEM.names}
 
-_VERDICTS = ["missing_count", "null_count", "wrong_type_count", "valid_count"]
+# What can become of a field, and the letter that stands for it.
+_VERDICTS = {"missing": "m", "null": "n", "wrong_type": "w", "valid": "v"}
+_ENTRIES = "map<string, string>"
 
 
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each declared field, how often it is missing, null, of a type that decoding turns into null, or valid."""
-    # Objects come in few shapes, so they are counted by shape before any field is looked at.
-    shapes = _object_shapes(read_messages(spark, data_dir)).groupBy("found_in", "valid", "names", "nulls").count()
-    declared = F.create_map(*[part for kind, names in DECLARED.items() for part in (F.lit(kind), F.lit(names))])
-    # Of a repeated name the last counts, hence the search from the end.
-    place_from_end = F.array_position(F.reverse("names"), F.col("name")).cast("int")
-    verdict = (
-        F.when(F.get("valid", "index"), "valid_count")
-        .when(place_from_end == 0, "missing_count")
-        .when(F.element_at("nulls", -place_from_end), "null_count")
-        .otherwise("wrong_type_count")
-    )
-    counts = shapes.select("*", F.posexplode(declared[F.col("found_in")]).alias("index", "name")).select(
-        "found_in",
-        "name",
-        F.col("count").alias("object_count"),
-        *[F.when(verdict == column, F.col("count")).otherwise(0).alias(column) for column in _VERDICTS],
+    # Objects come in few shapes, so they are counted by shape before any field gets a row of its own.
+    shapes = _object_verdicts(read_messages(spark, data_dir)).groupBy("found_in", "verdicts").count()
+    declared = ", ".join(f"'{kind}', {_declared_names(kind)}" for kind in DECLARED)
+    verdict = F.expr("substring(verdicts, index + 1, 1)")
+    counts = {name: F.sum(F.when(verdict == mark, F.col("count")).otherwise(0)) for name, mark in _VERDICTS.items()}
+    return (
+        shapes.union(constant_rows(spark, shapes.columns, [(kind, "", 0) for kind in DECLARED]))
+        .selectExpr("*", f"posexplode(map({declared})[found_in]) AS (index, name)")
+        .groupBy(F.concat_ws(".", F.nullif("found_in", F.lit(DOCUMENT)), "name").alias("field_path"))
+        .agg(F.sum("count").alias("object_count"), *[count.alias(f"{name}_count") for name, count in counts.items()])
     )
-    every_field = [(kind, name, 0, 0, 0, 0, 0) for kind, names in DECLARED.items() for name in names]
-    totals = add_up(counts.union(constant_rows(spark, counts.columns, every_field)), ["found_in", "name"])
-    path = F.concat_ws(".", F.nullif("found_in", F.lit("document")), "name")
-    return totals.select(path.alias("field_path"), "object_count", *_VERDICTS)
 
 
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: the names that senders use but the document does not declare, and when each was seen."""
-    documents = parse(read_messages(spark, data_dir), [SHIPPING, ITEMS]).where("readable")
     used = {
-        "document": F.map_keys("document_entries"),
-        SHIPPING: F.map_keys("shipping_entries"),
-        ITEMS: F.flatten(F.transform(F.array_compact("item_entries"), F.map_keys)),
+        DOCUMENT: "map_keys(entries)",
+        SHIPPING: f"map_keys({_shipping_entries()})",
+        ITEMS: f"flatten(transform(array_compact({_item_entries()}), item -> map_keys(item)))",
     }
-    unknown = [
-        F.struct(F.lit(kind).alias("found_in"), F.array_except(names, F.lit(DECLARED[kind])).alias("names"))
-        for kind, names in used.items()
-    ]
+    unknown = ", ".join(f"'{kind}', {_undeclared(kind, names)}" for kind, names in used.items())
     return (
-        _with_entries(documents, F.col("value"))
-        .select("received_at", F.inline(F.array(*unknown)))
+        parse(_may_hold_unknown_names(read_messages(spark, data_dir)), [SHIPPING, ITEMS])
+        .where("readable")
+        .withColumn("entries", F.expr(_entries_in("string(value)")))
+        .selectExpr("received_at", f"stack({len(used)}, {unknown}) AS (found_in, names)")
         .select("received_at", "found_in", F.explode("names").alias("field_name"))
         .groupBy("found_in", "field_name")
         .agg(
@@ -69,59 +61,87 @@ def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _object_shapes(messages: DataFrame) -> DataFrame:
-    """One row per JSON object: which declared fields decoded ``valid``, its ``names``, and which of these are null.
-
-    The names only serve to explain fields that decoded as null, so a complete document is not read again for them.
+def _may_hold_unknown_names(messages: DataFrame) -> DataFrame:
+    """All messages but those in which a quick reading finds only declared names and no flaw."""
+    nested_schema = f"{SHIPPING} {_ENTRIES}, {ITEMS} array<{_ENTRIES}>, flaw string"
+    nested = f"from_json(string(value), '{nested_schema}', map('columnNameOfCorruptRecord', 'flaw'))"
+    suspect = f"""
+        names IS NULL OR nested.flaw IS NOT NULL
+        OR array_size({_undeclared(DOCUMENT, "names")}) > 0
+        OR array_size({_undeclared(SHIPPING, f"map_keys(nested.{SHIPPING})")}) > 0
+        OR exists(nested.{ITEMS}, item -> array_size({_undeclared(ITEMS, "map_keys(item)")}) > 0)
     """
-    documents = parse(messages).where("readable")
-    complete = (
-        F.array_min(_valid("document"))
-        & F.array_min(_valid(SHIPPING, F.col(SHIPPING)))
-        & F.forall(ITEMS, lambda item: F.array_min(_valid(ITEMS, item)))
-    )
+    # The generator keeps the filter from being pushed down with a copy of the parse for each of its conditions.
+    skim = f"inline(array(struct(json_object_keys(string(value)) AS names, {nested} AS nested)))"
+    return messages.selectExpr("*", skim).where(suspect).drop("names", "nested")
 
-    def shape(kind: str, decoded: Column | None, entries: Column) -> Column:
-        described = F.struct(*named({"found_in": F.lit(kind), "valid": _valid(kind, decoded), "entries": entries}))
-        return described if decoded is None else F.when(decoded.isNotNull(), described)
-
-    item_entries = F.coalesce("item_entries", F.array())
-    objects = F.concat(
-        F.array(
-            shape("document", None, F.col("document_entries")),
-            shape(SHIPPING, F.col(SHIPPING), F.col("shipping_entries")),
-        ),
-        F.coalesce(F.zip_with(ITEMS, item_entries, lambda item, entries: shape(ITEMS, item, entries)), F.array()),
-    )
+
+def _object_verdicts(messages: DataFrame) -> DataFrame:
+    """One row per JSON object, with the kind that it is ``found_in`` and a letter for each field in ``verdicts``.
+
+    The entries only serve to explain fields that decoded as null, so complete parts are not read again.
+    """
+    shipping_gaps = _has_gaps(SHIPPING, f"{SHIPPING}.")
+    item_gaps = f"exists({ITEMS}, item -> {_has_gaps(ITEMS, 'item.')})"
+    any_gaps = f"{_has_gaps(DOCUMENT, '')} OR {shipping_gaps} OR {item_gaps}"
+    document = _judged(DOCUMENT, "", "entries")
+    shipping = f"IF({SHIPPING} IS NULL, NULL, {_judged(SHIPPING, f'{SHIPPING}.', 'shipping_entries')})"
+    item = f"IF(item IS NULL, NULL, {_judged(ITEMS, 'item.', 'get(item_entries, index)')})"
+    items = f"coalesce(transform({ITEMS}, (item, index) -> {item}), array())"
     return (
-        _with_entries(documents, F.when(~complete, F.col("value")))
-        .select(F.inline_outer(objects))
+        parse(messages)
+        .where("readable")
+        .selectExpr("*", f"IF({any_gaps}, {_entries_in('string(value)')}, NULL) AS entries")
+        .selectExpr(
+            "*",
+            f"IF({shipping_gaps}, {_shipping_entries()}, NULL) AS shipping_entries",
+            f"IF({item_gaps}, {_item_entries()}, NULL) AS item_entries",
+        )
+        .selectExpr(f"inline_outer(concat(array({document}, {shipping}), {items}))")
         .where("found_in IS NOT NULL")
-        .withColumns({"names": F.map_keys("entries"), "nulls": F.transform(F.map_values("entries"), F.isnull)})
     )
 
 
-def _valid(kind: str, decoded: Column | None = None) -> Column:
-    """For each field declared for this kind of object, whether it has a value in the struct, or else in the row."""
-    return F.array(*[(F.col(name) if decoded is None else decoded[name]).isNotNull() for name in DECLARED[kind]])
+def _has_gaps(kind: str, prefix: str) -> str:
+    """SQL that says whether any field of a decoded object is null; ``prefix`` leads to its fields."""
+    return " OR ".join(f"{prefix}{name} IS NULL" for name in DECLARED[kind])
 
 
-def _with_entries(documents: DataFrame, value: Column) -> DataFrame:
-    """Add the JSON objects in ``value`` as maps from name to text, repeated names included.
+def _judged(kind: str, prefix: str, entries: str) -> str:
+    """SQL for a decoded object's kind and verdicts, given its entries."""
+    verdicts = [
+        f"""CASE WHEN {prefix}{name} IS NOT NULL THEN 'v'
+                 WHEN NOT map_contains_key({entries}, '{name}') THEN 'm'
+                 WHEN {_last_text(entries, name)} IS NULL THEN 'n'
+                 ELSE 'w' END"""
+        for name in DECLARED[kind]
+    ]
+    return f"struct('{kind}' AS found_in, concat({', '.join(verdicts)}) AS verdicts)"
 
-    Where decoding found no object, the map is null, even if there is a string that spells one.
-    """
 
-    def entries(text: Column) -> Column:
-        return F.from_json(text, "map<string, string>")
+def _declared_names(kind: str) -> str:
+    return f"array({', '.join(map(repr, DECLARED[kind]))})"
 
-    def last_text(name: str) -> Column:
-        return F.try_element_at(F.map_values(F.map_filter("document_entries", lambda key, _: key == name)), F.lit(-1))
 
-    item_texts = F.from_json(last_text(ITEMS), "array<string>")
-    return documents.withColumn("document_entries", entries(value.cast("string"))).withColumns(
-        {
-            "shipping_entries": F.when(F.col(SHIPPING).isNotNull(), entries(last_text(SHIPPING))),
-            "item_entries": F.zip_with(ITEMS, item_texts, lambda item, text: F.when(item.isNotNull(), entries(text))),
-        }
-    )
+def _undeclared(kind: str, names: str) -> str:
+    return f"array_except({names}, {_declared_names(kind)})"
+
+
+def _entries_in(text: str) -> str:
+    return f"from_json({text}, '{_ENTRIES}')"
+
+
+def _shipping_entries() -> str:
+    """SQL for the shipping object's entries, from the document's. Text that merely spells an object gives null."""
+    return f"IF({SHIPPING} IS NULL, NULL, {_entries_in(_last_text('entries', SHIPPING))})"
+
+
+def _item_entries() -> str:
+    """SQL for each item's entries, likewise."""
+    texts = f"from_json({_last_text('entries', ITEMS)}, 'array<string>')"
+    return f"zip_with({ITEMS}, {texts}, (decoded, text) -> IF(decoded IS NULL, NULL, {_entries_in('text')}))"
+
+
+def _last_text(entries: str, name: str) -> str:
+    """SQL for a name's text. Of a repeated name the last counts, whereas a plain lookup would find the first."""
+    return f"try_element_at(map_values(map_filter({entries}, (key, text) -> key = '{name}')), -1)"

@@ -1,4 +1,4 @@
-"""Replaying a finished Parquet table as a stream, in arrival order and in batches of limited size."""
+"""Replaying a finished Parquet table as a stream, in batches of limited size."""
 
 import logging
 import math
@@ -24,34 +24,50 @@ def replay(
     path: str,
     schema: StructType,
     order: Sequence[str],
-    staging_dir: str,
+    state_dir: str,
     max_batch_rows: int | None = None,
     select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Stream the rows that ``select`` keeps of the table at ``path``, in batches that follow one another by ``order``.
 
-    A table that fits into one batch is read where it lies. The files of a larger one may be in any order, so it
-    is first sorted into segments under ``staging_dir``; a restart finds and reuses them.
+    A table is read where it lies if it fits into one batch, or if no order is asked for and each of its files does.
+    Any other is first copied into segments under ``state_dir``. A stream knows its progress by file names,
+    so the choice made at the first start holds for good, even if the limit changes.
     """
-    cores = spark.sparkContext.defaultParallelism
-    limit = max_batch_rows or DEFAULT_BATCH_ROWS_PER_CORE * cores
+    limit = max_batch_rows or DEFAULT_BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    table = spark.read.schema(schema).parquet(path)
     reader = spark.readStream.schema(schema)
-    rows = select(spark.read.schema(schema).parquet(path))
-    if rows.count() <= limit:
-        stream = select(reader.parquet(_as_pattern(path)))
-        return spread_single_file(stream, path) if "value" in schema.names else stream
+    staging, read_in_place = CommitLog(spark, f"{state_dir}/segments"), Folder(spark, f"{state_dir}/read_in_place")
 
-    staging = CommitLog(spark, staging_dir)
     if not staging.live():
-        segment_rows = limit // min(cores, math.ceil(limit / _MIN_SEGMENT_ROWS))
-        writer = rows.orderBy(*order).write.option("maxRecordsPerFile", segment_rows)
-        staging.add(writer.parquet, label=str(segment_rows))
-    staged = staging.live()[-1]
-    if _date_in_order(Folder(spark, staged.path)):
-        reader = reader.option("maxFilesPerTrigger", max(1, limit // int(staged.label)))
+        fits = select(table).count() <= limit
+        if not fits and not order:
+            batch_files = limit // _rows_in_largest_file(table)
+            fits = batch_files > 0
+            reader = reader.option("maxFilesPerTrigger", max(1, batch_files))
+        if fits or read_in_place.exists():
+            read_in_place.create()
+            stream = select(reader.parquet(_as_pattern(path)))
+            return spread_single_file(stream, path) if "value" in schema.names else stream
+        _write_segments(select(table), order, limit, staging)
+
+    segments = staging.live()[-1]
+    if not order or _date_in_order(Folder(spark, segments.path)):
+        reader = reader.option("maxFilesPerTrigger", max(1, limit // int(segments.label)))
     else:
-        logger.warning("File times cannot be set in %s, so the table is replayed as one batch.", staging_dir)
-    return reader.parquet(staged.path)
+        logger.warning("File times cannot be set in %s, so the table is replayed as one batch.", state_dir)
+    return reader.parquet(segments.path)
+
+
+def _rows_in_largest_file(table: DataFrame) -> int:
+    return table.select("_metadata.file_path").groupBy("file_path").count().agg({"count": "max"}).first()[0]
+
+
+def _write_segments(rows: DataFrame, order: Sequence[str], limit: int, staging: CommitLog) -> None:
+    """Copy the rows into files so small that a batch has one for every core. The label says how small."""
+    segment_rows = limit // min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(limit / _MIN_SEGMENT_ROWS))
+    writer = (rows.orderBy(*order) if order else rows).write.option("maxRecordsPerFile", segment_rows)
+    staging.add(writer.parquet, label=str(segment_rows))
 
 
 def _date_in_order(segments: Folder) -> bool:

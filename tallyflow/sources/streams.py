@@ -1,4 +1,8 @@
-"""The streams that a consumer can read. Each kind of source is a small description with an ``open`` method."""
+"""The streams that a consumer can read.
+
+Each kind of source is a small description with an ``open`` method. That is given a folder for whatever the source
+must remember across restarts, and is told whether the reader needs its batches in arrival order.
+"""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -38,7 +42,7 @@ class KafkaSource:
         _check_choice("start", self.start, _STARTS)
         _check_limit("max_batch_rows", self.max_batch_rows)
 
-    def open(self, spark: SparkSession, state_dir: str) -> DataFrame:
+    def open(self, spark: SparkSession, state_dir: str, in_order: bool = True) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
@@ -69,7 +73,7 @@ class JsonLinesSource:
     def __post_init__(self):
         _check_limit("max_batch_files", self.max_batch_files)
 
-    def open(self, spark: SparkSession, state_dir: str) -> DataFrame:
+    def open(self, spark: SparkSession, state_dir: str, in_order: bool = True) -> DataFrame:
         return (
             spark.readStream.options(**_file_limit(self.max_batch_files))
             .text(self.path)
@@ -99,7 +103,7 @@ class ParquetFolderSource:
         _check_choice("start", self.start, _STARTS if self.records == "messages" else ("earliest",))
         _check_limit("max_batch_files", self.max_batch_files)
 
-    def open(self, spark: SparkSession, state_dir: str) -> DataFrame:
+    def open(self, spark: SparkSession, state_dir: str, in_order: bool = True) -> DataFrame:
         schema, _ = RECORDS[self.records]
         stream = spark.readStream.schema(schema).options(**_file_limit(self.max_batch_files)).parquet(self.path)
         if self.start == "earliest":
@@ -110,7 +114,7 @@ class ParquetFolderSource:
 
 @dataclass(frozen=True)
 class ArchiveSource:
-    """A finished Parquet table, replayed in arrival order.
+    """A finished Parquet table. It is sorted by arrival only for readers that need it so.
 
     ``saved_offsets`` names another consumer's progress log; messages are then read from its last commits on.
     """
@@ -124,8 +128,10 @@ class ArchiveSource:
         _check_choice("records", self.records, ("messages",) if self.saved_offsets else tuple(RECORDS))
         _check_limit("max_batch_rows", self.max_batch_rows)
 
-    def open(self, spark: SparkSession, state_dir: str) -> DataFrame:
-        arguments = (spark, self.path, *RECORDS[self.records], f"{state_dir}/segments", self.max_batch_rows)
+    def open(self, spark: SparkSession, state_dir: str, in_order: bool = True) -> DataFrame:
+        schema, arrival_order = RECORDS[self.records]
+        order, layout = (arrival_order, "in_order") if in_order else ((), "any_order")
+        arguments = (spark, self.path, schema, order, f"{state_dir}/{layout}", self.max_batch_rows)
         if not self.saved_offsets:
             return replay(*arguments)
         progress = spark.read.schema(schemas.SAVED_OFFSET)

@@ -18,6 +18,12 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path(self.path))
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path(self.path))
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths of the entries that match a pattern relative to this folder."""
         matches = self._file_system.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))

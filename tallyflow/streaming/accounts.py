@@ -106,6 +106,8 @@ class RunningTotals(BatchwiseJob):
 class LatestBalances(BatchwiseJob):
     """Keeps each account's balance per currency. The latest date wins, so late messages roll nothing back."""
 
+    needs_order = False
+
     def __post_init__(self):
         self.table = KeyedTable(self.spark, self.path, _BALANCE, ["account_number", "currency"])
 

@@ -32,6 +32,7 @@ class MonthlyTotalsFromChanges(BatchwiseJob):
     history: str = field(kw_only=True)
 
     reads = "changes"
+    needs_order = False
 
     def __post_init__(self):
         self.table = SnapshotTable(self.spark, self.path, _TOTALS)

@@ -35,6 +35,8 @@ class StreamJob(ABC):
 
     reads: ClassVar[str] = "messages"
     """The kind of record that the job takes: messages, documents or changes."""
+    needs_order: ClassVar[bool] = True
+    """Whether the result is right only if batches come in arrival order."""
 
     def start(self, stream: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
         """Run a batch every ``interval``, or only work off what the stream holds now and then stop."""

@@ -120,6 +120,7 @@ class MerchantLeaderboard(BatchwiseJob):
     size: int = 10
 
     reads = "documents"
+    needs_order = False
 
     def __post_init__(self):
         self.table = SnapshotTable(self.spark, self.path, _LEADER)

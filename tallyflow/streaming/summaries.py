@@ -41,6 +41,11 @@ class TransactionTable(BatchwiseJob):
             self.spark, self.path, _VERSIONED_ROW, conform.ROW_KEY, MESSAGE_ORDER, partition_by=["outcome"]
         )
 
+    @property
+    def needs_order(self) -> bool:
+        """A database keeps the last row that it is sent, whereas the Parquet table goes by each row's version."""
+        return self.connector is not None
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return summarize_transactions(decode_transactions(stream))
 
@@ -82,6 +87,8 @@ class SummaryRecords(BatchwiseJob):
     interval: timedelta = timedelta(seconds=15)
     connector: Connector | None = None
 
+    needs_order = False
+
     def __post_init__(self):
         self.folder = RecordFolder(self.spark, self.path)
 
@@ -104,6 +111,8 @@ class SummaryCsv(StreamJob):
 
     interval: timedelta = timedelta(seconds=15)
 
+    needs_order = False
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return summarize_messages(decode_transactions(stream), MESSAGE_ID.names)
 
@@ -119,6 +128,7 @@ class MessageTotals(AppendJob):
     """Appends each message's product list and item totals, under its partition and offset. Holds no state."""
 
     schema = schemas.struct(MESSAGE_ID, _OWNER, BASKET_TOTALS)
+    needs_order = False
 
     def transform(self, stream: DataFrame) -> DataFrame:
         kept = [*MESSAGE_ID.names, *_OWNER.names]
@@ -131,6 +141,7 @@ class Quarantine(AppendJob):
     """Appends every message that cannot reach the keyed table, with the reason and its bytes. Holds no state."""
 
     schema = conform.QUARANTINED
+    needs_order = False
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return conform.quarantined(stream)
