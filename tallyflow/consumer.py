@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tallyflow.operators.documents import as_landed_documents
 from tallyflow.settings import SettingsError, arguments_for, build, check_keys, convert, expect_object
 from tallyflow.sources.streams import ArchiveSource, JsonLinesSource, KafkaSource, ParquetFolderSource, Source
-from tallyflow.streaming import accounts, activity, alerts, changes, repeats, rollups, summaries
+from tallyflow.streaming import accounts, activity, alerts, changes, landing, repeats, rollups, summaries
 from tallyflow.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
@@ -31,10 +32,13 @@ OUTPUTS: dict[str, type[StreamJob]] = {
     "last_message_table": summaries.LastMessageTable,
     "json": summaries.SummaryRecords,
     "csv": summaries.SummaryCsv,
-    "quarantine": summaries.Quarantine,
     "message_totals": summaries.MessageTotals,
+    "quarantine": landing.Quarantine,
+    "decoded_messages": landing.DecodedMessages,
+    "priced_items": landing.PricedItems,
     "category_totals": rollups.CategoryTotals,
     "daily_windows": rollups.AccountDailyWindows,
+    "untimely_transactions": rollups.UntimelyTransactions,
     "traffic_windows": rollups.TrafficWindows,
     "merchant_leaderboard": rollups.MerchantLeaderboard,
     "monthly_totals": changes.MonthlyTotalsFromChanges,
@@ -75,7 +79,7 @@ class ConsumerSettings:
             raise SettingsError("outputs: name at least one")
         for name in self.outputs:
             wanted, offered = OUTPUTS[name].reads, self.source.records
-            if wanted != offered:
+            if not OUTPUTS[name].takes(offered):
                 raise SettingsError(f"outputs.{name} takes {wanted}, but the source has {offered}")
         self._check_folders_apart()
 
@@ -132,7 +136,10 @@ class Consumer:
         running: dict[str, StreamingQuery] = {}
         try:
             for name, job in self.jobs.items():
-                running[name] = _start(name, job, streams[job.needs_order], until_caught_up)
+                stream = streams[job.needs_order]
+                if job.reads != self.settings.source.records:
+                    stream = as_landed_documents(stream)
+                running[name] = _start(name, job, stream, until_caught_up)
             while running:
                 running = {name: query for name, query in running.items() if not self._has_ended(name, query)}
         finally:

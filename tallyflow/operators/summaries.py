@@ -40,18 +40,20 @@ def basket_totals() -> list[Column]:
 
 
 def add_baskets(baskets: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One basket per key, with the names joined by ``order``; the order columns are those of the key's last row."""
-    entries = F.sort_array(F.collect_list(F.struct(*order, "names")))
+    """One basket per key, with the names joined by ``order``; the order columns are those of the key's last row.
+
+    Only names and their places are gathered, so what a key collects is in proportion to the list that it returns.
+    """
+    places = ", ".join(order)
     return (
         baskets.groupBy(*keys)
-        .agg(entries.alias("_entries"), F.sum("cents").alias("cents"), F.sum("quantity").alias("quantity"))
-        .selectExpr(
-            *keys,
-            *[f"element_at(_entries, -1).{name} AS {name}" for name in order],
-            "CASE WHEN array_max(_entries.names) IS NOT NULL THEN array_join(_entries.names, ',') END AS names",
-            "cents",
-            "quantity",
+        .agg(
+            F.expr(f"sort_array(collect_list(IF(names IS NULL, NULL, struct({places}, names)))).names AS parts"),
+            F.expr(f"max(struct({places})) AS last"),
+            F.sum("cents").alias("cents"),
+            F.sum("quantity").alias("quantity"),
         )
+        .selectExpr(*keys, "last.*", "IF(size(parts) > 0, array_join(parts, ','), NULL) AS names", "cents", "quantity")
     )
 
 

@@ -100,14 +100,18 @@ REPLAYS = _by_name(
     replays.stream_summaries_to_csv,
     replays.stream_all_outputs,
     replays.resume_from_saved_offsets,
+    replays.stream_decoded_messages,
+    replays.stream_priced_items,
     replays.stream_category_rollup,
     replays.stream_merchant_rollup,
     replays.stream_account_daily_windows,
+    replays.stream_untimely_transactions,
     replays.stream_minute_windows,
     replays.stream_daily_top_merchants,
     replays.stream_rollup_from_changes,
     replays.stream_account_summary,
     replays.stream_running_total,
+    replays.stream_topic_running_total,
     replays.stream_latest_balance,
     replays.stream_account_sessions,
     replays.stream_dormant_accounts,

@@ -29,10 +29,11 @@ def replay_into(
     output_dir: str | None = None,
     max_batch_rows: int | None = None,
     saved_offsets: str | None = None,
+    records: str | None = None,
 ) -> Consumer:
-    """Run a consumer with these ``outputs`` and their arguments over the archived table that they read."""
+    """Run a consumer with these ``outputs`` and their arguments over the archive of the ``records`` that they read."""
     work_dir = output_dir or new_folder(spark, "replay")
-    records = OUTPUTS[next(iter(outputs))].reads
+    records = records or OUTPUTS[next(iter(outputs))].reads
     source = ArchiveSource(table_path(data_dir, _ARCHIVES[records]), records, saved_offsets, max_batch_rows)
     placed = {name: {"path": f"{work_dir}/{name}", **arguments} for name, arguments in outputs.items()}
     consumer = Consumer(spark, ConsumerSettings(source, f"{work_dir}/checkpoints", placed))
@@ -87,6 +88,16 @@ def resume_from_saved_offsets(spark: SparkSession, data_dir: str, **options: Any
     return _replayed(spark, data_dir, "message_totals", {"saved_offsets": saved_offsets, **options})
 
 
+def stream_decoded_messages(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """Land each readable message as a typed, nested document as it arrives."""
+    return _replayed(spark, data_dir, "decoded_messages", options)
+
+
+def stream_priced_items(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """Add each arriving transaction's items to the table of cleaned, priced line items."""
+    return _replayed(spark, data_dir, "priced_items", options)
+
+
 def stream_category_rollup(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Keep the total amount and transaction count per merchant category current, with duplicates removed."""
     return _replayed(spark, data_dir, "category_totals", options)
@@ -102,6 +113,11 @@ def stream_account_daily_windows(spark: SparkSession, data_dir: str, **options:
     return _replayed(spark, data_dir, "daily_windows", options)
 
 
+def stream_untimely_transactions(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """List the transactions that the daily windows leave out because they are late, undated or dated ahead."""
+    return _replayed(spark, data_dir, "untimely_transactions", options)
+
+
 def stream_minute_windows(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Keep one-minute windows of the topic's traffic: messages, bytes, unreadable messages and amounts."""
     return _replayed(spark, data_dir, "traffic_windows", options)
@@ -127,6 +143,11 @@ def stream_running_total(spark: SparkSession, data_dir: str, **options: Any) ->
     return _replayed(spark, data_dir, "running_totals", options)
 
 
+def stream_topic_running_total(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """Emit each account's running total straight from the topic; a doc_id holds the message's partition and offset."""
+    return _replayed(spark, data_dir, "running_totals", {"records": "messages", **options})
+
+
 def stream_latest_balance(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Keep each account's current balance per currency, which late messages cannot roll back."""
     return _replayed(spark, data_dir, "latest_balances", options)

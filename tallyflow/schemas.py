@@ -41,8 +41,8 @@ def _narrowed(data_type: T.DataType, paths: list[str]) -> T.DataType:
 
 ITEM = struct(item_id=STRING, product_name=STRING, quantity=INT, unit_price=DOUBLE)
 
-_SHIPMENT = struct(shipping_method=STRING, shipping_cost=DOUBLE, estimated_delivery=STRING, tracking_number=STRING)
-SHIPPING = struct(struct(address=STRING), _SHIPMENT)
+SHIPMENT = struct(shipping_method=STRING, shipping_cost=DOUBLE, estimated_delivery=STRING, tracking_number=STRING)
+SHIPPING = struct(struct(address=STRING), SHIPMENT)
 
 PAYMENT = struct(
     transaction_id=STRING,
@@ -63,7 +63,7 @@ FLAGS = struct(customer_feedback=BOOLEAN, discount_applied=BOOLEAN)
 DOCUMENT = struct(PAYMENT, struct(transaction_items=T.ArrayType(ITEM), shipping_info=SHIPPING), FLAGS)
 
 # Everything about a cleaned transaction except its items. Messages that agree here are summed up together.
-DETAILS = struct(PAYMENT, struct(shipping_address=STRING), _SHIPMENT, FLAGS, transaction_date=DATE)
+DETAILS = struct(PAYMENT, struct(shipping_address=STRING), SHIPMENT, FLAGS, transaction_date=DATE)
 BASKET_TOTALS = struct(products_list=STRING, total_price_spent=DOUBLE, total_quantity_bought=LONG)
 SUMMARY = struct(DETAILS, BASKET_TOTALS)
 

@@ -34,10 +34,15 @@ class StreamJob(ABC):
     interval: timedelta = timedelta(seconds=10)
 
     reads: ClassVar[str] = "messages"
-    """The kind of record that the job takes: messages, documents or changes."""
+    """The kind of record that the job works on: messages, documents or changes."""
     needs_order: ClassVar[bool] = True
     """Whether the result is right only if batches come in arrival order."""
 
+    @classmethod
+    def takes(cls, records: str) -> bool:
+        """Whether the job can be fed with this kind of record. Messages are decoded for a job that reads documents."""
+        return records == cls.reads or (records, cls.reads) == ("messages", "documents")
+
     def start(self, stream: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
         """Run a batch every ``interval``, or only work off what the stream holds now and then stop."""
         self.prepare()

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
@@ -30,6 +30,8 @@ _TRAFFIC = schemas.struct(
     total_amount=DOUBLE,
     avg_amount=DOUBLE,
 )
+_DATED_AMOUNT = schemas.subset(schemas.DETAILS, ["transaction_id", "account_number", "transaction_date", "amount"])
+_UNTIMELY = schemas.struct(schemas.MESSAGE_ID, schemas.struct(received_at=UTC_TIME), _DATED_AMOUNT, days_late=INT)
 _LEADER = schemas.struct(transaction_date=DATE, merchant_rank=INT, merchant_name=STRING, transaction_count=LONG)
 
 
@@ -67,10 +69,9 @@ class AccountDailyWindows(AppendJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         fields = [*DUPLICATE_KEY, "account_number"]
-        days_late = F.datediff(F.col("received_at").cast("date"), "transaction_date")
         timely = (
             decode_transactions(stream, fields)
-            .where(days_late.between(0, self.late_days))
+            .where(_days_late().between(0, self.late_days))
             .withColumn("midnight", transaction_instant())
             .withWatermark("midnight", interval_text(self.late_days * DAY))
             .select(F.window("midnight", interval_text(DAY)), *fields, *MESSAGE_ORDER)
@@ -78,6 +79,27 @@ class AccountDailyWindows(AppendJob):
         return totals_per_window(first_per_key(timely, [*DUPLICATE_KEY, "window"], MESSAGE_ORDER))
 
 
+@dataclass
+class UntimelyTransactions(AppendJob):
+    """Appends each message that daily windows with the same ``late_days`` leave out, to show which days to restate.
+
+    days_late is negative for a transaction dated after its arrival, and null for one without a date.
+    """
+
+    late_days: int = 1
+
+    schema = _UNTIMELY
+    needs_order = False
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return (
+            decode_transactions(stream, _DATED_AMOUNT.names)
+            .withColumn("days_late", _days_late())
+            .where(F.col("days_late").isNull() | ~F.col("days_late").between(0, self.late_days))
+            .select(*_UNTIMELY.names)
+        )
+
+
 @dataclass
 class TrafficWindows(BatchwiseJob):
     """Keeps messages, bytes, unreadable messages and amounts per window of arrival time, the open one included."""
@@ -144,3 +166,7 @@ class MerchantLeaderboard(BatchwiseJob):
         )
         order = [F.desc("transaction_count"), "merchant_name"]
         self.table.replace(top_per_group(contenders, ["transaction_date"], order, self.size, "merchant_rank"), label)
+
+
+def _days_late() -> Column:
+    return F.datediff(F.col("received_at").cast("date"), "transaction_date")

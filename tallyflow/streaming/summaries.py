@@ -1,4 +1,4 @@
-"""The consumer's main outputs: the keyed table, JSON records, CSV files and the quarantine."""
+"""The consumer's main outputs: priced summaries in the keyed table, as JSON records and in CSV files."""
 
 from dataclasses import dataclass
 from datetime import timedelta
@@ -134,14 +134,3 @@ class MessageTotals(AppendJob):
         kept = [*MESSAGE_ID.names, *_OWNER.names]
         decoded = decode_transactions(stream, [*_OWNER.names, *TOTALLED_FIELDS])
         return decoded.select(*kept, *basket()).select(*kept, *basket_totals())
-
-
-@dataclass
-class Quarantine(AppendJob):
-    """Appends every message that cannot reach the keyed table, with the reason and its bytes. Holds no state."""
-
-    schema = conform.QUARANTINED
-    needs_order = False
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return conform.quarantined(stream)

@@ -50,7 +50,8 @@ def test_the_table_runs_every_ten_seconds_and_the_file_outputs_every_fifteen():
         ({"outputs": {"table": {"connector": {"options": {}}}}}, "outputs.table.connector: missing format"),
         ({"outputs": {"category_totals": {"path": "totals", "key": "amount"}}}, "key must be one of"),
         ({"outputs": {"new_location_alerts": {"path": "alerts"}}}, "missing history"),
-        ({"outputs": {"sessions": {"path": "sessions"}}}, "takes documents, but the source has messages"),
+        ({"outputs": {"monthly_totals": {"path": "m", "history": "h"}}}, "takes changes, but the source has messages"),
+        ({"source": {"format": "archive", "records": "documents"}}, "takes messages, but the source has documents"),
         ({"outputs": {"csv": {"path": "out/"}}}, "must not lie in"),
         ({"outputs": {"table": {"path": "in/table"}}}, "must not lie in source.path"),
     ],
