@@ -17,8 +17,9 @@ from tallyflow.producer import ProducerSettings, produce
 from tallyflow.storage import temporary_tables
 
 _FILES_HELP = "JSON settings files; later ones override earlier ones"
-# Unless the settings ask for it, no web page is served.
-_SPARK_DEFAULTS = {"spark.ui.enabled": "false"}
+# Unless the settings say otherwise, no web page is served, and PySpark does not note where each column was made,
+# which takes longer than making it.
+SPARK_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -110,4 +111,4 @@ def _load(files: Sequence[str]) -> tuple[Mapping[str, Any], dict[str, Any]]:
 
 def _session(name: str, properties: Mapping[str, Any]) -> SparkSession:
     builder = SparkSession.builder.appName(f"tallyflow {name}")
-    return builder.config(map={**_SPARK_DEFAULTS, **properties}).getOrCreate()
+    return builder.config(map={**SPARK_DEFAULTS, **properties}).getOrCreate()

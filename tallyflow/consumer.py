@@ -155,10 +155,15 @@ class Consumer:
         return ended
 
     def _report_progress(self, name: str, query: StreamingQuery) -> None:
-        progress = query.lastProgress
-        if progress and progress.numInputRows and self._last_reported.get(name) != progress.batchId:
-            self._last_reported[name] = progress.batchId
-            _log_batch(name, progress)
+        latest, reported = query.lastProgress, self._last_reported.get(name, -1)
+        if latest is None or latest.batchId <= reported:
+            return
+        recent = [latest] if latest.batchId == reported + 1 else query.recentProgress
+        for progress in recent:
+            if progress.numInputRows and progress.batchId > reported:
+                _log_batch(name, progress)
+        # An idle stream reports under the number of the batch that is yet to come.
+        self._last_reported[name] = latest.batchId if latest.numInputRows else latest.batchId - 1
 
 
 def _log_batch(name: str, progress: StreamingQueryProgress) -> None:

@@ -3,7 +3,6 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,30 +10,26 @@ from tallyflow.functions.columns import named
 from tallyflow.functions.items import NAMES, PRICES, QUANTITIES, line_cents, product_names
 from tallyflow.functions.money import is_finite, nearest_cent
 from tallyflow.operators.dedup import latest_documents
-from tallyflow.operators.joins import join_on
+from tallyflow.operators.itemsets import distinct_baskets, frequent_pairs, frequent_sets
 from tallyflow.operators.ranking import top_per_group
 from tallyflow.sources.tables import read_table
-from tallyflow.storage import materialize
-
-# The work on a basket grows with the square of its length, so a longer one than this is shared among tasks.
-_LONG_BASKET = 32
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The products with the highest revenue in each merchant category and currency."""
     group = ["merchant_category", "currency"]
     fields = named({"product_name": F.col(NAMES), "quantity": F.col(QUANTITIES), "unit_price": F.col(PRICES)})
-    lines = F.filter(F.arrays_zip(*fields), _is_sold)
+    lines = F.sort_array(F.filter(F.arrays_zip(*fields), _is_sold)).alias("lines")
     # Counting only a product's first line in each document counts transactions without a distinct aggregation.
-    is_first_line = F.array_position("lines.product_name", F.col("line.product_name")) == F.col("index") + 1
+    marked = "transform(lines, (line, at) -> struct(line, line.product_name <=> get(lines, at - 1).product_name))"
     products = (
-        latest_documents(read_table(spark, data_dir, "transaction_docs"), *group, lines.alias("lines"))
-        .select(*group, "lines", F.posexplode("lines").alias("index", "line"))
+        latest_documents(read_table(spark, data_dir, "transaction_docs"), *group, lines)
+        .selectExpr(*group, f"inline({marked}) AS (line, is_repeat)")
         .groupBy(*group, "line.product_name")
         .agg(
             nearest_cent(F.sum(line_cents(F.col("line.quantity"), F.col("line.unit_price")))).alias("revenue"),
             F.sum("line.quantity").alias("units_sold"),
-            F.count_if(is_first_line).alias("transaction_count"),
+            F.count_if(~F.col("is_repeat")).alias("transaction_count"),
         )
     )
     ranked = top_per_group(products, group, [F.desc("revenue"), "product_name"], limit, "product_rank")
@@ -43,17 +38,8 @@ def top_products_by_category(spark: SparkSession, data_dir: str, limit: int = 10
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """The pairs of products found together in at least ``min_baskets`` baskets, with confidence and lift."""
-    distinct = _baskets(spark, data_dir).groupBy("products").agg(F.count("*").alias("copies"))
-    baskets = materialize(distinct.withColumn("basket_no", F.monotonically_increasing_id()))
-    singles = (
-        baskets.select(F.explode("products").alias("product"), "copies")
-        .groupBy("product")
-        .agg(F.sum("copies").alias("count"))
-        .where(F.col("count") >= min_baskets)
-    )
-    pairs = _pair_counts(baskets, singles).where(F.col("pair_count") >= min_baskets)
-    for side in "ab":
-        pairs = join_on(pairs, singles.toDF(f"product_{side}", f"count_{side}"), [f"product_{side}"])
+    baskets = _baskets(spark, data_dir)
+    pairs = frequent_pairs(baskets, min_baskets)
     return pairs.withColumn("basket_total", baskets.agg(F.sum("copies")).scalar()).selectExpr(
         *pairs.columns,
         "pair_count / count_a AS confidence_a_to_b",
@@ -66,21 +52,14 @@ def frequent_product_sets(
     spark: SparkSession, data_dir: str, min_baskets: int = 3, min_support: float = 0.001
 ) -> DataFrame:
     """All sets of products, of any size, held by at least ``min_baskets`` and a share ``min_support`` of baskets."""
-    baskets = materialize(_baskets(spark, data_dir))
-    total = baskets.count()
+    baskets = _baskets(spark, data_dir)
+    total = baskets.agg(F.sum("copies")).first()[0] or 0
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
-    # FPGrowth turns the share back into a count by taking the ceiling; half a basket less makes that exact.
-    share = (needed - 0.5) / max(total, needed)
-    miner = FPGrowth(itemsCol="products", minSupport=share, numPartitions=spark.sparkContext.defaultParallelism)
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where(F.col("freq") >= needed)
-        .select(
-            F.sort_array("items").alias("products"),
-            F.array_size("items").alias("set_size"),
-            F.col("freq").alias("basket_count"),
-            F.try_divide("freq", F.lit(total)).alias("support"),
-        )
+    return frequent_sets(baskets, needed).select(
+        "products",
+        F.array_size("products").alias("set_size"),
+        "basket_count",
+        F.try_divide("basket_count", F.lit(total)).alias("support"),
     )
 
 
@@ -89,36 +68,5 @@ def _is_sold(item: Column) -> Column:
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's distinct ``products`` in sorted order, if it has any."""
-    products = F.sort_array(F.array_distinct(product_names())).alias("products")
-    latest = latest_documents(read_table(spark, data_dir, "transaction_docs"), products)
-    return latest.select("products").where("array_size(products) > 0")
-
-
-def _pair_counts(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """In how many baskets each product stands before each other one, from distinct baskets and their ``copies``.
-
-    A basket gives one row per product, holding the products after it. These partners are counted where the row
-    lies, so a task passes on one count per distinct pair rather than a row for every pair in every basket.
-    Long baskets are first rid of all but the ``frequent`` products, since no other can be part of a frequent pair.
-    """
-
-    def with_partners(some: DataFrame) -> DataFrame:
-        placed = some.select("*", F.posexplode("products").alias("index", "product_a"))
-        return placed.selectExpr("product_a", "slice(products, index + 2, array_size(products)) AS partners", "copies")
-
-    is_long = F.array_size("products") > _LONG_BASKET
-    long_contents = baskets.where(is_long).select("basket_no", "copies", F.explode("products").alias("product"))
-    pruned = (
-        join_on(long_contents, frequent, ["product"], "left_semi")
-        .groupBy("basket_no", "copies")
-        .agg(F.sort_array(F.collect_list("product")).alias("products"))
-    )
-    shared_out = with_partners(pruned).repartition("product_a", "partners")
-    return (
-        with_partners(baskets.where(~is_long))
-        .union(shared_out)
-        .select("product_a", F.explode("partners").alias("product_b"), "copies")
-        .groupBy("product_a", "product_b")
-        .agg(F.sum("copies").alias("pair_count"))
-    )
+    documents = read_table(spark, data_dir, "transaction_docs")
+    return distinct_baskets(latest_documents(documents, product_names().alias("products")))
