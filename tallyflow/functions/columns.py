@@ -1,6 +1,6 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def struct_of(names: Iterable[str]) -> Column:
+    """A struct of the named columns, made with one call to the JVM rather than several for each."""
+    return F.expr(f"struct({', '.join(names)})")
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the order given, as an array."""
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
+from tallyflow.functions.columns import struct_of
 from tallyflow.functions.items import COUNTED_FIELDS, has_items
 from tallyflow.functions.text import is_uuid, to_uuid
 from tallyflow.functions.times import strict_date
@@ -52,7 +53,7 @@ def conform(summaries: DataFrame) -> DataFrame:
     has_key = is_uuid("transaction_id")
     verdict = {
         "outcome": F.when(has_key, ACCEPTED).otherwise(REJECTED),
-        "raw_details": F.when(~has_key, F.to_json(F.struct(*schemas.DETAILS.names))),
+        "raw_details": F.when(~has_key, F.to_json(struct_of(schemas.DETAILS.names))),
     }
     return summaries.withColumns(verdict | {name: convert(F.col(name)) for name, convert in TARGET_CONVERSIONS.items()})
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
-from tallyflow.functions.columns import named
+from tallyflow.functions.columns import named, struct_of
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column) -> DataFrame:
@@ -50,7 +50,7 @@ def _one_per_key(
     measures: dict[str, Column],
 ) -> DataFrame:
     columns = rows.columns
-    chosen = choose(F.struct(*[name for name in columns if name not in keys]), F.struct(*order))
+    chosen = choose(struct_of(name for name in columns if name not in keys), struct_of(order))
     return (
         rows.groupBy(*keys)
         .agg(chosen.alias("_chosen"), *named(measures))

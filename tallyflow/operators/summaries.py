@@ -73,28 +73,26 @@ def arrival_stretch() -> Column:
 
 def summarize_messages(transactions: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One summary per message, named by the ``identity`` columns. Needs no shuffle and, on a stream, no state."""
-    columns = [*identity, *schemas.DETAILS.names]
-    return flatten_shipping(transactions).select(*columns, *basket()).select(*columns, *basket_totals())
+    return _published(_with_baskets(transactions, *identity))
 
 
-def summarize_transactions(transactions: DataFrame, same_message: str | None = None) -> DataFrame:
-    """One summary per distinct set of details, with the arrival of its last message.
+def summarize_transactions(
+    transactions: DataFrame, same_message: str | None = None, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """One summary per distinct set of details and of any columns ``apart_by``, with the arrival of its last message.
 
     Messages that agree in all details add up, so one sent twice counts twice. In a batch, name a column by which
     the ``same_message`` is recognised, and only its first delivery counts. On a stream this is a single
     aggregation for update mode, since Spark allows only one there.
     """
-    details, order = schemas.DETAILS.names, schemas.MESSAGE_ORDER
-    flat = flatten_shipping(transactions)
+    keys, order = [*schemas.DETAILS.names, *apart_by], schemas.MESSAGE_ORDER
     if same_message:
-        baskets = first_per_key(flat.select(same_message, *details, *order, *basket()), [same_message], order)
+        baskets = first_per_key(_with_baskets(transactions, same_message, *apart_by, *order), [same_message], order)
     else:
-        baskets = flat.select(*details, *order, *basket())
+        baskets = _with_baskets(transactions, *apart_by, *order)
     if baskets.isStreaming:
-        added = add_baskets(baskets, details, order)
-    else:
-        added = add_baskets_by_stretch(baskets, details, order, arrival_stretch())
-    return added.select(*details, *basket_totals(), *order)
+        return _published(add_baskets(baskets, keys, order))
+    return _published(add_baskets_by_stretch(baskets, keys, order, arrival_stretch()))
 
 
 def summarize_accounts(transactions: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
@@ -104,3 +102,12 @@ def summarize_accounts(transactions: DataFrame, arrival_order: Sequence[str]) ->
     stretch = F.struct("transaction_date", F.substring("transaction_id", 1, 1))
     added = add_baskets_by_stretch(baskets, ["account_number"], order, stretch)
     return added.select("account_number", *basket_totals())
+
+
+def _with_baskets(transactions: DataFrame, *kept: str) -> DataFrame:
+    flat = flatten_shipping(transactions).select("*", *basket())
+    return flat.selectExpr(*kept, *schemas.DETAILS.names, *BASKET.names)
+
+
+def _published(baskets: DataFrame) -> DataFrame:
+    return baskets.select("*", *basket_totals()).drop(*BASKET.names)

@@ -95,6 +95,7 @@ LOADS = _by_name(
 # Streaming jobs run over an archive. They keep their output and their progress under an ``output_dir``.
 REPLAYS = _by_name(
     replays.stream_upsert_transactions,
+    replays.stream_upsert_bounded_state,
     replays.stream_upsert_last_message,
     replays.stream_summaries_to_json,
     replays.stream_summaries_to_csv,

@@ -5,6 +5,7 @@ and ``max_batch_rows``. For a live source, name the same outputs in the consumer
 """
 
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import reduce
 from typing import Any
 
@@ -50,6 +51,11 @@ def stream_upsert_transactions(spark: SparkSession, data_dir: str, **options: An
     return _replayed(spark, data_dir, "table", options)
 
 
+def stream_upsert_bounded_state(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """The consumer with bounded state: a message adds up only with those of its own day and the day before."""
+    return _replayed(spark, data_dir, "table", options, remember=timedelta(days=1))
+
+
 def stream_upsert_last_message(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """The consumer without state: each id's last message alone makes its row, so redeliveries double nothing."""
     return _replayed(spark, data_dir, "last_message_table", options)

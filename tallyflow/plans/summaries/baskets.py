@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.operators.dedup import first_per_key
 from tallyflow.operators.documents import decode_transactions, transactions
 from tallyflow.operators.summaries import summarize_accounts, summarize_messages, summarize_transactions
-from tallyflow.schemas import DOCUMENT_ORDER, DUPLICATE_KEY, MESSAGE_ID, MESSAGE_ORDER, SUMMARY
+from tallyflow.schemas import DOCUMENT_ORDER, DUPLICATE_KEY, MESSAGE_ID, MESSAGE_ORDER
 from tallyflow.sources.tables import read_messages, read_table
 
 
@@ -14,7 +14,7 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Messages that agree in everything but their items add up, so one sent twice counts twice.
     """
-    return summarize_transactions(decode_transactions(read_messages(spark, data_dir))).select(*SUMMARY.names)
+    return summarize_transactions(decode_transactions(read_messages(spark, data_dir))).drop(*MESSAGE_ORDER)
 
 
 def message_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,11 @@ class OwnFolder(Folder):
 _temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary")
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The library's part of the folder that all executors share, which ``spark.checkpoint.dir`` names.
 
@@ -62,7 +67,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyflow-"))
         root = context.getCheckpointDir()

@@ -23,7 +23,7 @@ from tallyflow.schemas import DATE, DOCUMENT_ORDER, DOUBLE, DUPLICATE_KEY, LONG,
 from tallyflow.sinks.tables import AppendTable, KeyedTable
 from tallyflow.storage import materialize
 from tallyflow.streaming.first_seen import first_seen
-from tallyflow.streaming.job import BatchwiseJob
+from tallyflow.streaming.job import BatchwiseJob, RememberingJob
 
 _ACCOUNT = schemas.struct(account_number=STRING)
 _ITEM_TOTALS = schemas.struct(_ACCOUNT, total_price_spent=DOUBLE, total_quantity_bought=LONG)
@@ -72,7 +72,7 @@ class AccountSummaries(BatchwiseJob):
 
 
 @dataclass
-class RunningTotals(BatchwiseJob):
+class RunningTotals(RememberingJob):
     """Appends every new transaction with its account's total and count so far, in arrival order."""
 
     reads = "documents"
@@ -83,7 +83,7 @@ class RunningTotals(BatchwiseJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         cleaned = transactions(stream).select(*DUPLICATE_KEY, *DOCUMENT_ORDER, *_ACCOUNT.names)
-        firsts = first_seen(cleaned, DUPLICATE_KEY, DOCUMENT_ORDER)
+        firsts = first_seen(cleaned, DUPLICATE_KEY, DOCUMENT_ORDER, self.remember)
         return firsts.drop("merchant_name", "transaction_date").withColumn("entries", F.lit(1).cast(LONG))
 
     def apply(self, rows: DataFrame, label: str) -> None:

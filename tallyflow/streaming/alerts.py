@@ -17,7 +17,7 @@ from tallyflow.schemas import DOCUMENT_ORDER, DOUBLE, LONG, MESSAGE_ORDER, OUTFL
 from tallyflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from tallyflow.storage import materialize
 from tallyflow.streaming.first_seen import arrival_windows, first_seen
-from tallyflow.streaming.job import BatchwiseJob
+from tallyflow.streaming.job import BatchwiseJob, RememberingJob
 
 _BURST_KEY = schemas.struct(account_number=STRING, window_start=UTC_TIME)
 _BURST = schemas.struct(_BURST_KEY, window_end=UTC_TIME, transaction_count=LONG, location_count=LONG)
@@ -69,7 +69,7 @@ class VelocityAlerts(BatchwiseJob):
 
 
 @dataclass
-class DepositOutflowPairs(BatchwiseJob):
+class DepositOutflowPairs(RememberingJob):
     """Appends each pair of a deposit and an equal outflow that leaves the same account ``within`` a time after it.
 
     Only the first document of a transaction id takes part. Movements are carried on for as long as they can pair.
@@ -86,7 +86,7 @@ class DepositOutflowPairs(BatchwiseJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         identified = stream.where("transaction_id IS NOT NULL").select(*_MOVEMENT.names, "doc_id")
         return (
-            first_seen(identified, ["transaction_id"], DOCUMENT_ORDER)
+            first_seen(identified, ["transaction_id"], DOCUMENT_ORDER, self.remember)
             .where("account_number IS NOT NULL AND currency IS NOT NULL")
             .where(is_positive("amount") & F.col("transaction_type").isin("deposit", *OUTFLOW_TYPES))
             .select(*_MOVEMENT.names)
@@ -158,7 +158,7 @@ class NewLocationAlerts(BatchwiseJob):
 
 
 @dataclass
-class AnomalyScores(BatchwiseJob):
+class AnomalyScores(RememberingJob):
     """Appends every new transaction with a score of how unlike its account's history it is.
 
     What is usual is learnt once, at the first start, from the stored table at ``history``.
@@ -179,7 +179,7 @@ class AnomalyScores(BatchwiseJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         fields = [*schemas.DUPLICATE_KEY, *SCORED_FIELDS]
         cleaned = decode_transactions(stream, fields).select(*fields, *MESSAGE_ORDER)
-        return first_seen(cleaned, schemas.DUPLICATE_KEY, MESSAGE_ORDER)
+        return first_seen(cleaned, schemas.DUPLICATE_KEY, MESSAGE_ORDER, self.remember)
 
     def apply(self, rows: DataFrame, label: str) -> None:
         new = materialize(rows)

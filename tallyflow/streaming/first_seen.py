@@ -15,8 +15,15 @@ from tallyflow.functions.times import interval_text, to_instant
 from tallyflow.operators.dedup import first_per_key
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row, emitted in the batch that brings the key. Keys are remembered for good."""
+def first_seen(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str], remember: timedelta | None = None
+) -> DataFrame:
+    """Each key's first row, emitted in the batch that brings the key.
+
+    Keys are remembered for good, or else until they have not been seen for the time ``remember``.
+    """
+    if remember:
+        return first_after_silence(stream, keys, order, remember, max_disorder=remember).select(*stream.columns)
     firsts = first_per_key(_stamped(stream), keys, order, _is_new=_all_in_one_batch(F.lit(True)))
     return firsts.where("_is_new").select(*stream.columns)
 
@@ -31,8 +38,7 @@ def first_after_silence(
     watermark drops it when its second slot is over.
     """
     others = [name for name in stream.columns if name not in keys]
-    since_start = F.unix_micros("arrival") - F.unix_micros("window.start")
-    in_second_slot = since_start >= silence // timedelta(microseconds=1)
+    in_second_slot = in_second_half()
     after_silence = F.col("_before").isNull() | (F.col("_first.received_at") > F.col("_before") + silence)
     return (
         arrival_windows(_stamped(stream), 2 * silence, max_disorder, slide=silence)
@@ -61,6 +67,12 @@ def arrival_windows(
     )
 
 
+def in_second_half() -> Column:
+    """Whether a row's received_at lies in the second half of its ``window``."""
+    start, end = F.unix_micros("window.start"), F.unix_micros("window.end")
+    return 2 * F.unix_micros(to_instant("received_at")) >= start + end
+
+
 def _stamped(stream: DataFrame) -> DataFrame:
     """On a stream ``current_timestamp`` is one constant per batch. It only tells batches apart here, never the time."""
     return stream.withColumn("_batch", F.current_timestamp())

@@ -16,11 +16,12 @@ from pyspark.sql.types import StructType
 from tallyflow.functions.times import interval_text
 from tallyflow.operators.frames import no_rows
 from tallyflow.sinks.tables import Table
-from tallyflow.storage import temporary_tables
+from tallyflow.storage import is_single_machine, temporary_tables
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_MIN_CLUSTER_PARTITIONS = 200
 _starting = threading.Lock()
 
 
@@ -115,15 +116,28 @@ class BatchwiseJob(StreamJob):
             self.apply(in_own_session, f"{self._stream_id.result()}-{batch_id}")
 
 
+@dataclass
+class RememberingJob(BatchwiseJob):
+    """A job that holds state for every transaction, so as to know it when it comes again.
+
+    By default no copy is too late, and the state grows with the data. To bound it, say for how long to ``remember``
+    a transaction that is not seen again; a later copy may then count as new. Choose it before the first start,
+    because it decides how the state is keyed.
+    """
+
+    remember: timedelta | None = None
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """While a stream starts, fill in the state settings that the session leaves open; the stream keeps a copy."""
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         # State goes to RocksDB, off the heap, because several jobs may never forget a key.
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        # The first start fixes the number of state partitions for good, so it should suit the cluster.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # The first start fixes the number of state partitions for good, and a cluster may still be growing then.
+        "spark.sql.shuffle.partitions": str(cores if is_single_machine(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)),
     }
     missing = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in missing.items():

@@ -18,7 +18,7 @@ from tallyflow.operators.rollups import ACCOUNT_WINDOW, DAY, add_up, rollup, tot
 from tallyflow.schemas import DATE, DOUBLE, DUPLICATE_KEY, INT, LONG, MESSAGE_ORDER, STRING, UTC_TIME
 from tallyflow.sinks.tables import KeyedTable, SnapshotTable
 from tallyflow.streaming.first_seen import arrival_windows, first_seen
-from tallyflow.streaming.job import AppendJob, BatchwiseJob
+from tallyflow.streaming.job import AppendJob, BatchwiseJob, RememberingJob
 
 _TOTALS = schemas.struct(total_amount=DOUBLE, transaction_count=LONG)
 _TRAFFIC = schemas.struct(
@@ -36,8 +36,8 @@ _LEADER = schemas.struct(transaction_date=DATE, merchant_rank=INT, merchant_name
 
 
 @dataclass
-class CategoryTotals(BatchwiseJob):
-    """Keeps the total amount and count per value of ``key``. Copies count once, however far apart they come."""
+class CategoryTotals(RememberingJob):
+    """Keeps the total amount and count per value of ``key``. Copies of a transaction count once."""
 
     key: Literal["merchant_category", "merchant_name", "transaction_type", "currency"] = "merchant_category"
 
@@ -47,7 +47,7 @@ class CategoryTotals(BatchwiseJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         cleaned = decode_transactions(stream, [*DUPLICATE_KEY, self.key])
         narrow = cleaned.select(*dict.fromkeys([*DUPLICATE_KEY, self.key, *MESSAGE_ORDER]))
-        return first_seen(narrow, DUPLICATE_KEY, MESSAGE_ORDER)
+        return first_seen(narrow, DUPLICATE_KEY, MESSAGE_ORDER, self.remember)
 
     def apply(self, rows: DataFrame, label: str) -> None:
         subtotals = rollup(rows, self.key).unionByName(self.table.read(before=label))

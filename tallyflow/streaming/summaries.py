@@ -18,7 +18,8 @@ from tallyflow.sinks.csv_files import csv_writer, read_csv
 from tallyflow.sinks.json_records import RecordFolder
 from tallyflow.sinks.tables import KeyedTable
 from tallyflow.storage import materialize
-from tallyflow.streaming.job import AppendJob, BatchwiseJob, StreamJob
+from tallyflow.streaming.first_seen import arrival_windows, in_second_half
+from tallyflow.streaming.job import AppendJob, BatchwiseJob, RememberingJob, StreamJob
 
 # Each row keeps its last message's arrival as its version, so a lagging partition cannot roll it back.
 _VERSIONED_ROW = schemas.struct(conform.CONFORMED, schemas.subset(schemas.MESSAGE, MESSAGE_ORDER))
@@ -26,10 +27,9 @@ _OWNER = schemas.subset(schemas.DOCUMENT, ["transaction_id", "account_number"])
 
 
 @dataclass
-class TransactionTable(BatchwiseJob):
-    """Upserts one priced summary per transaction id into the keyed table. No message is too late.
+class _TableJob(BatchwiseJob):
+    """A job that upserts its summaries into the keyed table, one row per transaction id.
 
-    Messages that agree in everything but their items add up, so every summary stays in the state store for good.
     Summaries whose id is no UUID are set aside, in a folder of their own within the same commit. With a
     ``connector`` the rows go to that database, and only the rejects to the Parquet table under ``path``.
     """
@@ -46,9 +46,6 @@ class TransactionTable(BatchwiseJob):
         """A database keeps the last row that it is sent, whereas the Parquet table goes by each row's version."""
         return self.connector is not None
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return summarize_transactions(decode_transactions(stream))
-
     def apply(self, rows: DataFrame, label: str) -> None:
         keyed = conform.keyed_rows(rows)
         if self.connector:
@@ -66,7 +63,19 @@ class TransactionTable(BatchwiseJob):
 
 
 @dataclass
-class LastMessageTable(TransactionTable):
+class TransactionTable(_TableJob, RememberingJob):
+    """Keeps one priced summary per transaction id. Messages that agree in everything but their items add up."""
+
+    @property
+    def needs_order(self) -> bool:
+        return super().needs_order or self.remember is not None
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return _changing_summaries(stream, self.remember)
+
+
+@dataclass
+class LastMessageTable(_TableJob):
     """Fills the same keyed table from each id's last message alone, and so holds no state at all.
 
     This is the form for senders who put a whole transaction into one message: a redelivery changes nothing.
@@ -77,7 +86,7 @@ class LastMessageTable(TransactionTable):
 
 
 @dataclass
-class SummaryRecords(BatchwiseJob):
+class SummaryRecords(RememberingJob):
     """Publishes every new or changed summary as a JSON record, to the folder or through a ``connector``.
 
     The folder gets each batch exactly once. A broker may get a replayed batch again; as every record is
@@ -87,13 +96,15 @@ class SummaryRecords(BatchwiseJob):
     interval: timedelta = timedelta(seconds=15)
     connector: Connector | None = None
 
-    needs_order = False
-
     def __post_init__(self):
         self.folder = RecordFolder(self.spark, self.path)
 
+    @property
+    def needs_order(self) -> bool:
+        return self.remember is not None
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        return to_json_records(summarize_transactions(decode_transactions(stream)).select(*SUMMARY.names))
+        return to_json_records(_changing_summaries(stream, self.remember).drop(*MESSAGE_ORDER))
 
     def apply(self, rows: DataFrame, label: str) -> None:
         if self.connector:
@@ -134,3 +145,13 @@ class MessageTotals(AppendJob):
         kept = [*MESSAGE_ID.names, *_OWNER.names]
         decoded = decode_transactions(stream, [*_OWNER.names, *TOTALLED_FIELDS])
         return decoded.select(*kept, *basket()).select(*kept, *basket_totals())
+
+
+def _changing_summaries(messages: DataFrame, remember: timedelta | None) -> DataFrame:
+    """The summaries that a batch adds to. They hold all their messages, or at least those of the last ``remember``."""
+    transactions = decode_transactions(messages)
+    if remember is None:
+        return summarize_transactions(transactions)
+    # A message lies in two windows, of which the earlier reaches far enough back. The later is kept for what follows.
+    windowed = arrival_windows(transactions, 2 * remember, max_disorder=remember, slide=remember)
+    return summarize_transactions(windowed, apart_by=["window"]).where(in_second_half()).drop("window")

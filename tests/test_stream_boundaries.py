@@ -1,6 +1,6 @@
 """Exact time limits across batches, and what the jobs forget."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -104,3 +104,18 @@ def test_a_lagging_partition_cannot_roll_the_table_back(feed):
     table = feed("messages", "table").land([newer], [older, message(document(transaction_id="abc"), 1)]).run()
     assert values_of(table.read("table"), "amount") == [2.0]
     assert values_of(table.job("table").rejects(), "transaction_id") == ["abc"]
+
+
+def test_with_a_bounded_memory_near_copies_are_known_and_old_transactions_forgotten(spark, tmp_path):
+    hours = [23, 47, 200]
+    batches = [[message(document(), offset, received_at=at(hours=hour))] for offset, hour in enumerate(hours)]
+    outputs = dict.fromkeys(["table", "json", "category_totals"], {"remember": timedelta(days=1)})
+    bounded = Feed(spark, tmp_path, "messages", outputs).land(*batches[:2]).run()
+    assert [values_of(bounded.read(name), "products_list") for name in ("table", "json")] == [["x,y,x,y"]] * 2
+    assert values_of(bounded.read("category_totals"), "transaction_count") == [1]
+
+    bounded.land(batches[2]).run()
+    assert values_of(bounded.read("table"), "products_list") == ["x,y"]
+    assert values_of(bounded.read("category_totals"), "transaction_count") == [2]
+    # Only the last message's two windows are left.
+    assert [bounded.state(name).count() for name in outputs] == [2, 2, 2]
