@@ -88,7 +88,7 @@ def _export(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     properties, values = _load(arguments.settings)
     name = arguments.job
-    supplied = ("spark", "data_dir", "output_dir", "outputs")
+    supplied = ("spark", "data_dir", "output_dir", "outputs", "records")
     options = settings.arguments_for(replay_into if name in REPLAYS else JOBS[name], values, name, supplied)
     spark = _session(name, properties)
     with temporary_tables():

@@ -1,5 +1,6 @@
 """Dates and times. Nothing here depends on the session's time zone or on ANSI mode."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -43,6 +44,12 @@ def time_slot(utc_time: ColumnOrName, length: timedelta) -> Column:
     return F.floor((as_column(utc_time) - F.expr(_EPOCH)).cast("long") / length.total_seconds())
 
 
+def pane_start(utc_time: ColumnOrName, length: timedelta, slide: timedelta) -> Column:
+    """The time, rounded down as far as can be without changing which sliding windows hold it."""
+    pane = math.gcd(length // timedelta.resolution, slide // timedelta.resolution)
+    return as_column(utc_time) - F.pmod(F.unix_micros(to_instant(utc_time)), F.lit(pane)) * F.expr(_MICROSECOND)
+
+
 def interval_text(length: timedelta) -> str:
     """A length of time in the form that ``window`` and ``withWatermark`` take."""
     return f"{length // timedelta(milliseconds=1)} milliseconds"

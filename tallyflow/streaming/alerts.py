@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow.functions.money import is_positive
-from tallyflow.functions.times import time_slot, window_bounds
+from tallyflow.functions.times import pane_start, time_slot, window_bounds
 from tallyflow.operators.anomalies import NORM_SCHEMAS, SCORED, SCORED_FIELDS, Norms, learn_norms, score_anomalies
 from tallyflow.operators.decode import decode
 from tallyflow.operators.documents import decode_transactions
@@ -16,7 +16,7 @@ from tallyflow.operators.joins import join_on, rows_with_keys
 from tallyflow.schemas import DOCUMENT_ORDER, DOUBLE, LONG, MESSAGE_ORDER, OUTFLOW_TYPES, STRING, UTC_TIME
 from tallyflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from tallyflow.storage import materialize
-from tallyflow.streaming.first_seen import arrival_windows, first_seen
+from tallyflow.streaming.first_seen import arrival_windows, first_seen, thin_out_copies
 from tallyflow.streaming.job import BatchwiseJob, RememberingJob
 
 _BURST_KEY = schemas.struct(account_number=STRING, window_start=UTC_TIME)
@@ -53,7 +53,8 @@ class VelocityAlerts(BatchwiseJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         one_value_each = F.expr("stack(2, transaction_id, NULL, NULL, location) AS (transaction_id, location)")
         identified = stream.where("account_number IS NOT NULL AND transaction_id IS NOT NULL")
-        sightings = identified.select("account_number", "received_at", one_value_each)
+        pane = pane_start("received_at", self.length, self.slide).alias("received_at")
+        sightings = thin_out_copies(identified.select("account_number", pane, one_value_each))
         return (
             arrival_windows(sightings, self.length, self.max_disorder, self.slide)
             .select("account_number", "window", "transaction_id", "location")

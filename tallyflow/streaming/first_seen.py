@@ -5,9 +5,10 @@ in their other columns. The operators here are aggregations for update mode inst
 copy by arrival, emit it once and without delay, and combine copies before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,21 @@ def first_after_silence(
     )
 
 
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop exact copies that lie near one another, without shuffle or state; for use ahead of ``dropDuplicates``.
+
+    On a stream that operator sends every copy through the shuffle, so a row with very many would swamp one task.
+    Where an aggregation follows, no other may do the combining, since update mode allows only one.
+    """
+
+    def distinct_in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_in_each, stream.schema)
+
+
 def arrival_windows(
     stream: DataFrame, length: timedelta, max_disorder: timedelta, slide: timedelta | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyflow.operators.ranking import top_per_group
 from tallyflow.operators.rollups import ACCOUNT_WINDOW, DAY, add_up, rollup, totals_per_window, transaction_instant
 from tallyflow.schemas import DATE, DOUBLE, DUPLICATE_KEY, INT, LONG, MESSAGE_ORDER, STRING, UTC_TIME
 from tallyflow.sinks.tables import KeyedTable, SnapshotTable
-from tallyflow.streaming.first_seen import arrival_windows, first_seen
+from tallyflow.streaming.first_seen import arrival_windows, first_seen, thin_out_copies
 from tallyflow.streaming.job import AppendJob, BatchwiseJob, RememberingJob
 
 _TOTALS = schemas.struct(total_amount=DOUBLE, transaction_count=LONG)
@@ -148,10 +148,9 @@ class MerchantLeaderboard(BatchwiseJob):
         self.table = SnapshotTable(self.spark, self.path, _LEADER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        counted = transactions(stream).select("transaction_id", "transaction_date", "merchant_name").dropna()
         return (
-            transactions(stream)
-            .select("transaction_id", "transaction_date", "merchant_name")
-            .dropna()
+            thin_out_copies(counted)
             .dropDuplicates()
             .groupBy("transaction_date", "merchant_name")
             .agg(F.count("*").alias("transaction_count"))

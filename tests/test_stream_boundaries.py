@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from tallyflow.streaming.first_seen import thin_out_copies
 from tests.builders import at, document, landed, message, uuid_of
 from tests.comparing import values_of
 from tests.streaming import Feed
@@ -119,3 +120,8 @@ def test_with_a_bounded_memory_near_copies_are_known_and_old_transactions_forgot
     assert values_of(bounded.read("category_totals"), "transaction_count") == [2]
     # Only the last message's two windows are left.
     assert [bounded.state(name).count() for name in outputs] == [2, 2, 2]
+
+
+def test_thinning_out_leaves_every_distinct_row_and_few_copies(spark):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    assert values_of(thin_out_copies(rows), "key") == [None] * 3 + [key for key in range(30_000) if key % 3]
