@@ -2,6 +2,10 @@
 
 Each document's items are first folded into one *basket*: its names already joined, its price in cents
 and its quantity. Only baskets are shuffled, never item rows.
+
+A key may have very many baskets, so batch jobs add them up in two steps. Consecutive *pages* of the key's
+order are sorted and joined in tasks of their own, and the task that finishes the key gets one ready piece of
+text per page, no more than the list that it returns.
 """
 
 from collections.abc import Sequence
@@ -20,7 +24,7 @@ from tallyflow.operators.documents import flatten_shipping
 
 BASKET = schemas.struct(names=schemas.STRING, cents=schemas.DOUBLE, quantity=schemas.LONG)
 
-_ARRIVAL_STRETCH = timedelta(minutes=10)
+_PAGE_LENGTH = timedelta(minutes=10)
 
 
 def basket() -> list[Column]:
@@ -57,18 +61,10 @@ def add_baskets(baskets: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     )
 
 
-def add_baskets_by_stretch(baskets: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column) -> DataFrame:
-    """Like ``add_baskets``, for keys that may have very many rows.
-
-    ``stretch`` must cut the order into consecutive stretches. Each is sorted and joined in a task of its own;
-    the task that finishes a key gets only one ready piece of text per stretch, no more than the list it returns.
-    """
-    return add_baskets(add_baskets(baskets.withColumn("_stretch", stretch), [*keys, "_stretch"], order), keys, order)
-
-
-def arrival_stretch() -> Column:
-    """Cuts arrival order into stretches of a few minutes."""
-    return time_slot("received_at", _ARRIVAL_STRETCH)
+def pages_by_arrival(baskets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Messages' baskets added up into one page per key and few minutes of arrival."""
+    paged = baskets.withColumn("page", time_slot("received_at", _PAGE_LENGTH))
+    return add_baskets(paged, [*keys, "page"], schemas.MESSAGE_ORDER)
 
 
 def summarize_messages(transactions: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -90,18 +86,25 @@ def summarize_transactions(
         baskets = first_per_key(_with_baskets(transactions, same_message, *apart_by, *order), [same_message], order)
     else:
         baskets = _with_baskets(transactions, *apart_by, *order)
-    if baskets.isStreaming:
-        return _published(add_baskets(baskets, keys, order))
-    return _published(add_baskets_by_stretch(baskets, keys, order, arrival_stretch()))
+    pages = baskets if baskets.isStreaming else pages_by_arrival(baskets, keys)
+    return _published(add_baskets(pages, keys, order))
 
 
 def summarize_accounts(transactions: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
     """Each account's products by date and transaction id, with its totals. Repeated deliveries count once."""
-    baskets = without_duplicates(transactions, arrival_order, "account_number", *basket())
     order = ["transaction_date", "transaction_id", *arrival_order]
-    stretch = F.struct("transaction_date", F.substring("transaction_id", 1, 1))
-    added = add_baskets_by_stretch(baskets, ["account_number"], order, stretch)
-    return added.select("account_number", *basket_totals())
+    return _published(add_baskets(_account_pages(transactions, arrival_order), ["account_number"], order)).drop(*order)
+
+
+def summarize_account_pages(transactions: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
+    """The same in pieces: one per account, date and ``page``, which is the first character of the transaction id."""
+    return _published(_account_pages(transactions, arrival_order)).drop("transaction_id", *arrival_order)
+
+
+def _account_pages(transactions: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
+    baskets = without_duplicates(transactions, arrival_order, "account_number", *basket())
+    paged = baskets.withColumn("page", F.substring("transaction_id", 1, 1))
+    return add_baskets(paged, ["account_number", "transaction_date", "page"], ["transaction_id", *arrival_order])
 
 
 def _with_baskets(transactions: DataFrame, *kept: str) -> DataFrame:

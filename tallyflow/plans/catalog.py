@@ -30,6 +30,7 @@ REPORTS = _by_name(
     baskets.message_summary,
     baskets.first_delivery_summary,
     baskets.account_summary,
+    baskets.account_summary_pages,
     totals.merchant_rollup,
     totals.category_rollup,
     totals.account_running_total,

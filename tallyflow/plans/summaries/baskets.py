@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators.dedup import first_per_key
 from tallyflow.operators.documents import decode_transactions, transactions
-from tallyflow.operators.summaries import summarize_accounts, summarize_messages, summarize_transactions
+from tallyflow.operators.summaries import (
+    summarize_account_pages,
+    summarize_accounts,
+    summarize_messages,
+    summarize_transactions,
+)
 from tallyflow.schemas import DOCUMENT_ORDER, DUPLICATE_KEY, MESSAGE_ID, MESSAGE_ORDER
 from tallyflow.sources.tables import read_messages, read_table
 
@@ -31,3 +36,8 @@ def first_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's products in date order, total spent and total quantity, with repeated deliveries counted once."""
     return summarize_accounts(transactions(read_table(spark, data_dir, "transaction_docs")), DOCUMENT_ORDER)
+
+
+def account_summary_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account summary in several rows per account and day, for lists that outgrow the 2 GB of a single value."""
+    return summarize_account_pages(transactions(read_table(spark, data_dir, "transaction_docs")), DOCUMENT_ORDER)

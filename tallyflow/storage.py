@@ -18,6 +18,9 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_local(self) -> bool:
+        return self._file_system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path(self.path))
 

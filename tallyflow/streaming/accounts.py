@@ -18,7 +18,7 @@ from tallyflow.operators.documents import decode_transactions, transactions
 from tallyflow.operators.joins import join_on
 from tallyflow.operators.ordered import ordered_window, running_sum
 from tallyflow.operators.rollups import add_up
-from tallyflow.operators.summaries import BASKET, add_baskets, arrival_stretch, basket
+from tallyflow.operators.summaries import BASKET, add_baskets, basket, pages_by_arrival
 from tallyflow.schemas import DATE, DOCUMENT_ORDER, DOUBLE, DUPLICATE_KEY, LONG, MESSAGE_ORDER, STRING, UTC_TIME
 from tallyflow.sinks.tables import AppendTable, KeyedTable
 from tallyflow.storage import materialize
@@ -56,8 +56,7 @@ class AccountSummaries(BatchwiseJob):
         return decoded.select(*_ACCOUNT.names, *MESSAGE_ORDER, *basket())
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        paged = rows.withColumn("stretch", arrival_stretch())
-        pages = materialize(add_baskets(paged, [*_ACCOUNT.names, "stretch"], MESSAGE_ORDER))
+        pages = materialize(pages_by_arrival(rows, _ACCOUNT.names))
         added = pages.select(*_ACCOUNT.names, from_cents("cents"), "quantity")
         self.pages.append(pages, label)
         self.table.upsert(add_up(self.table.lookup(pages, before=label).union(added), _ACCOUNT.names), label)

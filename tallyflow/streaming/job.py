@@ -1,10 +1,7 @@
 """What all streaming jobs have in common: how they are started, checkpointed and read."""
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 from concurrent.futures import Future
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import Any, ClassVar, TypeVar
@@ -16,14 +13,11 @@ from pyspark.sql.types import StructType
 from tallyflow.functions.times import interval_text
 from tallyflow.operators.frames import no_rows
 from tallyflow.sinks.tables import Table
-from tallyflow.storage import is_single_machine, temporary_tables
+from tallyflow.storage import temporary_tables
+from tallyflow.streaming.defaults import stream_defaults
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_MIN_CLUSTER_PARTITIONS = 200
-_starting = threading.Lock()
-
 
 @dataclass
 class StreamJob(ABC):
@@ -49,7 +43,7 @@ class StreamJob(ABC):
         self.prepare()
         trigger = {"availableNow": True} if until_caught_up else {"processingTime": interval_text(self.interval)}
         writer = self._writer(self.transform(stream)).trigger(**trigger)
-        with _starting, _state_defaults(self.spark):
+        with stream_defaults(self.spark, self.checkpoint):
             return writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
 
     def prepare(self) -> None:
@@ -126,24 +120,3 @@ class RememberingJob(BatchwiseJob):
     """
 
     remember: timedelta | None = None
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """While a stream starts, fill in the state settings that the session leaves open; the stream keeps a copy."""
-    cores = spark.sparkContext.defaultParallelism
-    defaults = {
-        # State goes to RocksDB, off the heap, because several jobs may never forget a key.
-        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        # The first start fixes the number of state partitions for good, and a cluster may still be growing then.
-        "spark.sql.shuffle.partitions": str(cores if is_single_machine(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)),
-    }
-    missing = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in missing.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

@@ -108,3 +108,10 @@ def test_connectors_append_through_their_data_source(connector, source, addresse
     rows.write.format.assert_called_once_with(source)
     assert rows.write.format().options.call_args.kwargs.items() >= addressed.items()
     rows.write.format().options().mode.assert_called_once_with("append")
+
+
+def test_streams_keep_their_state_in_rocksdb_and_leave_the_session_as_it_was(spark, tmp_path):
+    settings_before = spark.conf.getAll
+    Feed(spark, tmp_path, "messages", {"latest_balances": {}}).land(messages(document())).run()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoints/latest_balances/progress/offsets/0").read_text()
+    assert spark.conf.getAll == settings_before

@@ -5,14 +5,18 @@ import io
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow import schemas
 from tallyflow.operators.decode import parse
 from tallyflow.operators.joins import join_on
 from tallyflow.plans.catalog import REPORTS
-from tallyflow.sources.tables import read_messages
+from tallyflow.sources import tables
+from tallyflow.sources.tables import read_messages, table_path
+from tests.builders import arrow_table
 from tests.comparing import rows_of
 
 # These learn a model before there is a plan to look at, and apply it in the JVM.
@@ -88,3 +92,16 @@ def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(no_broadcasts):
 @pytest.mark.parametrize("name", ["merchant_rollup", "account_summary", "top_products_by_category"])
 def test_unused_item_fields_are_not_read(no_broadcasts, odd_dir, name):
     assert "item_id" not in _plan(REPORTS[name](no_broadcasts, odd_dir))
+
+
+@pytest.mark.parametrize(("group_rows", "is_shuffled"), [(400, True), (10, False)])
+def test_a_file_is_shared_out_only_if_it_has_few_row_groups(
+    spark, odd_tables, tmp_path, monkeypatch, group_rows, is_shuffled
+):
+    file = table_path(tmp_path, "topic_messages")
+    pq.write_table(arrow_table(odd_tables["topic_messages"], schemas.MESSAGE), file, row_group_size=group_rows)
+    monkeypatch.setattr(tables, "_SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(tables, "_MIN_TASK_BYTES", 20_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    assert ("Exchange" in _plan(read_messages(session, tmp_path))) == is_shuffled
