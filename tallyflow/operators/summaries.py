@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
-from tallyflow.functions.columns import named
+from tallyflow.functions.columns import named, struct_of
 from tallyflow.functions.items import basket_cents, basket_quantity, joined_product_names
 from tallyflow.functions.money import from_cents
 from tallyflow.functions.times import time_slot
@@ -25,6 +25,9 @@ from tallyflow.operators.documents import flatten_shipping
 BASKET = schemas.struct(names=schemas.STRING, cents=schemas.DOUBLE, quantity=schemas.LONG)
 
 _PAGE_LENGTH = timedelta(minutes=10)
+# These details are grouped by as one struct, which Spark copies in one piece. The id stays apart to lead the sort,
+# and so do the doubles, for whose sake Spark would rebuild the struct.
+_PACKED = [field.name for field in schemas.DETAILS[1:] if field.dataType != schemas.DOUBLE]
 
 
 def basket() -> list[Column]:
@@ -81,13 +84,16 @@ def summarize_transactions(
     the ``same_message`` is recognised, and only its first delivery counts. On a stream this is a single
     aggregation for update mode, since Spark allows only one there.
     """
-    keys, order = [*schemas.DETAILS.names, *apart_by], schemas.MESSAGE_ORDER
+    details, order = schemas.DETAILS.names, schemas.MESSAGE_ORDER
+    keys = [*[name for name in details if name not in _PACKED], "packed", *apart_by]
+    recognised_by = [same_message] if same_message else []
+    baskets = _with_baskets(transactions, *recognised_by, *apart_by, *order)
+    baskets = baskets.withColumn("packed", struct_of(_PACKED)).drop(*_PACKED)
     if same_message:
-        baskets = first_per_key(_with_baskets(transactions, same_message, *apart_by, *order), [same_message], order)
-    else:
-        baskets = _with_baskets(transactions, *apart_by, *order)
+        baskets = first_per_key(baskets, recognised_by, order)
     pages = baskets if baskets.isStreaming else pages_by_arrival(baskets, keys)
-    return _published(add_baskets(pages, keys, order))
+    unpacked = [f"packed.{name}" if name in _PACKED else name for name in details]
+    return _published(add_baskets(pages, keys, order).selectExpr(*unpacked, *apart_by, *order, *BASKET.names))
 
 
 def summarize_accounts(transactions: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
