@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -53,6 +53,10 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path(self.path), True)
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path(self.path))
+
 
 _temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary")
 
@@ -86,11 +90,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table under the shared root and return that table.
 
     Unlike a cache, the table outlives any executor, ends the lineage, and tells the planner its true size.
+    It is removed at the end of the enclosing ``temporary_tables`` block, or else with the application.
     """
-    spark = rows.sparkSession
+    return materialize_result(rows.sparkSession, lambda: rows)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the tables that it materialized on the way."""
     folder = OwnFolder(spark, shared_root(spark), "step")
-    _temporary.get([]).append(folder)
-    rows.write.parquet(folder.path)
+    enclosing = _temporary.get(None)
+    if enclosing is not None:
+        enclosing.append(folder)
+    with temporary_tables():
+        rows = build()
+        rows.write.parquet(folder.path)
+    if enclosing is None:
+        folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
