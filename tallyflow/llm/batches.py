@@ -18,7 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 Batches = Iterable[pa.RecordBatch]
 
-_OUTPUT_ROWS = 1024
+_OUTPUT_ROWS = 512
 
 
 def slices(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -87,9 +87,8 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
-def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a text or binary array without nulls, end to end, and the offsets of its values in them."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers with their bits mixed one to one, by the finalizer of SplitMix64."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)

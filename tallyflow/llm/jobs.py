@@ -1,13 +1,16 @@
 """Each operator applied to its whole table with production settings, as a function of a session and a data folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import chat, chat_layouts, mixing, quality, sharding, urls
+from tallyflow.llm import bpe, chat, chat_layouts, embeddings, minhash, mixing, quality, repeats, sharding, urls
 from tallyflow.llm.columns import or_empty, word_count
 from tallyflow.sources.tables import table_path
 from tallyflow.storage import materialize
 
+TOKENIZER_FILE = "word_bpe_49k.json"
 SHARDS = 40
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = (
@@ -22,6 +25,22 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def load_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
+    """The corpus tokenizer from ``folder``, which defaults to the one that ``TOKENIZER_DIR`` names."""
+    return bpe.Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with checksums of its ids and of the text that they decode to."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, load_tokenizer(tokenizer_dir)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """Every document's place in shards of near-equal bytes, with equal texts kept together.
 
@@ -52,6 +71,28 @@ def chat_digests(records: DataFrame) -> DataFrame:
     return chat.digest_conversations(chat.format_conversations(chat_layouts.canonical_turns(records)))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95 or more, its component, and whether it is the one that stays."""
+    return embeddings.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component at a similarity of 0.8 or more in four-word shingles, and whether it stays."""
+    return minhash.near_duplicate_groups(read(spark, data_dir, "documents"), minhash.MinHash(shingle_words=4))
+
+
+def repeat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 100 or more bytes of earlier text, with a checksum of the rest."""
+    n_bytes = F.octet_length(or_empty("text")).cast("long")
+    return repeats.cut_repeats(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures and whether it is kept."""
     return quality.judge_quality(read(spark, data_dir, "documents")).drop("lang", "text_hash")
