@@ -5,11 +5,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import bpe, chat, chat_layouts, embeddings, minhash, mixing, quality, repeats, sharding, urls
+from tallyflow.llm import bpe, chat, chat_layouts, embeddings, minhash, mixing, quality, repeats, sharding, toxicity, urls
 from tallyflow.llm.columns import or_empty, word_count
 from tallyflow.sources.tables import table_path
 from tallyflow.storage import materialize
 
+TOXIC_SCORE = 0.7
 TOKENIZER_FILE = "word_bpe_49k.json"
 SHARDS = 40
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -30,6 +31,16 @@ def load_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. A third of the ids are ``held_out``: their labels are not learned from."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    learned = toxicity.learn_insults(docs, read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(docs, learned)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_toxic_clauses")
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of the text that they decode to."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")

@@ -60,10 +60,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, size: Column, mix: Mix = Mix()
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, mix: Mix = Mix()) -> DataFrame:
-    """The mix itself: each document as often as ``plan_mix`` says, with ``copy`` counting from 0."""
-    carried = docs.select(packed_row(docs, "copy").alias("document"), "doc_id", "source", size.alias("size"))
-    taken = plan_mix(carried, weights, F.col("size"), mix).where("copies > 0")
-    return taken.select("document.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    """The mix itself: each row of ``docs``, unchanged, as often as ``plan_mix`` says."""
+    carried = docs.select(packed_row(docs).alias("document"), "doc_id", "source", size.alias("size"))
+    planned = plan_mix(carried, weights, F.col("size"), mix)
+    return planned.select(F.inline(F.array_repeat("document", "copies")))
 
 
 def _plan_sources(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:

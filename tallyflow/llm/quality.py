@@ -103,17 +103,16 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
         texts,
         words=words("text"),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-        letter_runs=F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0),
         rare_chars=F.regexp_replace("text", _LETTERS_AND_SPACE, ""),
     )
     gathered = computed_once(
         pieces,
         word_chars=F.length(F.concat_ws("", "words")).cast("long"),
         windows=_sorted_windows(F.col("words")),
-        common=F.filter("letter_runs", lambda word: word.isin(rules.vocabulary)),
+        common=F.sort_array(F.filter("words", lambda word: word.isin(rules.vocabulary))),
         rare_counts=F.array(*[F.regexp_count("rare_chars", F.lit(pattern)) for pattern in _RARE_CLASSES]),
     )
-    counted = computed_once(gathered, n_repeat_words=_repeat_words(F.col("windows")), present=F.array_distinct("common"))
+    counted = computed_once(gathered, n_repeat_words=_repeat_words(F.col("windows")), tally=_tally(F.col("common")))
     n_words = F.size("words").cast("long")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     return counted.select(
@@ -155,16 +154,20 @@ def _class_histogram() -> Column:
     return F.struct(F.concat("rare_counts", others).alias("counts"), chars.alias("total"))
 
 
-def _word_histogram(vocabulary: list[str]) -> Column:
-    """How often each common word occurs, and last how often any other does."""
+def _tally(ordered: Column) -> Column:
+    """A map from each value of a sorted array to how often it occurs."""
+    ends = F.array_compact(F.transform(ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at)))
+    return F.map_from_entries(
+        F.transform(ends, lambda end: F.struct(ordered[end], end + 2 - F.array_position(ordered, ordered[end])))
+    )
 
-    def occurrences(word: Column) -> Column:
-        count = F.size("common") - F.size(F.array_remove("common", word))
-        return F.when(F.array_contains("present", word), count).otherwise(0)
 
-    total = F.size("letter_runs")
-    counts = F.transform(F.lit(vocabulary).cast("array<string>"), occurrences)
-    return F.struct(F.array_append(counts, total - F.size("common")).alias("counts"), total.alias("total"))
+def _word_histogram(vocabulary: list[str]) -> Column:
+    """How often each common word occurs, and last how often any other does."""
+    tally = F.col("tally")
+    counts = F.transform(F.lit(vocabulary).cast("array<string>"), lambda word: F.coalesce(tally[word], F.lit(0)))
+    others = (F.size("words") - F.size("common")).cast("long")
+    return F.struct(F.array_append(counts, others).alias("counts"), F.size("words").alias("total"))
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> dict[str, Reference]:
@@ -216,15 +219,18 @@ def _nearest(references: Mapping[str, Reference], rules: QualityRules) -> Column
 
 
 def _distance(histogram: str, usual: Sequence[float]) -> Column:
-    """The Jensen-Shannon distance in bits, less what chance alone gives a sample as small as the document."""
-
-    def bits(share: Column, other: Column) -> Column:
-        return F.when(share > 0, share * F.log2(2 * share / (share + other))).otherwise(0.0)
-
-    expected = F.expr(f"array({', '.join(f'{share!r}D' for share in map(float, usual))})")
-    terms = F.zip_with(_shares(histogram), expected, lambda p, q: (bits(p, q) + bits(q, p)) / 2)
-    divergence = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    # A bin adds about 1 / (8 n ln 2) by chance, and one too rare to be drawn at all adds half its share.
-    per_bin = 1 / (8 * math.log(2) * F.greatest(f"{histogram}.total", F.lit(1)))
-    chance = F.aggregate(expected, F.lit(0.0), lambda total, share: total + F.least(per_bin, share / 2))
-    return F.sqrt(F.greatest(divergence - chance, F.lit(0.0)))
+    """The Jensen-Shannon distance in bits, less what chance alone gives a sample as small as the document.
+
+    The divergence is 1 for histograms with no bin in common, and only a bin that both fill takes anything off that.
+    """
+    counts, total = F.col(f"{histogram}.counts"), F.greatest(f"{histogram}.total", F.lit(1))
+    filled = ", ".join(f"({index}, {float(share)!r}D)" for index, share in enumerate(usual) if share)
+    bins = F.expr(f"CAST(array({filled}) AS ARRAY<STRUCT<bin: INT, share: DOUBLE>>)")
+
+    def lessen(divergence: Column, each: Column) -> Column:
+        p, q = counts[each["bin"]] / total, each["share"]
+        overlap = F.when(p > 0, (p * F.log2(1 + q / p) + q * F.log2(1 + p / q)) / 2).otherwise(0.0)
+        # By chance a bin adds about 1 / (8 n ln 2), or half its share if it is too rare to be drawn at all.
+        return divergence - overlap - F.least(1 / (8 * math.log(2) * total), q / 2)
+
+    return F.sqrt(F.greatest(F.aggregate(bins, F.lit(1.0), lessen), F.lit(0.0)))
