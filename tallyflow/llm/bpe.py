@@ -2,7 +2,7 @@
 
 The results equal those of the ``tokenizers`` library without special tokens, truncation or padding. That library only
 normalizes text and splits it into words here, so that its Unicode tables apply; ``bpe_merges`` finds the tokens.
-Nothing is shuffled, and a task encodes each distinct piece of text between two spaces once.
+Nothing is shuffled, and a task encodes each distinct piece of text, about a word long, once.
 
 For all functions: a null text or list of ids is empty, texts of any length are encoded whole, repeated rows are each
 encoded, and input columns named like the added ones are replaced.
@@ -10,8 +10,9 @@ encoded, and input columns named like the added ones are replaced.
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -32,8 +33,14 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
 }
 _UNSUPPORTED_OF_MODEL = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_OF_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
-_PIECE_START = re.compile(r"(?= \S)")
-_PROBE = "It's  a\tprobe, \n 12 345 - é \n\n end "
+_CHAR_OF = {byte: char for char, byte in _BYTE_OF.items()}
+
+# A text is cut before each space that starts a word, and between a plain word and its full stop or comma.
+# A plain word has only small Latin-1 letters, which no normalizer here changes.
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(f" [{_SMALL_LETTERS}]+")
+_PIECE = re.compile(rf"{_PLAIN_WORD.pattern}(?=[.,]| \S)|.[^ ]*(?: (?!\S)[^ ]*)*", re.DOTALL)
+_PROBE = "It's  a\tprobe, \n 12 345 - é. \n\n " + _SMALL_LETTERS
 
 _REMEMBERED_PIECES = 400_000
 _PIECES_AT_ONCE = 8192
@@ -60,13 +67,16 @@ class Tokenizer:
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         front = {step: description.get(step) for step in ("normalizer", "pre_tokenizer")}
         self._front = tokenizers.Tokenizer.from_str(json.dumps(front | {"model": model | {"vocab": {}, "merges": []}}))
-        if list(self._words([_PROBE])) != [(0, word) for _, word in self._words(_PIECE_START.split(_PROBE))]:
-            raise ValueError("The tokenizer's words must not reach across spaces.")
+        self._keeps_spaces = self._split(" a") != self._split("a")
+        if [word for _, word in self._words(_PIECE.findall(_PROBE))] != self._split(_PROBE):
+            raise ValueError("The tokenizer must split words at spaces and punctuation, and leave small letters alone.")
 
         self._joins_bytes = description.get("decoder") is not None
         spell = _bytes_of if self._joins_bytes else str.encode
         self._spellings = pa.array([spell(names[each]) if each in names else None for each in range(max(names) + 1)])
-        self._remembered: dict[str, bytes] = {}
+        # The pieces met so far, numbered as they came, and the ids of each.
+        self._numbers: dict[str, int] = {}
+        self._ids_of_pieces = pa.array([], pa.list_(pa.int32()))
 
     @classmethod
     def from_file(cls, path: str) -> "Tokenizer":
@@ -74,16 +84,14 @@ class Tokenizer:
         return cls(json.loads(Path(path).read_text("utf-8")))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces_by_text = [_PIECE_START.split(text) for text in texts.to_pylist()]
-        if len(self._remembered) > _REMEMBERED_PIECES:
-            self._remembered.clear()
-        new = [piece for piece in set(chain.from_iterable(pieces_by_text)) if piece not in self._remembered]
-        for start in range(0, len(new), _PIECES_AT_ONCE):
-            some = new[start : start + _PIECES_AT_ONCE]
-            self._remembered.update(zip(some, self._encode_pieces(some)))
-        packed = [b"".join(map(self._remembered.__getitem__, pieces)) for pieces in pieces_by_text]
-        ids = np.frombuffer(b"".join(packed), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets_of([len(each) for each in packed]) // ids.itemsize, ids)
+        if not 0 < len(self._numbers) <= _REMEMBERED_PIECES:
+            self._numbers, self._ids_of_pieces = defaultdict(lambda: len(self._numbers)), self._ids_of_pieces[:0]
+        numbers = [np.fromiter(map(self._numbers.__getitem__, _PIECE.findall(text)), int) for text in texts.to_pylist()]
+        new = list(islice(reversed(self._numbers), len(self._numbers) - len(self._ids_of_pieces)))[::-1]
+        encoded = [self._encode_pieces(new[at : at + _PIECES_AT_ONCE]) for at in range(0, len(new), _PIECES_AT_ONCE)]
+        self._ids_of_pieces = pa.concat_arrays([self._ids_of_pieces, *encoded])
+        pieces = self._ids_of_pieces.take(np.concatenate(numbers))
+        return pa.ListArray.from_arrays(pieces.offsets.take(offsets_of([len(each) for each in numbers])), pieces.values)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """Null and unknown ids are passed over."""
@@ -95,8 +103,7 @@ class Tokenizer:
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled.drop_null()), separator)
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
-    def _encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
-        """Each piece's ids, packed as 32-bit numbers."""
+    def _encode_pieces(self, pieces: Sequence[str]) -> pa.ListArray:
         found = list(self._words(pieces))
         # An added token passes through as a word of one symbol, which is its id.
         spelled = [word if isinstance(word, str) else "!" for _, word in found]
@@ -110,26 +117,29 @@ class Tokenizer:
 
         tokens, word_of = self._merges.encode(symbols, np.repeat(np.arange(len(found)), lengths))
         piece_of = np.array([number for number, _ in found], dtype=np.int64)[word_of]
-        packed = tokens.astype(np.int32).tobytes()
-        bounds = 4 * np.searchsorted(piece_of, np.arange(len(pieces) + 1))
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+        return pa.ListArray.from_arrays(np.searchsorted(piece_of, np.arange(len(pieces) + 1)), tokens.astype(np.int32))
 
     def _words(self, pieces: Sequence[str]) -> Iterator[tuple[int, str | int]]:
         """The number of a piece with each of its words, or with the id of an added token that it spells."""
-        normalize = self._front.normalizer.normalize_str if self._front.normalizer is not None else str
-        split = self._front.pre_tokenizer.pre_tokenize_str
         for number, piece in enumerate(pieces):
+            if _PLAIN_WORD.fullmatch(piece):
+                word = piece if self._keeps_spaces else piece[1:]
+                yield number, word.encode().decode("latin-1").translate(_CHAR_OF)
+                continue
             for part in self._added_pattern.split(piece):
-                if part in self._added:
-                    yield number, self._added[part]
-                else:
-                    for word, _ in split(normalize(part)):
-                        yield number, word
+                for word in [self._added[part]] if part in self._added else self._split(part):
+                    yield number, word
+
+    def _split(self, text: str) -> list[str]:
+        normalizer = self._front.normalizer
+        normalized = text if normalizer is None else normalizer.normalize_str(text)
+        return [word for word, _ in self._front.pre_tokenizer.pre_tokenize_str(normalized)]
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the token ``ids`` of each row's ``text``."""
-    return with_computed(docs, or_empty("text"), lambda texts: [tokenizer.encode(texts)], "ids array<int>", _BATCH_BYTES)
+    text = or_empty("text")
+    return with_computed(docs, text, lambda texts: [tokenizer.encode(texts)], "ids array<int>", _BATCH_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -152,8 +162,8 @@ def _check_supported(description: dict) -> None:
     model, added = description["model"], description.get("added_tokens") or []
     refused = [option for option in _UNSUPPORTED_OF_MODEL if model.get(option)]
     refused += [option for option in _UNSUPPORTED_OF_ADDED if any(token.get(option) for token in added)]
-    if any(" " in token["content"] for token in added):
-        refused.append("added tokens with spaces")
+    if any(" " in token["content"] or token["content"][:1].isalpha() for token in added):
+        refused.append("added tokens that have a space or start with a letter")
     if model.get("type") != "BPE" or "ByteLevel" not in json.dumps(description.get("pre_tokenizer")):
         refused.append("models other than byte-level BPE")
     if (description.get("decoder") or {}).get("type", "ByteLevel") != "ByteLevel":

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 
-from tallyflow.llm.batches import changes, offsets_of
+from tallyflow.llm.batches import changes
 
 _NO_MERGE = 2**31 - 1
 _NO_TOKEN = -1
@@ -76,7 +76,8 @@ class Merges:
             fits[pending] = self._rank(left, right) >= until
             left_at, right_at = self._made_at[left], self._made_at[right]
             going = fits[pending] & (np.maximum(left_at, right_at) >= 0)
-            pending, left, right, left_at, right_at = (each[going] for each in (pending, left, right, left_at, right_at))
+            pending, left, right = pending[going], left[going], right[going]
+            left_at, right_at = left_at[going], right_at[going]
             undo_left = left_at > right_at
             until = np.where(undo_left, left_at, right_at + 1)
             left = np.where(undo_left, self._right[left_at], left)
@@ -84,7 +85,7 @@ class Merges:
         return fits
 
     def merge(self, symbols: np.ndarray, word_of: np.ndarray) -> np.ndarray:
-        """The token that exact merging starts at each symbol, or -1. Each round applies every word's first due merge."""
+        """The token that exact merging starts at each symbol, or -1. A round applies each word's first due merge."""
         tokens = np.full(len(symbols), _NO_TOKEN)
         symbols, place = symbols.copy(), np.arange(len(symbols))
         while len(place):
