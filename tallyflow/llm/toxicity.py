@@ -90,8 +90,8 @@ def score_toxicity(docs: DataFrame, learned: Mapping[str, float] | None = None)
 def learn_insults(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> dict[str, float]:
     """The word stems that mark toxic documents, each with how often clean text holds it, per character.
 
-    ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. Null labels and texts are passed over, and a document labelled both
-    ways is toxic. Without examples of both kinds nothing is learned. A stem that ends in ``$`` is a whole word.
+    ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. Null labels and texts are passed over, and a document labelled
+    both ways is toxic. Without examples of both kinds nothing is learned. A stem that ends in ``$`` is a whole word.
     """
     with temporary_tables():
         sample = materialize(_training_sample(docs, labels, training.max_rows_per_label))

@@ -1,8 +1,8 @@
 """A weighted finite-state grammar of insults and threats, over the word classes of one clause.
 
-Reported speech, negation and target are transducers that reweigh or relabel the *cues* (insults and threats) passing
-through them. They are composed, in that order, with the union of the insult and threat patterns. Every accepting
-path through the result is one match of a pattern, and a clause's weight is the sum over those paths.
+Each path picks one *cue*, an insult or a threat. Reported speech, negation and target are transducers that reweigh or
+relabel the cue as it passes. They are composed, in that order, with the union of the insult and threat patterns.
+Every accepting path through the result is one match of a pattern, and a clause's weight is the sum over those paths.
 """
 
 from collections import defaultdict
@@ -82,12 +82,20 @@ class Transducer:
 
 
 def toxicity_grammar() -> Transducer:
+    one_cue = Transducer([False], _one_cue)
     reported_speech = Transducer([(False, False)], _reported_speech)
     negation = Transducer([0], _negation)
     target = Transducer([(0, 0, 0)], _target, is_final=lambda state: not state[1])
     insult = Transducer([False], _insult, is_final=bool)
     threat = Transducer([0], _threat, is_final=lambda state: state == _MATCH)
-    return reported_speech.compose(negation).compose(target).compose(insult.union(threat))
+    return one_cue.compose(reported_speech).compose(negation).compose(target).compose(insult.union(threat))
+
+
+def _one_cue(picked: bool, symbol: str) -> Iterator[Arc]:
+    """Let at most one cue through, and the others as ordinary words."""
+    yield Arc(OTHER if symbol in CUES else symbol, 1.0, picked)
+    if symbol in CUES and not picked:
+        yield Arc(symbol, 1.0, True)
 
 
 def _reported_speech(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
@@ -109,8 +117,8 @@ def _target(state: tuple[int, int, int], symbol: str) -> Iterator[Arc]:
     behind_next = _countdown(behind, symbol, TARGET, _TARGET_BEFORE)
     promised, barred = 0 if symbol == TARGET else max(0, promised - 1), max(0, barred - 1)
     if symbol in CUES and not behind:
-        yield Arc(_AIMED[symbol], 1.0, (behind_next, promised or _TARGET_AFTER, barred))
-        yield Arc(symbol, 1.0, (behind_next, promised, _TARGET_AFTER))
+        yield Arc(_AIMED[symbol], 1.0, (behind_next, _TARGET_AFTER, 0))
+        yield Arc(symbol, 1.0, (behind_next, 0, _TARGET_AFTER))
     else:
         yield Arc(_AIMED.get(symbol, symbol), 1.0, (behind_next, promised, barred))
 
@@ -123,7 +131,7 @@ def _insult(matched: bool, symbol: str) -> Iterator[Arc]:
 
 
 def _threat(state: int | str, symbol: str) -> Iterator[Arc]:
-    """Any words, perhaps an intent, a verb of violence, any words. Before the match, the state is the intent's reach."""
+    """Any words, perhaps an intent, a verb of violence, any words. Until a match, the state is the intent's reach."""
     if state == _MATCH:
         yield Arc(OTHER, 1.0, state)
         return
