@@ -82,9 +82,10 @@ def _minimax_starts(groups: DataFrame, shards: int) -> list[int]:
         offsets = list(accumulate((each.size for each in ranges), initial=0))
         cuts = _greedy_cuts(ranges, offsets, shards, _least_capacity(ranges, offsets, shards))
         cut_ranges = [bisect_right(offsets, cut) - 1 for cut in cuts]
-        if all(offsets[index] == cut for index, cut in zip(cut_ranges, cuts)):
+        if any(offsets[index] != cut for index, cut in zip(cut_ranges, cuts)):
+            unsure = {each for index in cut_ranges for each in _around(ranges, index) if each.groups > 1}
+        elif not (unsure := {each for each in ranges if each.groups > 1 and len(ranges) < shards}):
             return [ranges[index].first for index in _using_spare_shards(cut_ranges, offsets, shards)]
-        unsure = {each for index in cut_ranges for each in _around(ranges, index) if each.groups > 1}
         ranges = sorted([*(each for each in ranges if each not in unsure), *_break_up(groups, sorted(unsure))])
     return []
 
