@@ -33,7 +33,8 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", part
     A long conversation comes in several rows, by ascending ``part``; none exceeds ``part_chars`` by more than one turn.
 
     Turns go by ``turn`` with nulls last, then by step, role and text, so ties have a fixed order. Repeated rows are all
-    kept. A null role or text is empty, the rows without a ``conv_id`` are one conversation, and other columns are ignored.
+    kept. A null role or text is empty, and the rows without a ``conv_id`` are one conversation. Texts of any length
+    are written whole, other columns are ignored, and no turns give no rows.
     """
     head = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     written = F.concat(head, F.regexp_replace("text", r"<(\\*\|)", r"<\\$1"), F.lit(TURN_END))

@@ -1,13 +1,13 @@
 """Converting chat, prompt and instruction records of differing layouts into canonical turns.
 
-A record's *fingerprint* is a hash of the nested field paths that it has. Each layout declares its paths and how they
-map to turns, so the fingerprint selects the mapping, and a new layout is one more entry in a table.
+Each layout declares its nested field paths and how they map to turns. Its *fingerprint* is a hash of the paths that it
+requires, and it is selected for a record that, as far as those paths go, has the same. A new layout is one more entry.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import chain, combinations
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +60,13 @@ class Layout:
     def paths(self) -> set[str]:
         return {path for part in self.parts for path in part.paths}
 
-    def fingerprints(self) -> Iterator[str]:
-        for count in range(len(self.optional) + 1):
-            for lacking in combinations(self.optional, count):
-                yield fingerprint(self.paths - set(lacking))
+    @property
+    def required(self) -> list[str]:
+        return sorted(self.paths - set(self.optional))
+
+    @property
+    def fingerprint(self) -> str:
+        return hashlib.sha256("\n".join(self.required).encode()).hexdigest()
 
 
 def _exchange(name: str, asked: Sequence[str], answered: str) -> Layout:
@@ -92,10 +95,6 @@ LAYOUTS = (
 )
 
 
-def fingerprint(paths: Iterable[str]) -> str:
-    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
-
-
 def parse_records(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The ``conv_id`` and every field that a layout knows, from the text in ``json``. Unreadable text gives nulls."""
     schema = _schema_of(sorted({path for layout in layouts for path in layout.paths}))
@@ -105,24 +104,28 @@ def parse_records(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
 def match_layouts(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Each record's ``conv_id`` and ``turn``, its ``fingerprint``, the ``layout`` that this selects, and its ``turns``.
 
-    Only paths that some layout knows are hashed, so other columns and fields make no difference. If the table's own
-    schema has a layout's fingerprint, all its rows have that layout. Otherwise each row goes by the paths at which it is
-    not null; without a match, its layout and turns are null. ``turn`` orders the records of one conversation, and
-    is null if ``records`` has no such column.
+    A record has the paths at which it is not null, and takes the first layout that matches; other columns and fields
+    make no difference. Without a match, its fingerprint, layout and turns are null. But in a table of one kind, where
+    the layouts that fit the schema have a path in common, it takes the first of those and so merely holds nulls.
+    ``turn`` orders the records of one conversation, and is null if ``records`` has no such column.
     """
-    known = sorted({path for layout in layouts for path in layout.paths})
-    offered = sorted(set(_field_paths(records.schema)) & set(known))
-    fields = {path: _field(path, path in offered) for path in known}
-    names = {each: layout.name for layout in reversed(layouts) for each in layout.fingerprints()}
-
-    filled = [F.when(_is_filled(path, fields[path]), path) for path in offered]
-    of_table, of_row = fingerprint(offered), F.sha2(F.concat_ws("\n", *filled), 256)
-    selected = F.lit(of_table) if of_table in names else of_row
-    layout = _constant_map(names)[selected]
-    turns = F.coalesce(*[F.when(layout == each.name, _turns_of(each, fields)) for each in layouts])
+    offered = set(_field_paths(records.schema))
+    fitting = [layout for layout in layouts if offered.issuperset(layout.required)]
+    fields = {path: _field(path, path in offered) for layout in fitting for path in layout.paths}
+
+    def matched(layout: Layout) -> Column:
+        filled = [F.when(_is_filled(path, fields[path]), path) for path in layout.required]
+        return F.when(F.sha2(F.concat_ws("\n", *filled), 256) == layout.fingerprint, layout.fingerprint)
+
+    is_one_kind = fitting and offered.intersection(*(layout.required for layout in fitting))
+    selected = F.coalesce(*map(matched, fitting), F.lit(fitting[0].fingerprint if is_one_kind else None).cast("string"))
+    fingerprint = F.col("fingerprint")
+    name = _constant_map({layout.fingerprint: layout.name for layout in reversed(fitting)})[fingerprint]
+    mappings = [F.when(fingerprint == layout.fingerprint, _turns_of(layout, fields)) for layout in fitting]
+    turns = F.coalesce(*mappings, F.lit(None).cast(_TURNS))
     turn = F.col("turn") if "turn" in records.columns else F.lit(None).cast("long")
-    return records.select(
-        "conv_id", turn.alias("turn"), selected.alias("fingerprint"), layout.alias("layout"), turns.alias("turns")
+    return records.withColumn("fingerprint", selected).select(
+        "conv_id", turn.alias("turn"), fingerprint, name.alias("layout"), turns.alias("turns")
     )
 
 
