@@ -5,7 +5,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import bpe, chat, chat_layouts, embeddings, minhash, mixing, quality, repeats, sharding, toxicity, urls
+from tallyflow.llm import (
+    bpe,
+    chat,
+    chat_layouts,
+    embeddings,
+    minhash,
+    mixing,
+    quality,
+    repeats,
+    sharding,
+    toxicity,
+    urls,
+)
 from tallyflow.llm.columns import or_empty, word_count
 from tallyflow.sources.tables import table_path
 from tallyflow.storage import materialize

@@ -32,7 +32,7 @@ class Mix:
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: the values of ``cycle`` in turn, by code point and with the null source last."""
+    """A ``weight`` for each ``source``: the values of ``cycle`` in turn, by code point, the null source last."""
     sources = materialize(docs.select("source", F.isnull("source").alias("unnamed")).distinct())
     numbered = ordered_window(sources, [], ["unnamed", "source"], number=running_count())
     turn = ((F.col("number") - 1) % len(cycle)).cast("int")

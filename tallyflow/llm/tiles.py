@@ -61,7 +61,7 @@ def compare_in_tiles(
 
 
 def _bucket_shapes(members: DataFrame, block_rows: int) -> DataFrame:
-    """For each bucket of several groups: the ``largest``, the ``blocks`` in all, and the ``outer_blocks`` of the rest."""
+    """Per bucket of several groups: the ``largest``, the ``blocks`` in all, and the ``outer_blocks`` of the rest."""
     sizes = (
         members.groupBy("bucket", "group")
         .count()
