@@ -6,7 +6,8 @@ name counts. No value makes the job fail.
 
 Most messages are parsed exactly once. ``from_json`` flags the rest but does not say whether the text is
 cut short or merely holds a wrong type, and what it salvages can be stale or incomplete, so only the flagged
-messages are read again, field by field.
+messages are read again, with every field as text. Text alone does not tell "1" from 1, so a copy of the message
+in which strings and numbers are *tagged* with a first letter is read alongside.
 """
 
 from collections.abc import Iterable
@@ -18,14 +19,20 @@ from tallyflow import schemas
 
 _FLAW = "_flaw"
 
-# For each type other than text, the JSON values that it takes, as a SQL condition on a variant.
+_STRING_TAG, _NUMBER_TAG = "s", "n"
+
+# Each pattern goes on from its last match, over anything else, to the next token that it tags.
+_STRING = r"""(?:"(?:[^"\\]|\\.)*+"|\x27(?:[^\x27\\]|\\.)*+\x27)"""
+_NEXT_STRING = rf"""(?s)\G([^"\x27]*+(["\x27]))((?:(?!\2)[^\\]|\\.)*+\2)"""
+_NEXT_NUMBER = rf"""(?s)\G((?:[^-+\w"\x27]|{_STRING}|true|false|null)*+)([-+.\w]++)"""
+# Spark writes a number that is not finite into a text field as one of these, with the quotes.
+_QUOTED_NUMBERS = """('"NaN"', '"Infinity"', '"-Infinity"')"""
+
+# For each type other than text, the tagged values that it takes, with what to cast as the first group.
 _ACCEPTS = {
-    schemas.BOOLEAN: "schema_of_variant({0}) = 'BOOLEAN'",
-    schemas.INT: "schema_of_variant({0}) = 'BIGINT'",
-    schemas.DOUBLE: (
-        "schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN')"
-        " OR try_cast({0} AS string) IN ('NaN', 'Infinity', '-Infinity')"
-    ),
+    schemas.BOOLEAN: r"\A(true|false)\z",
+    schemas.INT: rf"\A{_NUMBER_TAG}(-?\d+)\z",
+    schemas.DOUBLE: rf"\A(?:{_NUMBER_TAG}|{_STRING_TAG}(?=(?:NaN|-?Infinity)\z))(.+)",
 }
 
 
@@ -36,7 +43,7 @@ def parse(messages: DataFrame, fields: Iterable[str] | None = None) -> DataFrame
     skips over the others.
     """
     schema = schemas.DOCUMENT if fields is None else schemas.subset(schemas.DOCUMENT, fields)
-    # from_json also takes "+INF", "-INF" and "+Infinity" for a double, without raising its flag.
+    # Without raising its flag, from_json takes "+INF" for a double and misspells 1e999 as text.
     doubtful = " OR ".join([_is_flawed("_quick"), *_infinity_tests(schema, "_quick")])
     document = _let("_quick", _read_flagged(schema), f"IF({doubtful}, {_read_carefully(schema)}, _quick)")
     # Filters are not pushed through a generator. Without it, each would carry off its own copy of the parse.
@@ -66,70 +73,57 @@ def _is_flawed(flagged: str) -> str:
 
 def _read_carefully(schema: T.StructType) -> str:
     """SQL for the same struct with each field checked by itself. Only a value without a document is flagged."""
+    strings_tagged = f"regexp_replace(string(value), r'{_NEXT_STRING}', '$1{_STRING_TAG}$3')"
+    tagged = f"""regexp_replace({strings_tagged}, r'{_NEXT_NUMBER}', '$1"{_NUMBER_TAG}$2"')"""
     broken = _is_flawed("_texts")
-    loose = f"IF({broken}, NULL, from_json(string(value), '{_loosened(schema).simpleString()}'))"
-    document = f"struct({_checked_fields(schema, '_loose', '_texts')}, IF({broken}, 'broken', NULL) AS {_FLAW})"
-    return _let("_texts", _read_flagged(_all_text(schema)), _let("_loose", loose, document))
+    tags = f"IF({broken}, NULL, {_read_texts(schema, tagged, _STRING_TAG)})"
+    document = f"struct({_checked_fields(schema, '_texts', '_tags')}, IF({broken}, 'broken', NULL) AS {_FLAW})"
+    return _let("_texts", _read_flagged(_all_text(schema)), _let("_tags", tags, document))
 
 
 def _infinity_tests(data_type: T.DataType, path: str, in_list: bool = False) -> list[str]:
-    """For each double at or under ``path``, SQL that says whether it is infinite."""
+    """For each double or text at or under ``path``, SQL that says whether it may stem from such a number."""
     if isinstance(data_type, T.StructType):
         per_field = (_infinity_tests(field.dataType, f"{path}.{field.name}", in_list) for field in data_type)
         return [test for tests in per_field for test in tests]
     if isinstance(data_type, T.ArrayType):
         return _infinity_tests(data_type.elementType, path, in_list=True)
-    if data_type != schemas.DOUBLE:
+    if data_type not in (schemas.DOUBLE, schemas.STRING):
         return []
-    if in_list:
-        return [f"array_contains({path}, double('{infinity}'))" for infinity in ("inf", "-inf")]
-    return [f"abs({path}) = double('inf')"]
+    suspect = _QUOTED_NUMBERS if data_type == schemas.STRING else "(double('inf'), double('-inf'))"
+    return [f"arrays_overlap({path}, array{suspect})" if in_list else f"{path} IN {suspect}"]
 
 
-def _all_text(schema: T.StructType) -> T.StructType:
+def _all_text(schema: T.StructType, prefix: str = "") -> T.StructType:
     """Text takes any JSON value, so under this schema only broken syntax raises the flag."""
-    return schemas.struct(**dict.fromkeys(schema.names, schemas.STRING))
+    return schemas.struct(**{prefix + name: schemas.STRING for name in schema.names})
 
 
-def _loosened(data_type: T.DataType) -> T.DataType:
-    """The type under which each value keeps its own JSON type, and each list element its JSON text."""
-    if isinstance(data_type, T.StructType):
-        return schemas.struct(**{field.name: _loosened(field.dataType) for field in data_type})
-    if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(schemas.STRING)
-    return T.VariantType() if data_type in _ACCEPTS else data_type
+def _read_texts(schema: T.StructType, json: str, prefix: str = "") -> str:
+    return f"from_json({json}, '{_all_text(schema, prefix).simpleString()}')"
 
 
-def _checked_fields(schema: T.StructType, loose: str, texts: str | None = None) -> str:
-    """SQL for a struct's declared fields, from its loosened form and, if it nests, the JSON texts of its fields."""
-    return ", ".join(
-        f"{_checked_value(field.dataType, f'{loose}.{field.name}', f'{texts}.{field.name}')} AS {field.name}"
+def _checked_fields(schema: T.StructType, texts: str, tags: str) -> str:
+    """SQL for a struct's declared fields, from their texts and their tagged texts. Names are strings, so are tagged."""
+    values = {
+        field.name: _checked_value(field.dataType, f"{texts}.{field.name}", f"{tags}.{_STRING_TAG}{field.name}")
         for field in schema
-    )
-
-
-def _checked_struct(schema: T.StructType, loose: str) -> str:
-    return f"CASE WHEN {loose} IS NOT NULL THEN struct({_checked_fields(schema, loose)}) END"
+    }
+    return ", ".join(f"{value} AS {name}" for name, value in values.items())
 
 
-def _checked_value(data_type: T.DataType, loose: str, text: str) -> str:
-    """SQL for one field: its value if the JSON type fits, otherwise null."""
+def _checked_value(data_type: T.DataType, text: str, tagged: str) -> str:
+    """SQL for one field or list element: its value if the JSON type fits, otherwise null."""
     if isinstance(data_type, T.StructType):
-        return f"CASE WHEN startswith({text}, '{{') THEN {_checked_struct(data_type, loose)} END"
+        both = f"struct({_read_texts(data_type, text)} AS texts, {_read_texts(data_type, tagged, _STRING_TAG)} AS tags)"
+        fields = _checked_fields(data_type, "_inner.texts", "_inner.tags")
+        return f"CASE WHEN startswith({tagged}, '{{') THEN {_let('_inner', both, f'struct({fields})')} END"
     if isinstance(data_type, T.ArrayType):
-        return f"CASE WHEN startswith({text}, '[') THEN {_checked_list(data_type.elementType, loose, text)} END"
+        lists = ", ".join(f"from_json({json}, 'array<string>')" for json in (text, tagged))
+        element = _checked_value(data_type.elementType, "_text", "_tagged")
+        return f"CASE WHEN startswith({tagged}, '[') THEN zip_with({lists}, (_text, _tagged) -> {element}) END"
     if data_type in _ACCEPTS:
-        fits = _ACCEPTS[data_type].format(loose)
-        return f"CASE WHEN {fits} THEN try_cast({loose} AS {data_type.simpleString()}) END"
-    return loose
-
-
-def _checked_list(element: T.StructType, element_texts: str, list_text: str) -> str:
-    """SQL for a list of structs. An element that is no object is null, even a string that spells one."""
-    loose_elements = f"""zip_with(
-        {element_texts},
-        coalesce(from_json({list_text}, 'array<variant>'), array()),
-        (_text, _value) -> CASE WHEN startswith(_text, '{{') AND schema_of_variant(_value) IS DISTINCT FROM 'STRING'
-                                THEN from_json(_text, '{_loosened(element).simpleString()}') END
-    )"""
-    return f"transform({loose_elements}, _element -> {_checked_struct(element, '_element')})"
+        accepted = f"nullif(regexp_extract({tagged}, r'{_ACCEPTS[data_type]}'), '')"
+        return f"try_cast({accepted} AS {data_type.simpleString()})"
+    misspelt = f"startswith({tagged}, '{_NUMBER_TAG}') AND {text} RLIKE 'NaN|Infinity'"
+    return f"CASE WHEN {misspelt} THEN substr({tagged}, 2) WHEN {tagged} IS NOT NULL THEN {text} END"

@@ -28,6 +28,7 @@ UNREADABLE = {
     "a string that spells a document": json.dumps(WHOLE),
     "cut in a name": WHOLE[:40],
     "cut in the items": WHOLE[: WHOLE.index("unit_price")],
+    "cut in a text": WHOLE[: WHOLE.index("Example")],
     "cut before the last brace": WHOLE[:-1],
     "cut after a wrong type": '{"amount": "oops", "currency": "US',
     "a comma too many": '{"amount": 1,}',
@@ -52,6 +53,27 @@ READABLE = {
         '{"transaction_items": [{"quantity": 1, "quantity": 2}, {"quantity": 1, "quantity": "x"}]}',
         {"transaction_items": [NO_ITEM | {"quantity": 2}, NO_ITEM]},
     ),
+    "a name repeated inside a wrong type": (
+        '{"amount": {"x": {"a": 1, "a": 2}}, "currency": "USD", "transaction_items": [{"quantity": 1}]}',
+        {"currency": "USD", "transaction_items": [NO_ITEM | {"quantity": 1}]},
+    ),
+    "a string that spells an item beside a repeated name": (
+        r'{"transaction_items": ["{\"quantity\":7}", {"quantity": 1, "quantity": 2}]}',
+        {"transaction_items": [None, NO_ITEM | {"quantity": 2}]},
+    ),
+    "text takes a number beyond the double range as written": (
+        r'{"currency": 1e999, "location": "\"Infinity\"", "amount": -1e999, "shipping_info": {"address": -2E+400}}',
+        {
+            "currency": "1e999",
+            "location": '"Infinity"',
+            "amount": -INFINITY,
+            "shipping_info": NO_SHIPPING | {"address": "-2E+400"},
+        },
+    ),
+    "quotes, escapes and a long text beside a wrong type": (
+        json.dumps({"amount": "1", "location": 'it\'s "1" \\' * 9999, "balance_after_transaction": 2}) + ' \\"' * 9999,
+        {"location": 'it\'s "1" \\' * 9999, "balance_after_transaction": 2.0},
+    ),
     "text takes any value": (
         '{"account_number": 123, "currency": true, "location": {"a": [1]}}',
         {"account_number": "123", "currency": "true", "location": '{"a":[1]}'},
