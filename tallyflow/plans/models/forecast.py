@@ -2,15 +2,15 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.schemas import MERCHANT_CATEGORIES
 from tallyflow.sources.tables import read_table
 from tallyflow.storage import materialize
 
-# The trend is fitted to at most this much history; older days say little about next month.
-_TREND_SPAN = timedelta(weeks=52)
+# All history is learnt from, but a day counts half for every so many days of its age.
+_HALF_LIFE_DAYS = 364
 
 
 def forecast_category_volume(
@@ -24,15 +24,17 @@ def forecast_category_volume(
     calendar = materialize(_daily_counts(read_table(spark, data_dir, "stored_transactions"), start, days))
     calendar = calendar.withColumns({"offset": F.datediff("day", F.lit(start)), "weekday": F.weekday("day")})
     history = calendar.where("offset < 0")
+    offset, count = F.col("offset").cast("double"), F.col("actual_count")
+    spread = _mean(offset * offset) - _mean(offset) ** 2
+    slope = F.when(F.count("*") > 1, F.try_divide(_mean(offset * count) - _mean(offset) * _mean(count), spread))
     trends = history.groupBy("merchant_category").agg(
-        F.regr_intercept("actual_count", "offset").alias("level"),
-        F.regr_slope("actual_count", "offset").alias("slope"),
+        (_mean(count) - slope * _mean(offset)).alias("level"), slope.alias("slope")
     )
-    trend = F.col("level") + F.col("slope") * F.col("offset")
+    trend = F.col("level") + F.col("slope") * offset
     factors = (
         history.join(trends, "merchant_category")
         .groupBy("weekday")
-        .agg(F.try_divide(F.sum("actual_count"), F.sum(trend)).alias("factor"))
+        .agg(F.try_divide(_mean(count), _mean(trend)).alias("factor"))
     )
     forecast = F.greatest(trend * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
     return (
@@ -44,6 +46,12 @@ def forecast_category_volume(
     )
 
 
+def _mean(value: Column) -> Column:
+    """Aggregate: the mean over days of the history, in which older ones weigh less."""
+    weight = F.pow(2.0, F.col("offset") / _HALF_LIFE_DAYS)
+    return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+
 def _daily_counts(stored: DataFrame, start: date, days: int) -> DataFrame:
     """Each category's actual_count on every day of the history and the forecast; 0 on days without transactions."""
     counts = materialize(
@@ -53,8 +61,7 @@ def _daily_counts(stored: DataFrame, start: date, days: int) -> DataFrame:
     )
     first_day = F.least(F.min("day"), F.lit(start))
     return (
-        counts.where(F.col("day") >= start - _TREND_SPAN)
-        .agg(F.sequence(first_day, F.lit(start + timedelta(days=days - 1))).alias("days"))
+        counts.agg(F.sequence(first_day, F.lit(start + timedelta(days=days - 1))).alias("days"))
         .select(F.explode("days").alias("day"))
         .withColumn("merchant_category", F.explode(F.lit(list(MERCHANT_CATEGORIES))))
         .join(counts, ["merchant_category", "day"], "left")

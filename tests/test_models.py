@@ -105,6 +105,18 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, many_samples)
     assert error <= 0.9 * sum(abs(recent_mean[category] - actual) for category, _, actual in days)
 
 
+def test_the_forecast_learns_from_history_of_any_age(spark, tmp_path):
+    start = date(2024, 11, 1)
+    steady = [stored(age, transaction_date=start - timedelta(days=age)) for age in range(1, 701)]
+    long_ago = [stored(1_000 + age, transaction_date=start - timedelta(days=age)) for age in range(561, 701)]
+    forecasts = [
+        forecast_category_volume(spark, write_tables(tmp_path / name, stored_transactions=rows), start, days=1)
+        for name, rows in (("steady", steady), ("falling", steady + long_ago))
+    ]
+    [level], [lower] = (values_of(each.where("merchant_category = 'Food'"), "forecast_count") for each in forecasts)
+    assert level == pytest.approx(1.0) and lower < 0.9
+
+
 def test_the_forecast_counts_what_happened_but_does_not_learn_from_it(spark, odd_tables, odd_dir, tmp_path):
     rush = [stored(1_000 + number, transaction_date=date(2024, 11, 1)) for number in range(50)]
     with_rush = write_tables(tmp_path, stored_transactions=odd_tables["stored_transactions"] + rush)
