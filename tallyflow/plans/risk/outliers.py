@@ -9,6 +9,7 @@ from tallyflow.sources.tables import read_table
 
 _LEDGER = ["account_number", "currency"]
 _LEDGER_DAY = [*_LEDGER, "transaction_date"]
+_ROUNDING_ERROR = 1e-12
 
 
 def unusual_amounts(spark: SparkSession, data_dir: str, min_history: int = 5, min_z_score: float = 3.0) -> DataFrame:
@@ -23,14 +24,16 @@ def unusual_amounts(spark: SparkSession, data_dir: str, min_history: int = 5, mi
     def z_score(amount: str) -> Column:
         return F.try_divide(F.col(amount) - F.col("history_mean"), "history_stddev")
 
+    # A score of exactly the limit must not get over it by a rounding error.
+    limit = min_z_score + _ROUNDING_ERROR
     # Only the few days whose highest amount stands out are joined back to their transactions.
     notable_days = _history_by_day(payments).where(
-        (F.col("history_count") >= min_history) & F.col("history_varies") & (z_score("highest") > min_z_score)
+        (F.col("history_count") >= min_history) & F.col("history_varies") & (z_score("highest") > limit)
     )
     return (
         join_on(payments, notable_days, _LEDGER_DAY)
         .withColumn("z_score", z_score("amount"))
-        .where(F.col("z_score") > min_z_score)
+        .where(F.col("z_score") > limit)
         .select("transaction_id", *_LEDGER, "amount", "history_count", "history_mean", "history_stddev", "z_score")
     )
 

@@ -1,10 +1,12 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyflow.operators import ordered
+from tests import by_hand
 from tests.builders import write_tables
 from tests.odd_tables import OddTables
 
@@ -70,6 +72,8 @@ def ahead(request, _running_ahead):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Gives the folder of the sample tables at a scale such as "sf0.01"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -86,3 +90,9 @@ def odd_dir(tmp_path_factory, odd_tables):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """``report(name, columns, **tables)`` gives those columns of the report's rows on the given tables, sorted."""
+    return partial(by_hand.report, spark, tmp_path)
