@@ -14,7 +14,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     unread_count says how many of a run's offsets the consumer has yet to pass over.
     """
-    runs = _offset_runs(read_table(spark, data_dir, "topic_messages"))
+    runs = materialize(_offset_runs(read_table(spark, data_dir, "topic_messages")))
     linked = ordered_window(runs, ["partition_id"], ["first"], before=previous_row("last"))
     gaps = with_positions(linked, _positions(spark, data_dir)).withColumns(
         {"first_missing": F.coalesce(F.col("before.last") + 1, "position"), "last_missing": F.col("first") - 1}

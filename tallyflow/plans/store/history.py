@@ -9,7 +9,7 @@ from tallyflow.functions.text import normalize
 from tallyflow.operators.ordered import collapse_runs
 from tallyflow.sinks.tables import publish
 from tallyflow.sources.tables import read_table
-from tallyflow.storage import new_folder
+from tallyflow.storage import materialize, new_folder
 
 
 def transaction_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def transaction_version_history(spark: SparkSession, data_dir: str) -> DataFrame
     content = sorted(set(schemas.TARGET.names) - {"transaction_id"})
     upserts = read_table(spark, data_dir, "summary_changes").drop("written_at").dropDuplicates(schemas.CHANGE_ORDER)
     changed = names_where({name: F.expr(f"{name} IS DISTINCT FROM before.{name}") for name in content})
-    return collapse_runs(upserts, ["transaction_id"], ["epoch_id"], content).select(
+    return collapse_runs(materialize(upserts), ["transaction_id"], ["epoch_id"], content).select(
         "transaction_id",
         F.col("run_no").cast("int").alias("version_no"),
         F.col("epoch_id").alias("from_epoch"),
