@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tallyflow import settings
-from tallyflow.consumer import Consumer, ConsumerSettings
+from tallyflow.consumer import LATE_ROWS, Consumer, ConsumerSettings
 from tallyflow.plans.catalog import JOBS, REPLAYS, REPORTS
 from tallyflow.plans.streams.replays import replay_into
 from tallyflow.producer import ProducerSettings, produce
@@ -49,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     consumer.set_defaults(command=_consume)
 
     exporter = commands.add_parser("export", help="copy what one of the consumer's outputs holds to plain Parquet")
-    exporter.add_argument("output", help="the output's name in the settings")
+    exporter.add_argument("output", help=f"the output's name in the settings, or {LATE_ROWS}")
     exporter.add_argument("output_dir", help="a folder that does not exist yet")
     exporter.add_argument("settings", nargs="+", help=_FILES_HELP)
     exporter.set_defaults(command=_export)
@@ -80,9 +80,12 @@ def _consume(arguments: argparse.Namespace) -> None:
 def _export(arguments: argparse.Namespace) -> None:
     properties, values = _load(arguments.settings)
     checked = ConsumerSettings.parse(values)
-    if arguments.output not in checked.outputs:
+    if arguments.output not in (*checked.outputs, LATE_ROWS):
         raise settings.SettingsError(f"outputs: there is no {arguments.output}")
-    Consumer(_session("export", properties), checked).jobs[arguments.output].read().write.parquet(arguments.output_dir)
+    consumer = Consumer(_session("export", properties), checked)
+    if (job := consumer.jobs.get(arguments.output, consumer.sequencer)) is None:
+        raise settings.SettingsError("outputs: none of them sets late rows aside")
+    job.read().write.parquet(arguments.output_dir)
 
 
 def _run(arguments: argparse.Namespace) -> None:

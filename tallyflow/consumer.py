@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tallyflow.operators.documents import as_landed_documents
+from tallyflow.operators.decode import decode
 from tallyflow.settings import SettingsError, arguments_for, build, check_keys, convert, expect_object
 from tallyflow.sources.streams import ArchiveSource, JsonLinesSource, KafkaSource, ParquetFolderSource, Source
-from tallyflow.streaming import accounts, activity, alerts, changes, landing, repeats, rollups, summaries
+from tallyflow.streaming import accounts, activity, alerts, changes, fraud, landing, repeats, rollups, summaries
 from tallyflow.streaming.job import StreamJob
+from tallyflow.streaming.sequencer import Sequencer
 
 logger = logging.getLogger(__name__)
 
@@ -29,11 +30,13 @@ SOURCES: dict[str, type[Source]] = {
 
 OUTPUTS: dict[str, type[StreamJob]] = {
     "table": summaries.TransactionTable,
+    "basket_table": summaries.BasketTable,
     "last_message_table": summaries.LastMessageTable,
     "json": summaries.SummaryRecords,
     "csv": summaries.SummaryCsv,
     "message_totals": summaries.MessageTotals,
     "quarantine": landing.Quarantine,
+    "archive": landing.TopicArchive,
     "decoded_messages": landing.DecodedMessages,
     "priced_items": landing.PricedItems,
     "category_totals": rollups.CategoryTotals,
@@ -52,8 +55,12 @@ OUTPUTS: dict[str, type[StreamJob]] = {
     "deposit_outflow_pairs": alerts.DepositOutflowPairs,
     "new_location_alerts": alerts.NewLocationAlerts,
     "anomaly_scores": alerts.AnomalyScores,
+    "fraud_rates": fraud.MerchantFraudRates,
 }
+# The name under which the sequencer runs, and under which the rows that it sets aside are read.
+LATE_ROWS = "late_rows"
 
+_SUPPLIED = ("spark", "checkpoint", "records")
 _POLL_SECONDS = 1
 
 
@@ -97,7 +104,7 @@ class ConsumerSettings:
             source=build(SOURCES[source_format], source, "source"),
             checkpoint_dir=convert(values["checkpoint_dir"], str, "checkpoint_dir"),
             outputs={
-                name: arguments_for(OUTPUTS[name], output, f"outputs.{name}", supplied=("spark", "checkpoint"))
+                name: arguments_for(OUTPUTS[name], output, f"outputs.{name}", supplied=_SUPPLIED)
                 for name, output in values["outputs"].items()
             },
         )
@@ -118,10 +125,22 @@ class Consumer:
     def __init__(self, spark: SparkSession, settings: ConsumerSettings):
         self.spark = spark
         self.settings = settings
+        source, folder = settings.source, settings.checkpoint_dir
         self.jobs = {
-            name: OUTPUTS[name](spark=spark, checkpoint=f"{settings.checkpoint_dir}/{name}", **arguments)
+            name: OUTPUTS[name](spark=spark, checkpoint=f"{folder}/{name}", records=source.records, **arguments)
             for name, arguments in settings.outputs.items()
         }
+        self.sequencer = None
+        if not isinstance(source, ArchiveSource) and any(map(self._is_fed_in_order, self.jobs.values())):
+            self.sequencer = Sequencer(
+                spark,
+                f"{folder}/source",
+                f"{folder}/{LATE_ROWS}",
+                min(job.interval for job in self.jobs.values()),
+                records=source.records,
+                max_disorder=source.max_disorder,
+                max_batch_rows=getattr(source, "max_batch_rows", None),
+            )
         self._last_reported: dict[str, int] = {}
 
     def run(self, until_caught_up: bool = False) -> None:
@@ -129,23 +148,40 @@ class Consumer:
 
         If an output fails, the others are stopped and ``OutputFailed`` is raised. Running again resumes them all.
         """
-        streams = {
-            in_order: self.settings.source.open(self.spark, f"{self.settings.checkpoint_dir}/source", in_order)
-            for in_order in {job.needs_order for job in self.jobs.values()}
-        }
+        streams: dict[bool, DataFrame] = {}
         running: dict[str, StreamingQuery] = {}
         try:
+            if self.sequencer:
+                running[LATE_ROWS] = _start(LATE_ROWS, self.sequencer, self._open(False), until_caught_up)
+                if until_caught_up:
+                    self._wait_for(running)
+                    self.sequencer.flush()
             for name, job in self.jobs.items():
-                stream = streams[job.needs_order]
-                if job.reads != self.settings.source.records:
-                    stream = as_landed_documents(stream)
+                if (in_order := self._is_fed_in_order(job)) not in streams:
+                    streams[in_order] = self._open(in_order)
+                stream = streams[in_order] if job.reads == job.records else decode(streams[in_order])
                 running[name] = _start(name, job, stream, until_caught_up)
-            while running:
-                running = {name: query for name, query in running.items() if not self._has_ended(name, query)}
+            self._wait_for(running)
         finally:
             for query in running.values():
                 query.stop()
 
+    def _is_fed_in_order(self, job: StreamJob) -> bool:
+        source = self.settings.source
+        if isinstance(source, ArchiveSource):
+            return job.needs_order
+        return job.needs_order and not job.takes_late_rows and source.max_disorder is not None
+
+    def _open(self, in_order: bool) -> DataFrame:
+        source, state_dir = self.settings.source, f"{self.settings.checkpoint_dir}/source"
+        if not in_order:
+            return source.open(self.spark, state_dir)
+        return self.sequencer.passed_on.stream() if self.sequencer else source.open(self.spark, state_dir, in_order)
+
+    def _wait_for(self, running: Mapping[str, StreamingQuery]) -> None:
+        while running:
+            running = {name: query for name, query in running.items() if not self._has_ended(name, query)}
+
     def _has_ended(self, name: str, query: StreamingQuery) -> bool:
         try:
             ended = query.awaitTermination(_POLL_SECONDS)

@@ -16,6 +16,7 @@ from tallyflow.functions.money import is_positive
 from tallyflow.functions.text import normalize
 from tallyflow.operators.joins import join_on
 from tallyflow.schemas import DOUBLE, LONG, STRING
+from tallyflow.storage import materialize
 
 # The habits that an account is watched for, and the columns that show them.
 HABITS = {"town": "location", "merchant": "merchant_name", "currency": "currency"}
@@ -25,7 +26,11 @@ SCORED_FIELDS = ("account_number", "location", "currency")
 _AMOUNT_NORM = schemas.struct(mean=DOUBLE, variance=DOUBLE)
 NORM_SCHEMAS = {
     "habits": schemas.struct(account_number=STRING, habit=STRING, value=STRING, uses=LONG),
-    "accounts": schemas.struct(schemas.struct(account_number=STRING, history_count=LONG, payments=LONG), _AMOUNT_NORM),
+    "accounts": schemas.struct(
+        schemas.struct(account_number=STRING, history_count=LONG, payments=LONG),
+        _AMOUNT_NORM,
+        **{f"{habit}_novelty": DOUBLE for habit in HABITS},
+    ),
     "everyone": _AMOUNT_NORM,
 }
 
@@ -50,7 +55,7 @@ class Norms:
     habits: DataFrame
     """How many uses each account has made of each value of each habit."""
     accounts: DataFrame
-    """Each account's number of transactions, and the number, mean and variance of its log amounts."""
+    """Each account's number of transactions, the number, mean and variance of its log amounts, and its novelties."""
     everyone: DataFrame
     """One row with the mean and variance of all log amounts."""
 
@@ -58,15 +63,13 @@ class Norms:
 def learn_norms(history: DataFrame) -> Norms:
     """What is usual for each account in the stored transactions."""
     history = history.where("account_number IS NOT NULL")
-    values = F.create_map(*[part for habit in HABITS for part in (F.lit(habit), _habit_value(habit))])
+    values = F.create_map(*[part for habit in HABITS for part in (F.lit(habit), habit_value(habit))])
     uses = history.select("account_number", F.explode_outer(values).alias("habit", "value")).where("value IS NOT NULL")
     amount_norm = named({"mean": F.avg(_log_amount()), "variance": F.var_pop(_log_amount())})
     counts = named({"history_count": F.count("*"), "payments": F.count(_log_amount())})
-    return Norms(
-        habits=uses.groupBy("account_number", "habit", "value").agg(F.count("*").alias("uses")),
-        accounts=history.groupBy("account_number").agg(*counts, *amount_norm),
-        everyone=history.agg(*amount_norm),
-    )
+    habits = materialize(uses.groupBy("account_number", "habit", "value").agg(F.count("*").alias("uses")))
+    accounts = history.groupBy("account_number").agg(*counts, *amount_norm)
+    return Norms(habits, accounts.join(_novelties(habits), "account_number", "left"), history.agg(*amount_norm))
 
 
 def score_anomalies(transactions: DataFrame, norms: Norms) -> DataFrame:
@@ -74,20 +77,19 @@ def score_anomalies(transactions: DataFrame, norms: Norms) -> DataFrame:
 
     The habits are read several times, so pass them as a written table.
     """
-    scored = transactions.select(*_IDENTITY.names, *[_habit_value(habit).alias(habit) for habit in HABITS])
+    scored = transactions.select(*_IDENTITY.names, *[habit_value(habit).alias(habit) for habit in HABITS])
     for habit in HABITS:
         familiar = norms.habits.where(F.col("habit") == habit).select(
             "account_number", F.col("value").alias(habit), F.col("uses").alias(f"{habit}_uses")
         )
         scored = join_on(scored, familiar, ["account_number", habit], "left")
 
-    profiles = norms.accounts.join(_novelties(norms.habits), "account_number", "left")
     surprises = {"amount": _amount_surprise(norms)} | {habit: _habit_surprise(habit) for habit in HABITS}
     greatest = F.greatest(
         *[F.struct(F.col(name).alias("size"), F.lit(reason).alias("reason")) for reason, name in _SURPRISES.items()]
     )
     return (
-        join_on(scored, profiles, ["account_number"], "left")
+        join_on(scored, norms.accounts, ["account_number"], "left")
         .fillna(0, ["history_count", "payments", *_AMOUNT_NORM.names])
         .withColumns({_SURPRISES[reason]: F.coalesce(surprise, F.lit(0.0)) for reason, surprise in surprises.items()})
         .withColumn("anomaly_score", F.expr(" + ".join(_SURPRISES.values())))
@@ -96,7 +98,8 @@ def score_anomalies(transactions: DataFrame, norms: Norms) -> DataFrame:
     )
 
 
-def _habit_value(habit: str) -> Column:
+def habit_value(habit: str) -> Column:
+    """A transaction's value for one of the ``HABITS``, or null if it shows none."""
     return F.nullif(normalize(HABITS[habit]), F.lit(""))
 
 

@@ -10,6 +10,8 @@ from tallyflow.functions.text import is_uuid, to_uuid
 from tallyflow.functions.times import strict_date
 from tallyflow.operators.decode import parse
 from tallyflow.operators.dedup import last_per_key
+from tallyflow.operators.summaries import summarize_last_versions
+from tallyflow.schemas import DETAILS
 
 QUARANTINED = schemas.struct(
     schemas.MESSAGE_ID,
@@ -53,11 +55,16 @@ def conform(summaries: DataFrame) -> DataFrame:
     has_key = is_uuid("transaction_id")
     verdict = {
         "outcome": F.when(has_key, ACCEPTED).otherwise(REJECTED),
-        "raw_details": F.when(~has_key, F.to_json(struct_of(schemas.DETAILS.names))),
+        "raw_details": F.when(~has_key, _raw_details()),
     }
     return summaries.withColumns(verdict | {name: convert(F.col(name)) for name, convert in TARGET_CONVERSIONS.items()})
 
 
+def table_rows(baskets: DataFrame) -> DataFrame:
+    """One conformed row per key, from messages' baskets: the summary that holds the key's last message."""
+    return conform(summarize_last_versions(baskets, F.coalesce(to_uuid("transaction_id"), _raw_details())))
+
+
 def keyed_rows(summaries: DataFrame) -> DataFrame:
     """One conformed row per key: of several summaries, the one that holds the last message wins whole."""
     return last_per_key(conform(summaries), ROW_KEY, schemas.MESSAGE_ORDER)
@@ -70,7 +77,7 @@ def accepted(conformed: DataFrame, *kept: str) -> DataFrame:
 
 def rejected(conformed: DataFrame) -> DataFrame:
     """The other rows, with their details as they came."""
-    details = F.from_json("raw_details", schemas.DETAILS)
+    details = F.from_json("raw_details", DETAILS)
     set_aside = conformed.where(F.col("outcome") == REJECTED).withColumn("details", details)
     return set_aside.select("details.*", *schemas.BASKET_TOTALS.names)
 
@@ -85,3 +92,9 @@ def first_failed_check() -> Column:
         .when(F.col("transaction_id").isNull(), "no_id")
         .when(~is_uuid("transaction_id"), "bad_id")
     )
+
+
+def _raw_details() -> Column:
+    # Adding zero turns -0.0, which is the same amount, into the same text.
+    fields = (f"{each.name} + 0 AS {each.name}" if each.dataType == schemas.DOUBLE else each.name for each in DETAILS)
+    return F.to_json(struct_of(fields))

@@ -21,8 +21,6 @@ PRICED_ITEM = schemas.struct(
     total_item_price=schemas.DOUBLE,
 )
 
-# The low bits of a doc_id that is made from a message hold its offset, and the high ones its partition.
-_OFFSET_BITS = 48
 _CLEANERS = {"amount": or_zero, "balance_after_transaction": or_zero, "transaction_date": strict_date}
 _SHIPPING_COLUMNS = {name: name for name in schemas.SHIPPING.names} | {"address": "shipping_address"}
 
@@ -48,12 +46,6 @@ def decode_transactions(messages: DataFrame, fields: list[str] | None = None) ->
     return transactions(decode(messages, fields and [*fields, "transaction_type", *COUNTED_FIELDS]))
 
 
-def as_landed_documents(messages: DataFrame) -> DataFrame:
-    """The readable messages in the shape of landed documents, with a doc_id that sorts as partition and offset do."""
-    doc_id = F.shiftleft("partition_id", _OFFSET_BITS).bitwiseXOR(F.col("log_offset"))
-    return decode(messages).withColumn("doc_id", doc_id).select(*schemas.LANDED_DOCUMENT.names)
-
-
 def shipping_columns() -> list[Column]:
     """The fields of shipping_info as columns, with address as shipping_address."""
     return [F.col(f"shipping_info.{field}").alias(name) for field, name in _SHIPPING_COLUMNS.items()]

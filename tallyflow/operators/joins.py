@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key filter has at most 2**22 words of 64 bits. That bounds its broadcast, however many keys go into it.
-_FILTER_WORD_BITS = 22
-
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal ``keys``, null being equal to null, and keep only the left side's copy of them.
@@ -19,19 +16,3 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {right_key}" for key, right_key in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
-
-
-def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``wanted``, for picking a batch's keys out of a far larger table.
-
-    The keys may be too many to broadcast, and a plain semi-join would then shuffle the whole table. So a Bloom
-    filter of bounded size is broadcast first, and only what passes it goes into the exact join.
-    ``wanted`` is read twice; materialize it first if it is costly to compute.
-    """
-    digest = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"shiftrightunsigned({digest}, {64 - _FILTER_WORD_BITS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (0, 6, 12)))
-    bloom_filter = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    candidates = rows.join(F.broadcast(bloom_filter), passes, "left_semi")
-    return join_on(candidates, wanted.select(*keys).distinct(), keys, "left_semi")

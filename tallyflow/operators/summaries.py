@@ -3,13 +3,12 @@
 Each document's items are first folded into one *basket*: its names already joined, its price in cents
 and its quantity. Only baskets are shuffled, never item rows.
 
-A key may have very many baskets, so batch jobs add them up in two steps. Consecutive *pages* of the key's
-order are sorted and joined in tasks of their own, and the task that finishes the key gets one ready piece of
-text per page, no more than the list that it returns.
+An account may have very many baskets, so they are added up in two steps. Consecutive *pages* of bounded length
+are joined in tasks of their own, and the task that finishes the account gets one ready piece of text per page,
+no more than the list that it returns.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +17,15 @@ from tallyflow import schemas
 from tallyflow.functions.columns import named, struct_of
 from tallyflow.functions.items import basket_cents, basket_quantity, joined_product_names
 from tallyflow.functions.money import from_cents
-from tallyflow.functions.times import time_slot
-from tallyflow.operators.dedup import first_per_key, without_duplicates
+from tallyflow.operators.dedup import without_duplicates
 from tallyflow.operators.documents import flatten_shipping
+from tallyflow.operators.ordered import ordered_window, running_sum
+from tallyflow.storage import materialize
 
 BASKET = schemas.struct(names=schemas.STRING, cents=schemas.DOUBLE, quantity=schemas.LONG)
+MESSAGE_BASKET = schemas.struct(schemas.subset(schemas.MESSAGE, schemas.MESSAGE_ORDER), schemas.DETAILS, BASKET)
+PAGE_CHARS = 2**20
 
-_PAGE_LENGTH = timedelta(minutes=10)
 # These details are grouped by as one struct, which Spark copies in one piece. The id stays apart to lead the sort,
 # and so do the doubles, for whose sake Spark would rebuild the struct.
 _PACKED = [field.name for field in schemas.DETAILS[1:] if field.dataType != schemas.DOUBLE]
@@ -46,6 +47,10 @@ def basket_totals() -> list[Column]:
     )
 
 
+def published(baskets: DataFrame) -> DataFrame:
+    return baskets.select("*", *basket_totals()).drop(*BASKET.names)
+
+
 def add_baskets(baskets: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One basket per key, with the names joined by ``order``; the order columns are those of the key's last row.
 
@@ -64,59 +69,79 @@ def add_baskets(baskets: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     )
 
 
-def pages_by_arrival(baskets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Messages' baskets added up into one page per key and few minutes of arrival."""
-    paged = baskets.withColumn("page", time_slot("received_at", _PAGE_LENGTH))
-    return add_baskets(paged, [*keys, "page"], schemas.MESSAGE_ORDER)
+def page_baskets(baskets: DataFrame, keys: Sequence[str], order: Sequence[str], page_chars: int) -> DataFrame:
+    """Each key's baskets added up by ``page``, of which none exceeds ``page_chars`` by more than its last basket.
+
+    A basket's page is the length of the text before it, divided by ``page_chars``. ``baskets`` is read more than once.
+    """
+    length = F.coalesce(F.length("names") + 1, F.lit(0))
+    placed = ordered_window(baskets, keys, order, text_end=running_sum(length))
+    paged = placed.withColumn("page", F.floor((F.col("text_end") - length) / page_chars))
+    return add_baskets(paged, [*keys, "page"], order).drop(*order)
+
+
+def message_baskets(transactions: DataFrame, *kept: str) -> DataFrame:
+    """Each message's details and basket, beside the columns ``kept``."""
+    flat = flatten_shipping(transactions).select("*", *basket())
+    return flat.selectExpr(*kept, *schemas.DETAILS.names, *BASKET.names)
 
 
 def summarize_messages(transactions: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One summary per message, named by the ``identity`` columns. Needs no shuffle and, on a stream, no state."""
-    return _published(_with_baskets(transactions, *identity))
+    return published(message_baskets(transactions, *identity))
 
 
-def summarize_transactions(
-    transactions: DataFrame, same_message: str | None = None, apart_by: Sequence[str] = ()
-) -> DataFrame:
-    """One summary per distinct set of details and of any columns ``apart_by``, with the arrival of its last message.
+def summarize_transactions(transactions: DataFrame) -> DataFrame:
+    """One summary per distinct set of details, with the arrival of its last message.
 
-    Messages that agree in all details add up, so one sent twice counts twice. In a batch, name a column by which
-    the ``same_message`` is recognised, and only its first delivery counts. On a stream this is a single
-    aggregation for update mode, since Spark allows only one there.
+    Messages that agree in all details add up, so one sent twice counts twice. This is a single aggregation,
+    and so also serves a stream in update mode.
     """
     details, order = schemas.DETAILS.names, schemas.MESSAGE_ORDER
-    keys = [*[name for name in details if name not in _PACKED], "packed", *apart_by]
-    recognised_by = [same_message] if same_message else []
-    baskets = _with_baskets(transactions, *recognised_by, *apart_by, *order)
-    baskets = baskets.withColumn("packed", struct_of(_PACKED)).drop(*_PACKED)
-    if same_message:
-        baskets = first_per_key(baskets, recognised_by, order)
-    pages = baskets if baskets.isStreaming else pages_by_arrival(baskets, keys)
+    keys = [*[name for name in details if name not in _PACKED], "packed"]
+    baskets = message_baskets(transactions, *order).withColumn("packed", struct_of(_PACKED)).drop(*_PACKED)
     unpacked = [f"packed.{name}" if name in _PACKED else name for name in details]
-    return _published(add_baskets(pages, keys, order).selectExpr(*unpacked, *apart_by, *order, *BASKET.names))
+    return published(add_baskets(baskets, keys, order).selectExpr(*unpacked, *order, *BASKET.names))
 
 
-def summarize_accounts(transactions: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
-    """Each account's products by date and transaction id, with its totals. Repeated deliveries count once."""
-    order = ["transaction_date", "transaction_id", *arrival_order]
-    return _published(add_baskets(_account_pages(transactions, arrival_order), ["account_number"], order)).drop(*order)
+def summarize_last_versions(baskets: DataFrame, key: Column) -> DataFrame:
+    """For each ``key`` among messages' baskets, just the summary that holds its last message, in one aggregation.
 
-
-def summarize_account_pages(transactions: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
-    """The same in pieces: one per account, date and ``page``, which is the first character of the transaction id."""
-    return _published(_account_pages(transactions, arrival_order)).drop("transaction_id", *arrival_order)
+    A key gathers its baskets, each marked with a hash of its details, and adds up those that agree with the last.
+    The result does not depend on the order in which a stream brings them.
+    """
+    details, places = schemas.DETAILS.names, ", ".join(schemas.MESSAGE_ORDER)
+    # The hash passes over nulls, so it is also told where they are.
+    version = F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in details)})")
+    totals = [
+        f"aggregate(parts.{name}, CAST(NULL AS {kind}), (total, part) -> coalesce(total + part, total, part)) AS {name}"
+        for name, kind in (("cents", "DOUBLE"), ("quantity", "BIGINT"))
+    ]
+    return published(
+        baskets.withColumn("version", version)
+        .groupBy(key.alias("key"))
+        .agg(
+            F.expr(f"max_by(struct({', '.join(details)}, {places}, version), struct({places})) AS last"),
+            F.expr(f"collect_list(struct({places}, version, names, cents, quantity)) AS parts"),
+        )
+        .selectExpr("last.*", "sort_array(filter(parts, part -> part.version = last.version)) AS parts")
+        .selectExpr(*details, *schemas.MESSAGE_ORDER, "array_join(parts.names, ',') AS names", *totals)
+    )
 
 
-def _account_pages(transactions: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
-    baskets = without_duplicates(transactions, arrival_order, "account_number", *basket())
-    paged = baskets.withColumn("page", F.substring("transaction_id", 1, 1))
-    return add_baskets(paged, ["account_number", "transaction_date", "page"], ["transaction_id", *arrival_order])
+def summarize_accounts(transactions: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
+    """Each account's products by date and transaction id, with its totals. Repeated deliveries count once."""
+    pages = _account_pages(transactions, arrival_order, PAGE_CHARS)
+    return published(add_baskets(pages, ["account_number"], ["page"])).drop("page")
 
 
-def _with_baskets(transactions: DataFrame, *kept: str) -> DataFrame:
-    flat = flatten_shipping(transactions).select("*", *basket())
-    return flat.selectExpr(*kept, *schemas.DETAILS.names, *BASKET.names)
+def summarize_account_pages(transactions: DataFrame, arrival_order: Sequence[str], page_chars: int) -> DataFrame:
+    """The same in pieces of about ``page_chars``: one per account and ``page``, by which they join up."""
+    return published(_account_pages(transactions, arrival_order, page_chars))
 
 
-def _published(baskets: DataFrame) -> DataFrame:
-    return baskets.select("*", *basket_totals()).drop(*BASKET.names)
+def _account_pages(transactions: DataFrame, arrival_order: Sequence[str], page_chars: int) -> DataFrame:
+    order = ["transaction_date", "transaction_id", *arrival_order]
+    distinct = without_duplicates(transactions, arrival_order, "account_number", *basket())
+    baskets = materialize(distinct.select("account_number", *order, *BASKET.names))
+    return page_baskets(baskets, ["account_number"], order, page_chars)

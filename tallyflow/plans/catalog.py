@@ -122,6 +122,8 @@ REPLAYS = _by_name(
     replays.stream_deposit_outflow_pairs,
     replays.stream_new_location_alerts,
     replays.stream_anomaly_scores,
+    replays.stream_merchant_fraud_rates,
+    replays.stream_archive_topic,
 )
 
 JOBS = REPORTS | LOADS | REPLAYS

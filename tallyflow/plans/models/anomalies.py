@@ -1,7 +1,5 @@
 """Scoring the topic's transactions against their accounts' stored history."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators.anomalies import SCORED_FIELDS, learn_norms, score_anomalies
@@ -9,7 +7,6 @@ from tallyflow.operators.dedup import without_duplicates
 from tallyflow.operators.documents import decode_transactions
 from tallyflow.schemas import DUPLICATE_KEY, MESSAGE_ORDER
 from tallyflow.sources.tables import read_messages, read_table
-from tallyflow.storage import materialize
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,4 +17,4 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     live = decode_transactions(read_messages(spark, data_dir), [*DUPLICATE_KEY, *SCORED_FIELDS])
     norms = learn_norms(read_table(spark, data_dir, "stored_transactions"))
     distinct = without_duplicates(live, MESSAGE_ORDER, *SCORED_FIELDS)
-    return score_anomalies(distinct, replace(norms, habits=materialize(norms.habits)))
+    return score_anomalies(distinct, norms)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow.operators import conform
-from tallyflow.operators.dedup import last_per_key, with_digest
+from tallyflow.operators.dedup import first_per_key, last_per_key, with_digest
 from tallyflow.operators.documents import decode_transactions
-from tallyflow.operators.summaries import summarize_transactions
+from tallyflow.operators.summaries import message_baskets
+from tallyflow.schemas import MESSAGE_ORDER
 from tallyflow.sinks.tables import SnapshotTable
 from tallyflow.sources.tables import read_messages, read_table
-from tallyflow.storage import new_folder
+from tallyflow.storage import materialize, new_folder
 
 MERGED = schemas.struct(conform.CONFORMED, merge_action=schemas.STRING)
 
@@ -22,23 +23,24 @@ def backfill_merge_into_store(spark: SparkSession, data_dir: str, output_dir: st
     are set aside, in a folder of their own within the same commit.
     """
     received = decode_transactions(with_digest(read_messages(spark, data_dir)))
-    incoming = conform.conform(summarize_transactions(received, same_message="digest"))
+    first_deliveries = first_per_key(message_baskets(received, "digest", *MESSAGE_ORDER), ["digest"], MESSAGE_ORDER)
+    incoming = materialize(conform.table_rows(first_deliveries))
     table = SnapshotTable(spark, output_dir or new_folder(spark, "backfill"), MERGED, partition_by=["outcome"])
     table.replace(merge_rows(read_table(spark, data_dir, "stored_transactions"), incoming))
     return conform.accepted(table.read(), "merge_action")
 
 
 def merge_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per key of ``stored`` and the conformed ``incoming`` summaries, with its merge_action.
+    """The conformed ``incoming`` rows and the ``stored`` ones that they do not replace, each with its merge_action.
 
-    A stored row has no arrival and so yields to any incoming one. One shuffle thus settles both which of
-    an id's summaries counts and what it replaces.
+    Nothing is aggregated, and each side meets only the other's ids. ``incoming`` is read twice; pass it materialized,
+    which also lets Spark broadcast its ids if they are few, so that the stored rows need not move at all.
     """
-    kept = stored.select(*schemas.TARGET.names).withColumn("outcome", F.lit(conform.ACCEPTED))
-    candidates = incoming.unionByName(kept, allowMissingColumns=True)
-    is_stored = F.col("received_at").isNull()
-    action = F.when(F.bool_and(is_stored), "kept").when(F.bool_or(is_stored), "updated").otherwise("inserted")
-    return last_per_key(candidates, conform.ROW_KEY, schemas.MESSAGE_ORDER, merge_action=action)
+    kept = stored.select(*schemas.TARGET.names).join(incoming.select("transaction_id"), "transaction_id", "left_anti")
+    stored_ids = stored.select("transaction_id", F.lit("updated").alias("merge_action"))
+    changed = incoming.join(stored_ids, "transaction_id", "left").fillna({"merge_action": "inserted"})
+    marks = {"outcome": F.lit(conform.ACCEPTED), "merge_action": F.lit("kept")}
+    return changed.unionByName(kept.withColumns(marks), allowMissingColumns=True)
 
 
 class CompactedTable:

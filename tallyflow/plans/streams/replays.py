@@ -5,7 +5,6 @@ and ``max_batch_rows``. For a live source, name the same outputs in the consumer
 """
 
 from collections.abc import Mapping
-from datetime import timedelta
 from functools import reduce
 from typing import Any
 
@@ -52,8 +51,8 @@ def stream_upsert_transactions(spark: SparkSession, data_dir: str, **options: An
 
 
 def stream_upsert_bounded_state(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
-    """The consumer with bounded state: a message adds up only with those of its own day and the day before."""
-    return _replayed(spark, data_dir, "table", options, remember=timedelta(days=1))
+    """The consumer whose state never grows: it stores each message's basket, and adds them up on reading."""
+    return _replayed(spark, data_dir, "basket_table", options)
 
 
 def stream_upsert_last_message(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
@@ -94,6 +93,13 @@ def resume_from_saved_offsets(spark: SparkSession, data_dir: str, **options: Any
     return _replayed(spark, data_dir, "message_totals", {"saved_offsets": saved_offsets, **options})
 
 
+def stream_archive_topic(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """Archive every raw message by arrival day and compact the files; return the manifest of what they hold."""
+    job = replay_into(spark, data_dir, {"archive": {}}, **options).jobs["archive"]
+    job.archive.compact(job.archive.folders())
+    return job.write_manifest()
+
+
 def stream_decoded_messages(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Land each readable message as a typed, nested document as it arrives."""
     return _replayed(spark, data_dir, "decoded_messages", options)
@@ -150,7 +156,7 @@ def stream_running_total(spark: SparkSession, data_dir: str, **options: Any) ->
 
 
 def stream_topic_running_total(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
-    """Emit each account's running total straight from the topic; a doc_id holds the message's partition and offset."""
+    """Emit each account's running total straight from the topic, under each message's partition and offset."""
     return _replayed(spark, data_dir, "running_totals", {"records": "messages", **options})
 
 
@@ -190,6 +196,11 @@ def stream_new_location_alerts(spark: SparkSession, data_dir: str, **options: An
     return _replayed(spark, data_dir, "new_location_alerts", options, history=history)
 
 
+def stream_merchant_fraud_rates(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """Keep each merchant's fraud rate and losses current as transactions and verdicts arrive or are overturned."""
+    return _replayed(spark, data_dir, "fraud_rates", options, reports=table_path(data_dir, "fraud_reports"))
+
+
 def stream_anomaly_scores(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Score each transaction for fraud review as it arrives, against its account's stored history."""
     return _replayed(spark, data_dir, "anomaly_scores", options, history=table_path(data_dir, "stored_transactions"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.operators.dedup import first_per_key
 from tallyflow.operators.documents import decode_transactions, transactions
 from tallyflow.operators.summaries import (
+    PAGE_CHARS,
     summarize_account_pages,
     summarize_accounts,
     summarize_messages,
@@ -38,6 +39,7 @@ def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_accounts(transactions(read_table(spark, data_dir, "transaction_docs")), DOCUMENT_ORDER)
 
 
-def account_summary_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account summary in several rows per account and day, for lists that outgrow the 2 GB of a single value."""
-    return summarize_account_pages(transactions(read_table(spark, data_dir, "transaction_docs")), DOCUMENT_ORDER)
+def account_summary_pages(spark: SparkSession, data_dir: str, page_chars: int = PAGE_CHARS) -> DataFrame:
+    """The account summary in pages of bounded length, for lists that outgrow the 2 GB of a single value."""
+    documents = read_table(spark, data_dir, "transaction_docs")
+    return summarize_account_pages(transactions(documents), DOCUMENT_ORDER, page_chars)

@@ -74,8 +74,11 @@ CHANGE = struct(STORED, epoch_id=LONG)
 
 MESSAGE_ID = struct(partition_id=LONG, log_offset=LONG)
 MESSAGE = struct(MESSAGE_ID, received_at=UTC_TIME, value=BINARY)
+# A message with all that the broker keeps of it.
+TOPIC_RECORD = struct(MESSAGE, topic=STRING, message_key=STRING)
 DECODED_MESSAGE = struct(MESSAGE_ID, struct(received_at=UTC_TIME), DOCUMENT)
-LANDED_DOCUMENT = struct(struct(doc_id=LONG, received_at=UTC_TIME), DOCUMENT)
+DOCUMENT_ID = struct(doc_id=LONG)
+LANDED_DOCUMENT = struct(DOCUMENT_ID, struct(received_at=UTC_TIME), DOCUMENT)
 SAVED_OFFSET = struct(partition_id=LONG, saved_at=UTC_TIME, next_offset=LONG, is_committed=BOOLEAN)
 
 OUTBOX_TRANSACTION = struct(PAYMENT, FLAGS, account_number=LONG, transaction_date=DATE)
@@ -83,11 +86,13 @@ OUTBOX_ITEM = struct(struct(transaction_id=STRING, line_no=INT), ITEM)
 OUTBOX_SHIPMENT = struct(struct(transaction_id=STRING), SHIPPING, estimated_delivery=DATE)
 
 FX_RATE = struct(rate_date=DATE, currency=STRING, published_at=UTC_TIME, usd_per_unit=DOUBLE)
+FRAUD_REPORT = struct(report_id=LONG, transaction_id=STRING, reported_at=UTC_TIME, verdict=STRING)
 
 # Total orders that decide what "first" and "last" mean for each kind of record.
 MESSAGE_ORDER = ("received_at", "partition_id", "log_offset")
 DOCUMENT_ORDER = ("received_at", "doc_id")
 CHANGE_ORDER = ("epoch_id", "transaction_id")
+REPORT_ORDER = ("reported_at", "report_id")
 LEDGER_ORDER = ("transaction_date", "written_at", "transaction_id")
 
 # Two deliveries are the same transaction when they agree in these cleaned fields.

@@ -68,6 +68,10 @@ class CommitLog:
                 live.append(commit)
         return live[::-1]
 
+    def latest(self) -> Commit | None:
+        """For the writer: the latest commit, if any."""
+        return next(reversed(self._known()), None)
+
     def before(self, label: str) -> list[Commit]:
         """For the writer: the live commits as they were before the write with this label, made or not."""
         return self._known()[:-1] if self.ends_with(label) else self._known()

@@ -16,14 +16,3 @@ class Connector:
     def write(self, rows: DataFrame) -> None:
         """Append ``rows``. In a store that inserts by primary key this is an upsert, and safe to repeat."""
         rows.write.format(self.format).options(**self.options).mode("append").save()
-
-
-def kafka_topic(servers: str, topic: str) -> Connector:
-    """A Kafka topic; it takes rows with a key and a value."""
-    return Connector("kafka", {"kafka.bootstrap.servers": servers, "topic": topic})
-
-
-def cassandra_table(host: str, keyspace: str, table: str) -> Connector:
-    """A Cassandra table; it takes rows with the table's columns."""
-    options = {"spark.cassandra.connection.host": host, "keyspace": keyspace, "table": table}
-    return Connector("org.apache.spark.sql.cassandra", options)

@@ -10,14 +10,15 @@ from dataclasses import KW_ONLY, dataclass
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow import schemas
 from tallyflow.operators.dedup import last_per_key
 from tallyflow.operators.frames import no_rows
-from tallyflow.operators.joins import join_on, rows_with_keys
+from tallyflow.operators.joins import join_on
+from tallyflow.operators.rollups import add_up
 from tallyflow.sinks.commits import DEFAULT_RETENTION, Commit, CommitLog, Save, commit_number
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -74,10 +75,8 @@ class Table:
         reader = self.spark.read.schema(schemas.struct(self.schema, commit=schemas.STRING))
         return reader.option("basePath", self._log.folder.path).parquet(*[commit.path for commit in commits])
 
-    def _contents(self, commits: Sequence[Commit], select: Transform | None = None) -> DataFrame:
+    def _contents(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._scan(commits)
-        if select and commits:
-            rows = select(rows)
         if len(commits) > 1:
             rows = self._combine(rows.withColumn("commit", commit_number()))
         return rows.selectExpr(*self.schema.names)
@@ -125,16 +124,22 @@ class KeyedTable(Table):
         """Insert ``rows``, at most one per key; each replaces its key's row whole, nulls included."""
         self._write(rows, label)
 
-    def lookup(self, wanted: DataFrame, before: str = "") -> DataFrame:
-        """The rows whose key occurs in ``wanted``. The table is scanned, but hardly any other rows are shuffled."""
-        return self._contents(self._commits(before), lambda rows: rows_with_keys(rows, wanted, self.keys))
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.keys, [*self.version, "commit"])
 
-    def keys_where(self, condition: Column, before: str = "") -> DataFrame:
-        """The keys whose row may meet ``condition``, found without a shuffle; a replaced row can add one too many."""
-        return self._scan(self._commits(before)).where(condition).select(*self.keys)
+
+@dataclass
+class TotalsTable(Table):
+    """A table with one row of totals per key, to which a write adds without having to read them."""
+
+    keys: Sequence[str]
+
+    def add(self, increments: DataFrame, label: str = "") -> None:
+        """Add the ``increments``, which may be negative, to their keys' rows, inserting those that are new."""
+        self._write(self._combine(increments), label)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.keys, [*self.version, "commit"])
+        return add_up(rows.select(*self.schema.names), self.keys)
 
 
 @dataclass
@@ -158,6 +163,10 @@ class SnapshotTable(Table):
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._write(rows, label)
 
+    def stream(self) -> DataFrame:
+        """The present snapshot as a stream that brings all of it in its first batch."""
+        return self.spark.readStream.schema(self.schema).parquet(self._commits()[-1].path)
+
     def _commits(self, before: str = "") -> list[Commit]:
         return super()._commits(before)[-1:]
 

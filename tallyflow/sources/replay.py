@@ -1,23 +1,13 @@
 """Replaying a finished Parquet table as a stream, in batches of limited size."""
 
-import logging
-import math
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyflow.sinks.commits import CommitLog
-from tallyflow.sources.tables import spread_single_file
+from tallyflow.sources.segments import SegmentFolder, batch_limit, files_per_batch
 from tallyflow.storage import Folder
 
-logger = logging.getLogger(__name__)
-
-DEFAULT_BATCH_ROWS_PER_CORE = 1_000_000
-_MIN_SEGMENT_ROWS = 10_000
-_SEGMENT_NAME = re.compile(r"/part-(\d+)-[^/]*c(\d+)\.[^/]*$")
-
 
 def replay(
     spark: SparkSession,
@@ -30,53 +20,27 @@ def replay(
 ) -> DataFrame:
     """Stream the rows that ``select`` keeps of the table at ``path``, in batches that follow one another by ``order``.
 
-    A table is read where it lies if it fits into one batch, or if no order is asked for and each of its files does.
-    Any other is first copied into segments under ``state_dir``. A stream knows its progress by file names,
-    so the choice made at the first start holds for good, even if the limit changes.
+    The rows are first sorted into segments under ``state_dir``, whatever their number. Only if no order is asked for
+    may the table's own files serve, provided that each fits into a batch. No batch ever exceeds the limit.
     """
-    limit = max_batch_rows or DEFAULT_BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = batch_limit(spark, max_batch_rows)
     table = spark.read.schema(schema).parquet(path)
-    reader = spark.readStream.schema(schema)
-    staging, read_in_place = CommitLog(spark, f"{state_dir}/segments"), Folder(spark, f"{state_dir}/read_in_place")
-
-    if not staging.live():
-        fits = select(table).count() <= limit
-        if not fits and not order:
-            batch_files = limit // _rows_in_largest_file(table)
-            fits = batch_files > 0
-            reader = reader.option("maxFilesPerTrigger", max(1, batch_files))
-        if fits or read_in_place.exists():
+    segments = SegmentFolder(spark, f"{state_dir}/segments", schema, order, limit)
+    if segments.is_empty():
+        read_in_place = Folder(spark, f"{state_dir}/read_in_place")
+        if not order and ((file_rows := _rows_in_largest_file(table)) <= limit or read_in_place.exists()):
             read_in_place.create()
-            stream = select(reader.parquet(_as_pattern(path)))
-            return spread_single_file(stream, path) if "value" in schema.names else stream
-        _write_segments(select(table), order, limit, staging)
-
-    segments = staging.live()[-1]
-    if not order or _date_in_order(Folder(spark, segments.path)):
-        reader = reader.option("maxFilesPerTrigger", max(1, limit // int(segments.label)))
-    else:
-        logger.warning("File times cannot be set in %s, so the table is replayed as one batch.", state_dir)
-    return reader.parquet(segments.path)
-
-
-def _rows_in_largest_file(table: DataFrame) -> int:
-    return table.select("_metadata.file_path").groupBy("file_path").count().agg({"count": "max"}).first()[0]
+            reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch(limit, file_rows))
+            return select(reader.parquet(as_pattern(path)))
+        segments.append(select(table))
+    return segments.stream()
 
 
-def _write_segments(rows: DataFrame, order: Sequence[str], limit: int, staging: CommitLog) -> None:
-    """Copy the rows into files so small that a batch has one for every core. The label says how small."""
-    segment_rows = limit // min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(limit / _MIN_SEGMENT_ROWS))
-    writer = (rows.orderBy(*order) if order else rows).write.option("maxRecordsPerFile", segment_rows)
-    staging.add(writer.parquet, label=str(segment_rows))
-
-
-def _date_in_order(segments: Folder) -> bool:
-    """Give the segments rising modification times, since that is the order in which Spark takes up files."""
-    files = sorted(segments.glob("part-*"), key=lambda file: tuple(map(int, _SEGMENT_NAME.search(file).groups())))
-    return all(segments.set_modified(file, millis) for millis, file in enumerate(files, start=1))
-
-
-def _as_pattern(path: str) -> str:
+def as_pattern(path: str) -> str:
     """A glob that matches just ``path``. A stream takes a single file only in this form."""
     parent, _, name = path.rstrip("/").rpartition("/")
     return f"{parent or '.'}/{{{name}}}"
+
+
+def _rows_in_largest_file(table: DataFrame) -> int:
+    return table.select("_metadata.file_path").groupBy("file_path").count().agg({"count": "max"}).first()[0] or 0

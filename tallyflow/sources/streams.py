@@ -1,12 +1,21 @@
 """The streams that a consumer can read.
 
 Each kind of source is a small description with an ``open`` method. That is given a folder for whatever the source
-must remember across restarts, and is told whether the reader needs its batches in arrival order.
+must remember across restarts.
+
+Batches come in no particular order. For outputs that need arrival order, an archive is sorted, and a live source goes
+through the consumer's sequencer, which waits for rows that are up to its ``max_disorder`` behind. Set that to None
+only for a source that is known to deliver in order, such as a topic with one partition.
 """
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +27,14 @@ from tallyflow.sources.replay import replay
 
 # The kinds of record that a stream can carry, with their schema and arrival order.
 RECORDS = {
-    "messages": (schemas.MESSAGE, schemas.MESSAGE_ORDER),
+    "messages": (schemas.TOPIC_RECORD, schemas.MESSAGE_ORDER),
     "documents": (schemas.LANDED_DOCUMENT, schemas.DOCUMENT_ORDER),
     "changes": (schemas.CHANGE, schemas.CHANGE_ORDER),
 }
 _STARTS = ("earliest", "latest")
 _POSITIONS = schemas.struct(partition_id=schemas.LONG, position=schemas.LONG)
+_USUAL_DISORDER = timedelta(minutes=1)
+_SPLIT_SIZE = "128m"
 
 
 @dataclass(frozen=True)
@@ -34,6 +45,7 @@ class KafkaSource:
     topic: str
     start: str = "latest"
     max_batch_rows: int | None = None
+    max_disorder: timedelta | None = _USUAL_DISORDER
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     records = "messages"
@@ -42,7 +54,7 @@ class KafkaSource:
         _check_choice("start", self.start, _STARTS)
         _check_limit("max_batch_rows", self.max_batch_rows)
 
-    def open(self, spark: SparkSession, state_dir: str, in_order: bool = True) -> DataFrame:
+    def open(self, spark: SparkSession, state_dir: str) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
@@ -61,34 +73,47 @@ class KafkaSource:
 class JsonLinesSource:
     """A watched folder of text files with one message on each line.
 
-    A file's modification time is its messages' arrival time. Lines have no offsets, so within a file
-    their order is arbitrary, though the same on every reading.
+    Each file is a partition, and its modification time is its messages' arrival time. Offsets rise with the lines:
+    a line's offset is where its split of the file starts, plus its number within that split.
     """
 
     path: str
     max_batch_files: int | None = None
+    max_disorder: timedelta | None = _USUAL_DISORDER
 
     records = "messages"
 
     def __post_init__(self):
         _check_limit("max_batch_files", self.max_batch_files)
 
-    def open(self, spark: SparkSession, state_dir: str, in_order: bool = True) -> DataFrame:
-        return (
-            spark.readStream.options(**_file_limit(self.max_batch_files))
-            .text(self.path)
-            .select(
-                F.xxhash64("_metadata.file_name").alias("partition_id"),
-                F.xxhash64("value").alias("log_offset"),
-                to_utc_time("_metadata.file_modification_time").alias("received_at"),
-                F.col("value").cast("binary"),
-            )
+    def open(self, spark: SparkSession, state_dir: str) -> DataFrame:
+        def number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lines_before: dict[int, int] = {}
+            for batch in batches:
+                offsets, start = batch["log_offset"].to_numpy().copy(), 0
+                splits = pc.run_end_encode(batch["split"])
+                for split, end in zip(splits.values.to_pylist(), splits.run_ends.to_pylist()):
+                    offsets[start:end] += lines_before.setdefault(split, 0) + np.arange(end - start)
+                    lines_before[split] += end - start
+                    start = end
+                yield batch.drop_columns("split").set_column(1, "log_offset", pa.array(offsets))
+
+        lines = _with_fixed_splits(spark).readStream.options(**_file_limit(self.max_batch_files)).text(self.path)
+        placed = lines.select(
+            F.xxhash64("_metadata.file_name").alias("partition_id"),
+            F.col("_metadata.file_block_start").alias("log_offset"),
+            to_utc_time("_metadata.file_modification_time").alias("received_at"),
+            F.col("value").cast("binary"),
+            F.lit(self.path).alias("topic"),
+            F.lit(None).cast("string").alias("message_key"),
+            F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         )
+        return _moved_to(spark, placed).mapInArrow(number_lines, schemas.TOPIC_RECORD)
 
 
 @dataclass(frozen=True)
 class ParquetFolderSource:
-    """A watched folder in which Parquet files land in arrival order.
+    """A watched folder in which Parquet files land.
 
     With ``start="latest"``, the messages that are already there when the consumer first starts are skipped.
     """
@@ -97,13 +122,14 @@ class ParquetFolderSource:
     records: str = "messages"
     start: str = "earliest"
     max_batch_files: int | None = None
+    max_disorder: timedelta | None = _USUAL_DISORDER
 
     def __post_init__(self):
         _check_choice("records", self.records, tuple(RECORDS))
         _check_choice("start", self.start, _STARTS if self.records == "messages" else ("earliest",))
         _check_limit("max_batch_files", self.max_batch_files)
 
-    def open(self, spark: SparkSession, state_dir: str, in_order: bool = True) -> DataFrame:
+    def open(self, spark: SparkSession, state_dir: str) -> DataFrame:
         schema, _ = RECORDS[self.records]
         stream = spark.readStream.schema(schema).options(**_file_limit(self.max_batch_files)).parquet(self.path)
         if self.start == "earliest":
@@ -128,7 +154,7 @@ class ArchiveSource:
         _check_choice("records", self.records, ("messages",) if self.saved_offsets else tuple(RECORDS))
         _check_limit("max_batch_rows", self.max_batch_rows)
 
-    def open(self, spark: SparkSession, state_dir: str, in_order: bool = True) -> DataFrame:
+    def open(self, spark: SparkSession, state_dir: str, in_order: bool = False) -> DataFrame:
         schema, arrival_order = RECORDS[self.records]
         order, layout = (arrival_order, "in_order") if in_order else ((), "any_order")
         arguments = (spark, self.path, schema, order, f"{state_dir}/{layout}", self.max_batch_rows)
@@ -149,6 +175,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("offset").alias("log_offset"),
         to_utc_time("timestamp").alias("received_at"),
         "value",
+        "topic",
+        F.col("key").cast("string").alias("message_key"),
     )
 
 
@@ -160,6 +188,25 @@ def _pinned(spark: SparkSession, state_dir: str, find: Callable[[], DataFrame])
     return table.read()
 
 
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that splits a file at the same places in any batch and on any cluster."""
+    session = spark.newSession()
+    fixed = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], _SPLIT_SIZE)
+    for name, value in (spark.conf.getAll | fixed).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def _moved_to(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """Another session's stream as one of this session. Its files are still split by the other's settings."""
+    name = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def _file_limit(max_batch_files: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": max_batch_files} if max_batch_files else {}
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow import schemas
-from tallyflow.storage import Folder
 
 TABLE_SCHEMAS = {
-    "topic_messages": schemas.MESSAGE,
+    "topic_messages": schemas.TOPIC_RECORD,
     "consumer_offsets": schemas.SAVED_OFFSET,
     "transaction_docs": schemas.LANDED_DOCUMENT,
     "stored_transactions": schemas.STORED,
@@ -15,15 +14,9 @@ TABLE_SCHEMAS = {
     "outbox_items": schemas.OUTBOX_ITEM,
     "outbox_shipments": schemas.OUTBOX_SHIPMENT,
     "fx_rates": schemas.FX_RATE,
+    "fraud_reports": schemas.FRAUD_REPORT,
 }
 
-# A Parquet file up to this size may well be a single row group.
-_ONE_ROW_GROUP_BYTES = 2**30
-# Shuffling a file up to this size takes less time than finding out whether it needs it.
-_SMALL_FILE_BYTES = 2**24
-# Fewer compressed bytes than this are not worth a task of their own.
-_MIN_TASK_BYTES = 2**19
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -36,23 +29,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages, for jobs that decode them."""
-    return spread_single_file(read_table(spark, data_dir, "topic_messages"), table_path(data_dir, "topic_messages"))
-
-
-def spread_single_file(messages: DataFrame, path: str) -> DataFrame:
-    """Share ``messages`` out among the cores if ``path``, which they are read from, is one file with few row groups.
-
-    A row group cannot be split, so most cores would stand idle while they are decoded.
-    Larger tables are never shuffled for this.
-    """
-    spark = messages.sparkSession
-    size = Folder(spark, path).file_size()
-    if size is None or size > _ONE_ROW_GROUP_BYTES:
-        return messages
-    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    busy_tasks = 1 if size <= _SMALL_FILE_BYTES else _splits_with_rows(spark, path)
-    return messages.repartition(tasks, *schemas.MESSAGE_ID.names) if busy_tasks < 0.75 * tasks else messages
-
-
-def _splits_with_rows(spark: SparkSession, file: str) -> int:
-    return spark.read.schema(schemas.MESSAGE_ID).parquet(file).select("_metadata.file_block_start").distinct().count()
+    return read_table(spark, data_dir, "topic_messages").select(*schemas.MESSAGE.names)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,19 +29,30 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The full paths of the entries that match a pattern relative to this folder."""
-        matches = self._file_system.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
-        return [status.getPath().toString() for status in matches or []]
-
-    def file_size(self) -> int | None:
-        """The size in bytes if the path turns out to name a single file, otherwise None."""
-        path = self._hadoop_path(self.path)
-        return self._file_system.getFileStatus(path).getLen() if self._file_system.isFile(path) else None
-
-    def set_modified(self, file: str, epoch_millis: int) -> bool:
-        """Set a file's modification time; false on stores that do not let it be set."""
-        path = self._hadoop_path(file)
-        self._file_system.setTimes(path, epoch_millis, -1)
-        return self._file_system.getFileStatus(path).getModificationTime() == epoch_millis
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The size in bytes of each file that matches the pattern, by its URI."""
+        return {status.getPath().toUri().toString(): status.getLen() for status in self._matches(pattern)}
+
+    def read_text(self, name: str) -> str | None:
+        """The contents of a small file in this folder, or None if there is none."""
+        path = self._hadoop_path(f"{self.path}/{name}")
+        if not self._file_system.exists(path):
+            return None
+        with closing(self._file_system.open(path)) as file:
+            return file.readAllBytes().decode()
+
+    def add_text(self, name: str, text: str) -> None:
+        """Add a small file to this folder. It appears whole or not at all."""
+        draft, path = (self._hadoop_path(f"{self.path}/{each}") for each in (f".{uuid.uuid4().hex}", name))
+        with closing(self._file_system.create(draft)) as file:
+            file.write(text.encode())
+        if not self._file_system.rename(draft, path):
+            raise OSError(f"Cannot add {name} to {self.path}.")
+
+    def _matches(self, pattern: str) -> list:
+        return self._file_system.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
 
 
 class OwnFolder(Folder):

@@ -3,6 +3,7 @@
 One account may send a large share of all rows, so none of these jobs brings an account's rows to a single task.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,30 +11,29 @@ from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow.functions.items import TOTALLED_FIELDS
-from tallyflow.functions.money import from_cents, is_finite, nearest_cent, to_cents
+from tallyflow.functions.money import is_finite, nearest_cent, to_cents
 from tallyflow.functions.times import strict_date
 from tallyflow.operators.decode import decode
 from tallyflow.operators.dedup import last_per_key
 from tallyflow.operators.documents import decode_transactions, transactions
 from tallyflow.operators.joins import join_on
 from tallyflow.operators.ordered import ordered_window, running_sum
-from tallyflow.operators.rollups import add_up
-from tallyflow.operators.summaries import BASKET, add_baskets, basket, pages_by_arrival
-from tallyflow.schemas import DATE, DOCUMENT_ORDER, DOUBLE, DUPLICATE_KEY, LONG, MESSAGE_ORDER, STRING, UTC_TIME
-from tallyflow.sinks.tables import AppendTable, KeyedTable
+from tallyflow.operators.summaries import BASKET, PAGE_CHARS, add_baskets, basket, page_baskets, published
+from tallyflow.schemas import DATE, DOUBLE, DUPLICATE_KEY, LONG, MESSAGE_ORDER, STRING, UTC_TIME
+from tallyflow.sinks.tables import AppendTable, KeyedTable, TotalsTable
 from tallyflow.storage import materialize
-from tallyflow.streaming.first_seen import first_seen
+from tallyflow.streaming.first_seen import first_seen_unaggregated
 from tallyflow.streaming.job import BatchwiseJob, RememberingJob
+from tallyflow.streaming.state import fold_per_key
 
 _ACCOUNT = schemas.struct(account_number=STRING)
 _ITEM_TOTALS = schemas.struct(_ACCOUNT, total_price_spent=DOUBLE, total_quantity_bought=LONG)
-_PAGE = schemas.struct(_ACCOUNT, schemas.subset(schemas.MESSAGE, MESSAGE_ORDER), BASKET)
+_OWNED_BASKET = schemas.struct(_ACCOUNT, schemas.subset(schemas.MESSAGE, MESSAGE_ORDER), BASKET)
 _ENTRY = schemas.struct(
-    schemas.subset(schemas.LANDED_DOCUMENT, ["doc_id", "transaction_id", "account_number", "amount"]),
+    schemas.subset(schemas.LANDED_DOCUMENT, ["transaction_id", "account_number", "amount"]),
     running_total=DOUBLE,
     running_count=LONG,
 )
-_SO_FAR = schemas.struct(_ACCOUNT, amount=DOUBLE, entries=LONG)
 _BALANCE = schemas.struct(
     _ACCOUNT, currency=STRING, balance=DOUBLE, transaction_id=STRING, transaction_date=DATE, received_at=UTC_TIME
 )
@@ -43,32 +43,40 @@ _BALANCE = schemas.struct(
 class AccountSummaries(BatchwiseJob):
     """Keeps each account's products in arrival order, with its totals. A message sent twice counts twice.
 
-    A batch upserts the totals of the accounts it changes and adds *pages* to their product lists. A list
-    never ends, so it is stored in those pages and put together only on reading, instead of being rewritten.
+    A batch adds to the totals of the accounts that it changes, and appends its baskets. A list never ends,
+    so it is put together from those only on reading, instead of being rewritten.
     """
 
+    needs_order = False
+
     def __post_init__(self):
-        self.table = KeyedTable(self.spark, f"{self.path}/totals", _ITEM_TOTALS, _ACCOUNT.names)
-        self.pages = AppendTable(self.spark, f"{self.path}/pages", _PAGE)
+        self.table = TotalsTable(self.spark, f"{self.path}/totals", _ITEM_TOTALS, _ACCOUNT.names)
+        self._baskets = AppendTable(self.spark, f"{self.path}/baskets", _OWNED_BASKET)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         decoded = decode_transactions(stream, [*_ACCOUNT.names, *TOTALLED_FIELDS])
         return decoded.select(*_ACCOUNT.names, *MESSAGE_ORDER, *basket())
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        pages = materialize(pages_by_arrival(rows, _ACCOUNT.names))
-        added = pages.select(*_ACCOUNT.names, from_cents("cents"), "quantity")
-        self.pages.append(pages, label)
-        self.table.upsert(add_up(self.table.lookup(pages, before=label).union(added), _ACCOUNT.names), label)
+        baskets = materialize(rows)
+        self._baskets.append(baskets, label)
+        self.table.add(published(baskets), label)
 
     def read(self) -> DataFrame:
-        lists = add_baskets(self.pages.read(), _ACCOUNT.names, MESSAGE_ORDER)
+        lists = add_baskets(self._pages(PAGE_CHARS), _ACCOUNT.names, ["page"])
         return (
             join_on(self.table.read(), lists.select(*_ACCOUNT.names, "names"), _ACCOUNT.names)
             .withColumn("products_list", F.coalesce("names", F.lit("")))
             .select(*_ACCOUNT.names, *schemas.BASKET_TOTALS.names)
         )
 
+    def read_pages(self, page_chars: int = PAGE_CHARS) -> DataFrame:
+        """The same in pages of bounded length, for lists that outgrow the 2 GB of a single value."""
+        return published(self._pages(page_chars))
+
+    def _pages(self, page_chars: int) -> DataFrame:
+        return page_baskets(self._baskets.read(), _ACCOUNT.names, MESSAGE_ORDER, page_chars)
+
 
 @dataclass
 class RunningTotals(RememberingJob):
@@ -77,28 +85,29 @@ class RunningTotals(RememberingJob):
     reads = "documents"
 
     def __post_init__(self):
-        self.table = AppendTable(self.spark, self.path, _ENTRY)
-        self._so_far = self.carried(KeyedTable, "totals", _SO_FAR, _ACCOUNT.names)
+        self.table = AppendTable(self.spark, self.path, schemas.struct(self.identity, _ENTRY))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        cleaned = transactions(stream).select(*DUPLICATE_KEY, *DOCUMENT_ORDER, *_ACCOUNT.names)
-        firsts = first_seen(cleaned, DUPLICATE_KEY, DOCUMENT_ORDER, self.remember)
-        return firsts.drop("merchant_name", "transaction_date").withColumn("entries", F.lit(1).cast(LONG))
+        cleaned = transactions(stream).select(*DUPLICATE_KEY, *self.arrival_order, *_ACCOUNT.names)
+        firsts = first_seen_unaggregated(cleaned, DUPLICATE_KEY, self.arrival_order, self.remember)
+        entries = firsts.withColumns({"cents": to_cents("amount"), "entries": F.lit(1).cast(LONG)})
+        totals = fold_per_key(entries.select("account_number", "cents", "entries"), "account_number", "sum")
+        # A total of NaN, from opposite infinities, comes back from pandas as null.
+        cents = F.coalesce("before.cents", F.lit(math.nan)).alias("cents")
+        brought_forward = totals.where("before.entries > 0").select("account_number", cents, "before.entries")
+        return entries.drop("merchant_name", "transaction_date").unionByName(brought_forward, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        new = materialize(rows)
         # What an account brings forward has no arrival time, and so sorts ahead of its new transactions.
-        brought_forward = materialize(self._so_far.lookup(new, before=label))
-        entries = new.unionByName(brought_forward, allowMissingColumns=True)
         running = ordered_window(
-            entries,
+            materialize(rows),
             _ACCOUNT.names,
-            DOCUMENT_ORDER,
-            cents=running_sum(to_cents("amount")),
+            self.arrival_order,
+            running_total=running_sum("cents"),
             running_count=running_sum("entries"),
         )
-        self.table.append(running.where("doc_id IS NOT NULL").withColumn("running_total", nearest_cent("cents")), label)
-        self._so_far.upsert(add_up(entries.select(*_SO_FAR.names), _ACCOUNT.names), label)
+        new = running.where("received_at IS NOT NULL")
+        self.table.append(new.withColumn("running_total", nearest_cent("running_total")), label)
 
 
 @dataclass
@@ -118,6 +127,7 @@ class LatestBalances(BatchwiseJob):
             .withColumn("transaction_date", strict_date("transaction_date"))
             .where(is_finite("balance"))
             .where("account_number IS NOT NULL AND transaction_date IS NOT NULL")
+            .select(*_BALANCE.names, *schemas.MESSAGE_ID.names)
         )
         return last_per_key(reports, keys, ["transaction_date", *MESSAGE_ORDER])
 

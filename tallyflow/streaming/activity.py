@@ -5,19 +5,23 @@ matters. No such gap fits inside a slot, so all that follows works on slots, of
 account has few. Spark's ``session_window`` would instead sort all of an account's rows in one task.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyflow import schemas
-from tallyflow.functions.times import time_slot
-from tallyflow.operators.joins import join_on, rows_with_keys
+from tallyflow.functions.times import time_slot, to_instant, to_utc_time
+from tallyflow.operators.joins import join_on
 from tallyflow.schemas import LONG, STRING, UTC_TIME
 from tallyflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from tallyflow.storage import materialize
 from tallyflow.streaming.job import BatchwiseJob
+from tallyflow.streaming.state import combine_nearby
 
 _SESSION_KEY = schemas.struct(account_number=STRING, session_start=UTC_TIME)
 _SESSION = schemas.struct(
@@ -27,9 +31,12 @@ _SESSION = schemas.struct(
 _MEMBER = schemas.struct(_SESSION_KEY, counted_in=STRING, member=STRING)
 _DISTINCT_COUNTS = {"transaction_count": "transaction_id", "merchant_count": "merchant_name"}
 
-_CLOCK = schemas.struct(last_seen_at=UTC_TIME)
 _LAST_SEEN = schemas.struct(account_number=STRING, last_seen_at=UTC_TIME)
 _SILENCE = schemas.struct(_LAST_SEEN, resumed_at=UTC_TIME)
+_PAUSE_MICROS = schemas.struct(_SILENCE, last_seen_at=LONG, resumed_at=LONG)
+_WATCH = schemas.struct(last_seen_at=LONG, is_announced=schemas.BOOLEAN)
+# The watermark lags by so many milliseconds, lest it drop rows that tie with the batch before.
+_TIE_MILLIS = 2
 
 
 @dataclass
@@ -56,11 +63,10 @@ class AccountSessions(BatchwiseJob):
 
     def apply(self, rows: DataFrame, label: str) -> None:
         was_open = self.open_sessions.read(before=label)
-        slots = _busy_slots(rows, "session_start", "session_end")
+        slots = _busy_slots(rows)
         parts = materialize(self._link(slots.unionByName(was_open, allowMissingColumns=True)))
-        members = materialize(_members(rows, parts))
-        seen_before = rows_with_keys(self.open_members.read(before=label), members, _MEMBER.names)
-        new_members = members.join(seen_before, _MEMBER.names, "left_anti")
+        members = _members(rows, parts)
+        new_members = materialize(members.join(self.open_members.read(before=label), _MEMBER.names, "left_anti"))
         sessions = materialize(_add_parts(parts, new_members))
         now = sessions.agg(F.max("session_end")).scalar()
         still_open = sessions.where(F.col("session_end") + self.gap >= now)
@@ -95,37 +101,58 @@ class DormantAccounts(BatchwiseJob):
 
     def __post_init__(self):
         self.table = KeyedTable(self.spark, self.path, _SILENCE, _LAST_SEEN.names)
-        self._last_seen = self.carried(KeyedTable, "last_seen", _LAST_SEEN, ["account_number"])
-        self._clock = self.carried(SnapshotTable, "clock", _CLOCK)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("account_number", "received_at", time_slot("received_at", self.silence).alias("slot"))
+        # Every document also counts for the null account, whose last sighting is therefore the clock.
+        account = F.explode(F.array("account_number", F.lit(None))).alias("account_number")
+        micros = F.unix_micros(to_instant("received_at"))
+        slot = time_slot("received_at", self.silence).alias("slot")
+        sightings = stream.select(account, slot, micros.alias("first"), micros.alias("last"))
+        slots = combine_nearby(sightings, ["account_number", "slot"], {"first": "min", "last": "max"})
+        times = {name: to_utc_time(F.timestamp_micros(name)) for name in ("last_seen_at", "resumed_at")}
+        return _pauses(slots, self.silence // timedelta.resolution).withColumns(times)
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        last_seen_at = F.max("last_seen_at").alias("last_seen_at")
-        deadline = F.col("last_seen_at") + self.silence
-        slots = materialize(_busy_slots(rows, "first_seen_at", "last_seen_at"))
-        clock_before = self._clock.read(before=label)
-        clock = slots.select("last_seen_at").union(clock_before).agg(last_seen_at)
-
-        # Only two kinds of account can have news: those in the batch and those whose deadline it has passed.
-        active = slots.where("account_number IS NOT NULL")
-        due = self._last_seen.keys_where(deadline.between(clock_before.scalar(), clock.scalar()), before=label)
-        watched = active.select("account_number").union(due)
-        timeline = active.unionByName(self._last_seen.lookup(watched, before=label), allowMissingColumns=True)
-        resumed_at = F.lead("first_seen_at").over(Window.partitionBy("account_number").orderBy("first_seen_at"))
-        pauses = timeline.withColumn("resumed_at", resumed_at)
-
-        self.table.upsert(pauses.where(F.coalesce("resumed_at", clock.scalar()) > deadline), label)
-        self._last_seen.upsert(active.groupBy("account_number").agg(last_seen_at), label)
-        self._clock.replace(clock, label)
-
-
-def _busy_slots(documents: DataFrame, first_name: str, last_name: str) -> DataFrame:
-    """Per account and slot: the first and last arrival, under the names given, and the document_count."""
+        self.table.upsert(rows, label)
+
+    def read(self) -> DataFrame:
+        pauses = self.table.read()
+        clock = pauses.where("account_number IS NULL").agg(F.max("last_seen_at")).scalar()
+        is_silence = F.coalesce("resumed_at", clock) > F.col("last_seen_at") + self.silence
+        return pauses.where("account_number IS NOT NULL").where(is_silence)
+
+
+def _pauses(slots: DataFrame, silence_micros: int) -> DataFrame:
+    """Each account's pauses that may be silences: when a timer finds one under way, and again when it has ended.
+
+    Timers count in milliseconds and so are set slightly early. Reading the table applies the exact limit.
+    """
+
+    def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last_seen, is_announced = state.get if state.exists else (None, False)
+        pauses = []
+        for first, last in sorted(span for frame in frames for span in frame[["first", "last"]].to_numpy().tolist()):
+            if last_seen is not None and (is_announced or first > last_seen + silence_micros):
+                pauses.append([*key, last_seen, first])
+            last_seen, is_announced = last if last_seen is None else max(last_seen, last), False
+        if state.hasTimedOut or key == (None,):
+            pauses.append([*key, last_seen, None])
+        state.update((last_seen, state.hasTimedOut))
+        if not state.hasTimedOut:
+            due = (last_seen + silence_micros) // 1000 - _TIE_MILLIS - 1
+            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+        if pauses:
+            yield pd.DataFrame(pauses, columns=_PAUSE_MICROS.names, dtype=object)
+
+    timed = slots.withColumn("arrival", F.timestamp_micros("last"))
+    accounts = timed.withWatermark("arrival", f"{_TIE_MILLIS} milliseconds").groupBy("account_number")
+    return accounts.applyInPandasWithState(watch, _PAUSE_MICROS, _WATCH, "update", GroupStateTimeout.EventTimeTimeout)
+
+
+def _busy_slots(documents: DataFrame) -> DataFrame:
     return documents.groupBy("account_number", "slot").agg(
-        F.min("received_at").alias(first_name),
-        F.max("received_at").alias(last_name),
+        F.min("received_at").alias("session_start"),
+        F.max("received_at").alias("session_end"),
         F.count("*").alias("document_count"),
     )
 

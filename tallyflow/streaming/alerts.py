@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from tallyflow import schemas
 from tallyflow.functions.money import is_positive
 from tallyflow.functions.times import pane_start, time_slot, window_bounds
-from tallyflow.operators.anomalies import NORM_SCHEMAS, SCORED, SCORED_FIELDS, Norms, learn_norms, score_anomalies
+from tallyflow.operators import anomalies
+from tallyflow.operators.anomalies import HABITS, NORM_SCHEMAS, SCORED, SCORED_FIELDS
 from tallyflow.operators.decode import decode
 from tallyflow.operators.documents import decode_transactions
-from tallyflow.operators.joins import join_on, rows_with_keys
-from tallyflow.schemas import DOCUMENT_ORDER, DOUBLE, LONG, MESSAGE_ORDER, OUTFLOW_TYPES, STRING, UTC_TIME
+from tallyflow.operators.joins import join_on
+from tallyflow.schemas import DOUBLE, LONG, MESSAGE_ORDER, OUTFLOW_TYPES, STRING, UTC_TIME
 from tallyflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from tallyflow.storage import materialize
-from tallyflow.streaming.first_seen import arrival_windows, first_seen, thin_out_copies
+from tallyflow.streaming.first_seen import arrival_windows, first_seen, first_seen_with_facts, thin_out_copies
 from tallyflow.streaming.job import BatchwiseJob, RememberingJob
 
 _BURST_KEY = schemas.struct(account_number=STRING, window_start=UTC_TIME)
@@ -30,6 +31,11 @@ _PAIR = schemas.struct(
 
 _ACCOUNT_TOWN = schemas.struct(account_number=STRING, town=STRING)
 _NEW_TOWN = schemas.struct(_ACCOUNT_TOWN, transaction_id=STRING, received_at=UTC_TIME, known_town_count=LONG)
+# One row for each of an account's towns, and one without a town that has their number.
+_KNOWN_TOWN = schemas.struct(_ACCOUNT_TOWN, known_town_count=LONG)
+
+# One row for each of an account's habits, and one without a habit that has the rest.
+_NORM = schemas.struct(NORM_SCHEMAS["habits"], NORM_SCHEMAS["accounts"])
 
 
 @dataclass
@@ -43,7 +49,6 @@ class VelocityAlerts(BatchwiseJob):
     threshold: int = 4
     length: timedelta = timedelta(minutes=10)
     slide: timedelta = timedelta(minutes=5)
-    max_disorder: timedelta = timedelta(hours=1)
 
     reads = "documents"
 
@@ -56,7 +61,7 @@ class VelocityAlerts(BatchwiseJob):
         pane = pane_start("received_at", self.length, self.slide).alias("received_at")
         sightings = thin_out_copies(identified.select("account_number", pane, one_value_each))
         return (
-            arrival_windows(sightings, self.length, self.max_disorder, self.slide)
+            arrival_windows(sightings, self.length, self.slide)
             .select("account_number", "window", "transaction_id", "location")
             .dropDuplicates()
             .groupBy("account_number", "window")
@@ -85,9 +90,9 @@ class DepositOutflowPairs(RememberingJob):
         self._recent = self.carried(AppendTable, "movements", _MOVEMENT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        identified = stream.where("transaction_id IS NOT NULL").select(*_MOVEMENT.names, "doc_id")
+        identified = stream.where("transaction_id IS NOT NULL").select(*_MOVEMENT.names, *self.identity.names)
         return (
-            first_seen(identified, ["transaction_id"], DOCUMENT_ORDER, self.remember)
+            first_seen(identified, ["transaction_id"], self.arrival_order, self.remember)
             .where("account_number IS NOT NULL AND currency IS NOT NULL")
             .where(is_positive("amount") & F.col("transaction_type").isin("deposit", *OUTFLOW_TYPES))
             .select(*_MOVEMENT.names)
@@ -96,8 +101,7 @@ class DepositOutflowPairs(RememberingJob):
     def apply(self, rows: DataFrame, label: str) -> None:
         new = materialize(rows)
         reach = new.agg(F.min("received_at") - self.within).scalar()
-        recent = self._recent.read(before=label).where(F.col("received_at") >= reach)
-        earlier = rows_with_keys(recent, new, _SAME_MONEY.names)
+        earlier = self._recent.read(before=label).where(F.col("received_at") >= reach)
         # Every pair has at least one new side, so none can have been written before.
         self.table.append(self._pairs(new.union(earlier), new).union(self._pairs(new, earlier)), label)
         self._recent.append(self._still_pairable(new), label, keep=self._still_pairable)
@@ -139,27 +143,22 @@ class NewLocationAlerts(BatchwiseJob):
 
     def __post_init__(self):
         self.table = AppendTable(self.spark, self.path, _NEW_TOWN)
-        self._known = self.carried(SnapshotTable, "towns", _ACCOUNT_TOWN)
-
-    def prepare(self) -> None:
-        if self._known.latest_label() is None:
-            stored = self.spark.read.schema(schemas.STORED).parquet(self.history)
-            self._known.replace(_with_town(stored).select(*_ACCOUNT_TOWN.names).distinct())
 
     def transform(self, stream: DataFrame) -> DataFrame:
         located = _with_town(decode(stream, ["account_number", "location", "transaction_id"]))
-        return first_seen(located, _ACCOUNT_TOWN.names, MESSAGE_ORDER).drop(*schemas.MESSAGE_ID.names)
+        sightings = located.select(*_ACCOUNT_TOWN.names, "transaction_id", *MESSAGE_ORDER)
+        known = self.seed(self.history, _known_towns, _KNOWN_TOWN)
+        asked = F.array(F.struct("account_number", "town"), F.struct("account_number", F.lit(None).alias("town")))
+        return first_seen_with_facts(sightings, _ACCOUNT_TOWN.names, MESSAGE_ORDER, known, _ACCOUNT_TOWN.names, asked)
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        sightings = materialize(rows)
-        known = rows_with_keys(self._known.read(), sightings, ["account_number"])
-        town_counts = known.groupBy("account_number").agg(F.count("*").alias("known_town_count"))
+        sightings, known = _firsts_and_facts(rows)
         unfamiliar = sightings.join(known, _ACCOUNT_TOWN.names, "left_anti")
-        self.table.append(join_on(unfamiliar, town_counts, ["account_number"]), label)
+        self.table.append(join_on(unfamiliar, known.where("town IS NULL").drop("town"), ["account_number"]), label)
 
 
 @dataclass
-class AnomalyScores(RememberingJob):
+class AnomalyScores(BatchwiseJob):
     """Appends every new transaction with a score of how unlike its account's history it is.
 
     What is usual is learnt once, at the first start, from the stored table at ``history``.
@@ -169,28 +168,37 @@ class AnomalyScores(RememberingJob):
 
     def __post_init__(self):
         self.table = AppendTable(self.spark, self.path, SCORED)
-        self._norms = {name: self.carried(SnapshotTable, name, schema) for name, schema in NORM_SCHEMAS.items()}
-
-    def prepare(self) -> None:
-        for name, table in self._norms.items():
-            if table.latest_label() is None:
-                stored = self.spark.read.schema(schemas.STORED).parquet(self.history)
-                table.replace(getattr(learn_norms(stored), name))
+        self._everyone = self.carried(SnapshotTable, "everyone", NORM_SCHEMAS["everyone"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        fields = [*schemas.DUPLICATE_KEY, *SCORED_FIELDS]
+        fields, about = [*schemas.DUPLICATE_KEY, *SCORED_FIELDS], ["account_number", "habit", "value"]
         cleaned = decode_transactions(stream, fields).select(*fields, *MESSAGE_ORDER)
-        return first_seen(cleaned, schemas.DUPLICATE_KEY, MESSAGE_ORDER, self.remember)
+        values = {habit: anomalies.habit_value(habit) for habit in HABITS} | {None: F.lit(None)}
+        asked = F.array(*[F.struct("account_number", F.lit(habit), value) for habit, value in values.items()])
+        norms = self.seed(self.history, self._learn, _NORM)
+        return first_seen_with_facts(cleaned, schemas.DUPLICATE_KEY, MESSAGE_ORDER, norms, about, asked)
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        new = materialize(rows)
+        new, facts = _firsts_and_facts(rows)
+        accounts = facts.where("habit IS NULL").select(*NORM_SCHEMAS["accounts"].names)
+        norms = anomalies.Norms(facts, accounts, self._everyone.read())
+        self.table.append(anomalies.score_anomalies(new, norms), label)
+
+    def _learn(self, stored: DataFrame) -> DataFrame:
+        norms = anomalies.learn_norms(stored)
+        self._everyone.replace(norms.everyone)
+        return norms.habits.unionByName(norms.accounts, allowMissingColumns=True)
+
+
+def _firsts_and_facts(rows: DataFrame) -> list[DataFrame]:
+    both = materialize(rows)
+    return [both.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("first", "fact")]
 
-        def of_its_accounts(name: str) -> DataFrame:
-            return rows_with_keys(self._norms[name].read(), new, ["account_number"])
 
-        habits = materialize(of_its_accounts("habits"))
-        norms = Norms(habits, of_its_accounts("accounts"), self._norms["everyone"].read())
-        self.table.append(score_anomalies(new, norms), label)
+def _known_towns(stored: DataFrame) -> DataFrame:
+    towns = _with_town(stored).select(*_ACCOUNT_TOWN.names).distinct()
+    counts = towns.groupBy("account_number").agg(F.count("*").alias("known_town_count"))
+    return towns.unionByName(counts, allowMissingColumns=True)
 
 
 def _with_town(rows: DataFrame) -> DataFrame:

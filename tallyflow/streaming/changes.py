@@ -2,21 +2,20 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow.functions.money import INFINITY, finite_or_null, or_zero
 from tallyflow.functions.times import month_of
-from tallyflow.operators.dedup import last_per_key
-from tallyflow.operators.rollups import add_up
 from tallyflow.schemas import DATE, DOUBLE, LONG, STRING
-from tallyflow.sinks.tables import KeyedTable, SnapshotTable
-from tallyflow.storage import materialize
+from tallyflow.sinks.tables import TotalsTable
 from tallyflow.streaming.job import BatchwiseJob
+from tallyflow.streaming.state import fold_per_key, payload_of, versioned
 
 _GROUP = schemas.struct(month=DATE, merchant_category=STRING)
-_VERSION = schemas.struct(_GROUP, transaction_id=STRING, amount=DOUBLE, epoch_id=LONG)
+_COUNTED = schemas.struct(_GROUP, amount=DOUBLE)
+_VERSION = schemas.struct(transaction_id=STRING, version=STRING)
 # Infinite amounts are counted rather than added, because no subtraction would take them out of a sum again.
 _TOTALS = schemas.struct(_GROUP, finite_amount=DOUBLE, transaction_count=LONG, plus_infinite=LONG, minus_infinite=LONG)
 
@@ -35,29 +34,15 @@ class MonthlyTotalsFromChanges(BatchwiseJob):
     needs_order = False
 
     def __post_init__(self):
-        self.table = SnapshotTable(self.spark, self.path, _TOTALS)
-        self._versions = self.carried(KeyedTable, "versions", _VERSION, ["transaction_id"])
-
-    def prepare(self) -> None:
-        if self._versions.latest_label() is None:
-            stored = self.spark.read.schema(schemas.STORED).parquet(self.history)
-            self._versions.upsert(self.transform(stored.withColumn("epoch_id", F.lit(None).cast(LONG))))
-        if self.table.latest_label() is None:
-            self.table.replace(add_up(_contributions(self._versions.read(), 1), _GROUP.names))
+        self.table = TotalsTable(self.spark, self.path, _TOTALS, _GROUP.names)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        derived = {"month": month_of("transaction_date"), "amount": or_zero("amount")}
-        return stream.withColumns(derived).select(*_VERSION.names)
+        stored = self.seed(self.history, lambda rows: _versions(rows, F.lit(-(2**63))), _VERSION)
+        return fold_per_key(stored.union(_versions(stream, F.col("epoch_id"))), "transaction_id", "max")
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        offered = materialize(last_per_key(rows, ["transaction_id"], ["epoch_id"]))
-        current = self._versions.lookup(offered, before=label).select("transaction_id", F.struct("*").alias("old"))
-        met = offered.join(current, "transaction_id", "left")
-        newer = materialize(met.where("old.epoch_id IS NULL OR epoch_id > old.epoch_id"))
-        replaced = newer.where("old IS NOT NULL").select("old.*")
-        corrections = _contributions(newer, 1).unionByName(_contributions(replaced, -1))
-        self.table.replace(add_up(corrections.unionByName(self.table.read(before=label)), _GROUP.names), label)
-        self._versions.upsert(newer, label)
+        corrections = F.array_compact(F.array(_contribution("after.version", 1), _contribution("before.version", -1)))
+        self.table.add(rows.select(F.inline(corrections)), label)
 
     def read(self) -> DataFrame:
         total = (
@@ -69,13 +54,16 @@ class MonthlyTotalsFromChanges(BatchwiseJob):
         return occupied.select(*_GROUP.names, total.alias("total_amount"), "transaction_count")
 
 
-def _contributions(versions: DataFrame, sign: int) -> DataFrame:
-    """What each version adds to its group's totals, or with a ``sign`` of -1 what takes that back."""
-    amount, one = F.col("amount"), F.lit(sign).cast(LONG)
-    return versions.select(
-        *_GROUP.names,
-        (or_zero(finite_or_null(amount)) * sign).alias("finite_amount"),
-        one.alias("transaction_count"),
-        F.when(amount == INFINITY, one).otherwise(0).alias("plus_infinite"),
-        F.when(amount == -INFINITY, one).otherwise(0).alias("minus_infinite"),
-    )
+def _versions(rows: DataFrame, epoch: Column) -> DataFrame:
+    counted = F.struct(month_of("transaction_date"), "merchant_category", or_zero("amount")).cast(_COUNTED)
+    return rows.select("transaction_id", versioned([epoch], counted).alias("version"))
+
+
+def _contribution(version: str, sign: int) -> Column:
+    """What a version adds to its group's totals, or with a ``sign`` of -1 what takes that back; null for none."""
+    counted = payload_of(F.col(version), _COUNTED)
+    amount = counted["amount"]
+    infinite = [F.when(amount == infinity, sign).otherwise(0) for infinity in (INFINITY, -INFINITY)]
+    group = [counted[name] for name in _GROUP.names]
+    totals = F.struct(*group, or_zero(finite_or_null(amount)) * sign, F.lit(sign), *infinite)
+    return F.when(F.col(version).isNotNull(), totals.cast(_TOTALS))

@@ -8,12 +8,17 @@ copy by arrival, emit it once and without delay, and combine copies before the s
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import interval_text, to_instant
 from tallyflow.operators.dedup import first_per_key
+from tallyflow.streaming.state import combine_nearby
+
+# Windows are fed in arrival order, so this is only a margin for a source that is wrongly declared to be in order.
+_WINDOW_GRACE = timedelta(hours=1)
 
 
 def first_seen(
@@ -24,14 +29,73 @@ def first_seen(
     Keys are remembered for good, or else until they have not been seen for the time ``remember``.
     """
     if remember:
-        return first_after_silence(stream, keys, order, remember, max_disorder=remember).select(*stream.columns)
+        return first_after_silence(stream, keys, order, remember).select(*stream.columns)
     firsts = first_per_key(_stamped(stream), keys, order, _is_new=_all_in_one_batch(F.lit(True)))
     return firsts.where("_is_new").select(*stream.columns)
 
 
-def first_after_silence(
-    stream: DataFrame, keys: Sequence[str], order: Sequence[str], silence: timedelta, max_disorder: timedelta
+def first_seen_with_facts(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str], facts: DataFrame, about: Sequence[str], asked: Column
+) -> DataFrame:
+    """The same as the struct ``first``, along with the facts that the batch's rows ask for, as the struct ``fact``.
+
+    ``facts`` is a stream that comes whole in the first batch, with one row per value of the columns ``about``.
+    ``asked`` is an array of such values for each row. The facts rest in the aggregation's state, and asking for one
+    touches it, so that update mode emits it. A batch thus reads no facts but its own.
+    """
+    subject = F.struct(*about).alias("subject")
+    known = facts.select(subject, F.struct("*").alias("fact"))
+    subjects = F.array_prepend(asked.cast(f"array<{known.schema['subject'].dataType.simpleString()}>"), None)
+    is_row = F.col("subject").isNull()
+    key, row, place = (F.when(is_row, F.struct(*columns)) for columns in (keys, stream.columns, order))
+    return (
+        _stamped(stream)
+        .withColumn("subject", F.explode(subjects))
+        .select("subject", key.alias("key"), row.alias("row"), place.alias("place"), "_batch")
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("key", "subject")
+        .agg(
+            F.when(_all_in_one_batch(F.lit(True)), F.min_by("row", "place")).alias("first"),
+            F.when(F.max("_batch").isNotNull(), F.max("fact")).alias("fact"),
+        )
+        .where("first IS NOT NULL OR fact IS NOT NULL")
+        .select("first", "fact")
+    )
+
+
+def first_seen_unaggregated(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str], remember: timedelta | None = None
 ) -> DataFrame:
+    """The same as ``first_seen`` for a plan that goes on with custom state, which Spark forbids after an aggregation.
+
+    A batch is first reduced to each key's first row, which leaves ``dropDuplicates`` no choice.
+    """
+    names, sort_keys = list(keys), [(name, "ascending") for name in order]
+
+    def earliest(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by(sort_keys)
+        is_copy = rows.select(names).to_pandas(types_mapper=pd.ArrowDtype).duplicated()
+        return rows.filter(~is_copy.to_numpy()).to_batches()
+
+    def in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from earliest([batch])
+
+    def in_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One task's share of a batch, whose size is limited.
+        if share := list(batches):
+            yield from earliest(share)
+
+    # Adding zero turns -0.0 into 0.0, which Arrow would tell apart.
+    level = stream.withColumns({name: F.col(name) + 0 for name in keys if dict(stream.dtypes)[name] == "double"})
+    firsts = level.mapInArrow(in_each, level.schema).repartition(*keys).mapInArrow(in_all, level.schema)
+    if remember is None:
+        return firsts.dropDuplicates(names)
+    timed = firsts.withColumn("arrival", to_instant("received_at")).withWatermark("arrival", interval_text(remember))
+    return timed.dropDuplicatesWithinWatermark(names).drop("arrival")
+
+
+def first_after_silence(stream: DataFrame, keys: Sequence[str], order: Sequence[str], silence: timedelta) -> DataFrame:
     """The rows that come more than ``silence`` after their key's previous row, or have none.
 
     Time is cut into slots as long as the silence. Only a key's first row in a slot can pass, and whether
@@ -42,7 +106,7 @@ def first_after_silence(
     in_second_slot = in_second_half()
     after_silence = F.col("_before").isNull() | (F.col("_first.received_at") > F.col("_before") + silence)
     return (
-        arrival_windows(_stamped(stream), 2 * silence, max_disorder, slide=silence)
+        arrival_windows(_stamped(stream), 2 * silence, slide=silence)
         .groupBy(*keys, "window")
         .agg(
             F.min_by(F.struct(*others), F.when(in_second_slot, F.struct(*order))).alias("_first"),
@@ -60,25 +124,17 @@ def thin_out_copies(stream: DataFrame) -> DataFrame:
     On a stream that operator sends every copy through the shuffle, so a row with very many would swamp one task.
     Where an aggregation follows, no other may do the combining, since update mode allows only one.
     """
-
-    def distinct_in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_in_each, stream.schema)
+    return combine_nearby(stream, stream.columns, {})
 
 
-def arrival_windows(
-    stream: DataFrame, length: timedelta, max_disorder: timedelta, slide: timedelta | None = None
-) -> DataFrame:
+def arrival_windows(stream: DataFrame, length: timedelta, slide: timedelta | None = None) -> DataFrame:
     """Give each row its ``window`` of received_at, or several if they slide.
 
-    State that is keyed by the window is dropped once the stream is ``max_disorder`` past the window's end.
+    State that is keyed by the window is dropped once the stream is well past the window's end.
     """
     return (
         stream.withColumn("arrival", to_instant("received_at"))
-        .withWatermark("arrival", interval_text(max_disorder))
+        .withWatermark("arrival", interval_text(_WINDOW_GRACE))
         .withColumn("window", F.window("arrival", interval_text(length), interval_text(slide or length)))
     )
 

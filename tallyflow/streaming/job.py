@@ -1,6 +1,7 @@
 """What all streaming jobs have in common: how they are started, checkpointed and read."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyflow import schemas
 from tallyflow.functions.times import interval_text
 from tallyflow.operators.frames import no_rows
-from tallyflow.sinks.tables import Table
+from tallyflow.sinks.tables import SnapshotTable, Table
 from tallyflow.storage import temporary_tables
 from tallyflow.streaming.defaults import stream_defaults
 
@@ -27,17 +29,30 @@ class StreamJob(ABC):
     path: str
     checkpoint: str
     interval: timedelta = timedelta(seconds=10)
+    records: str = field(default="messages", kw_only=True)
+    """The kind of record that the source has."""
 
     reads: ClassVar[str] = "messages"
     """The kind of record that the job works on: messages, documents or changes."""
     needs_order: ClassVar[bool] = True
     """Whether the result is right only if batches come in arrival order."""
+    takes_late_rows: ClassVar[bool] = False
+    """Whether the job is nonetheless better off with a live source as it comes than with late rows set aside."""
 
     @classmethod
     def takes(cls, records: str) -> bool:
         """Whether the job can be fed with this kind of record. Messages are decoded for a job that reads documents."""
         return records == cls.reads or (records, cls.reads) == ("messages", "documents")
 
+    @property
+    def identity(self) -> StructType:
+        """The columns that tell deliveries apart: a message's partition and offset, or a landed document's id."""
+        return schemas.MESSAGE_ID if self.records == "messages" else schemas.DOCUMENT_ID
+
+    @property
+    def arrival_order(self) -> tuple[str, ...]:
+        return "received_at", *self.identity.names
+
     def start(self, stream: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
         """Run a batch every ``interval``, or only work off what the stream holds now and then stop."""
         self.prepare()
@@ -98,6 +113,14 @@ class BatchwiseJob(StreamJob):
         """A table that the job carries from one batch to the next. It has no other readers to wait for."""
         return kind(self.spark, f"{self.checkpoint}/carried/{name}", *arguments, retention=timedelta(0))
 
+    def seed(self, history: str, derive: Callable[[DataFrame], DataFrame], schema: StructType) -> DataFrame:
+        """A stream whose first batch is what ``derive`` makes of the stored table at ``history``."""
+        table = self.carried(SnapshotTable, "seed", schema)
+        if table.latest_label() is None:
+            with temporary_tables():
+                table.replace(derive(self.spark.read.schema(schemas.STORED).parquet(history)))
+        return table.stream()
+
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.outputMode("update").foreachBatch(self._on_batch)
 

@@ -1,4 +1,4 @@
-"""Landing messages as tables while they arrive. These outputs neither shuffle nor hold state."""
+"""Landing messages as tables while they arrive. These outputs hold no state, and a batch is not shuffled."""
 
 from dataclasses import dataclass
 
@@ -8,7 +8,9 @@ from tallyflow import schemas
 from tallyflow.operators import conform
 from tallyflow.operators.decode import decode
 from tallyflow.operators.documents import PRICED_ITEM, decode_transactions, line_items, price_items
-from tallyflow.streaming.job import AppendJob
+from tallyflow.sinks.archive import MessageArchive
+from tallyflow.sinks.tables import publish
+from tallyflow.streaming.job import AppendJob, BatchwiseJob
 
 
 @dataclass
@@ -19,7 +21,7 @@ class DecodedMessages(AppendJob):
     needs_order = False
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return decode(stream)
+        return decode(stream).select(*self.schema.names)
 
 
 @dataclass
@@ -42,3 +44,36 @@ class Quarantine(AppendJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return conform.quarantined(stream)
+
+
+@dataclass
+class TopicArchive(BatchwiseJob):
+    """Keeps every message as it came, by arrival day, for replay after the broker has dropped it.
+
+    Every ``compact_every`` batches, the small files of all days but the newest are compacted.
+    """
+
+    compact_every: int = 360
+
+    needs_order = False
+
+    def __post_init__(self):
+        self.archive = MessageArchive(self.spark, f"{self.path}/messages")
+        self._batches_since_compacting = 0
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def apply(self, rows: DataFrame, label: str) -> None:
+        self.archive.append(rows, label)
+        self._batches_since_compacting += 1
+        if self._batches_since_compacting >= self.compact_every:
+            self.archive.compact(sorted(self.archive.folders())[:-1])
+            self._batches_since_compacting = 0
+
+    def read(self) -> DataFrame:
+        return self.archive.read()
+
+    def write_manifest(self) -> DataFrame:
+        """Measure the archive, store the result beside it, and return that."""
+        return publish(self.archive.manifest(), f"{self.path}/manifest")

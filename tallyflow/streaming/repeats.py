@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
-from tallyflow.schemas import DOCUMENT_ORDER, LANDED_DOCUMENT
+from tallyflow.schemas import LANDED_DOCUMENT
 from tallyflow.sinks.tables import AppendTable
 from tallyflow.streaming.first_seen import first_after_silence
 from tallyflow.streaming.job import BatchwiseJob
 
-_PASSED = schemas.subset(LANDED_DOCUMENT, ["doc_id", "received_at", "transaction_id", "account_number", "amount"])
+_PASSED = schemas.subset(LANDED_DOCUMENT, ["received_at", "transaction_id", "account_number", "amount"])
 
 
 @dataclass
@@ -23,18 +23,17 @@ class RepeatFilter(BatchwiseJob):
     """
 
     silence: timedelta = timedelta(days=1)
-    max_disorder: timedelta = timedelta(hours=1)
 
     reads = "documents"
 
     def __post_init__(self):
-        self.table = AppendTable(self.spark, self.path, _PASSED)
+        self.table = AppendTable(self.spark, self.path, schemas.struct(self.identity, _PASSED))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        own_key = F.when(F.col("transaction_id").isNull(), F.col("doc_id")).alias("own_key")
-        keyed = stream.select(*_PASSED.names, own_key)
+        own_key = F.when(F.col("transaction_id").isNull(), F.struct(*self.identity.names)).alias("own_key")
+        keyed = stream.select(*self.table.schema.names, own_key)
         keys = ["transaction_id", "own_key"]
-        return first_after_silence(keyed, keys, DOCUMENT_ORDER, self.silence, self.max_disorder)
+        return first_after_silence(keyed, keys, self.arrival_order, self.silence)
 
     def apply(self, rows: DataFrame, label: str) -> None:
         self.table.append(rows, label)

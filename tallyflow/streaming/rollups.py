@@ -14,9 +14,9 @@ from tallyflow.operators.decode import parse
 from tallyflow.operators.dedup import first_per_key
 from tallyflow.operators.documents import decode_transactions, transactions
 from tallyflow.operators.ranking import top_per_group
-from tallyflow.operators.rollups import ACCOUNT_WINDOW, DAY, add_up, rollup, totals_per_window, transaction_instant
+from tallyflow.operators.rollups import ACCOUNT_WINDOW, DAY, rollup, totals_per_window, transaction_instant
 from tallyflow.schemas import DATE, DOUBLE, DUPLICATE_KEY, INT, LONG, MESSAGE_ORDER, STRING, UTC_TIME
-from tallyflow.sinks.tables import KeyedTable, SnapshotTable
+from tallyflow.sinks.tables import KeyedTable, SnapshotTable, TotalsTable
 from tallyflow.streaming.first_seen import arrival_windows, first_seen, thin_out_copies
 from tallyflow.streaming.job import AppendJob, BatchwiseJob, RememberingJob
 
@@ -37,12 +37,20 @@ _LEADER = schemas.struct(transaction_date=DATE, merchant_rank=INT, merchant_name
 
 @dataclass
 class CategoryTotals(RememberingJob):
-    """Keeps the total amount and count per value of ``key``. Copies of a transaction count once."""
+    """Keeps the total amount and count per value of ``key``. Copies of a transaction count once.
+
+    Order only decides which of two copies that differ in ``key`` counts, so no message is set aside as late.
+    """
 
     key: Literal["merchant_category", "merchant_name", "transaction_type", "currency"] = "merchant_category"
 
     def __post_init__(self):
-        self.table = SnapshotTable(self.spark, self.path, schemas.struct(schemas.struct(**{self.key: STRING}), _TOTALS))
+        schema = schemas.struct(schemas.struct(**{self.key: STRING}), _TOTALS)
+        self.table = TotalsTable(self.spark, self.path, schema, [self.key])
+
+    @property
+    def takes_late_rows(self) -> bool:
+        return self.remember is None
 
     def transform(self, stream: DataFrame) -> DataFrame:
         cleaned = decode_transactions(stream, [*DUPLICATE_KEY, self.key])
@@ -50,8 +58,7 @@ class CategoryTotals(RememberingJob):
         return first_seen(narrow, DUPLICATE_KEY, MESSAGE_ORDER, self.remember)
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        subtotals = rollup(rows, self.key).unionByName(self.table.read(before=label))
-        self.table.replace(add_up(subtotals, [self.key]), label)
+        self.table.add(rollup(rows, self.key), label)
 
 
 @dataclass
@@ -105,7 +112,6 @@ class TrafficWindows(BatchwiseJob):
     """Keeps messages, bytes, unreadable messages and amounts per window of arrival time, the open one included."""
 
     length: timedelta = timedelta(minutes=1)
-    max_disorder: timedelta = timedelta(hours=1)
 
     def __post_init__(self):
         self.table = KeyedTable(self.spark, self.path, _TRAFFIC, ["window_start"])
@@ -118,7 +124,7 @@ class TrafficWindows(BatchwiseJob):
             F.when(F.col("readable"), or_zero("amount")).alias("amount"),
         )
         return (
-            arrival_windows(measured, self.length, self.max_disorder)
+            arrival_windows(measured, self.length)
             .groupBy("window")
             .agg(
                 F.count("*").alias("message_count"),

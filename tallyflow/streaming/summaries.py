@@ -11,15 +11,21 @@ from tallyflow.functions.items import TOTALLED_FIELDS
 from tallyflow.operators import conform
 from tallyflow.operators.documents import decode_transactions
 from tallyflow.operators.feed import to_json_records
-from tallyflow.operators.summaries import basket, basket_totals, summarize_messages, summarize_transactions
+from tallyflow.operators.summaries import (
+    MESSAGE_BASKET,
+    basket,
+    basket_totals,
+    message_baskets,
+    summarize_messages,
+    summarize_transactions,
+)
 from tallyflow.schemas import BASKET_TOTALS, DETAILS, MESSAGE_ID, MESSAGE_ORDER, SUMMARY
 from tallyflow.sinks.connectors import Connector
 from tallyflow.sinks.csv_files import csv_writer, read_csv
 from tallyflow.sinks.json_records import RecordFolder
-from tallyflow.sinks.tables import KeyedTable
+from tallyflow.sinks.tables import AppendTable, KeyedTable
 from tallyflow.storage import materialize
-from tallyflow.streaming.first_seen import arrival_windows, in_second_half
-from tallyflow.streaming.job import AppendJob, BatchwiseJob, RememberingJob, StreamJob
+from tallyflow.streaming.job import AppendJob, BatchwiseJob, StreamJob
 
 # Each row keeps its last message's arrival as its version, so a lagging partition cannot roll it back.
 _VERSIONED_ROW = schemas.struct(conform.CONFORMED, schemas.subset(schemas.MESSAGE, MESSAGE_ORDER))
@@ -41,18 +47,12 @@ class _TableJob(BatchwiseJob):
             self.spark, self.path, _VERSIONED_ROW, conform.ROW_KEY, MESSAGE_ORDER, partition_by=["outcome"]
         )
 
-    @property
-    def needs_order(self) -> bool:
-        """A database keeps the last row that it is sent, whereas the Parquet table goes by each row's version."""
-        return self.connector is not None
-
     def apply(self, rows: DataFrame, label: str) -> None:
-        keyed = conform.keyed_rows(rows)
         if self.connector:
-            keyed = materialize(keyed)
-            self.connector.write(conform.accepted(keyed))
-            keyed = keyed.where(keyed["outcome"] == conform.REJECTED)
-        self.table.upsert(keyed, label)
+            rows = materialize(rows)
+            self.connector.write(conform.accepted(rows))
+            rows = rows.where(rows["outcome"] == conform.REJECTED)
+        self.table.upsert(rows, label)
 
     def read(self) -> DataFrame:
         return conform.accepted(self.table.read())
@@ -63,15 +63,42 @@ class _TableJob(BatchwiseJob):
 
 
 @dataclass
-class TransactionTable(_TableJob, RememberingJob):
-    """Keeps one priced summary per transaction id. Messages that agree in everything but their items add up."""
+class TransactionTable(_TableJob):
+    """Keeps one priced summary per transaction id. Messages that agree in everything but their items add up.
 
-    @property
-    def needs_order(self) -> bool:
-        return super().needs_order or self.remember is not None
+    The state knows each id's last message, so not even a database is ever sent a row that is out of date.
+    """
+
+    needs_order = False
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _changing_summaries(stream, self.remember)
+        return conform.table_rows(message_baskets(decode_transactions(stream), *MESSAGE_ORDER))
+
+
+@dataclass
+class BasketTable(BatchwiseJob):
+    """Gives the same rows as ``TransactionTable`` without holding any state, at the cost of work on reading.
+
+    A batch only appends its messages' baskets. They are added up when the table is read, however far apart they came.
+    """
+
+    needs_order = False
+
+    def __post_init__(self):
+        self.table = AppendTable(self.spark, self.path, MESSAGE_BASKET)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return message_baskets(decode_transactions(stream), *MESSAGE_ORDER)
+
+    def apply(self, rows: DataFrame, label: str) -> None:
+        self.table.append(rows, label)
+
+    def read(self) -> DataFrame:
+        return conform.accepted(conform.table_rows(self.table.read()))
+
+    def rejects(self) -> DataFrame:
+        """The summaries whose id is no UUID."""
+        return conform.rejected(conform.table_rows(self.table.read()))
 
 
 @dataclass
@@ -81,12 +108,20 @@ class LastMessageTable(_TableJob):
     This is the form for senders who put a whole transaction into one message: a redelivery changes nothing.
     """
 
+    @property
+    def needs_order(self) -> bool:
+        """A database keeps the last row that it is sent, whereas the Parquet table goes by each row's version."""
+        return self.connector is not None
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return summarize_messages(decode_transactions(stream), MESSAGE_ORDER)
 
+    def apply(self, rows: DataFrame, label: str) -> None:
+        super().apply(conform.keyed_rows(rows), label)
+
 
 @dataclass
-class SummaryRecords(RememberingJob):
+class SummaryRecords(BatchwiseJob):
     """Publishes every new or changed summary as a JSON record, to the folder or through a ``connector``.
 
     The folder gets each batch exactly once. A broker may get a replayed batch again; as every record is
@@ -96,15 +131,13 @@ class SummaryRecords(RememberingJob):
     interval: timedelta = timedelta(seconds=15)
     connector: Connector | None = None
 
+    needs_order = False
+
     def __post_init__(self):
         self.folder = RecordFolder(self.spark, self.path)
 
-    @property
-    def needs_order(self) -> bool:
-        return self.remember is not None
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        return to_json_records(_changing_summaries(stream, self.remember).drop(*MESSAGE_ORDER))
+        return to_json_records(summarize_transactions(decode_transactions(stream)).drop(*MESSAGE_ORDER))
 
     def apply(self, rows: DataFrame, label: str) -> None:
         if self.connector:
@@ -145,13 +178,3 @@ class MessageTotals(AppendJob):
         kept = [*MESSAGE_ID.names, *_OWNER.names]
         decoded = decode_transactions(stream, [*_OWNER.names, *TOTALLED_FIELDS])
         return decoded.select(*kept, *basket()).select(*kept, *basket_totals())
-
-
-def _changing_summaries(messages: DataFrame, remember: timedelta | None) -> DataFrame:
-    """The summaries that a batch adds to. They hold all their messages, or at least those of the last ``remember``."""
-    transactions = decode_transactions(messages)
-    if remember is None:
-        return summarize_transactions(transactions)
-    # A message lies in two windows, of which the earlier reaches far enough back. The later is kept for what follows.
-    windowed = arrival_windows(transactions, 2 * remember, max_disorder=remember, slide=remember)
-    return summarize_transactions(windowed, apart_by=["window"]).where(in_second_half()).drop("window")

@@ -41,6 +41,7 @@ class OddTables:
             "summary_changes": self._summary_changes(),
             "fx_rates": self._fx_rates(),
             **self._outbox(),
+            "fraud_reports": self._fraud_reports(),
         }
 
     def _pick(self, usual: list, odd: list | None = None) -> Any:
@@ -133,7 +134,8 @@ class OddTables:
         for received_at, sent in self._deliveries(400):
             partition = self._random.choice([0, 0, 1, 2, 3])
             offsets[partition] += self._pick([1], [2, 70]) or 1
-            placed = {"partition_id": partition, "received_at": received_at}
+            placed = {"partition_id": partition, "received_at": received_at, "topic": "payments"}
+            placed["message_key"] = [None, "", HOT_ACCOUNT][len(rows) % 3]
             rows.append(message(self._encoded(sent), log_offset=offsets[partition], **placed))
         return self._shuffled(rows)
 
@@ -220,6 +222,18 @@ class OddTables:
         ]
         return rows + rows[:5]
 
+    def _fraud_reports(self) -> list[dict]:
+        rows = [
+            {
+                "report_id": report_id - 200,
+                "transaction_id": self._pick([uuid_of(number)], [uuid_of(number).upper(), "ABC", ""]),
+                "reported_at": at(days=self._random.randint(-1, 1)),
+                "verdict": self._pick(["fraud", "cleared"], ["Fraud", ""]),
+            }
+            for report_id, number in enumerate(self._random.choices(range(400), k=800))
+        ]
+        return self._shuffled(rows + rows[:40])
+
     def _outbox(self) -> dict[str, list[dict]]:
         ids = [uuid_of(number) for number in range(50)] + [uuid_of(50).upper(), "abc", ""]
         transactions = [

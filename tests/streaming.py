@@ -1,6 +1,7 @@
 """Driving a consumer one batch at a time."""
 
 from collections.abc import Iterable, Mapping
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,23 @@ from tests.builders import land_file
 
 
 class Feed:
-    """A watched folder with a consumer on it. Every file is a batch, and every run is a restart."""
+    """A watched folder with a consumer on it. Every file is a batch, and every run is a restart.
 
-    def __init__(self, spark: SparkSession, folder: Path, records: str, outputs: Mapping[str, Mapping]):
+    Unless given a ``max_disorder``, the folder is declared to be in order, so that batches reach the outputs as cut.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: Path,
+        records: str,
+        outputs: Mapping[str, Mapping],
+        max_disorder: timedelta | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema, self.order = RECORDS[records]
-        source = ParquetFolderSource(str(folder / "source"), records, max_batch_files=1)
+        source = ParquetFolderSource(str(folder / "source"), records, max_batch_files=1, max_disorder=max_disorder)
         placed = {name: {"path": str(folder / name), **arguments} for name, arguments in outputs.items()}
         self.settings = ConsumerSettings(source, str(folder / "checkpoints"), placed)
 
@@ -36,6 +47,9 @@ class Feed:
     def read(self, output: str) -> DataFrame:
         return self.job(output).read()
 
+    def late_rows(self) -> DataFrame:
+        return Consumer(self.spark, self.settings).sequencer.read()
+
     def lose_last_commit(self) -> "Feed":
         """Leave the checkpoints as a crash does that comes after the outputs were written."""
         for commits in self.folder.glob("checkpoints/*/progress/commits"):

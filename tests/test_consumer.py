@@ -8,7 +8,7 @@ import pytest
 
 from tallyflow import schemas
 from tallyflow.consumer import Consumer, ConsumerSettings, OutputFailed
-from tallyflow.sinks.connectors import Connector, cassandra_table, kafka_topic
+from tallyflow.sinks.connectors import Connector
 from tallyflow.sources.streams import KafkaSource, ParquetFolderSource, from_kafka_records
 from tests.builders import at, document, frame, land_file, message, messages, shipping, uuid_of
 from tests.comparing import values_of
@@ -32,10 +32,10 @@ def test_the_broker_is_read_from_its_newest_offsets_tolerating_lost_ones(spark):
 
 def test_broker_records_become_messages(spark):
     record = {"value": b"{}", "partition": 3, "offset": 7, "timestamp": datetime(2024, 12, 1, tzinfo=timezone.utc)}
-    records = frame(spark, [record], "value binary, partition int, offset long, timestamp timestamp")
-    converted = from_kafka_records(records)
-    assert converted.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.MESSAGE]
-    assert values_of(converted, *converted.columns) == [(3, 7, at(), b"{}")]
+    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    converted = from_kafka_records(frame(spark, [record | {"key": b"100", "topic": "payments"}], columns))
+    assert converted.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.TOPIC_RECORD]
+    assert values_of(converted, *converted.columns) == [(3, 7, at(), b"{}", "payments", "100")]
 
 
 def test_starting_at_the_newest_offsets_skips_only_what_was_there_at_the_first_start(spark, tmp_path):
@@ -95,18 +95,11 @@ def test_rows_that_a_watermark_drops_are_warned_of(spark, tmp_path, caplog):
     assert "The output traffic_windows dropped rows that came too late in batch 2." in caplog.text
 
 
-@pytest.mark.parametrize(
-    ("connector", "source", "addressed"),
-    [
-        (kafka_topic("broker.example.com:9092", "summaries"), "kafka", {"topic": "summaries"}),
-        (cassandra_table("db.example.com", "pay", "rows"), "org.apache.spark.sql.cassandra", {"keyspace": "pay"}),
-    ],
-)
-def test_connectors_append_through_their_data_source(connector, source, addressed):
-    rows = Mock()
-    connector.write(rows)
-    rows.write.format.assert_called_once_with(source)
-    assert rows.write.format().options.call_args.kwargs.items() >= addressed.items()
+def test_connectors_append_through_their_data_source():
+    rows, options = Mock(), {"kafka.bootstrap.servers": "broker.example.com:9092", "topic": "summaries"}
+    Connector("kafka", options).write(rows)
+    rows.write.format.assert_called_once_with("kafka")
+    assert rows.write.format().options.call_args.kwargs == options
     rows.write.format().options().mode.assert_called_once_with("append")
 
 

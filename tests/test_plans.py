@@ -5,18 +5,20 @@ import io
 import re
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
+from tallyflow.operators import conform
 from tallyflow.operators.decode import parse
+from tallyflow.operators.documents import decode_transactions
 from tallyflow.operators.joins import join_on
+from tallyflow.operators.summaries import message_baskets
 from tallyflow.plans.catalog import REPORTS
-from tallyflow.sources import tables
-from tallyflow.sources.tables import read_messages, table_path
-from tests.builders import arrow_table
+from tallyflow.plans.store.merges import merge_rows
+from tallyflow.sources.tables import read_messages, read_table
+from tallyflow.storage import materialize
 from tests.comparing import rows_of
 
 # These learn a model before there is a plan to look at, and apply it in the JVM.
@@ -53,7 +55,7 @@ def test_no_report_runs_python_or_compares_all_pairs(no_broadcasts, odd_dir, ahe
         ("target_type_violations", 0),
         ("dedup_transactions", 1),
         ("first_delivery_summary", 1),
-        ("transaction_summary", 2),
+        ("transaction_summary", 1),
         ("category_rollup", 2),
         ("daily_ingest_totals", 2),
     ],
@@ -94,14 +96,11 @@ def test_unused_item_fields_are_not_read(no_broadcasts, odd_dir, name):
     assert "item_id" not in _plan(REPORTS[name](no_broadcasts, odd_dir))
 
 
-@pytest.mark.parametrize(("group_rows", "is_shuffled"), [(400, True), (10, False)])
-def test_a_file_is_shared_out_only_if_it_has_few_row_groups(
-    spark, odd_tables, tmp_path, monkeypatch, group_rows, is_shuffled
-):
-    file = table_path(tmp_path, "topic_messages")
-    pq.write_table(arrow_table(odd_tables["topic_messages"], schemas.MESSAGE), file, row_group_size=group_rows)
-    monkeypatch.setattr(tables, "_SMALL_FILE_BYTES", 0)
-    monkeypatch.setattr(tables, "_MIN_TASK_BYTES", 20_000)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    assert ("Exchange" in _plan(read_messages(session, tmp_path))) == is_shuffled
+def test_table_rows_take_one_shuffle_and_a_backfill_aggregates_no_stored_row(no_broadcasts, odd_dir):
+    received = decode_transactions(read_messages(no_broadcasts, odd_dir))
+    incoming = conform.table_rows(message_baskets(received, *schemas.MESSAGE_ORDER))
+    assert _plan(incoming).count("Exchange ") == 1
+
+    plan = _plan(merge_rows(read_table(no_broadcasts, odd_dir, "stored_transactions"), materialize(incoming)))
+    assert "Aggregate" not in plan
+    assert (plan.count("FileScan "), plan.count("ReadSchema: struct<transaction_id:string>")) == (4, 2)

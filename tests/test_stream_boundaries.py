@@ -5,11 +5,12 @@ from datetime import datetime, timedelta
 import pytest
 
 from tallyflow.streaming.first_seen import thin_out_copies
-from tests.builders import at, document, landed, message, uuid_of
+from tests.builders import at, document, item, landed, message, uuid_of
 from tests.comparing import values_of
 from tests.streaming import Feed
 
 TICK = 1e-6
+DAYS = [(0, "a"), (3, "b"), (40, "c")]
 
 
 @pytest.fixture
@@ -108,18 +109,36 @@ def test_a_lagging_partition_cannot_roll_the_table_back(feed):
 
 
 def test_with_a_bounded_memory_near_copies_are_known_and_old_transactions_forgotten(spark, tmp_path):
-    hours = [23, 47, 200]
-    batches = [[message(document(), offset, received_at=at(hours=hour))] for offset, hour in enumerate(hours)]
-    outputs = dict.fromkeys(["table", "json", "category_totals"], {"remember": timedelta(days=1)})
+    arrivals = [(1, 23), (1, 47), (2, 120), (1, 200)]
+    batches = [[message(document(number), hour, received_at=at(hours=hour))] for number, hour in arrivals]
+    outputs = dict.fromkeys(["category_totals", "running_totals"], {"remember": timedelta(days=1)})
     bounded = Feed(spark, tmp_path, "messages", outputs).land(*batches[:2]).run()
-    assert [values_of(bounded.read(name), "products_list") for name in ("table", "json")] == [["x,y,x,y"]] * 2
     assert values_of(bounded.read("category_totals"), "transaction_count") == [1]
 
-    bounded.land(batches[2]).run()
-    assert values_of(bounded.read("table"), "products_list") == ["x,y"]
-    assert values_of(bounded.read("category_totals"), "transaction_count") == [2]
+    bounded.land(batches[2]).run().land(batches[3]).run()
+    assert values_of(bounded.read("category_totals"), "transaction_count") == [3]
+    assert values_of(bounded.read("running_totals"), "log_offset", "running_count") == [(23, 1), (120, 2), (200, 3)]
     # Only the last message's two windows are left.
-    assert [bounded.state(name).count() for name in outputs] == [2, 2, 2]
+    assert bounded.state("category_totals").count() == 2
+
+
+def test_without_state_parts_that_come_days_apart_still_add_up(feed, tmp_path):
+    parts = [[message(document(transaction_items=[item(name)]), day, received_at=at(days=day))] for day, name in DAYS]
+    table = feed("messages", "basket_table").land(*parts).run()
+    assert values_of(table.read("basket_table"), "products_list", "total_quantity_bought") == [("a,b,c", 3)]
+    assert not list(tmp_path.glob("checkpoints/*/progress/state"))
+
+
+def test_running_totals_tell_all_offsets_apart_and_carry_infinities_on(feed):
+    places = [(0, 2**48 + 5, 1.0), (1, 5, 2.0), (1, 6, "Infinity"), (1, 7, "-Infinity"), (1, 8, 1.0)]
+    sent = [
+        message(document(no, amount=amount), partition_id=partition, log_offset=offset)
+        for no, (partition, offset, amount) in enumerate(places)
+    ]
+    totals = feed("messages", "running_totals").land(sent[:3], sent[3:4], sent[4:]).run().read("running_totals")
+    found = values_of(totals, "partition_id", "log_offset", "running_total")
+    assert [row[:2] for row in found] == [place[:2] for place in places]
+    assert [str(total) for *_, total in found] == ["1.0", "3.0", "inf", "nan", "nan"]
 
 
 def test_thinning_out_leaves_every_distinct_row_and_few_copies(spark):

@@ -7,9 +7,15 @@ import pytest
 from tallyflow import schemas
 from tallyflow.operators import conform, rollups
 from tallyflow.operators.decode import decode
-from tallyflow.operators.dedup import with_digest, without_duplicates
+from tallyflow.operators.dedup import without_duplicates
 from tallyflow.operators.documents import decode_transactions, line_items, price_items
-from tallyflow.operators.summaries import summarize_accounts, summarize_messages, summarize_transactions
+from tallyflow.operators.summaries import (
+    message_baskets,
+    summarize_account_pages,
+    summarize_accounts,
+    summarize_messages,
+    summarize_transactions,
+)
 from tallyflow.schemas import BASKET_TOTALS, MESSAGE_ORDER
 from tests.builders import at, document, frame, item, message, messages, shipping, uuid_of
 from tests.comparing import assert_same_rows, rows_of, values_of
@@ -25,6 +31,10 @@ def received(topic):
     return lambda *values: decode_transactions(topic(*values))
 
 
+def _table_rows(transactions):
+    return conform.table_rows(message_baskets(transactions, *MESSAGE_ORDER))
+
+
 def test_item_totals_skip_what_is_unknown(received):
     baskets = [
         ([item("x", 2, 1.1), item("y", 1, 3.0)], ("x,y", 5.2, 3)),
@@ -40,6 +50,9 @@ def test_item_totals_skip_what_is_unknown(received):
     expected = [(uuid_of(no), *totals) for no, (_, totals) in enumerate(baskets)]
     for summaries in (summarize_transactions(transactions), summarize_messages(transactions, [])):
         assert values_of(summaries, "transaction_id", *BASKET_TOTALS.names) == expected
+    # The table's quantity is an int, which the last basket does not fit.
+    in_table = [*expected[:-1], (*expected[-1][:-1], None)]
+    assert values_of(_table_rows(transactions), "transaction_id", *BASKET_TOTALS.names) == in_table
 
 
 def test_only_documents_with_a_type_and_items_are_transactions(received):
@@ -63,12 +76,9 @@ def test_line_items_keep_their_place_and_optionally_empty_documents(topic):
     assert values_of(with_empty, *columns) == [*rows, (1, None, None, None)]
 
 
-def test_a_message_sent_twice_counts_twice_unless_it_is_recognised(topic):
-    sent = with_digest(topic(document(), document(transaction_items=[item("z")]), document()))
-    added = summarize_transactions(decode_transactions(sent))
+def test_a_message_sent_twice_counts_twice(received):
+    added = summarize_transactions(received(document(), document(transaction_items=[item("z")]), document()))
     assert values_of(added, *BASKET_TOTALS.names) == [("x,y,z,x,y", 11.4, 7)]
-    once = summarize_transactions(decode_transactions(sent), same_message="digest")
-    assert values_of(once, *BASKET_TOTALS.names) == [("x,y,z", 6.2, 4)]
 
 
 def test_products_follow_arrival_then_partition_then_offset(spark):
@@ -96,12 +106,27 @@ def test_an_accounts_products_go_by_date_and_id_with_nulls_first(received):
     assert values_of(summarize_accounts(transactions, MESSAGE_ORDER), *BASKET_TOTALS.names) == [("a,b,c,d,e", 5.0, 5)]
 
 
+def test_pages_are_bounded_whatever_the_ids_and_join_up_to_the_summary(received):
+    # All of one account and day, with ids that share all but their last digits.
+    transactions = received(*[document(no, transaction_items=[item(f"p{no}"), item(None)]) for no in range(500)])
+    pages = values_of(summarize_account_pages(transactions, MESSAGE_ORDER, 100), "page", *BASKET_TOTALS.names)
+    assert len(pages) == 24 and max(len(names) for _, names, _, _ in pages) <= 100 + len("p499")
+    _, lists, prices, quantities = zip(*pages)
+    whole = values_of(summarize_accounts(transactions, MESSAGE_ORDER), *BASKET_TOTALS.names)
+    assert whole == [(",".join(lists), sum(prices), sum(quantities))]
+
+
+def test_details_that_differ_only_in_where_the_null_is_do_not_add_up(received):
+    first, second = document(merchant_category="A", location=None), document(merchant_category=None, location="A")
+    assert values_of(_table_rows(received(first, second)), "location", "products_list") == [("A", "x,y")]
+
+
 def test_the_last_message_wins_the_table_row_whole(received):
     first, other = document(amount=1.0), document(transaction_id=uuid_of(1).upper(), amount=2.0, location=None)
     columns = ["transaction_id", "amount", "location", "products_list"]
-    overwritten = conform.keyed_rows(summarize_transactions(received(first, other)))
+    overwritten = _table_rows(received(first, other))
     assert values_of(overwritten, *columns) == [(uuid_of(1), 2.0, None, "x,y")]
-    won_back = conform.keyed_rows(summarize_transactions(received(first, other, first)))
+    won_back = _table_rows(received(first, other, first))
     assert values_of(won_back, *columns) == [(uuid_of(1), 1.0, "Alder", "x,y,x,y")]
 
 
@@ -110,8 +135,7 @@ def test_misfits_are_stored_as_null_and_bad_keys_are_rejected(received):
         transaction_items=[item(quantity=2**31 - 1), item()],
         shipping_info=shipping(tracking_number="T-1", estimated_delivery="soon"),
     )
-    summaries = summarize_transactions(received(misfit, document(transaction_id="abc"), document(transaction_id=None)))
-    keyed = conform.keyed_rows(summaries)
+    keyed = _table_rows(received(misfit, document(transaction_id="abc"), document(transaction_id=None)))
     table = conform.accepted(keyed)
     assert table.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.TARGET]
     assert values_of(table, "tracking_number", "estimated_delivery", "total_quantity_bought") == [(None, None, None)]
@@ -120,9 +144,9 @@ def test_misfits_are_stored_as_null_and_bad_keys_are_rejected(received):
 
 def test_rejected_summaries_keep_their_details_as_they_came(received):
     odd = shipping(tracking_number="T-1", estimated_delivery="soon", shipping_cost="NaN", address='"\r\n')
-    summaries = summarize_transactions(received(*[document(transaction_id="ABC", shipping_info=odd, location="")] * 2))
-    set_aside = conform.rejected(conform.keyed_rows(summaries))
-    assert_same_rows(rows_of(set_aside), rows_of(summaries.select(*schemas.SUMMARY.names)))
+    sent = received(*[document(transaction_id="ABC", shipping_info=odd, location="", amount=z) for z in (0.0, -0.0)])
+    set_aside = conform.rejected(_table_rows(sent))
+    assert_same_rows(rows_of(set_aside), rows_of(summarize_transactions(sent).select(*schemas.SUMMARY.names)))
 
 
 def test_the_quarantine_gives_the_first_reason_and_the_original_bytes(topic):

@@ -9,9 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
-from tallyflow.operators.joins import rows_with_keys
 from tallyflow.sinks.json_records import RecordFolder
-from tallyflow.sinks.tables import AppendTable, KeyedTable, PeriodTable, SnapshotTable, Table
+from tallyflow.sinks.tables import AppendTable, KeyedTable, PeriodTable, SnapshotTable, Table, TotalsTable
 from tallyflow.storage import materialize, shared_root, temporary_tables
 from tests.builders import frame
 from tests.comparing import values_of
@@ -40,7 +39,6 @@ def test_an_upsert_replaces_rows_whole_and_null_is_a_key(spark, tmp_path, rows):
     table.upsert(rows(("a", 1), ("b", 2), (None, 3)))
     table.upsert(rows(("a", None), (None, 4)))
     assert _held(table) == [(None, 4), ("a", None), ("b", 2)]
-    assert values_of(table.lookup(rows((None, 0), ("b", 0), ("c", 0))), "key", "value") == [(None, 4), ("b", 2)]
 
 
 def test_a_table_in_subfolders_can_be_read_while_all_its_commits_are_empty(spark, tmp_path, rows):
@@ -142,10 +140,11 @@ def test_a_record_folder_takes_each_batch_once_and_gives_the_latest_records(spar
     assert values_of(folder.latest(SCHEMA, ["key"]), "key", "value") == [("a", None)]
 
 
-def test_picking_rows_by_key_is_exact(spark):
-    table = spark.range(200_000).select(F.nullif("id", F.lit(0)).alias("key"))
-    wanted = spark.range(0, 300_000, 3).select(F.nullif("id", F.lit(0)).alias("key"))
-    assert values_of(rows_with_keys(table, wanted.union(wanted), ["key"]), "key") == [None, *range(3, 200_000, 3)]
+def test_totals_take_each_batch_once_and_can_be_taken_back(spark, tmp_path, rows, merge_often):
+    table = TotalsTable(spark, str(tmp_path), schemas.struct(SCHEMA, value=schemas.LONG), ["key"])
+    for label, pairs in [("0", [("a", 1), ("a", 2), (None, 5)]), *[("1", [("a", 4)])] * 2, ("2", [(None, -5)])]:
+        table.add(rows(*pairs), label)
+    assert _held(table) == [(None, 0), ("a", 7)]
 
 
 def test_intermediate_tables_go_to_the_shared_folder_and_leave_with_their_block(spark):
