@@ -19,7 +19,7 @@ from itertools import count
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import map_rows, scrambled
@@ -100,7 +100,9 @@ def _components(docs: DataFrame, settings: MinHash) -> DataFrame:
         sets = materialize(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
         members = materialize(_bucket_members(sets))
         candidates = materialize(sets.join(members, "node", "left_semi").select("node", "text_hash"))
-        shingles = materialize(_shingles(texts.join(candidates, ["node", "text_hash"], "left_semi"), settings))
+        # The candidates grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+        of_candidates = texts.join(candidates.hint("shuffle_hash"), ["node", "text_hash"], "left_semi")
+        shingles = materialize(_shingles(of_candidates, settings))
         roots = _link(members, shingles, settings)
         of_sets = sets.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
         return sketches.join(of_sets, "digest", "left").select(
@@ -124,7 +126,8 @@ def _sketches(texts: DataFrame, settings: MinHash) -> DataFrame:
             digest = xxhash.xxh3_128_digest(shingles.tobytes())
             yield node, len(shingles), text_hash, digest, collections.view(np.int64)
 
-    sketched = map_rows(texts, sketch, "node long, n_shingles long, text_hash long, digest binary, collections array<long>")
+    columns = "node long, n_shingles long, text_hash long, digest binary, collections array<long>"
+    sketched = map_rows(texts, sketch, columns)
     fullest = F.max(F.struct(*sketched.drop("node").columns)).alias("fullest")
     return sketched.groupBy("node").agg(fullest).select("node", "fullest.*")
 
@@ -135,10 +138,12 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     # A collection that no other node has cannot be half of a shared key, so most nodes form no keys at all.
     shared = held.groupBy("collection").count().where("count > 1")
     halves = join_on(held, shared, ["collection"]).groupBy("node").agg(F.collect_set("collection").alias("halves"))
-    keys = F.transform(
-        "halves", lambda low: F.transform(F.filter("halves", lambda high: high > low), lambda high: F.xxhash64(low, high))
-    )
-    keyed = materialize(halves.where(F.size("halves") > 1)).select("node", F.explode(F.flatten(keys)).alias("bucket"))
+
+    def keys_from(low: Column) -> Column:
+        return F.transform(F.filter("halves", lambda high: high > low), lambda high: F.xxhash64(low, high))
+
+    keys = F.flatten(F.transform("halves", keys_from))
+    keyed = materialize(halves.where(F.size("halves") > 1)).select("node", F.explode(keys).alias("bucket"))
     buckets = keyed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     return join_on(keyed, buckets.where("size > 1"), ["bucket"]).select("bucket", "node", "leader")
 
@@ -163,7 +168,7 @@ def _link(members: DataFrame, shingles: DataFrame, settings: MinHash) -> DataFra
     roots = component_roots(_confirmed(followers, shingles, settings.threshold))
     partners = _FIRST_PARTNERS
     while True:
-        grouped = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("group"))
+        grouped = members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
         screen = partial(_likely_partners, threshold=settings.threshold, limit=partners)
         proposal = "node long, other long, unfinished long"
         bitmaps = shingles.select("node", "size", "bitmap")
