@@ -1,6 +1,6 @@
 """Column expressions that the operators share."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,11 @@ def packed_row(rows: DataFrame, *replaced: str) -> Column:
     return F.struct(*quoted).alias("row")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed only once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add ``columns`` so that the optimizer cannot copy their expressions into a filter or a per-element lambda."""
     return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.columns import WORD, computed_once, or_empty, words
+from tallyflow.llm.columns import WORD, computed_once, let, or_empty, words
 from tallyflow.storage import materialize
 
 # The most frequent function words of each language.
@@ -105,14 +105,12 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
         rare_chars=F.regexp_replace("text", _LETTERS_AND_SPACE, ""),
     )
-    gathered = computed_once(
+    counted = computed_once(
         pieces,
         word_chars=F.length(F.concat_ws("", "words")).cast("long"),
-        windows=_sorted_windows(F.col("words")),
-        common=F.sort_array(F.filter("words", lambda word: word.isin(rules.vocabulary))),
+        n_repeat_words=let(_suspect_windows(F.col("words")), _repeat_words),
         rare_counts=F.array(*[F.regexp_count("rare_chars", F.lit(pattern)) for pattern in _RARE_CLASSES]),
     )
-    counted = computed_once(gathered, n_repeat_words=_repeat_words(F.col("windows")), tally=_tally(F.col("common")))
     n_words = F.size("words").cast("long")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     return counted.select(
@@ -130,11 +128,25 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _sorted_windows(all_words: Column) -> Column:
-    """Every three words in a row and where they start, sorted so that equal windows are neighbours."""
-    count = F.greatest(F.size(all_words) - 2, F.lit(0))
-    shifted = [F.slice(all_words, start, count).alias(name) for start, name in enumerate("abc", start=1)]
-    return F.sort_array(F.arrays_zip(*shifted, F.slice(F.sequence(F.lit(0), count), 1, count).alias("start")))
+def _suspect_windows(all_words: Column) -> Column:
+    """The three-word windows whose hash occurs twice, with where they start, sorted so that equal ones are neighbours.
+
+    Numbers sort far faster than words, so every window is first packed into one: its hash above its start.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(all_words, start + step).alias(name) for step, name in enumerate("abc")]
+
+    def with_twins(packed: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return F.shiftright(own, 32).isin([F.shiftright(F.get(packed, at + step), 32) for step in (-1, 1)])
+
+        return F.transform(F.filter(packed, has_twin), lambda own: own.bitwiseAND(2**31 - 1).cast("int"))
+
+    firsts = F.slice(all_words, 1, F.greatest(F.size(all_words) - 2, F.lit(0)))
+    numbers = F.transform(firsts, lambda _, start: F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start)
+    starts = let(F.sort_array(numbers), with_twins)
+    return F.sort_array(F.transform(starts, lambda start: F.struct(*window(start), start.alias("start"))))
 
 
 def _repeat_words(windows: Column) -> Column:
@@ -156,7 +168,8 @@ def _class_histogram() -> Column:
 
 def _tally(ordered: Column) -> Column:
     """A map from each value of a sorted array to how often it occurs."""
-    ends = F.array_compact(F.transform(ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at)))
+    if_last = F.transform(ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at))
+    ends = F.array_compact(if_last)
     return F.map_from_entries(
         F.transform(ends, lambda end: F.struct(ordered[end], end + 2 - F.array_position(ordered, ordered[end])))
     )
@@ -164,10 +177,14 @@ def _tally(ordered: Column) -> Column:
 
 def _word_histogram(vocabulary: list[str]) -> Column:
     """How often each common word occurs, and last how often any other does."""
-    tally = F.col("tally")
-    counts = F.transform(F.lit(vocabulary).cast("array<string>"), lambda word: F.coalesce(tally[word], F.lit(0)))
-    others = (F.size("words") - F.size("common")).cast("long")
-    return F.struct(F.array_append(counts, others).alias("counts"), F.size("words").alias("total"))
+
+    def counts(tally: Column) -> Column:
+        listed = F.transform(F.lit(vocabulary).cast("array<string>"), lambda word: F.coalesce(tally[word], F.lit(0)))
+        return F.array_append(listed, F.aggregate(F.map_values(tally), total.cast("long"), lambda rest, n: rest - n))
+
+    total = F.size("words")
+    common = F.sort_array(F.filter("words", lambda word: word.isin(vocabulary)))
+    return F.struct(let(let(common, _tally), counts).alias("counts"), total.alias("total"))
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> dict[str, Reference]:
