@@ -148,7 +148,7 @@ class Consumer:
 
         If an output fails, the others are stopped and ``OutputFailed`` is raised. Running again resumes them all.
         """
-        streams: dict[bool, DataFrame] = {}
+        streams = {in_order: self._open(in_order) for in_order in set(map(self._is_fed_in_order, self.jobs.values()))}
         running: dict[str, StreamingQuery] = {}
         try:
             if self.sequencer:
@@ -157,9 +157,9 @@ class Consumer:
                     self._wait_for(running)
                     self.sequencer.flush()
             for name, job in self.jobs.items():
-                if (in_order := self._is_fed_in_order(job)) not in streams:
-                    streams[in_order] = self._open(in_order)
-                stream = streams[in_order] if job.reads == job.records else decode(streams[in_order])
+                stream = streams[self._is_fed_in_order(job)]
+                if job.reads != job.records:
+                    stream = decode(stream)
                 running[name] = _start(name, job, stream, until_caught_up)
             self._wait_for(running)
         finally:
