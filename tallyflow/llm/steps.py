@@ -1,5 +1,6 @@
 """Keeping the disk use of a job with several heavy steps down to that of its heaviest."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,10 @@ from tallyflow.storage import materialize_result
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, its own value of that setting, once for every job that is overriding it just now.
+_overridden: dict[SparkSession, list[str]] = {}
+_lock = threading.Lock()
+
 
 def run_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``steps`` returns, and keep nothing else that it wrote.
@@ -15,9 +20,15 @@ def run_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     Each of the steps ends in a table, so its shuffle files are never needed again. Spark is told to free them at once
     rather than at some later garbage collection.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    with _lock:
+        own = _overridden.setdefault(spark, [])
+        own.append(own[0] if own else spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         return materialize_result(spark, steps)
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        with _lock:
+            value = own.pop()
+            if not own:
+                del _overridden[spark]
+                spark.conf.set(_FREE_SHUFFLES, value)
