@@ -7,12 +7,16 @@ connect, and a pair counts only in the first leaf that it shares, so links are n
 
 The planes pass through the origin and follow from a seed. So each task finds its vectors' leaves by itself, and the
 chance of missing a pair depends only on the pair's cosine, whatever the rest of the data is like.
+
+No plane divides a mass of near copies. But vectors within half the threshold's angle of one centre are all linked, by
+the triangle inequality. Such a *ball* is just counted, and in the leaves its members meet only the other vectors.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 from statistics import NormalDist
 
 import numpy as np
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import Batches, map_batches, offsets_of, scrambled, slices
+from tallyflow.llm.columns import uniform_hash
 from tallyflow.llm.steps import run_steps
 from tallyflow.llm.tiles import Tile, compare_in_tiles
 from tallyflow.operators.graphs import component_roots
@@ -31,6 +36,8 @@ _PLANES = 1024
 # A leaf's number has that of its tree above this many bits.
 _LEAF_BITS = 50
 _ROUTED_BYTES = 2**18
+# The centres of the balls are sought among at most so many vectors. They save work, and every link stays exact.
+_CENTRE_SAMPLE = 2048
 
 
 @dataclass(frozen=True)
@@ -100,28 +107,46 @@ def _link(usable: DataFrame, forest: Forest, kind: np.dtype) -> DataFrame:
     distinct = digested.groupBy("digest").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
-    trees, depth = forest.shape(digested.count())
-    route = partial(_route, forest=forest, trees=trees, depth=depth)
-    nodes = materialize(
-        map_batches(distinct, route, "digest binary, node long, copies long, vector binary, leaves array<long>")
-    )
+    count = digested.count()
+    (trees, depth), centres = forest.shape(count), _centres(digested, count, forest)
+    route = partial(_route, forest=forest, trees=trees, depth=depth, centres=centres)
+    columns = "digest binary, node long, copies long, vector binary, leaves array<long>, ball long"
+    routed = materialize(map_batches(distinct, route, columns))
+    balls = routed.groupBy("ball").agg(F.min("node").alias("leader"), F.sum("copies").alias("ball_size")).dropna()
+    group = F.coalesce("leader", "node")
+    nodes = routed.join(F.broadcast(materialize(balls)), "ball", "left").withColumn("group", group)
     passes = [materialize(_search(nodes, tree, forest, kind)) for tree in range(0, trees, forest.trees_per_pass)]
     found = reduce(DataFrame.union, passes)
 
     of_nodes = (
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(component_roots(found.select("node", "root")), "node", "left")
+        .join(component_roots(found.select("node", "root").union(nodes.select("node", "group"))), "node", "left")
         .select(
             "digest",
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            (F.coalesce("links", F.lit(0)) + F.coalesce("ball_size", "copies") - 1).alias("n_links"),
             F.coalesce("root", "node").alias("component_id"),
         )
     )
     return digested.join(of_nodes.where("n_links > 0"), "digest").select("vec_id", "n_links", "component_id")
 
 
-def _route(batches: Batches, forest: Forest, trees: int, depth: int) -> Iterator[list]:
-    """Each node with its vector as bytes and its leaves in all trees."""
+def _centres(vectors: DataFrame, count: int, forest: Forest) -> list[np.ndarray]:
+    """Unit vectors at the middle of the clusters that are too large for a leaf, the largest first."""
+    sample = vectors.where(uniform_hash("vec_id") * count < _CENTRE_SAMPLE).select("embedding").take(_CENTRE_SAMPLE)
+    least_size = max(3, forest.leaf_rows * len(sample) / max(count, 1))
+    centres = []
+    for _, alike in groupby(sorted((row.embedding for row in sample), key=len), key=len):
+        units = _units(np.array(list(alike)))
+        linked = units @ units.T >= forest.threshold
+        for index in np.argsort(-linked.sum(axis=1)):
+            if len(cluster := np.flatnonzero(linked[index])) >= least_size:
+                centres.extend(_units(units[cluster].mean(axis=0, keepdims=True)))
+                linked[:, cluster] = False
+    return centres
+
+
+def _route(batches: Batches, forest: Forest, trees: int, depth: int, centres: list[np.ndarray]) -> Iterator[list]:
+    """Each node with its vector as bytes, its leaves in all trees, and the first ball that it lies in."""
     planes = np.empty((0, 0))
     for batch in slices(batches, _ROUTED_BYTES):
         lengths = batch["embedding"].value_lengths().to_numpy()
@@ -130,19 +155,29 @@ def _route(batches: Batches, forest: Forest, trees: int, depth: int) -> Iterator
                 planes = np.random.default_rng(forest.seed).standard_normal((_PLANES, length))
             alike = batch.filter(lengths == length)
             vectors = alike["embedding"].flatten().to_numpy().reshape(-1, length)
-            leaves = _leaves(_scaled(vectors), planes, trees, depth, forest.spill)
-            yield [alike["digest"], alike["node"], alike["copies"], [each.tobytes() for each in vectors], leaves]
+            units, packed = _units(vectors), [each.tobytes() for each in vectors]
+            leaves = _leaves(units, planes, trees, depth, forest.spill)
+            yield [*alike.columns[:3], packed, leaves, _balls(units, centres, forest.threshold)]
 
 
-def _leaves(vectors: np.ndarray, planes: np.ndarray, trees: int, depth: int, spill: float) -> pa.ListArray:
-    margins = spill * np.linalg.norm(vectors, axis=1)
+def _balls(units: np.ndarray, centres: list[np.ndarray], threshold: float) -> pa.Array:
+    # The cosine of half the angle, with a margin far beyond any rounding error.
+    near = math.sqrt((1 + threshold) / 2) + 1e-9
+    balls = np.full(len(units), -1)
+    for number, centre in enumerate(centres):
+        if len(centre) == units.shape[1]:
+            balls[(balls < 0) & (units @ centre >= near)] = number
+    return pa.array(balls, mask=balls < 0)
+
+
+def _leaves(units: np.ndarray, planes: np.ndarray, trees: int, depth: int, spill: float) -> pa.ListArray:
     owners, leaves = [], []
     for tree in range(trees):
-        owner = np.arange(len(vectors))
-        node = scrambled(np.full(len(vectors), (tree << 32) + vectors.shape[1], dtype=np.uint64))
+        owner = np.arange(len(units))
+        node = scrambled(np.full(len(units), (tree << 32) + units.shape[1], dtype=np.uint64))
         for _ in range(depth):
-            height = np.einsum("ij,ij->i", vectors[owner], planes[node % _PLANES])
-            below, above = height <= margins[owner], height >= -margins[owner]
+            height = np.einsum("ij,ij->i", units[owner], planes[node % _PLANES])
+            below, above = height <= spill, height >= -spill
             owner = np.concatenate([owner[below], owner[above]])
             node = scrambled(np.concatenate([node[below] + 1, node[above] + 2]))
         owners.append(owner)
@@ -155,7 +190,7 @@ def _search(nodes: DataFrame, first_tree: int, forest: Forest, kind: np.dtype) -
     """What the leaves of one pass's trees add: a ``node``'s new ``links``, and a ``root`` that they connect it to."""
     low, high = first_tree << _LEAF_BITS, (first_tree + forest.trees_per_pass) << _LEAF_BITS
     own_leaves = F.array_distinct(F.filter("leaves", lambda leaf: (leaf >= low) & (leaf < high)))
-    members = nodes.select(F.explode(own_leaves).alias("bucket"), "node", F.col("node").alias("group"))
+    members = nodes.select(F.explode(own_leaves).alias("bucket"), "node", "group")
     payloads = nodes.select("node", "copies", "vector", F.filter("leaves", lambda leaf: leaf < high).alias("leaves"))
     compare = partial(_compare, threshold=forest.threshold, kind=kind)
     found = compare_in_tiles(members, payloads, compare, "node long, root long, links long", 2 * forest.leaf_rows)
@@ -166,8 +201,8 @@ def _compare(tile: Tile, threshold: float, kind: np.dtype) -> Iterator[tuple]:
     copies, packed, leaves = tile.payloads
     vectors = _scaled(np.frombuffer(b"".join(packed), kind).reshape(len(packed), -1))
     norms = np.linalg.norm(vectors, axis=1)
-    linked = np.triu(vectors @ vectors.T / np.outer(norms, norms) >= threshold, 1) & (tile.sides[:, None] != tile.sides)
-    linked |= linked.T
+    linked = np.triu(vectors @ vectors.T / np.outer(norms, norms) >= threshold, 1)
+    linked = (linked | linked.T) & (tile.sides[:, None] != tile.sides) & (tile.groups[:, None] != tile.groups)
     involved = np.flatnonzero(linked.any(axis=1))
     earlier = [[leaf for leaf in leaves[index] if leaf < tile.bucket] for index in involved]
     new = linked[np.ix_(involved, involved)] & ~_overlapping(earlier)
@@ -194,6 +229,11 @@ def _first_connected(adjacent: np.ndarray) -> np.ndarray:
     return first
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    scaled = _scaled(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """In double precision and times a power of two, which changes no cosine but keeps the squares in range."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
