@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import join_on
-from tallyflow.storage import materialize
+from tallyflow.storage import materialize, materialize_compactly
 
 # Scores are written down this often, which bounds the plan and what a lost executor sets back.
 _ITERATIONS_PER_SAVE = 5
@@ -20,10 +20,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node <> root")
     while True:
-        downward = materialize(downward.distinct())
+        downward = materialize_compactly(downward.distinct())
         if _are_stars(downward):
             return downward
-        downward = _small_star(materialize(_large_star(downward)))
+        downward = _small_star(materialize_compactly(_large_star(downward)))
 
 
 def bipartite_page_rank(edges: DataFrame, ranked: str, other: str, iterations: int, damping: float) -> DataFrame:

@@ -106,6 +106,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_result(rows.sparkSession, lambda: rows)
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """Materialize into one file per core, for narrow rows that would leave a tiny file for each shuffle partition."""
+    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and remove the tables that it materialized on the way."""
     folder = OwnFolder(spark, shared_root(spark), "step")
