@@ -18,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 Batches = Iterable[pa.RecordBatch]
 
+_CONVERTED_BYTES = 2**21
 _OUTPUT_ROWS = 512
 
 
@@ -31,6 +32,12 @@ def slices(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
             yield batch
 
 
+def rows_in(batches: Batches) -> Iterator[tuple]:
+    """The rows as tuples, converted a few at a time."""
+    for piece in slices(batches, _CONVERTED_BYTES):
+        yield from zip(*(column.to_pylist() for column in piece.columns))
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
     """Give each partition's batches to ``work``, which yields the columns of ``schema``, a batch at a time."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -46,8 +53,7 @@ def map_rows(rows: DataFrame, work: Callable[[Iterable[tuple]], Iterable[tuple]]
     """Stream each partition's rows through ``work`` as tuples. Meant for work that is heavy for every row."""
 
     def run(batches: Batches) -> Iterator[Sequence]:
-        pieces = (zip(*(column.to_pylist() for column in piece.columns)) for piece in slices(batches, 2**21))
-        results = iter(work(row for piece in pieces for row in piece))
+        results = iter(work(rows_in(batches)))
         while finished := list(islice(results, _OUTPUT_ROWS)):
             yield list(zip(*finished))
 
@@ -89,6 +95,9 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers with their bits mixed one to one, by the finalizer of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed

@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import map_batches, map_rows, with_computed
+from tallyflow.llm.batches import map_batches, with_computed
 from tallyflow.llm.columns import or_empty, packed_row, uniform_hash
 from tallyflow.llm.steps import run_steps
-from tallyflow.llm.suffix_sort import STRETCH, Dealer, Sorter, common_slots
+from tallyflow.llm.suffix_sort import STRETCH, Dealer, Sorter, common_hashes
 from tallyflow.storage import materialize
 
 # Frequent strings are spotted in at most so many excerpts of so many bytes. This evens out the tasks' loads,
@@ -93,7 +93,7 @@ def _repeated_stretches(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 
 
 def _sort(texts: DataFrame, dealer: Dealer, sorter: Sorter) -> DataFrame:
-    runs = map_rows(texts.select("doc", "variant", "start", "bytes"), dealer, STRETCH)
+    runs = map_batches(texts.select("doc", "variant", "start", "bytes"), dealer, STRETCH)
     dealt = runs.repartition(F.coalesce("anchor", F.xxhash64("doc", "start")))
     return map_batches(dealt.sortWithinPartitions("anchor"), sorter, STRETCH)
 
@@ -102,7 +102,7 @@ def _common_strings(texts: DataFrame, anchor_bytes: int) -> np.ndarray:
     drawn = texts.where(uniform_hash("doc") * texts.count() < _EXCERPTS)
     offset = uniform_hash("variant") * F.greatest(F.length("bytes") - _EXCERPT_BYTES, F.lit(0))
     excerpts = drawn.select(F.substring("bytes", offset.cast("int") + 1, _EXCERPT_BYTES)).take(_EXCERPTS)
-    return common_slots([excerpt for (excerpt,) in excerpts], anchor_bytes, _COMMON_COUNT)
+    return common_hashes([excerpt for (excerpt,) in excerpts], anchor_bytes, _COMMON_COUNT)
 
 
 def _utf8() -> Column:

@@ -12,20 +12,23 @@ without is a stretch known to repeat earlier text.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-from tallyflow.llm.batches import Batches, changes, offsets_of, ranges, scrambled, slices
+from tallyflow.llm.batches import Batches, changes, offsets_of, ranges, rows_in, scrambled, slices
 
 # ``periodic`` says that a run's anchor may occur in it more than once. In any other run all windows differ.
 STRETCH = "anchor long, doc long, variant long, start int, end int, periodic boolean, bytes binary"
 
+_COLUMNS = [column.split()[0] for column in STRETCH.split(", ")]
 _DIGIT = 8
 _BLOCK_BYTES = 2**15
 _SORTED_BYTES = 2**20
-_REMEMBERED_BYTES = 2**24
-_COMMON_SLOTS = 2**21
+_BLOCKS_AT_ONCE = 256
+# Hashes lie below this, and those of common strings are raised by it.
+_DEMOTED = 2**62
 
 
 @dataclass(frozen=True)
@@ -35,28 +38,19 @@ class Dealer:
     window: int
     anchor_bytes: int
     common: Sequence[int] = ()
-    """Slots, as ``common_slots`` gives them, of strings that are anchors only for windows with no other choice."""
+    """Hashes, as ``common_hashes`` gives them, of strings that are anchors only for windows with no other choice."""
     share: int = 0
     shares: int = 1
 
-    def __call__(self, texts: Iterable[tuple]) -> Iterator[tuple]:
-        """Of runs with the same bytes only the earliest is passed on, so a mass of copies thins out before the shuffle."""
-        demoted = np.zeros(_COMMON_SLOTS, dtype=bool)
-        demoted[np.asarray(self.common, dtype=np.int64)] = True
-        earliest: dict[bytes, tuple] = {}
-        held = 0
-        for block in self._blocks(texts):
-            for run in self._runs(block, demoted):
-                first = earliest.setdefault(run[-1], run)
-                if first is run:
-                    held += len(run[-1])
-                elif first != run:
-                    earliest[run[-1]] = min(first, run)
-                    yield None, *max(first, run)[1:-1], None
-            if held > _REMEMBERED_BYTES:
-                yield from earliest.values()
-                earliest, held = {}, 0
-        yield from earliest.values()
+    def __call__(self, texts: Batches) -> Iterator[Sequence]:
+        """Equal runs are combined here already, so a mass of copies thins out before the shuffle."""
+        # Other strings that share a slot with a common one are demoted too, which does no harm.
+        demoted = np.zeros(16 << len(self.common).bit_length(), dtype=bool)
+        demoted[np.asarray(self.common, dtype=np.int64) & (len(demoted) - 1)] = True
+        runs = (self._runs(block, demoted) for block in self._blocks(rows_in(texts)))
+        while some := list(islice(runs, _BLOCKS_AT_ONCE)):
+            earliest, later = _thinned(pa.concat_batches(some))
+            yield from (earliest.columns, later)
 
     def _blocks(self, texts: Iterable[tuple]) -> Iterator[list[tuple]]:
         """Pieces of text in lists that fit the processor's cache. Every window lies in exactly one piece."""
@@ -71,14 +65,14 @@ class Dealer:
         if block:
             yield block
 
-    def _runs(self, block: list[tuple], demoted: np.ndarray) -> Iterator[tuple]:
+    def _runs(self, block: list[tuple], demoted: np.ndarray) -> pa.RecordBatch:
         docs, variants, starts, texts = zip(*block)
-        data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
+        data, bounds = b" ".join(texts), offsets_of([len(text) + 1 for text in texts])
         hashes = _hashes(data, self.anchor_bytes)
-        hashes[demoted[hashes & (_COMMON_SLOTS - 1)]] += 2**62
+        hashes[np.flatnonzero(demoted.take(hashes & (len(demoted) - 1)))] += _DEMOTED
         anchors = _sliding_minimum(hashes, self.window - self.anchor_bytes + 1)
-        # Windows that reach into the next piece belong to no text.
-        anchors[ranges(bounds[1:-1] - self.window + 1, np.full(len(texts) - 1, self.window - 1))] = -1
+        # Windows that hold the byte between two pieces belong to no text.
+        anchors[ranges(bounds[1:-1] - self.window, np.full(len(texts) - 1, self.window))] = -1
 
         begins = np.flatnonzero(changes(anchors))
         ends = np.append(begins[1:], len(anchors)) + self.window - 1
@@ -89,7 +83,7 @@ class Dealer:
         places = (np.array(docs)[piece], np.array(variants)[piece], begins + shift, ends + shift)
         numbers = (anchors[begins], *places, _recurs(anchors[begins], hashes))
         contents = [data[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())]
-        return zip(*(column.tolist() for column in numbers), contents)
+        return pa.record_batch([*numbers, pa.array(contents, pa.binary())], names=_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -107,12 +101,15 @@ class Sorter:
         carried, crowded = [], -1
         for batch in slices(batches, _SORTED_BYTES):
             yield batch.filter(batch["bytes"].is_null()).columns
-            runs = pa.concat_batches([*carried, batch.filter(batch["bytes"].is_valid())])
+            runs, later = _thinned(pa.concat_batches([*carried, batch.filter(batch["bytes"].is_valid())]))
             if not runs.num_rows:
                 continue
             anchors = runs["anchor"].to_numpy()
-            stretches, has_news = self._repeated(runs)
-            yield stretches
+            # A run that is alone with its anchor is settled by that digit, unless it can repeat itself.
+            has_news = _alone(changes(anchors)) & ~runs["periodic"].to_numpy(zero_copy_only=False)
+            tied = np.flatnonzero(~has_news)
+            stretches, has_news[tied] = self._repeated(runs.take(tied))
+            yield from (later, stretches)
             carried = [runs.filter(has_news & (anchors == anchors[-1]))]
             given_back = has_news & (anchors == crowded)
             if anchors[-1] == crowded or carried[0].nbytes > self.max_carried_bytes:
@@ -123,10 +120,7 @@ class Sorter:
         """The stretches of windows that equal an earlier one, and whether each run has any other window."""
         anchors, docs, variants, starts, ends = (column.to_numpy() for column in runs.columns[:5])
         bounds, windows = offsets_of(ends - starts), ends - starts - self.window + 1
-        # A run that is alone with its anchor is settled by that digit, unless it can repeat itself.
-        open_runs = np.flatnonzero(~_alone(changes(anchors)) | runs["periodic"].to_numpy(zero_copy_only=False))
-        suffixes = ranges(bounds[open_runs], windows[open_runs])
-        leads = changes(np.repeat(anchors[open_runs], windows[open_runs]))
+        suffixes, leads = ranges(bounds[:-1], windows), changes(np.repeat(anchors, windows))
         suffixes, leads = tied_suffixes(b"".join(runs["bytes"].to_pylist()), suffixes, leads, self.window)
 
         by_text = np.lexsort((variants, docs))
@@ -139,8 +133,7 @@ class Sorter:
         first = np.flatnonzero(changes(later - np.arange(len(later)), run_at[later]))
         run, counts = run_at[later[first]], np.diff(first, append=len(later))
         start = starts[run] + later[first] - bounds[run]
-        blank = [None] * len(run)
-        stretches = [blank, docs[run], variants[run], start, start + counts + self.window - 1, blank, blank]
+        stretches = _settled(docs[run], variants[run], start, start + counts + self.window - 1)
         return stretches, np.bincount(run, counts, len(anchors)) < windows
 
 
@@ -164,20 +157,36 @@ def tied_suffixes(data: bytes, suffixes: np.ndarray, leads: np.ndarray, depth: i
     return suffixes, leads
 
 
-def common_slots(excerpts: Sequence[bytes], anchor_bytes: int, min_count: int) -> np.ndarray:
-    """The hash slots of the strings that occur at least ``min_count`` times in the excerpts."""
+def common_hashes(excerpts: Sequence[bytes], anchor_bytes: int, min_count: int) -> np.ndarray:
+    """The hashes of the strings that occur at least ``min_count`` times in the excerpts."""
     hashes, counts = np.unique(_hashes(b"".join(excerpts), anchor_bytes), return_counts=True)
-    return (hashes[counts >= min_count] & (_COMMON_SLOTS - 1)).astype(np.int32)
+    return hashes[counts >= min_count]
+
+
+def _thinned(runs: pa.RecordBatch) -> tuple[pa.RecordBatch, list]:
+    """The earliest of all runs with the same bytes, in their order, and the later ones as repeated stretches."""
+    contents = runs["bytes"].dictionary_encode().indices.to_numpy()
+    places = [column.to_numpy() for column in runs.columns[1:5]]
+    order = np.lexsort((*places[2::-1], contents))
+    is_first = changes(contents[order])
+    # A row that the table has twice gives the same run at the same place, which repeats nothing.
+    later = order[~is_first & changes(*(column[order] for column in places))]
+    return runs.take(np.sort(order[is_first])), _settled(*(column[later] for column in places))
+
+
+def _settled(docs: np.ndarray, variants: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list:
+    blank = pa.nulls(len(docs))
+    return [blank, docs, variants, starts, ends, blank, blank]
 
 
 def _alone(leads: np.ndarray) -> np.ndarray:
     return leads & np.roll(leads, -1)
 
 
-def _recurs(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Whether each value occurs more than once ``among`` the others."""
-    ordered = np.sort(among[among <= values.max(initial=0)])
-    return np.searchsorted(ordered, values, side="right") - np.searchsorted(ordered, values) > 1
+def _recurs(anchors: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each anchor occurs more than once among the hashes. The few that are not small are taken to."""
+    ordered = np.sort(hashes[np.flatnonzero(hashes < _DEMOTED // 16)])
+    return np.searchsorted(ordered, anchors, side="right") - np.searchsorted(ordered, anchors) != 1
 
 
 def _digits(data: bytes, kind: str) -> np.ndarray:
@@ -188,10 +197,11 @@ def _digits(data: bytes, kind: str) -> np.ndarray:
 def _hashes(data: bytes, length: int) -> np.ndarray:
     """A hash of 62 bits for the ``length`` bytes from each offset on."""
     count = max(0, len(data) - length + 1)
-    digits = _digits(data, "<u8") << 8 * max(0, _DIGIT - length)
-    hashes = np.ones(count, dtype=np.uint64)
+    digits = scrambled(_digits(data, "<u8") << 8 * max(0, _DIGIT - length))
+    hashes = np.zeros(count, dtype=np.uint64)
     for offset in (*range(0, length - _DIGIT, _DIGIT), max(0, length - _DIGIT)):
-        hashes = scrambled(hashes + digits[offset : offset + count])
+        hashes *= 31
+        hashes += digits[offset : offset + count]
     return (hashes >> 2).view(np.int64)
 
 
