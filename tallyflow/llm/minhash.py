@@ -7,8 +7,12 @@ Problem", 2006). Documents that share a key are candidates. No candidate is drop
 1. Documents with the same set are one node.
 2. Each node is checked against the leader of most of its buckets, which joins a mass of near copies in linear work.
 3. In buckets that still hold several components, nodes of different components are screened with parity bitmaps,
-   which never reject a true link (Sandes et al., "Bitmap Filter", 2017). Each node's likeliest partners are checked,
-   and this repeats with more of them for as long as any that could join two components is unchecked.
+   which never reject a true link (Sandes et al., "Bitmap Filter", 2017). Each node's likeliest partners are checked
+   first, and then all others that could still join two components.
+
+Boilerplate can crowd a bucket with unrelated texts. Before step 3, the nodes of such a bucket are dealt out anew by
+their rarest shingles, of which any two linked sets share one (Chaudhuri et al., "A Primitive Operator for Similarity
+Joins in Data Cleaning", 2006).
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +23,7 @@ from itertools import count
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import map_rows, scrambled
@@ -28,11 +32,11 @@ from tallyflow.llm.steps import run_steps
 from tallyflow.llm.tiles import Tile, compare_in_tiles
 from tallyflow.operators.graphs import component_roots
 from tallyflow.operators.joins import join_on
-from tallyflow.storage import materialize
+from tallyflow.storage import materialize, materialize_compactly
 
 _HASHED_AT_ONCE = 2048
-# A node's first so many partners in a tile are checked first, and each further round takes so many times more.
-_FIRST_PARTNERS, _PARTNER_GROWTH = 4, 16
+# So many of a node's partners in a tile are checked before the rest, which by then are mostly in its component.
+_FIRST_PARTNERS = 8
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,8 @@ class MinHash:
     """The chance that a pair right at the threshold shares no key. It falls steeply for more similar pairs."""
     collection_size: int = 3
     block_rows: int = 512
+    max_bucket_components: int = 2048
+    """A bucket with more counts as crowded. This and ``block_rows`` only bound the work; no link depends on them."""
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
@@ -98,8 +104,8 @@ def _components(docs: DataFrame, settings: MinHash) -> DataFrame:
         sketches = materialize(_sketches(texts, settings))
         first = F.min(F.struct("node", "text_hash", "collections")).alias("first")
         sets = materialize(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
-        members = materialize(_bucket_members(sets))
-        candidates = materialize(sets.join(members, "node", "left_semi").select("node", "text_hash"))
+        members = materialize_compactly(_bucket_members(sets))
+        candidates = sets.join(members.select("node").distinct(), "node").select("node", "text_hash")
         # The candidates grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
         of_candidates = texts.join(candidates.hint("shuffle_hash"), ["node", "text_hash"], "left_semi")
         shingles = materialize(_shingles(of_candidates, settings))
@@ -143,7 +149,7 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
         return F.transform(F.filter("halves", lambda high: high > low), lambda high: F.xxhash64(low, high))
 
     keys = F.flatten(F.transform("halves", keys_from))
-    keyed = materialize(halves.where(F.size("halves") > 1)).select("node", F.explode(keys).alias("bucket"))
+    keyed = halves.select("node", F.explode(keys).alias("bucket"))
     buckets = keyed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     return join_on(keyed, buckets.where("size > 1"), ["bucket"]).select("bucket", "node", "leader")
 
@@ -156,34 +162,74 @@ def _shingles(texts: DataFrame, settings: MinHash) -> DataFrame:
             shingles = shingle_set(text, settings.shingle_words)
             bits = max(64, 4 << (len(shingles) - 1).bit_length())
             parity = np.bincount((shingles % bits).astype(np.int64), minlength=bits) % 2
-            yield node, shingles.tobytes(), len(shingles), np.packbits(parity).tobytes()
+            yield node, shingles.view(np.int64), len(shingles), np.packbits(parity).tobytes()
 
     once_each = texts.dropDuplicates(["node", "text_hash"])
-    return map_rows(once_each, expand, "node long, shingles binary, size long, bitmap binary")
+    return map_rows(once_each, expand, "node long, shingles array<long>, size long, bitmap binary")
 
 
 def _link(members: DataFrame, shingles: DataFrame, settings: MinHash) -> DataFrame:
     """For every ``node`` that is linked to a lesser one, the ``root`` of its component."""
     followers = members.where("node <> leader").groupBy("node").agg(F.mode("leader", deterministic=True).alias("other"))
     roots = component_roots(_confirmed(followers, shingles, settings.threshold))
-    partners = _FIRST_PARTNERS
-    while True:
-        grouped = members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
-        screen = partial(_likely_partners, threshold=settings.threshold, limit=partners)
-        proposal = "node long, other long, unfinished long"
-        bitmaps = shingles.select("node", "size", "bitmap")
-        proposed = materialize(compare_in_tiles(grouped, bitmaps, screen, proposal, settings.block_rows))
-        links = materialize(_confirmed(proposed.select("node", "other").distinct(), shingles, settings.threshold))
-        if not links.isEmpty():
-            roots = component_roots(roots.union(links))
-        unfinished = proposed.select(F.col("unfinished").alias("bucket")).dropna()
-        if unfinished.isEmpty():
-            return roots
-        members = materialize(join_on(members, unfinished.distinct(), ["bucket"], "left_semi"))
-        partners *= _PARTNER_GROWTH
-
-
-def _likely_partners(tile: Tile, threshold: float, limit: int) -> Iterator[tuple]:
+    unsettled = _without_crowds(_unsettled(members, roots), roots, shingles, settings)
+    roots, unfinished = _link_within(unsettled, roots, shingles, settings, _FIRST_PARTNERS)
+    if unfinished.isEmpty():
+        return roots
+    remaining = _grouped(unsettled.join(unfinished, "bucket", "left_semi"), roots)
+    return _link_within(remaining, roots, shingles, settings, limit=None)[0]
+
+
+def _link_within(
+    grouped: DataFrame, roots: DataFrame, shingles: DataFrame, settings: MinHash, limit: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The roots after checking up to ``limit`` partners per node and tile, and the buckets in which more remain."""
+    screen = partial(_likely_partners, threshold=settings.threshold, limit=limit)
+    bitmaps = shingles.select("node", "size", "bitmap")
+    proposal = "node long, other long, group long, other_group long, unfinished long"
+    proposed = materialize_compactly(compare_in_tiles(grouped, bitmaps, screen, proposal, settings.block_rows))
+    links = _confirmed(proposed.drop("unfinished").distinct(), shingles, settings.threshold)
+    merged = component_roots(links.select("group", "other_group"))
+    moved = roots.join(merged.toDF("root", "new_root"), "root", "left")
+    roots = merged.union(moved.select("node", F.coalesce("new_root", "root")))
+    return roots, proposed.select(F.col("unfinished").alias("bucket")).dropna().distinct()
+
+
+def _grouped(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("group"))
+
+
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several components, each with its own as the ``group``.
+
+    Near copies meet in most tables. So all buckets that one component dominates are merged, and it is screened once.
+    """
+    grouped = _grouped(members, roots)
+    top = F.max(F.struct("count", "group"))
+    merged = F.when(2 * top["count"] >= F.sum("count"), F.xxhash64(top["group"])).otherwise(F.col("bucket"))
+    buckets = grouped.groupBy("bucket", "group").count().groupBy("bucket")
+    mixed = buckets.agg(F.when(F.count("*") > 1, merged).alias("merged")).dropna()
+    moved = join_on(grouped, mixed, ["bucket"]).select(F.col("merged").alias("bucket"), "node", "group")
+    return materialize_compactly(moved.distinct())
+
+
+def _without_crowds(grouped: DataFrame, roots: DataFrame, shingles: DataFrame, settings: MinHash) -> DataFrame:
+    """Replace the crowded buckets by one for each shingle that is among the rarest of several of their nodes."""
+    components = grouped.groupBy("bucket").agg(F.count_distinct("group").alias("components"))
+    crowded = components.where(F.col("components") > settings.max_bucket_components)
+    if crowded.isEmpty():
+        return grouped
+    in_crowds = shingles.join(grouped.join(crowded, "bucket", "left_semi"), "node", "left_semi")
+    held = in_crowds.select("node", "size", F.explode("shingles").alias("bucket"))
+    shared = join_on(held, held.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    # A partner must have at least this many of a node's shingles, so it cannot have only fewer, the commonest ones.
+    needed = F.floor(F.col("size") * settings.threshold)
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    rarest = shared.withColumn("place", place).where(F.col("place") >= needed)
+    return materialize(grouped.join(crowded, "bucket", "left_anti")).union(_unsettled(rarest, roots))
+
+
+def _likely_partners(tile: Tile, threshold: float, limit: int | None) -> Iterator[tuple]:
     """Each node's ``limit`` likeliest partners among those no smaller, with the bucket if more of them remain.
 
     Two bitmaps differ in no more bits than their sets do in shingles, also when the wider is folded to fit.
@@ -205,21 +251,16 @@ def _likely_partners(tile: Tile, threshold: float, limit: int) -> Iterator[tuple
         differing = np.bitwise_count(folded[others] ^ folded[index]).sum(axis=1)
         strain = differing / ((sizes[index] + sizes[others]) * (1 - threshold) / (1 + threshold) + 1)
         possible = others[strain < 1][np.argsort(strain[strain < 1], kind="stable")]
+        unfinished = tile.bucket if limit and len(possible) > limit else None
         for other in possible[:limit]:
-            yield nodes[index], nodes[other], tile.bucket if len(possible) > limit else None
+            yield nodes[index], nodes[other], groups[index], groups[other], unfinished
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose full sets are similar enough."""
+    """The rows in which the full sets of ``node`` and ``other`` are similar enough."""
     least = Fraction(str(threshold))
-
-    def confirm(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for node, other, *sets in rows:
-            both = np.sort(np.frombuffer(b"".join(sets), dtype=np.uint64), kind="stable")
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            if shared >= least * (len(both) - shared):
-                yield node, other
-
-    of_others = shingles.select(F.col("node").alias("other"), F.col("shingles").alias("other_shingles"))
-    with_sets = pairs.join(shingles, "node").join(of_others, "other")
-    return map_rows(with_sets.select("node", "other", "shingles", "other_shingles"), confirm, "node long, other long")
+    of_others = shingles.select(F.col("node").alias("other"), F.col("shingles").alias("others"))
+    shared = F.size(F.array_intersect("shingles", "others")).cast("decimal(10, 0)")
+    both = (F.col("size") + F.size("others")).cast("decimal(11, 0)")
+    is_similar = shared * (least.denominator + least.numerator) >= both * least.numerator
+    return pairs.join(shingles, "node").join(of_others, "other").where(is_similar).select(*pairs.columns)
