@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.columns import WORD, computed_once, let, or_empty, words
-from tallyflow.storage import materialize
+from tallyflow.storage import materialize, materialize_result
 
 # The most frequent function words of each language.
 COMMON_WORDS = {
@@ -86,8 +86,13 @@ def keep_good(
     docs: DataFrame, rules: QualityRules = QualityRules(), references: Mapping[str, Reference] | None = None
 ) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
-    identity = ["doc_id", "lang", "text_hash"]
-    rejected = judge_quality(docs, rules, references).where("NOT kept").select(F.struct(*identity).alias("identity"))
+
+    def rejections() -> DataFrame:
+        identity = F.struct("doc_id", "lang", "text_hash").alias("identity")
+        return judge_quality(docs, rules, references).where("NOT kept").select(identity).distinct()
+
+    # Written down, so that Spark knows their size and shuffles the texts only if they are too many to broadcast.
+    rejected = materialize_result(docs.sparkSession, rejections)
     own_identity = F.struct(docs["doc_id"], docs["lang"], F.xxhash64(docs["text"]).alias("text_hash"))
     return docs.join(rejected, own_identity == rejected["identity"], "left_anti")
 
