@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm import bpe, jobs, minhash, mixing, quality, repeats
 from tallyflow.llm.columns import word_count
-from tallyflow.storage import materialize
+from tallyflow.storage import materialize_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +48,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
-    docs = jobs.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read back. It is removed once the next one is complete,
+    so the folder never holds the results of more than two stages.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return jobs.read(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return materialize_result(spark, lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)

@@ -12,7 +12,7 @@ import tokenizers
 import corpus_pipeline
 from tallyflow.llm import jobs
 from tallyflow.sources.tables import table_path
-from tallyflow.storage import materialize
+from tallyflow.storage import Folder, materialize, shared_root
 from tests.comparing import values_of
 from tests.llm.corpus import by_id
 
@@ -115,5 +115,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     assert values_of(encoded, "doc_id") == [row[0] for row in mixed]
 
 
+def test_the_pipeline_leaves_only_its_last_table(spark, sample_dir):
+    shared = Folder(spark, shared_root(spark))
+    before = set(shared.glob("*"))
+    encoded = corpus_pipeline.run(spark, sample_dir("sf0.001"))
+    assert len(set(shared.glob("*")) - before) == 1
+    assert sum(values_of(encoded, "n_tokens")) > 0
+
+
 def test_the_pipeline_runs_on_no_documents(spark, no_corpus):
     assert corpus_pipeline.run(spark, no_corpus).collect() == []
